@@ -1,0 +1,51 @@
+"""Running learned models over a raw corpus."""
+
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wordmill.learning.learners import BackoffTable, LearnedModel
+from wordmill.learning.words import Lemmatizer, Tagger
+from wordmill.operators import results
+from wordmill.operators.segment import segment_words
+from wordmill.plans.backends import UnsupportedTaskError
+from wordmill.sources.resources import Resources
+
+
+@dataclass(frozen=True)
+class WordAnnotator(LearnedModel):
+    """All of the part-of-speech table: ``upos``, and from it ``lemma`` and ``xpos``."""
+
+    tagger: Tagger
+    lemmatizer: Lemmatizer
+    fine_tags: BackoffTable
+
+    inputs = Tagger.inputs
+    targets = ("upos", "lemma", "xpos")
+
+    _TEMPLATES = ("lang, upos, lower(word)", "lang, upos, right(lower(word), 2)", "lang, upos")
+
+    @classmethod
+    def train(cls, examples: DataFrame) -> Self:
+        fine_tags = BackoffTable.train(examples.withColumn("label", F.expr("coalesce(xpos, '')")), cls._TEMPLATES)
+        return cls(Tagger.train(examples), Lemmatizer.train(examples), fine_tags)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        words = self.fine_tags.predict(self.lemmatizer.predict(self.tagger.predict(rows)), self._TEMPLATES, "xpos")
+        return words.withColumn("xpos", F.expr("nullif(xpos, '')"))
+
+
+@dataclass(frozen=True)
+class LearnedBackend:
+    """Splits texts by rule and labels the words with a saved model, all in the JVM."""
+
+    annotator: WordAnnotator
+    resources: Resources
+    name: str = "learned"
+
+    def annotate(self, documents: DataFrame, task: str) -> DataFrame:
+        if task != "pos":
+            raise UnsupportedTaskError(self.name, task)
+        return results.part_of_speech_table(self.annotator.predict(segment_words(documents, self.resources)))
