@@ -1,0 +1,17 @@
+"""The first rows of each group."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# Up to this rank, Spark cuts each group in each task before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
+MAX_RANK = 1000
+
+
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
+    """The first ``limit`` rows of each group, with ``rank_num``. A huge group sends only ``limit`` rows per task."""
+    if not 1 <= limit <= MAX_RANK:
+        raise ValueError(f"The limit must lie between 1 and {MAX_RANK}")
+    ranked = rows.withColumn("rank_num", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col("rank_num") <= limit).withColumn("rank_num", F.col("rank_num").cast("long"))
