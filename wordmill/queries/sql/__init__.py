@@ -1,16 +1,19 @@
 """The queries' results stated a second time, in DuckDB's SQL, which the tests compare them with.
 
-Each file is one SELECT over the input tables. ``{{name}}`` stands for the SELECT in ``name.sql``.
+``{{name}}`` in a file stands for the content of ``name.sql``, and ``{{name column}}`` for that content with
+the column in place of ``{{}}``.
 """
 
 import re
 from importlib import resources
 
+_INCLUDE = re.compile(r"\{\{(\w+) ?([\w.]*)}}")
+
 
 def has_sql(name: str) -> bool:
     return resources.files(__name__).joinpath(f"{name}.sql").is_file()
 
 
-def read_sql(name: str) -> str:
+def read_sql(name: str, column: str = "") -> str:
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)}}", lambda included: f"(\n{read_sql(included[1])})", text)
+    return _INCLUDE.sub(lambda included: f"(\n{read_sql(*included.groups())})", text.replace("{{}}", column))
