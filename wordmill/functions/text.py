@@ -3,11 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# U+0009 to U+000D and Unicode category Z.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# White space: U+0009 to U+000D and Unicode category Z.
 SPACE = r"[\t-\r\p{Z}]"
 
 # A run of letters, marks and numbers, with any '.' or ',' between two digits; or one other character.
@@ -29,7 +25,9 @@ def split_pieces(text: Column) -> Column:
 
 
 def strip_leading_space(text: Column) -> Column:
-    return F.ltrim(text, F.lit(WHITE_SPACE))
+    """Trimming plain spaces is much cheaper than trimming a set of characters, and nearly always enough."""
+    trimmed = F.ltrim(text)
+    return F.when(trimmed.between("!", "\x9f"), trimmed).otherwise(F.regexp_replace(trimmed, rf"\A{SPACE}++", ""))
 
 
 def is_blank(text: Column) -> Column:

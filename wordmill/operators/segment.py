@@ -6,11 +6,13 @@ windows run over stretches, about a tenth as many rows, and words are unpacked f
 A window never spans more than one document.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import SPACE, WORD, split_pieces, strip_leading_space
-from wordmill.runtime.joins import lookup
+from wordmill.runtime.joins import lookup, partition_by
 from wordmill.sources.resources import Resources
 
 # Marks that can end a sentence, and the closing quotes and brackets that may follow them.
@@ -36,7 +38,7 @@ def _so_far() -> WindowSpec:
 def _cut(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
     explode = F.posexplode_outer if keep_empty else F.posexplode
     found = explode(F.regexp_extract_all("text", F.lit(_STRETCH), 0)).alias("stretch_num", "stretch")
-    cut = documents.repartition("doc_key").select("*", found).drop("text")
+    cut = partition_by(documents, "doc_key").select("*", found).drop("text")
     return cut.withColumn("pieces", split_pieces(F.col("stretch")))
 
 
@@ -110,19 +112,24 @@ def unpack_words(stretches: DataFrame) -> DataFrame:
 
 
 def _unpack_tokens(stretches: DataFrame) -> DataFrame:
-    # Written out term by term, because a lambda would leave generated code. Pieces past the word count
-    # are single characters.
-    lengths = [f"if(piece_index < {index}, 0, length(pieces[{index}]))" for index in range(_STRETCH_WORDS)]
-    end_char = " + ".join(["chars_before", *lengths, f"greatest(piece_index - {_STRETCH_WORDS - 1}, 0)"])
-    tokens = stretches.select("*", F.posexplode_outer("pieces").alias("piece_index", "piece")).withColumns(
-        {
-            "token_num": F.expr("tokens_before + piece_index + 1"),
-            "word": strip_leading_space(F.col("piece")),
-            "end_char": F.expr(end_char),
-        }
+    # The running lengths are written out term by term, because a lambda would leave generated code.
+    # Pieces past the word count are single characters.
+    lengths = [f"length(get(pieces, {index}))" for index in range(_STRETCH_WORDS)]
+    ends = ", ".join(accumulate(lengths, "{} + {}".format))
+    last = _STRETCH_WORDS - 1
+    tokens = (
+        stretches.withColumn("ends", F.expr(f"array({ends})"))
+        .selectExpr("*", "posexplode_outer(pieces) AS (piece_index, piece)")
+        .withColumns(
+            {
+                "token_num": F.expr("tokens_before + piece_index + 1"),
+                "word": strip_leading_space(F.col("piece")),
+                "end_char": F.expr(f"chars_before + ends[least(piece_index, {last})] + greatest(piece_index - {last}, 0)"),
+            }
+        )
     )
     placed = tokens.withColumn("start_char", F.expr("end_char - length(word)"))
-    return placed.drop("stretch_num", "stretch", "pieces", "piece", "chars_before", "tokens_before")
+    return placed.drop("stretch_num", "stretch", "pieces", "ends", "piece", "chars_before", "tokens_before")
 
 
 def tokenize(documents: DataFrame) -> DataFrame:

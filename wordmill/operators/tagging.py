@@ -35,12 +35,11 @@ def tag_words(
     )
     listed = lookup(words.withColumn("form", F.lower("word")), entries, ["lang", "form"], salt_by=["doc_key"])
 
-    lengths = resources.suffix_lengths
-    ending = F.when(F.isnull("analysis"), F.right("form", F.lit(lengths[-1])))
-    rules = _rules_by_ending(resources.table("suffix_rules"), lengths[-1])
+    ending = F.expr(f"if(analysis IS NULL, right(form, {resources.shortest_suffix}), NULL)")
+    rules = _rules_by_ending(resources.table("suffix_rules"), resources.shortest_suffix)
     with_rules = lookup(listed.withColumn("ending", ending), rules, ["lang", "ending"], salt_by=["doc_key"])
 
-    analysis = F.coalesce("analysis", _by_shape(capitalized_nouns), *map(_by_suffix, lengths), _bare("NOUN"))
+    analysis = F.coalesce("analysis", _by_shape(capitalized_nouns), _by_suffix(), _bare("NOUN"))
     tagged = with_rules.withColumn("analysis", analysis).select("*", "analysis.*")
     return tagged.drop("form", "ending", "rules", "analysis")
 
@@ -61,17 +60,18 @@ def _by_shape(capitalized_nouns: Sequence[str]) -> Column:
 
 
 def _rules_by_ending(suffix_rules: DataFrame, shortest: int) -> DataFrame:
-    """The rules as a map by suffix for each language and ending, so that one join finds all that could fit."""
-    rules = suffix_rules.selectExpr(
-        "lang", "suffix", "struct(min_length, replacement, upos, xpos, feats) AS rule"
-    ).groupBy("lang", F.right("suffix", F.lit(shortest)).alias("ending"))
-    return rules.agg(F.expr("map_from_entries(collect_set(struct(suffix, rule))) AS rules"))
+    """The rules for each language and ending, longest suffix first, so that one join finds all that could fit."""
+    rule = "struct(length(suffix) AS n_chars, suffix, min_length, replacement, upos, xpos, feats)"
+    return suffix_rules.groupBy("lang", F.expr(f"right(suffix, {shortest}) AS ending")).agg(
+        F.expr(f"sort_array(collect_set({rule}), false) AS rules")
+    )
 
 
-def _by_suffix(length: int) -> Column:
-    rule = f"try_element_at(rules, right(form, {length}))"
+def _by_suffix() -> Column:
     return F.expr(
-        f"""CASE WHEN {rule}.min_length <= length(form) AND {length} <= length(form) THEN struct(
-            left(form, length(form) - {length}) || {rule}.replacement AS lemma,
-            {rule}.upos AS upos, {rule}.xpos AS xpos, {rule}.feats AS feats) END"""
+        """get(transform(
+            filter(rules, rule -> endswith(form, rule.suffix) AND rule.min_length <= length(form)),
+            rule -> struct(
+                left(form, length(form) - rule.n_chars) || rule.replacement AS lemma,
+                rule.upos AS upos, rule.xpos AS xpos, rule.feats AS feats)), 0)"""
     )

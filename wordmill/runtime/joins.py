@@ -10,7 +10,9 @@ DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 SALTS_SETTING = "spark.wordmill.lookupSalts"
 DEFAULT_SALTS = 32
 
-_BYTES_TO_FILL_A_CORE = 16 * 1024 * 1024
+# Below these sizes per core, Spark leaves cores idle: in a scan, and after a shuffle.
+_SCAN_BYTES_PER_CORE = 16 * 1024 * 1024
+_SHUFFLE_BYTES_PER_CORE = 1024 * 1024
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -43,6 +45,17 @@ def lookup(
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of an input too small to be scanned in parallel. Large inputs do not move."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if stored_bytes(rows) >= cores * _BYTES_TO_FILL_A_CORE:
+    if stored_bytes(rows) >= cores * _SCAN_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores, key)
+
+
+def partition_by(rows: DataFrame, key: str) -> DataFrame:
+    """Partition by ``key`` ahead of work that is heavy for its bytes; large rows that already are do not move.
+
+    Spark would merge the partitions of a small input into a few tasks, so there their number is fixed.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if stored_bytes(rows) >= cores * _SHUFFLE_BYTES_PER_CORE:
+        return rows.repartition(key)
+    return rows.repartition(2 * cores, key)

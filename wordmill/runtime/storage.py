@@ -27,6 +27,9 @@ class SharedPath:
         matches = self._files.globStatus(self._path)
         return matches is not None and len(matches) > 0
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
         if not self.exists():
@@ -70,7 +73,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder on shared storage that lasts as long as the application."""
     path = f"{shared_folder(spark)}/wordmill-{purpose}-{uuid.uuid4().hex}"
     made = SharedPath(spark, path)
-    made._files.mkdirs(made._path)
+    made.make_folder()
     made._files.deleteOnExit(made._path)
     return path
 

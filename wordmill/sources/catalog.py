@@ -77,6 +77,7 @@ class Namespace:
         else:
             self.spark.sql(statement)
         path = f"{self.spark.catalog.getDatabase(f'`{self.name}`').locationUri}/{table.lower()}"
+        SharedPath(self.spark, path).make_folder()
         if SharedPath(self.spark, f"{path}/*.parquet").has_matches():
             _require_same_columns(schema, self.spark.read.parquet(path).schema, path)
         self.spark.catalog.createTable(self._qualified(table), path, "parquet", schema)

@@ -39,10 +39,9 @@ class Resources:
         return self.table("cue_words").where(F.col("kind") == kind).select("lang", "form", *columns).distinct()
 
     @cached_property
-    def suffix_lengths(self) -> list[int]:
-        """The lengths that suffixes have, longest first."""
-        lengths = self.table("suffix_rules").agg(F.collect_set(F.length("suffix"))).first()[0]
-        return sorted(lengths, reverse=True) or [1]
+    def shortest_suffix(self) -> int:
+        """The length of the shortest suffix that has a rule."""
+        return self.table("suffix_rules").selectExpr("coalesce(min(length(suffix)), 1)").first()[0]
 
     @cached_property
     def longest_phrase(self) -> int:
