@@ -65,13 +65,13 @@ def frequent_phrases(phrases: DataFrame, min_share: float = 0.0002) -> DataFrame
     error = min_share / 4
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / error)
     most_reported = math.ceil(2 / min_share)
-    merged = (
-        phrases.groupBy(F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(phrase, {tracked}) AS sketch"))
-        .selectExpr("sum(n) AS n_total", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
-    )
+    # Both merges are grouped: an ungrouped one would meet the empty state of tasks without rows, and fail.
     return (
-        merged.where("n_total > 0")
+        phrases.withColumn("merge_group", F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(phrase, {tracked}) AS sketch"))
+        .groupBy(F.col("merge_group") < _MERGE_GROUPS)
+        .agg(F.sum("n").alias("n_total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (phrase, n_estimate)", "n_total")
         .where(F.col("n_estimate") >= F.col("n_total") * (min_share - error))
     )

@@ -16,6 +16,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """A column that is computed once per row. Spark would otherwise copy its expression into each later filter."""
+    return F.explode(F.array(value))
+
+
 def chunks(items: Column, size: int) -> Column:
     """Cut an array into arrays of ``size`` elements; the last may be shorter."""
     starts = F.sequence(F.lit(1), F.size(items), F.lit(size))

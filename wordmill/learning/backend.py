@@ -1,14 +1,21 @@
 """Running learned models over a raw corpus."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordmill.functions.text import strip_leading_space
+from wordmill.learning.features import treebank_words
 from wordmill.learning.learners import BackoffTable, LearnedModel
-from wordmill.learning.words import Lemmatizer, Tagger
+from wordmill.learning.parser import Parser
+from wordmill.learning.spans import EntityRecognizer, tagged_spans
+from wordmill.learning.words import Inflector, Lemmatizer, Tagger
 from wordmill.operators import results
+from wordmill.operators.nested import sentence_arcs
 from wordmill.operators.segment import segment_words
 from wordmill.plans.backends import UnsupportedTaskError
 from wordmill.sources.resources import Resources
@@ -37,15 +44,70 @@ class WordAnnotator(LearnedModel):
         return words.withColumn("xpos", F.expr("nullif(xpos, '')"))
 
 
-@dataclass(frozen=True)
+# The models that each task runs, in order, by the name of the folder that each is saved in.
+MODELS = {"words": WordAnnotator, "features": Inflector, "parser": Parser, "entities": EntityRecognizer}
+_MODELS_OF_TASK = {
+    "pos": ("words",),
+    "morphology": ("words", "features"),
+    "depparse": ("words", "parser"),
+    "ner": ("entities",),
+}
+
+
+def models_for(tasks: Sequence[str]) -> list[str]:
+    for task in tasks:
+        if task not in _MODELS_OF_TASK:
+            raise UnsupportedTaskError(LearnedBackend.name, task)
+    return list(dict.fromkeys(name for task in tasks for name in _MODELS_OF_TASK[task]))
+
+
+def train_models(treebank: DataFrame, tasks: Sequence[str], folder: str) -> None:
+    """Learn the models that the tasks need from a treebank's training fold, and save them in ``folder``."""
+    words = treebank_words(treebank.where("fold = 'train'"))
+    for name in models_for(tasks):
+        MODELS[name].train(words).save(treebank.sparkSession, f"{folder}/{name}")
+
+
 class LearnedBackend:
-    """Splits texts by rule and labels the words with a saved model, all in the JVM."""
+    """Splits texts by rule and labels the words with the models saved in ``folder``, all in the JVM.
 
-    annotator: WordAnnotator
-    resources: Resources
-    name: str = "learned"
+    A model is read once per run, when a task first needs it, and reaches each executor by broadcast.
+    """
+
+    name = "learned"
+
+    def __init__(self, spark: SparkSession, folder: str, resources: Resources):
+        self.resources = resources
+        self._model = cache(lambda name: MODELS[name].load(spark, f"{folder}/{name}"))
 
     def annotate(self, documents: DataFrame, task: str) -> DataFrame:
-        if task != "pos":
-            raise UnsupportedTaskError(self.name, task)
-        return results.part_of_speech_table(self.annotator.predict(segment_words(documents, self.resources)))
+        words = segment_words(documents, self.resources)
+        words = words.drop("token_num", "opens_sentence", *([] if task == "ner" else ["piece"]))
+        for name in models_for([task]):
+            words = self._model(name).predict(words)
+        match task:
+            case "ner":
+                return results.entity_table(_mentions(words))
+            case "depparse":
+                return results.depparse_table(_arcs(words))
+            case "morphology":
+                return results.morphology_table(words)
+        return results.part_of_speech_table(words)
+
+
+def _mentions(words: DataFrame) -> DataFrame:
+    pieces = F.sort_array(F.collect_list(F.struct("word_num", "piece"))).piece
+    return tagged_spans(
+        words,
+        "entity_tag",
+        F.first("identifier").alias("identifier"),
+        strip_leading_space(F.concat_ws("", pieces)).alias("text"),
+        F.min("start_char").alias("start_char"),
+        F.max("end_char").alias("end_char"),
+    )
+
+
+def _arcs(words: DataFrame) -> DataFrame:
+    word = F.expr("struct(word_num AS position, word AS form, lemma, int(head) AS head, deprel, start_char, end_char)")
+    sentences = words.groupBy("doc_key", "sentence_num", "identifier").agg(F.sort_array(F.collect_list(word)).alias("words"))
+    return sentence_arcs(sentences)

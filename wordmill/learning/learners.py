@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
@@ -15,11 +16,16 @@ from pyspark.sql import functions as F
 
 from wordmill.learning.features import feature, feature_array
 from wordmill.runtime.joins import lookup
-from wordmill.runtime.session import cached, run_together
+from wordmill.runtime.session import run_together
 from wordmill.runtime.storage import SharedPath, materialize
 
-# With hashed features, this bounds the size of a classifier whatever the amount of training data.
+# These bound the size of a classifier, whatever the amount of training data.
 MAX_LABELS = 500
+MIN_WEIGHTS = 2**18
+MAX_WEIGHTS = 2**23
+
+# Each task sends a whole gradient per iteration, which only pays for this many examples.
+_EXAMPLES_PER_TASK = 80_000
 
 log = logging.getLogger(__name__)
 
@@ -32,26 +38,29 @@ class Classifier:
     regression: LogisticRegressionModel
 
     @classmethod
-    def train(
-        cls, examples: DataFrame, hash_bits: int = 15, iterations: int = 30, prior_strength: float = 0.3
-    ) -> Self:
-        """Learn from rows of ``features`` and ``label``. The L2 penalty fades as the examples grow in number."""
-        hashed = cls._hash(examples, 2**hash_bits).select("vector", "label")
-        with cached(hashed):
-            counts = dict(hashed.groupBy("label").count().take(MAX_LABELS + 1))
-            if not 1 <= len(counts) <= MAX_LABELS:
-                raise ValueError(f"Training needs examples of between 1 and {MAX_LABELS} different labels")
-            labels = sorted(counts)
-            learner = LogisticRegression(
-                featuresCol="vector",
-                family="multinomial",
-                maxIter=iterations,
-                regParam=prior_strength / sum(counts.values()),
-                standardization=False,
-                rawPredictionCol="",
-                probabilityCol="",
-            )
-            return cls(labels, learner.fit(hashed.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1)))
+    def train(cls, examples: DataFrame, iterations: int = 15, prior_strength: float = 0.3) -> Self:
+        """Learn from rows of ``features`` and ``label``.
+
+        With more examples the L2 penalty fades, and the hash space grows as a vocabulary does, by the square root.
+        """
+        counts = dict(examples.groupBy("label").count().take(MAX_LABELS + 1))
+        if not 1 <= len(counts) <= MAX_LABELS:
+            raise ValueError(f"Training needs examples of between 1 and {MAX_LABELS} different labels")
+        labels, n_examples = sorted(counts), sum(counts.values())
+        n_weights = min(max(1024 * math.isqrt(n_examples), MIN_WEIGHTS), MAX_WEIGHTS)
+        vectors = cls._hash(examples, n_weights // len(labels)).select(
+            "vector", (F.array_position(F.lit(labels), F.col("label")) - 1).alias("label")
+        )
+        learner = LogisticRegression(
+            featuresCol="vector",
+            family="multinomial",
+            maxIter=iterations,
+            regParam=prior_strength / n_examples,
+            standardization=False,
+            rawPredictionCol="",
+            probabilityCol="",
+        )
+        return cls(labels, learner.fit(vectors.repartition(math.ceil(n_examples / _EXAMPLES_PER_TASK))))
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace ``features`` by the most likely label, in ``column``."""

@@ -48,7 +48,7 @@ class SentimentClassifier(LearnedModel):
     @classmethod
     def train(cls, examples: DataFrame) -> Self:
         rated = cls._describe(examples.where("sentiment IS NOT NULL"))
-        return cls(Classifier.train(rated.selectExpr("features", "sentiment AS label"), 17, prior_strength=10))
+        return cls(Classifier.train(rated.selectExpr("features", "sentiment AS label"), prior_strength=10))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         return self.classifier.predict(self._describe(rows), "sentiment")

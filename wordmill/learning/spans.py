@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.learning.features import WORD_KEY, feature_array, in_sentence, nearest, with_forms, with_neighbours
@@ -84,15 +84,15 @@ class EntityRecognizer(LearnedModel):
         )
 
 
-def tagged_spans(words: DataFrame, tag: str = "entity_tag") -> DataFrame:
-    """The mentions that a column of B-I-O tags marks: the sentence, ``first_num, last_num`` and ``type``."""
+def tagged_spans(words: DataFrame, tag: str, *more: Column) -> DataFrame:
+    """The mentions that a column of B-I-O tags marks: sentence, ``first_num, last_num, type`` and ``more`` aggregates."""
     so_far = in_sentence().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first_num = F.max(F.expr(f"if(startswith({tag}, 'I-'), NULL, word_num)")).over(so_far)
     return (
         words.withColumn("first_num", first_num)
         .where(f"{tag} != 'O'")
         .groupBy("doc_key", "sentence_num", "first_num")
-        .agg(F.max("word_num").alias("last_num"), F.expr(f"substr(min_by({tag}, word_num), 3) AS type"))
+        .agg(F.max("word_num").alias("last_num"), F.expr(f"substr(min_by({tag}, word_num), 3) AS type"), *more)
     )
 
 
@@ -101,7 +101,7 @@ def passage_words(treebank: DataFrame, block: int = PASSAGE_BLOCK) -> DataFrame:
     passage = ["passage_id", "fold"]
     sentences = treebank.withColumns({"block": F.expr(f"sentence_id div {block}"), "n_words": F.size("words")})
 
-    def words_before(partition: list[str], order: str):
+    def words_before(partition: list[str], order: str) -> Column:
         return F.sum("n_words").over(Window.partitionBy(*partition).orderBy(order)) - F.col("n_words")
 
     blocks = sentences.groupBy(*passage, "block").agg(F.sum("n_words").alias("n_words"))
@@ -141,7 +141,7 @@ class SentenceSplitter(LearnedModel):
 
     @classmethod
     def train(cls, examples: DataFrame) -> Self:
-        return cls(Classifier.train(cls._describe(examples).selectExpr("features", "string(starts_sentence) AS label"), 17))
+        return cls(Classifier.train(cls._describe(examples).selectExpr("features", "string(starts_sentence) AS label")))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         guessed = self.classifier.predict(self._describe(rows), "guess")

@@ -90,12 +90,16 @@ def explode_words(docs: DataFrame) -> DataFrame:
 
 
 def explode_arcs(docs: DataFrame) -> DataFrame:
+    return sentence_arcs(explode_sentences(docs))
+
+
+def sentence_arcs(sentences: DataFrame) -> DataFrame:
     """One arc per word. Broken trees pass through; a head position that holds no word gives a null ``head``.
 
     Words may carry a ``distant_head`` struct, which describes a head that lies in another sentence.
     """
     heads = F.transform("words", lambda word, index: word_at(F.col("words"), head_position(word, index)))
-    words = _word_rows(explode_sentences(docs), head_word=heads)
+    words = _word_rows(sentences, head_word=heads)
     head = F.col("head_word").withField("word", F.col("head_word.form"))
     if "distant_head" in words.columns:
         fields = ("word", "lemma", "start_char", "end_char")

@@ -129,7 +129,7 @@ def _unpack_tokens(stretches: DataFrame) -> DataFrame:
         )
     )
     placed = tokens.withColumn("start_char", F.expr("end_char - length(word)"))
-    return placed.drop("stretch_num", "stretch", "pieces", "ends", "piece", "chars_before", "tokens_before")
+    return placed.drop("stretch_num", "stretch", "pieces", "ends", "chars_before", "tokens_before")
 
 
 def tokenize(documents: DataFrame) -> DataFrame:

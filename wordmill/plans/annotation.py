@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.learning.backend import LearnedBackend, WordAnnotator
+from wordmill.learning.backend import LearnedBackend
 from wordmill.operators.documents import clean_documents, rejected_rows, select_documents
 from wordmill.operators.loaders import load_spacy, load_stanza
 from wordmill.plans.backends import Backend, ModelBackend, RulesBackend, flat_table, nested_table
@@ -117,7 +117,7 @@ def make_backend(spark: SparkSession, settings: RunSettings) -> Backend:
         case "rules":
             return RulesBackend(resources, settings.split_contractions)
         case "learned":
-            return LearnedBackend(WordAnnotator.load(spark, model), resources)
+            return LearnedBackend(spark, model, resources)
         case "spacy":
             return ModelBackend(partial(load_spacy, package=model), "spacy", first_feature_only=True)
         case "stanza":

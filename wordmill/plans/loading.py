@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,9 +23,9 @@ class LoadReport:
     files_rejected: int
 
 
-def screen_files(records: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+def screen_files(spark: SparkSession, folder: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """The rows of the files whose records are all sound, and one row with a reason for each other file."""
-    checked = check_records(records, schema)
+    checked = check_records(read_records(spark, folder, may_be_empty=True), schema)
     rejected = materialize(
         checked.where("reason IS NOT NULL")
         .groupBy("file_name")
@@ -42,7 +42,7 @@ def load_results(folder: str, schema: StructType, target: Namespace, table: str)
 
     The files that were left out are listed in ``<table>_rejected_files``.
     """
-    rows, rejected = screen_files(read_records(target.spark, folder), schema)
+    rows, rejected = screen_files(target.spark, folder, schema)
     report = LoadReport(
         *run_together(
             target.spark, lambda: target.write(rows, table), lambda: target.write(rejected, f"{table}_rejected_files")

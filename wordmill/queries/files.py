@@ -39,11 +39,11 @@ def load_staged_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_result_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One entity table to which both annotators' mentions and the staged files were appended, with their origin."""
-    staged = read_records(spark, inputs.folder_of_files(spark, data_dir, "staged_files"))
+    staged = inputs.folder_of_files(spark, data_dir, "staged_files")
     batches = {
         "nested": nested_table(inputs.parsed_docs(spark, data_dir), "ner"),
         "flat": flat_table(inputs.parsed_tokens(spark, data_dir), "ner"),
-        "staged": screen_files(staged, schemas.ENTITIES)[0],
+        "staged": screen_files(spark, staged, schemas.ENTITIES)[0],
     }
     target, table = Namespace.scratch(spark), "all_named_entities"
     for origin, batch in batches.items():

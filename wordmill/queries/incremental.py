@@ -45,11 +45,12 @@ def append_new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_edited_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words of each post's current text, from a load of the rows collected before March and a merge of the rest."""
+    """The words of each post's current text: the rows collected before March are loaded, the rest merged twice."""
     rows = read_table(spark, data_dir, "posts").selectExpr(
         "string(post_id) AS identifier", "collected_at", "message AS text"
     )
     table = CurrentResults(CommittedFolder(spark, scratch_folder(spark, "run")), _rules(spark, data_dir, "pos"))
-    table.merge(rows.where(_IN_FIRST_LOAD))
-    table.merge(rows.where(f"NOT {_IN_FIRST_LOAD}"))
+    later = rows.where(f"NOT {_IN_FIRST_LOAD}")
+    for delivery in (rows.where(_IN_FIRST_LOAD), later, later):
+        table.merge(delivery)
     return table.results()

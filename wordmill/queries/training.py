@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordmill.learning import lexicon, topics
-from wordmill.learning.backend import WordAnnotator
+from wordmill.learning.backend import train_models
 from wordmill.learning.corrections import learn_corrections
 from wordmill.learning.features import treebank_words
 from wordmill.learning.learners import LearnedModel, train_and_evaluate
@@ -16,7 +16,7 @@ from wordmill.plans.annotation import run
 from wordmill.plans.settings import RunSettings
 from wordmill.queries import inputs
 from wordmill.queries.quality import rule_tagged_treebank
-from wordmill.runtime.storage import scratch_folder
+from wordmill.runtime.storage import materialize, scratch_folder
 from wordmill.sources.catalog import Namespace
 from wordmill.sources.resources import Resources
 from wordmill.sources.tables import read_table, table_path
@@ -87,17 +87,37 @@ def learn_sentence_splitter(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted sentiment of each held-out post."""
     rated = read_table(spark, data_dir, "rated_posts").withColumnsRenamed({"rating_id": "doc_key", "message": "text"})
-    predictions = _held_out(SentimentClassifier, sentiment_evidence(drop_null_text(rated), Resources(spark, data_dir)))
+    evidence = materialize(sentiment_evidence(drop_null_text(rated), Resources(spark, data_dir)), "evidence")
+    predictions = _held_out(SentimentClassifier, evidence)
     return predictions.selectExpr("doc_key AS rating_id", "sentiment AS predicted_sentiment")
 
 
-def tag_with_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The part-of-speech table of the posts, from a model learned on the English training sentences."""
+def _run_learned(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
     folder, target = scratch_folder(spark, "model"), Namespace.scratch(spark)
-    WordAnnotator.train(_words(spark, data_dir).where("fold = 'train' AND lang = 'en'")).save(spark, folder)
+    train_models(read_table(spark, data_dir, "treebank").where("lang = 'en'"), [task], folder)
     source = inputs.posts_source(data_dir)
-    settings = RunSettings(source, ["pos"], target.name, target.location, "learned", resources=data_dir, model=folder)
-    return run(spark, settings).read("pos")
+    settings = RunSettings(source, [task], target.name, target.location, "learned", resources=data_dir, model=folder)
+    return run(spark, settings).read(task)
+
+
+def tag_with_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part-of-speech table of the posts, from a model learned on the English training sentences."""
+    return _run_learned(spark, data_dir, "pos")
+
+
+def inflect_with_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The morphology table of the posts, from models learned on the English training sentences."""
+    return _run_learned(spark, data_dir, "morphology")
+
+
+def parse_with_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dependency table of the posts, from models learned on the English training sentences."""
+    return _run_learned(spark, data_dir, "depparse")
+
+
+def find_entities_with_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entity table of the posts, from a model learned on the English training sentences."""
+    return _run_learned(spark, data_dir, "ner")
 
 
 def lemma_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from wordmill.functions.arrays import once
 from wordmill.operators.documents import rejection_reason
 from wordmill.runtime.joins import lookup, stored_bytes
 from wordmill.runtime.storage import SharedPath, materialize
@@ -61,13 +62,14 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     files.select("file_name", "csv_text").foreachPartition(write)
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, may_be_empty: bool = False) -> DataFrame:
     """The records of all CSV files in a folder: ``file_name, header, is_header, record, fields``.
 
-    ``header`` and ``fields`` are arrays of raw fields. Small files are cut up where they are read; files over
-    the whole-file limit are read in parallel splits, so that one huge file does not fall to one task.
+    ``header`` and ``fields`` are arrays of values as written, empty ones being null. Small files are cut up
+    where they are read; files over the whole-file limit are read in parallel splits, so that one huge file
+    does not fall to one task. A folder without CSV files is an error unless it ``may_be_empty``.
     """
-    if not SharedPath(spark, f"{folder}/{_CSV_FILES}").has_matches():
+    if not may_be_empty and not SharedPath(spark, f"{folder}/{_CSV_FILES}").has_matches():
         raise FileNotFoundError(f"{folder} holds no CSV file")
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=_CSV_FILES)
     limit = int(spark.conf.get(WHOLE_FILE_LIMIT_SETTING, str(DEFAULT_WHOLE_FILE_LIMIT)))
@@ -89,14 +91,13 @@ def pick_columns(records: DataFrame, **columns: str) -> DataFrame:
     """Find columns by name in each file's own header: ``file_name``, one column per keyword, and ``reason``.
 
     A file that lacks a column gives one row with the reason ``missing_column``, a record of the wrong length
-    one with ``wrong_field_count``; both keep the raw ``record``. Values are as written, empty ones null.
+    one with ``wrong_field_count``; both keep the raw ``record``.
     """
-    names = F.transform("header", _field_value)
-    positions = {alias: F.array_position(names, name).cast("int") for alias, name in columns.items()}
+    positions = {alias: F.array_position("header", name).cast("int") for alias, name in columns.items()}
     located = records.withColumn("positions", F.struct(*(place.alias(alias) for alias, place in positions.items())))
     lacks_column = F.expr(" OR ".join(f"positions.{alias} = 0" for alias in columns))
     reason = F.when(lacks_column, "missing_column").when(F.expr("size(fields) != size(header)"), "wrong_field_count")
-    values = [_field_value(F.expr(f"get(fields, positions.{alias} - 1)")).alias(alias) for alias in columns]
+    values = [F.expr(f"get(fields, positions.{alias} - 1) AS {alias}") for alias in columns]
     kept = located.where(F.col("is_header") == lacks_column)
     return kept.select("file_name", *values, reason.alias("reason"), "record")
 
@@ -125,7 +126,7 @@ def check_records(records: DataFrame, schema: StructType) -> DataFrame:
     reason = F.when(F.size("fields") != len(schema), "wrong_field_count")
     values = []
     for position, field in enumerate(schema):
-        value = raw = _field_value(F.get("fields", position))
+        value = raw = F.get("fields", position)
         if field.name == "identifier":
             reason = reason.when(raw.isNull(), "null_id")
         if field.dataType == LongType():
@@ -140,7 +141,7 @@ def _split_records(content: Column) -> Column:
 
 
 def _split_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1), _field_value)
 
 
 def _field_value(field: Column) -> Column:
@@ -152,15 +153,23 @@ def _file_name() -> Column:
     return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
 
 
-def _records_of_whole_files(files: DataFrame) -> DataFrame:
-    cut = files.select(_file_name(), _split_records(F.col("content").cast("string")).alias("records"))
-    header = _split_fields(F.get("records", 0)).alias("header")
-    records = cut.select("file_name", "records", header).select(
-        "file_name", "header", F.posexplode_outer("records").alias("index", "record")
+def _with_fields(records: DataFrame, is_header: str) -> DataFrame:
+    return records.select(
+        "file_name",
+        "header",
+        F.expr(is_header).alias("is_header"),
+        "record",
+        once(_split_fields(F.col("record"))).alias("fields"),
     )
-    return records.where("record IS NOT NULL").select(
-        "file_name", "header", F.expr("index = 0 AS is_header"), "record", _split_fields(F.col("record")).alias("fields")
+
+
+def _records_of_whole_files(files: DataFrame) -> DataFrame:
+    records = (
+        files.select(_file_name(), once(_split_records(F.col("content").cast("string"))).alias("records"))
+        .withColumn("header", _split_fields(F.get("records", 0)))
+        .select("file_name", "header", F.posexplode("records").alias("index", "record"))
     )
+    return _with_fields(records, is_header="index = 0")
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
@@ -203,10 +212,5 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     headers = records.groupBy("file_name").agg(
         F.min("record_start").alias("header_start"), _split_fields(F.min_by("record", "record_start")).alias("header")
     )
-    return lookup(records, materialize(headers, "csv-headers"), ["file_name"], salt_by=["record_start"]).select(
-        "file_name",
-        "header",
-        F.expr("record_start = header_start AS is_header"),
-        "record",
-        _split_fields(F.col("record")).alias("fields"),
-    )
+    headed = lookup(records, materialize(headers, "csv-headers"), ["file_name"], salt_by=["record_start"])
+    return _with_fields(headed, is_header="record_start = header_start")
