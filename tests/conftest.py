@@ -3,7 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from wordmill import build_session
+from tests.awkward import write_tables
+from wordmill import Resources, build_session
 
 
 @pytest.fixture(scope="session")
@@ -23,3 +24,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 def data_root() -> str:
     """The folder that holds the standard tables at their three sizes."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def resources(spark: SparkSession, awkward_dir: str) -> Resources:
+    return Resources(spark, awkward_dir)

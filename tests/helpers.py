@@ -26,6 +26,12 @@ def frame(spark: SparkSession, rows: Iterable, schema: StructType | str) -> Data
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def documents(spark: SparkSession, *texts: str, lang: str = "en") -> DataFrame:
+    """The texts as documents with the identifiers d1, d2 and so on."""
+    rows = [(number, f"d{number}", lang, text) for number, text in enumerate(texts, 1)]
+    return frame(spark, rows, "doc_key bigint, identifier string, lang string, text string")
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows in a fixed order, with timestamps in UTC and without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

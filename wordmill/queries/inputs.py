@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordmill.learning.features import treebank_words
 from wordmill.operators.documents import UNDETERMINED_LANGUAGE, clean_documents, unique_documents
+from wordmill.operators.tagging import tag_words
 from wordmill.plans.annotation import read_source
 from wordmill.plans.settings import Source
 from wordmill.runtime.joins import spread
 from wordmill.runtime.storage import scratch_folder
 from wordmill.sources.csv_files import unpack_files
+from wordmill.sources.resources import Resources
 from wordmill.sources.tables import read_parsed_docs, read_table, table_path
 
 COMMENT_COLUMNS = ("comment_id", "comment_text")
@@ -46,6 +49,12 @@ def parsed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "parsed_tokens")
 
 
+def rule_tagged_treebank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The treebank's words with their ``gold_upos``, and ``upos`` by the same tagging rules in all languages."""
+    words = treebank_words(read_table(spark, data_dir, "treebank")).withColumnRenamed("upos", "gold_upos")
+    return tag_words(words.drop("lemma", "xpos", "feats"), Resources(spark, data_dir), capitalized_nouns=())
+
+
 def folder_of_files(spark: SparkSession, data_dir: str, table: str) -> str:
     """Unpack a table of CSV files into a new folder."""
     folder = scratch_folder(spark, "files")

@@ -4,11 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordmill.learning.features import treebank_words
 from wordmill.operators.documents import distinct_documents, drop_null_text, select_documents
 from wordmill.operators.entities import find_mentions
 from wordmill.operators.segment import segment_words
-from wordmill.operators.tagging import tag_words
 from wordmill.plans.annotation import read_source
 from wordmill.quality import agreement, annotations, corpus
 from wordmill.queries import inputs
@@ -18,12 +16,6 @@ from wordmill.sources.tables import read_table
 _OFFSETS = ("start_char", "end_char")
 
 
-def rule_tagged_treebank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The treebank's words with their ``gold_upos`` and the rule tagger's ``upos``, by the same rules in all languages."""
-    words = treebank_words(read_table(spark, data_dir, "treebank")).withColumnRenamed("upos", "gold_upos")
-    return tag_words(words.drop("lemma", "xpos", "feats"), Resources(spark, data_dir), capitalized_nouns=())
-
-
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every row of the posts goes in an entity run."""
     rows = read_source(spark, inputs.posts_source(data_dir))
@@ -65,7 +57,7 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_rule_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule tagger's F1 against the treebank, per language and tag."""
-    return annotations.tag_scores(rule_tagged_treebank(spark, data_dir))
+    return annotations.tag_scores(inputs.rule_tagged_treebank(spark, data_dir))
 
 
 def annotator_tag_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

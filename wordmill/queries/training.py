@@ -15,7 +15,6 @@ from wordmill.operators.documents import drop_null_text
 from wordmill.plans.annotation import run
 from wordmill.plans.settings import RunSettings
 from wordmill.queries import inputs
-from wordmill.queries.quality import rule_tagged_treebank
 from wordmill.runtime.storage import materialize, scratch_folder
 from wordmill.sources.catalog import Namespace
 from wordmill.sources.resources import Resources
@@ -49,7 +48,7 @@ def build_suffix_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_tag_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten ordered rules per language that correct the rule tagger."""
-    return learn_corrections(rule_tagged_treebank(spark, data_dir).where("fold = 'train'"))
+    return learn_corrections(inputs.rule_tagged_treebank(spark, data_dir).where("fold = 'train'"))
 
 
 def learn_pos_tagger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         # Text grows about twentyfold on its way to word rows, so partitions of text are kept small.
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(_PACKAGE).config(map=defaults | (settings or {}))

@@ -3,6 +3,8 @@
 import logging
 import re
 import uuid
+from threading import Lock
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,7 @@ class Namespace:
         self.spark = spark
         self.name = check_name(name, "namespace")
         self.location = location
+        self._creating = Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Namespace":
@@ -70,13 +73,19 @@ class Namespace:
     def _qualified(self, table: str) -> str:
         return f"`{self.name}`.`{check_name(table, 'table')}`"
 
+    def _stored_location(self) -> str:
+        """Create the namespace if it is absent, and tell where it lies."""
+        name = f"`{self.name}`"
+        with self._creating:
+            if self.location:
+                location = SharedPath(self.spark, self.location).uri
+                self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION :location", {"location": location})
+            else:
+                self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name}")
+        return unquote(self.spark.catalog.getDatabase(name).locationUri)
+
     def _create(self, table: str, schema: StructType) -> None:
-        statement = f"CREATE NAMESPACE IF NOT EXISTS `{self.name}`"
-        if self.location:
-            self.spark.sql(f"{statement} LOCATION :location", {"location": SharedPath(self.spark, self.location).uri})
-        else:
-            self.spark.sql(statement)
-        path = f"{self.spark.catalog.getDatabase(f'`{self.name}`').locationUri}/{table.lower()}"
+        path = f"{self._stored_location()}/{table.lower()}"
         SharedPath(self.spark, path).make_folder()
         if SharedPath(self.spark, f"{path}/*.parquet").has_matches():
             _require_same_columns(schema, self.spark.read.parquet(path).schema, path)
