@@ -65,14 +65,17 @@ def unnest(blocks: DataFrame) -> DataFrame:
 def head_slots() -> Column:
     """For each of a block's ``tokens`` the index of its head in that array; null if the head is not there.
 
-    Unless tokens were lost in between, the head is as far away as the indexes differ, so few need a search.
+    Unless tokens were lost in between, the head is as far away as the indexes differ. The others are found
+    by binary search.
     """
     guess = "try_cast(slot + bigint(token.head_index) - token.token_index AS int)"
+    search = """aggregate(
+        sequence(length(bin(size(tokens))) - 1, 0, -1),
+        0,
+        (low, bit) -> if(get(tokens, low + shiftleft(1, bit)).token_index <= token.head_index, low + shiftleft(1, bit), low),
+        low -> if(tokens[low].token_index = token.head_index, low, NULL))"""
     return F.expr(
-        f"""transform(tokens, (token, slot) -> if(
-            get(tokens, {guess}).token_index = token.head_index,
-            {guess},
-            int(nullif(array_position(tokens.token_index, token.head_index), 0)) - 1))"""
+        f"transform(tokens, (token, slot) -> if(get(tokens, {guess}).token_index = token.head_index, {guess}, {search}))"
     )
 
 

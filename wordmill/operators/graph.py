@@ -71,12 +71,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         edges = materialize(remaining.distinct(), "edges")
 
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = labels.selectExpr("node AS label", "label AS later_label")
-        followed = lookup(merge, later, ["label"], salt_by=["node"])
-        labels = materialize(followed.selectExpr("node", "coalesce(later_label, label) AS label"), "labels")
-    return labels
+    labels = merges[0]
+    for merge in merges[1:]:
+        followed = lookup(labels, merge.selectExpr("node AS label", "label AS merged"), ["label"], salt_by=["node"])
+        labels = followed.selectExpr("node", "coalesce(merged, label) AS label")
+    return materialize(labels, "labels")
 
 
 def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -13,11 +13,14 @@ from wordmill.sources.commits import CommittedFolder, Transaction
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
-# Used unless the session says otherwise. State grows with the corpus, so it belongs on disk.
+# Used unless the session says otherwise.
 _STREAM_DEFAULTS = {
+    # State grows with the corpus, so it belongs on disk.
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Spark would otherwise start one task for each new file, just to look it up.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 log = logging.getLogger(__name__)
