@@ -19,6 +19,8 @@ def test_export_round_trip(spark, tmp_path):
     csv_files.write_csv(frame(spark, [*rows, ("e", "", "", None, None)], schemas.ENTITIES), f"{tmp_path}/out")
     back = csv_files.read_exported_csv(spark, f"{tmp_path}/out", schemas.ENTITIES)
     assert_rows(back, [*rows, ("e", None, None, None, None)])
+    files = [io.StringIO(path.read_bytes().decode(), newline="") for path in tmp_path.glob("out/*.csv")]
+    assert sorted(record["text"] for file in files for record in csv.DictReader(file)) == sorted([*AWKWARD_VALUES, ""])
 
 
 @pytest.mark.parametrize("record", ["1,Ada,PERSON,x,3", "1,Ada,PERSON,0", "1,Ada,PERSON,0,3,9"])

@@ -1,12 +1,12 @@
 """Sentiment joined back to what it is about and who wrote it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.functions.keys import utc_date
 from wordmill.operators.documents import is_too_long
-from wordmill.operators.entities import NAME_TYPES, find_mentions
-from wordmill.operators.sentiment import score_documents, scored_words
+from wordmill.operators.entities import NAME_TYPES, mark_candidates, select_mentions
+from wordmill.operators.sentiment import score_documents, with_negation, with_polarity
 from wordmill.sources.resources import Resources
 
 
@@ -19,15 +19,15 @@ def _tone() -> list[Column]:
 
 
 def entity_sentiment(documents: DataFrame, resources: Resources) -> DataFrame:
-    """The tone of the sentences that name each person, organisation and place."""
-    sentence = ["doc_key", "sentence_num"]
-    named = find_mentions(documents, resources).where(F.col("type").isin(*NAME_TYPES))
-    scores = scored_words(documents, resources).groupBy(*sentence).agg(F.sum("score").alias("score"))
+    """The tone of the sentences that name each person, organisation and place, from one pass over the words."""
+    marked = mark_candidates(documents, resources).withColumn("word", F.expr("if(attempt = 0, word, NULL)"))
+    relevant = with_polarity(marked, resources).where("type IS NOT NULL OR polarity != 0 OR is_negator")
+    sentence_score = F.sum("score").over(Window.partitionBy("doc_key", "sentence_num"))
     return (
-        named.select(*sentence, "type", "text")
+        select_mentions(with_negation(relevant).withColumn("score", sentence_score), "sentence_num", "score")
+        .where(F.col("type").isin(*NAME_TYPES))
+        .select("doc_key", "sentence_num", "score", "type", "text")
         .distinct()
-        .join(scores.where("score != 0"), sentence, "left")
-        .fillna({"score": 0})
         .groupBy("type", "text")
         .agg(F.count("*").alias("n_sentences"), *_tone())
     )

@@ -23,53 +23,59 @@ _NUMERIC_TYPES = {
 
 
 def find_mentions(documents: DataFrame, resources: Resources) -> DataFrame:
-    """One row per mention, with the ``doc_key`` and the ``sentence_num`` in which it starts.
+    """One row per mention, with its ``doc_key``.
 
     A candidate is a run of whole words that equals a gazetteer phrase or is an amount, percentage, year or
     number. From left to right, the longest candidate that overlaps no earlier mention is kept.
     """
-    longest_first = F.struct("start_char", -F.col("end_char"), "end_char", "text", "type", "sentence_num")
-    per_document = (
-        _candidates(documents, resources)
-        .groupBy("doc_key", "identifier")
-        .agg(F.sort_array(F.collect_list(longest_first)).alias("candidates"))
-    )
-    mentions = per_document.select("doc_key", "identifier", F.inline(drop_overlaps(F.col("candidates"))))
-    return mentions.select("doc_key", "identifier", "sentence_num", "text", "type", "start_char", "end_char")
+    return select_mentions(mark_candidates(documents, resources))
 
 
-def _candidates(documents: DataFrame, resources: Resources) -> DataFrame:
-    """Only a word that opens some phrase is extended, and only to the lengths that its phrases have.
+def mark_candidates(documents: DataFrame, resources: Resources) -> DataFrame:
+    """The documents' words, each once per run of words that is tried from it; ``attempt`` counts these from 0.
 
-    So the work per word does not grow with the gazetteer, however many phrases share a first word.
+    A run has a ``text``, and a ``type`` if it is a candidate. Only a word that opens some phrase or number is
+    extended, and only to the lengths that its phrases have. So the work per word does not grow with the
+    gazetteer, however many phrases share a first word.
     """
     gazetteer = resources.table("gazetteer")
     phrase_words = split_words(F.col("phrase"))
     openers = gazetteer.groupBy(F.get(phrase_words, 0).alias("word")).agg(
         F.collect_set(F.size(phrase_words)).alias("lengths")
     )
+    # Bitwise negation reverses the order of priorities without overflowing on the lowest.
     phrases = gazetteer.groupBy(F.col("phrase").alias("text")).agg(
         F.expr("min(struct(~priority, entity_type)).entity_type AS listed_type")
     )
 
     reach = max(resources.longest_phrase - 1, 1)
     words = unpack_words(with_context(split_stretches(documents, resources), before=0, after=reach))
-    opens_number = F.expr("ascii(word) BETWEEN ascii('0') AND ascii('9')") | F.col("word").isin(*CURRENCY_SIGNS)
-    lengths = F.expr("if(opens_number, array_union(coalesce(lengths, array()), array(1, 2)), lengths)")
-    run = F.expr("concat_ws('', slice(context, piece_index + 1, n_words))")
+    opens_number = F.expr("left(word, 1) BETWEEN '0' AND '9'") | F.col("word").isin(*CURRENCY_SIGNS)
+    lengths = "if(opens_number, array_union(coalesce(lengths, array()), array(1, 2)), lengths)"
+    run = F.expr("if(n_words IS NULL, NULL, concat_ws('', slice(context, piece_index + 1, n_words)))")
     runs = (
         lookup(words, openers, ["word"], salt_by=["doc_key"])
         .withColumn("opens_number", opens_number)
-        .withColumn("n_words", F.explode(lengths))
-        .withColumn("text", strip_leading_space(run))
+        .selectExpr("*", f"posexplode_outer({lengths}) AS (attempt, n_words)")
+        .withColumns({"attempt": F.expr("coalesce(attempt, 0)"), "text": strip_leading_space(run)})
     )
-    typed = lookup(runs, phrases, ["text"], salt_by=["doc_key"]).withColumns(
-        {
-            "type": F.coalesce("listed_type", F.when(F.col("opens_number"), _numeric_type(F.col("text")))),
-            "end_char": F.expr("start_char + length(text)"),
-        }
+    numeric_type = F.when(F.col("opens_number"), _numeric_type(F.col("text")))
+    typed = lookup(runs, phrases, ["text"], salt_by=["doc_key"])
+    return typed.withColumn("type", F.coalesce("listed_type", numeric_type))
+
+
+def select_mentions(marked: DataFrame, *carried: str) -> DataFrame:
+    """The candidates that win, with the ``carried`` columns of their first word."""
+    columns = ["end_char", "text", "type", *carried]
+    longest_first = F.struct("start_char", -F.col("end_char"), *columns)
+    per_document = (
+        marked.where("type IS NOT NULL")
+        .withColumn("end_char", F.expr("start_char + length(text)"))
+        .groupBy("doc_key", "identifier")
+        .agg(F.sort_array(F.collect_list(longest_first)).alias("candidates"))
     )
-    return typed.where("type IS NOT NULL")
+    mentions = per_document.select("doc_key", "identifier", F.inline(drop_overlaps(F.col("candidates"))))
+    return mentions.select("doc_key", "identifier", "start_char", *columns)
 
 
 def _numeric_type(text: Column) -> Column:

@@ -41,16 +41,13 @@ def with_negation(words: DataFrame) -> DataFrame:
     )
 
 
-def scored_words(documents: DataFrame, resources: Resources) -> DataFrame:
-    """The words that bear on sentiment with their ``score``, and at least one row for every document."""
-    words = with_polarity(segment_words(documents, resources, keep_empty=True), resources)
-    return with_negation(words.where("polarity != 0 OR is_negator OR coalesce(token_num, 1) = 1"))
-
-
 def score_documents(documents: DataFrame, resources: Resources) -> DataFrame:
     """One row per document: its columns other than ``text``, and ``n_positive, n_negative, score, label``."""
+    words = with_polarity(segment_words(documents, resources, keep_empty=True), resources)
+    # A document's first row stays too, so that documents without polar words are still counted.
+    relevant = words.where("polarity != 0 OR is_negator OR coalesce(token_num, 1) = 1")
     totals = (
-        scored_words(documents, resources)
+        with_negation(relevant)
         .groupBy(*(column for column in documents.columns if column != "text"))
         .agg(
             F.expr("count_if(score > 0) AS n_positive"),

@@ -55,7 +55,8 @@ def _by_shape(capitalized_nouns: Sequence[str]) -> Column:
         .when(starts_with_category(word, "N"), _bare("NUM"))
         .otherwise(_bare("SYM"))
     )
-    is_name = ~F.col("opens_sentence") & ~F.col("lang").isin(*capitalized_nouns) & starts_with_category(word, "Lu")
+    capital_is_usual = F.col("opens_sentence") | F.col("lang").isin(*capitalized_nouns).eqNullSafe(True)
+    is_name = ~capital_is_usual & starts_with_category(word, "Lu")
     return F.when(~starts_with_category(word, "L"), not_a_letter).when(is_name, _bare("PROPN", lemma="word"))
 
 

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.operators.documents import is_too_long, unique_documents
-from wordmill.runtime.joins import lookup
-from wordmill.runtime.session import cached, run_together
+from wordmill.runtime.session import cached
 from wordmill.sources.commits import CommittedFolder
 
 Annotate = Callable[[DataFrame], DataFrame]
@@ -86,17 +85,14 @@ class GrowingResults:
         with cached(documents), self.store.transaction() as step:
             n_new = documents.count()
             if n_new or not self.store.has("results"):
-                run_together(
-                    self.store.spark,
-                    lambda: step.write("results", self.annotate(documents)),
-                    lambda: step.write("handled", documents.select("doc_key")),
-                )
+                results = self.annotate(documents).withColumn("run_num", F.lit(step.commit.number).cast("long"))
+                step.write_all(results=results, handled=documents.select("doc_key"))
         log.info("Run %d handled %d new documents", step.commit.number, n_new)
         return n_new
 
     def results(self) -> DataFrame:
         """All rows, with the ``run_num`` that wrote them."""
-        return self.store.history("results").withColumnRenamed("commit_num", "run_num")
+        return self.store.read("results")
 
 
 class CurrentResults:
@@ -121,7 +117,12 @@ class CurrentResults:
         return n_changed
 
     def results(self) -> DataFrame:
-        return without_replaced(self.store, "results", "identifier")
+        return self.store.unreplaced("results", "identifier")
+
+    def compact(self) -> None:
+        """Rewrite the table without replaced rows. Worth doing once a good share of the texts has changed."""
+        versions = self.store.latest("versions", ["identifier"])
+        self.store.compact(results=self.results(), versions=versions, replaced=self.store.read("replaced").limit(0))
 
     def _newer_versions(self, rows: DataFrame) -> DataFrame:
         version = F.max(F.struct("collected_at", "text"))
@@ -145,17 +146,8 @@ class CurrentResults:
         usable = changed.where(~is_too_long(F.col("text")))
         documents = unique_documents(usable, "identifier", "text", F.lit(self.language))
         with self.store.transaction() as step:
-            run_together(
-                self.store.spark,
-                lambda: step.write("results", self.annotate(documents)),
-                lambda: step.write("versions", newer.select("identifier", "collected_at", "text")),
-                lambda: step.write("replaced", changed.where("known").select("identifier")),
+            step.write_all(
+                results=self.annotate(documents),
+                versions=newer.select("identifier", "collected_at", "text"),
+                replaced=changed.where("known").select("identifier"),
             )
-
-
-def without_replaced(store: CommittedFolder, table: str, key: str) -> DataFrame:
-    """The rows of a table, but for those whose key a later commit lists in its table ``replaced``."""
-    rows = store.history(table)
-    replaced = store.history("replaced").groupBy(key).agg(F.max("commit_num").alias("replaced_in"))
-    marked = lookup(rows, replaced, [key], salt_by=rows.columns)
-    return marked.where("replaced_in IS NULL OR commit_num >= replaced_in").select(*rows.drop("commit_num").columns)

@@ -14,6 +14,9 @@ from wordmill.runtime.storage import materialize
 _SPAN = ("doc_id", "start_char", "end_char")
 UNMATCHED = "NONE"
 
+# Spans are compared within sections of this many characters, so that a huge document is no single task.
+_SWEEP_CHARS = 100_000
+
 
 def _in_both(rows: DataFrame, docs: DataFrame, tokens: DataFrame) -> DataFrame:
     """Keep the rows of documents that both annotators have, by leaving out the few that only one has."""
@@ -75,23 +78,27 @@ def head_agreement(docs: DataFrame, tokens: DataFrame) -> DataFrame:
 def entity_agreement(docs: DataFrame, tokens: DataFrame) -> DataFrame:
     """Per entity type, how many nested mentions the flat annotator finds exactly, and how many it overlaps.
 
-    Overlaps are found in one sweep through each document. A flat span is met at its start and a nested one
-    at its end, where it overlaps if the flat spans met so far reach past its start.
+    Overlaps are found by a sweep through each section of a text. A flat span is met at its start and a nested
+    one at its end, where it overlaps if the flat spans met so far reach past its start.
     """
-    nested_spans = docs.select("doc_id", F.inline("entities")).selectExpr(*_SPAN, "entity_type AS type", "false AS flat")
-    flat_spans = flat.assemble_mentions(tokens).selectExpr(*_SPAN, "type", "true AS flat")
+    nested_spans = docs.select("doc_id", F.inline("entities")).selectExpr(*_SPAN, "entity_type AS type")
+    flat_spans = flat.assemble_mentions(tokens).where("type IS NOT NULL").selectExpr(*_SPAN, "type", "1 AS flat")
     spans = (
-        _in_both(nested_spans.unionByName(flat_spans).where("type IS NOT NULL"), docs, tokens)
+        _in_both(nested_spans.unionByName(flat_spans, allowMissingColumns=True), docs, tokens)
         .groupBy(*_SPAN, "type")
-        .agg(F.expr("count_if(NOT flat) AS n_nested"), F.count_if("flat").alias("n_flat"))
+        .agg(F.expr("count_if(flat IS NULL) AS n_nested"), F.count("flat").alias("n_flat"))
     )
+    sections = f"explode(sequence(start_char div {_SWEEP_CHARS}, greatest(start_char, end_char) div {_SWEEP_CHARS}))"
     sweep = (
-        Window.partitionBy("doc_id", "type")
+        Window.partitionBy("doc_id", "type", "section")
         .orderBy(F.expr("if(n_flat > 0, start_char, end_char)"), "n_flat")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        spans.withColumn("reach", F.max(F.expr("if(n_flat > 0 AND end_char > start_char, end_char, NULL)")).over(sweep))
+        spans.withColumn("section", F.expr(sections))
+        .withColumn("reach", F.max(F.expr("if(n_flat > 0 AND end_char > start_char, end_char, NULL)")).over(sweep))
+        .groupBy(*spans.columns)
+        .agg(F.max("reach").alias("reach"))
         .groupBy("type")
         .agg(
             F.sum("n_nested").alias("n_nested"),

@@ -3,16 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordmill.functions.keys import word_id
+from wordmill.operators import documents as cleaning
 from wordmill.operators import segment
+from wordmill.plans.annotation import read_source
 from wordmill.plans.backends import RulesBackend
 from wordmill.queries import inputs
 from wordmill.schemas import PART_OF_SPEECH
+from wordmill.sources.catalog import Namespace
 from wordmill.sources.resources import Resources
 
 
+def _annotate_long_documents(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
+    return RulesBackend(Resources(spark, data_dir)).annotate(inputs.long_documents(spark, data_dir), task)
+
+
 def clean_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct, usable pairs of id and text among the posts."""
-    return inputs.english_posts(spark, data_dir).select("identifier", "text")
+    """The distinct, usable pairs of id and text among the posts. Unusable rows are set aside in a table."""
+    rows = read_source(spark, inputs.posts_source(data_dir))
+    Namespace.scratch(spark).write(cleaning.rejected_rows(rows), "posts_set_aside")
+    return cleaning.clean_documents(rows).select("identifier", "text")
 
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +49,28 @@ def tag_mixed_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     backend = RulesBackend(Resources(spark, data_dir), split_contractions=True)
     words = backend.tagged_words(inputs.multilingual_posts(spark, data_dir))
     return words.withColumn("word_id", word_id()).select("identifier", "lang", *PART_OF_SPEECH.names[1:])
+
+
+def part_of_speech(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part-of-speech table of the long documents, each in its own language."""
+    return _annotate_long_documents(spark, data_dir, "pos")
+
+
+def morphology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The morphology table of the long documents, each in its own language."""
+    return _annotate_long_documents(spark, data_dir, "morphology")
+
+
+def dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dependency table of the long documents, each in its own language."""
+    return _annotate_long_documents(spark, data_dir, "depparse")
+
+
+def named_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entity table of the long documents, in all their languages."""
+    return _annotate_long_documents(spark, data_dir, "ner")
+
+
+def sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment table of the long documents, each in its own language."""
+    return _annotate_long_documents(spark, data_dir, "sentiment")

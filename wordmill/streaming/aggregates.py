@@ -9,7 +9,7 @@ from wordmill.functions.keys import utc_date
 from wordmill.operators.documents import drop_null_text, is_too_long, rejection_reason
 from wordmill.operators.nested import explode_counted_mentions
 from wordmill.operators.sentiment import score_documents
-from wordmill.runtime.session import cached, run_together
+from wordmill.runtime.session import cached
 from wordmill.sources.commits import Transaction
 from wordmill.sources.resources import Resources
 from wordmill.streaming.job import StreamJob
@@ -42,6 +42,9 @@ class DocumentRegister(StreamJob):
     def results(self) -> DataFrame:
         return self.store.latest("register", ["identifier", "text_sha256"])
 
+    def compact(self) -> None:
+        self.store.compact(register=self.results())
+
 
 class DailyEntityCounts(StreamJob):
     """Mentions and documents per entity and day of posting, from parsed documents in order of ``parsed_at``.
@@ -72,10 +75,9 @@ class DailyEntityCounts(StreamJob):
 
     def write_batch(self, batch: DataFrame, step: Transaction) -> None:
         with cached(batch):
-            run_together(
-                self.spark,
-                lambda: step.write("counts", batch.where("reason IS NULL").drop("doc_id", "reason")),
-                lambda: step.write("set_aside", batch.where("reason IS NOT NULL").select("doc_id", "reason")),
+            step.write_all(
+                counts=batch.where("reason IS NULL").drop("doc_id", "reason"),
+                set_aside=batch.where("reason IS NOT NULL").select("doc_id", "reason"),
             )
 
     def results(self) -> DataFrame:
@@ -84,6 +86,9 @@ class DailyEntityCounts(StreamJob):
     def set_aside(self) -> DataFrame:
         return self.store.read("set_aside")
 
+    def compact(self) -> None:
+        self.store.compact(counts=self.results(), set_aside=self.set_aside())
+
 
 class AccountSentiment(StreamJob):
     """Sentiment totals per account, over the current text of each post.
@@ -131,6 +136,9 @@ class AccountSentiment(StreamJob):
     def results(self) -> DataFrame:
         return self._sum_by_account(self.store.read("changes")).where("n_posts > 0")
 
+    def compact(self) -> None:
+        self.store.compact(changes=self.results(), scores=self.store.latest("scores", ["post_id"]))
+
     def _previous(self, scores: DataFrame) -> DataFrame:
         return (
             self.store.history("scores")

@@ -52,6 +52,10 @@ class StreamJob(ABC):
     def results(self) -> DataFrame:
         """The job's table as of its last commit."""
 
+    @abstractmethod
+    def compact(self) -> None:
+        """Merge the many small commits of a long-running job. Call it while the job is stopped."""
+
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
         writer = (
