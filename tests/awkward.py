@@ -35,7 +35,8 @@ FEATS = [
 TAGS = ["NOUN", "NOUN", "VERB", "VERB", "ADJ", "ADJ", "ADV", "PROPN", "DET", "PUNCT", "SPACE"]
 RELATIONS = ["nsubj", "nsubj", "obj", "obj", "nsubj:pass", "obl:agent", "conj", "conj", "root", "ROOT", "det"]
 TYPES = ["PERSON", "PERSON", "ORG", "GPE", "DATE"]
-NAMES = ["Ada", "ADA", "ada", "Acme", "York", "😀", "good", "bad", "odd", "fine", '"', ",", " ", "\n", "a\r\nb", "NA", "\\", ""]
+NAMES = ["Ada", "ADA", "ada", "Acme", "York", "😀", "good", "bad", "odd", "fine"]
+NAMES += ['"', ",", " ", "\n", "a\r\nb", "NA", "\\", ""]
 
 LEXICON = [
     (1, "en", "the", "the", "DET", "DT", "Definite=Def|PronType=Art", 9),
@@ -104,7 +105,7 @@ HAND_WRITTEN = [
     "Dr. Ada Lovelace left New York City in 1843. Not a good plan!",
     'He said "no." Then (dr.) left?!») Fine. ) Next',
     "A A A A A B C $5% 5%$ $ 5 007.% €1,000.50. 12.",
-    *(" ".join(["plan"] * count) + " Dr." + '")' * closers + " Not good" for count in range(13, 18) for closers in (0, 9)),
+    *("plan " * count + "Dr." + '")' * closers + " Not good" for count in range(13, 18) for closers in (0, 9)),
     "!" * 40 + " said " + "-" * 40,
     "not not never a good no bad . not a b c good",
     "A " * 150,
@@ -176,8 +177,8 @@ def _as_csv(chance: random.Random, records: list[list[str]], blank_lines: bool)
 
 
 def _comment_file(chance: random.Random, number: int) -> str:
-    headers = [["comment_id", "comment_text"], ["likes", "comment_text", "a,\nb", "comment_id"], ["comment_id", "caption"]]
-    header = headers[2 if number == 5 else number % 2]
+    usable_headers = [["comment_id", "comment_text"], ["likes", "comment_text", "a,\nb", "comment_id"]]
+    header = ["comment_id", "caption"] if number == 5 else usable_headers[number % 2]
     records = [header]
     for _ in range(0 if number == 3 else 14):
         values = {
@@ -191,9 +192,8 @@ def _comment_file(chance: random.Random, number: int) -> str:
 
 def _staged_file(chance: random.Random, number: int) -> str:
     offsets = ["0", "+5", "-7", "007", "", str(2**63 - 1), str(-(2**63))]
-    records = [
-        [chance.choice(["007", "NA", " "]), chance.choice(NAMES), "ORG", *chance.choices(offsets, k=2)] for _ in range(6)
-    ]
+    identifiers = chance.choices(["007", "NA", " "], k=6)
+    records = [[identifier, chance.choice(NAMES), "ORG", *chance.choices(offsets, k=2)] for identifier in identifiers]
     bad_records = [["1", "x", "ORG", offset, "2"] for offset in (" 1", "1.0", "1e3", "٣", str(2**63), "1\n", "-")]
     bad_records += [["", "x", "ORG", "1", "2"], ["1", "x", "ORG", "1"], ["1", "x", "ORG", "1", "2", ""]]
     header = chance.choice([["identifier", "text", "type", "start_char", "end_char"], ["0", "odd\nheader"]])
@@ -225,6 +225,7 @@ def _parsed_doc(chance: random.Random, doc_id: int) -> dict:
         sentences.append(words)
     starts = {word[-2] for words in sentences for word in words if word[-2] is not None and word[-2] >= 0}
     starts = chance.sample(sorted(starts | {1, len(body), len(body) + 50}), len(starts) // 2)
+    span_lengths = [1, 3, 3, 3, 4, 4, 9, 30]
     posted = at(chance.randrange(45), chance.randrange(24))
     delay = at(chance.choice([0, 1, 7, 7, 20]), chance.choice([0, 0, 1])) - at(0)
     return {
@@ -235,7 +236,7 @@ def _parsed_doc(chance: random.Random, doc_id: int) -> dict:
         "parsed_at": posted + delay,
         "body": body,
         "sentences": sentences,
-        "entities": [(chance.choice(TYPES), start, start + chance.choice([1, 3, 3, 3, 4, 4, 9, 30])) for start in starts],
+        "entities": [(chance.choice(TYPES), start, start + chance.choice(span_lengths)) for start in starts],
     }
 
 
@@ -248,7 +249,8 @@ def _tokens(chance: random.Random, doc: dict) -> list[tuple]:
             opens = chance.choice([index == first] * 9 + [None])
             entity = (chance.choice("BIIIO"), chance.choice(["PERSON"] * 5 + ["ORG", None]))
             word = (form, start or 0, lemma, chance.choice([upos, upos, "X"]), xpos, feats, head_index, deprel)
-            tokens += [(doc["doc_id"], index, doc["account_id"], opens, *word, *entity)] * chance.choice([1] * 25 + [0, 2])
+            n_deliveries = chance.choice([1] * 25 + [0, 2])
+            tokens += [(doc["doc_id"], index, doc["account_id"], opens, *word, *entity)] * n_deliveries
         first += len(words)
     return tokens
 

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 
 from tests.helpers import assert_rows, frame, settings
 from wordmill import schemas
+from wordmill.operators.documents import select_csv_documents
 from wordmill.plans.loading import LoadReport, load_results
 from wordmill.sources import csv_files
 from wordmill.sources.catalog import Namespace
@@ -37,7 +38,8 @@ def test_records_are_those_of_the_csv_module(spark, tmp_path, whole_file_limit):
     csv.writer(out).writerows(records)
     (tmp_path / "a.csv").write_bytes(out.getvalue().encode("utf-8-sig"))
     (tmp_path / "notes.txt").write_text("id,text\n1,not a CSV file\n")
-    with settings(spark, {csv_files.WHOLE_FILE_LIMIT_SETTING: whole_file_limit, "spark.sql.files.maxPartitionBytes": 37}):
+    limits = {csv_files.WHOLE_FILE_LIMIT_SETTING: whole_file_limit, "spark.sql.files.maxPartitionBytes": 37}
+    with settings(spark, limits):
         picked = csv_files.pick_columns(csv_files.read_records(spark, str(tmp_path)), identifier="id", text="text")
         assert_rows(picked.select("identifier", "text", "reason"), [(*record, None) for record in records[1:]])
 
@@ -45,7 +47,7 @@ def test_records_are_those_of_the_csv_module(spark, tmp_path, whole_file_limit):
 def test_unusable_files_and_records_get_a_reason(spark, tmp_path):
     (tmp_path / "a.csv").write_text("text,id\nfine,1\nshort\ntoo,many,fields\nnameless,\n")
     (tmp_path / "b.csv").write_text("id,caption\n1,x\n2,y\n")
-    rows = csv_files.select_csv_documents(csv_files.read_records(spark, str(tmp_path)), "id", "text")
+    rows = select_csv_documents(csv_files.read_records(spark, str(tmp_path)), "id", "text")
     assert_rows(
         rows,
         [

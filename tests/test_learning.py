@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.awkward import write_table
 from tests.helpers import assert_rows, documents, frame, rows_of, run_sql
-from wordmill.learning.backend import LearnedBackend, train_models
 from wordmill.learning.spans import passage_words
 from wordmill.learning.topics import lemma_topics
 from wordmill.plans.backends import RulesBackend
+from wordmill.plans.learned import LearnedBackend, train_models
 from wordmill.queries import inputs, training
 from wordmill.queries.sql import read_sql
 from wordmill.sources.tables import declared_schema, read_table
@@ -83,7 +83,8 @@ def test_parser(spark, data_dir):
         assert_one_tree([word["predicted_head"] for word in words], [word["predicted_relation"] for word in words])
 
     def is_right(word):
-        return (word["predicted_head"], word["predicted_relation"].lower()) == (word["head"] or word["word_num"], word["deprel"])
+        gold = (word["head"], word["deprel"]) if word["head"] else (word["word_num"], "ROOT")
+        return (word["predicted_head"], word["predicted_relation"]) == gold
 
     assert share(sentences, is_right) > 0.88
 
@@ -145,8 +146,9 @@ def test_learned_tags_over_the_corpus(spark, data_root):
     places = ["word_id", "word", "start_char", "end_char"]
     assert_rows(table.select(*places), rows_of(run_sql(read_sql("part_of_speech_job"), data_dir).select(places)))
     seen = defaultdict(list)
-    for word in (word for sentence in treebank(data_dir, "train") if sentence["lang"] == "en" for word in sentence["words"]):
-        seen[word["form"].lower()].append(word["upos"])
+    for sentence in treebank(data_dir, "train"):
+        for word in sentence["words"] if sentence["lang"] == "en" else []:
+            seen[word["form"].lower()].append(word["upos"])
     settled = {form: tags[0] for form, tags in seen.items() if len(tags) >= 5 and len(set(tags)) == 1}
     known_tags = {tag for tags in seen.values() for tag in tags}
     for word, lemma, upos in rows_of(table.select("word", "lemma", "upos")):
@@ -181,7 +183,8 @@ class TestLearnedBackendOnAwkwardText:
 
     def test_every_word_gets_a_row_of_features(self, backend, corpus, resources):
         table = backend.annotate(corpus, "morphology").select("word_id", "word", "features_Definite").collect()
-        assert_rows(RulesBackend(resources).annotate(corpus, "pos").select("word_id", "word"), [row[:2] for row in table])
+        by_rules = RulesBackend(resources).annotate(corpus, "pos")
+        assert_rows(by_rules.select("word_id", "word"), [row[:2] for row in table])
         assert Counter(row.features_Definite for row in table if row.word == "the").most_common(1)[0][0] == "Def"
 
 

@@ -99,7 +99,8 @@ def test_spacy_answers_are_translated(monkeypatch):
 
     far, root, stray = token(0, "far", 0, "ROOT"), token(1, "go", 4, "ROOT"), token(2, "on", 7, "prt")
     root.head, stray.head = root, far
-    parsed = SimpleNamespace(sents=[Sentence([root, stray])], ents=[SimpleNamespace(label_="ORG", start_char=0, end_char=3)])
+    name = SimpleNamespace(label_="ORG", start_char=0, end_char=3)
+    parsed = SimpleNamespace(sents=[Sentence([root, stray])], ents=[name])
     monkeypatch.setitem(sys.modules, "spacy", SimpleNamespace(load=lambda name, exclude: lambda text: parsed))
     assert load_spacy("en", "ner")("far go on") == Annotation(entities=[Span("ORG", 0, 3)])
     assert load_spacy("en", "depparse")("far go on").sentences == [
@@ -111,9 +112,8 @@ def test_spacy_answers_are_translated(monkeypatch):
 
 
 def test_stanza_answers_are_translated(monkeypatch):
-    word = SimpleNamespace(
-        text="le", start_char=None, end_char=None, lemma="le", head=None, deprel=None, upos="DET", xpos=None, feats="A=b"
-    )
+    unset = dict.fromkeys(["start_char", "end_char", "head", "deprel", "xpos"])
+    word = SimpleNamespace(text="le", lemma="le", upos="DET", feats="A=b", **unset)
     parsed = SimpleNamespace(sentences=[SimpleNamespace(words=[word])])
     monkeypatch.setitem(sys.modules, "stanza", SimpleNamespace(Pipeline=lambda lang, **options: lambda text: parsed))
     assert load_stanza("fr", "pos")("au").sentences == [[Word("le", lemma="le", upos="DET", feats="A=b")]]

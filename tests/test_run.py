@@ -78,7 +78,8 @@ def test_a_run_reports_describes_and_sets_aside(spark, base, target):
     columns = spark.catalog.listColumns(f"{target.name}.notes_rules_named_entities")
     assert [column.name for column in columns] == schemas.ENTITIES.names
     assert all(column.description for column in columns)
-    assert_rows(target.read("notes_rules_set_aside"), [(None, None, "Ada", "null_id"), (None, "4", TOO_LONG, "too_long")])
+    set_aside = target.read("notes_rules_set_aside")
+    assert_rows(set_aside, [(None, None, "Ada", "null_id"), (None, "4", TOO_LONG, "too_long")])
 
 
 @pytest.mark.parametrize("texts", [[], ["no one"]])

@@ -22,7 +22,11 @@ def test_only_tables_known_to_be_small_are_broadcast(spark):
 def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark):
     words = spark.range(9000).withColumn("form", F.expr("if(id < 8000, 'the', string(id))"))
     table = frame(spark, [("the", "DET")], "form string, upos string")
-    shuffled = {BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    shuffled = {
+        BROADCAST_LIMIT_SETTING: 0,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.enabled": False,
+    }
     with settings(spark, shuffled):
         joined = lookup(words, table, ["form"], salt_by=["id"])
         sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("upos")).collect()]

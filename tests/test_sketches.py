@@ -58,7 +58,8 @@ def test_sentence_lengths(spark, data_dir):
 
 def assert_frequent(reported, exact):
     total = exact.total()
-    assert {row[0] for row in reported} >= {phrase for phrase, count in exact.items() if count >= 0.0002 * total} != set()
+    required = {phrase for phrase, count in exact.items() if count >= 0.0002 * total}
+    assert required and required <= {row[0] for row in reported}
     for phrase, estimate, n_total in reported:
         assert n_total == total
         assert exact[phrase] >= 0.0001 * total >= abs(estimate - exact[phrase])

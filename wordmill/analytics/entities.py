@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordmill.analytics.ranking import top_per_group
 from wordmill.functions.keys import utc_date
 from wordmill.operators.entities import NAME_TYPES
 from wordmill.operators.nested import explode_counted_mentions, explode_mentions
+from wordmill.operators.ranking import top_per_group
 from wordmill.runtime.joins import lookup
 
 BASELINE_WEEKS = 4

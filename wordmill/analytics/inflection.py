@@ -14,7 +14,9 @@ def unfold_features(words: DataFrame) -> DataFrame:
     """One row per word, feature and distinct value, for all features; ``Int,Rel`` gives two values."""
     items = words.select(word_id().alias("word_id"), F.explode(feature_items(F.col("feats"))).alias("item"))
     split = items.selectExpr(
-        "word_id", "substring_index(item, '=', 1) AS feature", "split(substr(item, instr(item, '=') + 1), ',') AS values"
+        "word_id",
+        "substring_index(item, '=', 1) AS feature",
+        "split(substr(item, instr(item, '=') + 1), ',') AS values",
     )
     return (
         split.selectExpr("word_id", "feature", "values", "posexplode_outer(values) AS (index, feature_value)")

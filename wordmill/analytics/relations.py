@@ -13,14 +13,14 @@ from wordmill.functions.trees import path_to_top
 from wordmill.operators import nested
 from wordmill.operators.entities import NAME_TYPES
 from wordmill.operators.pairs import ordered_pairs
-from wordmill.quality.annotations import tree_check
 
 _NOWHERE = 2**31 - 1
 
 
 def combined_words(docs: DataFrame) -> DataFrame:
     """One row per word with its tags, its arc, two features and its ``entity_tag`` in B-I-O notation."""
-    tagged = docs.withColumn("sentences", let(F.expr("array_sort(entities, (a, b) -> a.start_char - b.start_char)"), _with_entity_tags))
+    by_start = F.array_sort("entities", lambda one, other: one.start_char - other.start_char)
+    tagged = docs.withColumn("sentences", let(by_start, _with_entity_tags))
     feats = F.col("feats")
     return nested.explode_arcs(tagged).select(
         word_id().alias("word_id"),
@@ -127,7 +127,7 @@ def dependency_paths(docs: DataFrame) -> DataFrame:
             lambda starts: F.filter(indexes, lambda index: F.array_contains(starts, F.get(words, index).start_char)),
         )
         routes = let(nested.parent_indexes(words), lambda tree: F.transform(name_words, lambda at: route(tree, at)))
-        worthwhile = (F.size(names) > 0) & (F.size(name_words) > 1) & tree_check(words).is_tree
+        worthwhile = (F.size(names) > 0) & (F.size(name_words) > 1) & nested.tree_check(words).is_tree
         return F.struct(
             sentence.sentence_num.cast("long").alias("sentence_num"), F.when(worthwhile, routes).alias("routes")
         )

@@ -51,7 +51,8 @@ def trigrams(documents: DataFrame, resources: Resources) -> DataFrame:
     in_sentence = F.expr("slice(context, context_start - int(least(words_before, 2)) + 1, size(context))")
     names = ("first", "second", "third")
     words = [strip_leading_space(F.col(name)).alias(name) for name in names]
-    runs = stretches.select(in_sentence.alias("pieces")).select(F.inline(ngrams(F.col("pieces"), *names))).select(*words)
+    pieces = stretches.select(in_sentence.alias("pieces"))
+    runs = pieces.select(F.inline(ngrams(F.col("pieces"), *names))).select(*words)
     for name in names:
         runs = runs.where(starts_with_category(F.col(name), "L"))
     return runs.select(F.lower(F.concat_ws(" ", *names)).alias("phrase"))

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.analytics.ranking import top_per_group
 from wordmill.analytics.vocabulary import CONTENT_WORD_TAGS
 from wordmill.functions.arrays import let
 from wordmill.functions.features import has_item
@@ -11,6 +10,7 @@ from wordmill.functions.keys import word_id
 from wordmill.functions.trees import climb, ends_of_chains
 from wordmill.operators import flat
 from wordmill.operators.nested import explode_sentences, parent_indexes, word_at
+from wordmill.operators.ranking import top_per_group
 from wordmill.runtime.joins import lookup
 from wordmill.runtime.storage import materialize
 
@@ -95,12 +95,8 @@ def word_sketches(tokens: DataFrame, limit: int = 5, min_arcs: int = 2) -> DataF
         & F.expr("head.upos IN ('NOUN', 'VERB') AND head_index != token_index")
         & F.expr("lemma IS NOT NULL AND head.lemma IS NOT NULL")
     )
-    counts = materialize(
-        arcs.groupBy(F.expr("lower(head.lemma) AS head_lemma"), "relation", F.expr("lower(lemma) AS dependent_lemma")).agg(
-            F.count("*").alias("n_arcs")
-        ),
-        "arc-counts",
-    )
+    triples = arcs.selectExpr("lower(head.lemma) AS head_lemma", "relation", "lower(lemma) AS dependent_lemma")
+    counts = materialize(triples.groupBy(triples.columns).agg(F.count("*").alias("n_arcs")), "arc-counts")
     frequent = counts.where(F.col("n_arcs") >= min_arcs)
     for side in ("head", "dependent"):
         key = [f"{side}_lemma", "relation"]

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.analytics.ranking import top_per_group
 from wordmill.functions.arrays import ngrams
 from wordmill.functions.keys import word_id
 from wordmill.functions.text import strip_leading_space
 from wordmill.operators import flat
 from wordmill.operators.nested import explode_sentences
+from wordmill.operators.ranking import top_per_group
 from wordmill.operators.segment import split_stretches, unpack_words, with_context
 from wordmill.operators.tagging import tag_words
 from wordmill.runtime.joins import lookup
@@ -73,9 +73,8 @@ def collocations(docs: DataFrame, min_pairs: int = 5) -> DataFrame:
     for name, key in margins.items():
         margin = counts.groupBy(*key).agg(F.sum("n_pairs").alias(name)).where(F.col(name) >= min_pairs)
         frequent = lookup(frequent, margin, key, salt_by=["first_lemma", "second_lemma"])
-    return frequent.selectExpr(
-        "lang", "first_lemma", "second_lemma", "n_pairs", "double(n_pairs) * n_all / (double(n_first) * n_second) AS lift"
-    )
+    lift = F.expr("double(n_pairs) * n_all / (double(n_first) * n_second)")
+    return frequent.select(*counts.columns, lift.alias("lift"))
 
 
 def noun_phrases(docs: DataFrame) -> DataFrame:

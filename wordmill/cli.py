@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from wordmill.learning.backend import train_models
 from wordmill.plans.annotation import run
+from wordmill.plans.learned import train_models
 from wordmill.plans.loading import load_results
 from wordmill.plans.settings import BACKENDS, RunSettings, Source
 from wordmill.runtime.session import build_session

@@ -50,9 +50,9 @@ def learn_corrections(words: DataFrame, max_rules: int = 10) -> DataFrame:
 
 def _best_rules(sentences: DataFrame) -> DataFrame:
     """The gain of every possible rule follows from one table of counts by previous, current and hand-made tag."""
-    contexts = f"inline(arrays_zip(array_prepend(tags, '{SENTENCE_START}'), tags, gold)) AS (previous_tag, from_tag, to_tag)"
+    contexts = F.arrays_zip(F.array_prepend("tags", SENTENCE_START), "tags", "gold")
     return (
-        sentences.selectExpr("lang", contexts)
+        sentences.select("lang", F.inline(contexts).alias("previous_tag", "from_tag", "to_tag"))
         .where("from_tag IS NOT NULL")
         .groupBy("lang", "previous_tag", "from_tag", "to_tag")
         .count()
@@ -69,9 +69,7 @@ def _best_rules(sentences: DataFrame) -> DataFrame:
             F.expr("min(struct(fix.change + n_right AS change, from_tag, fix.to_tag, previous_tag)) AS best"),
         )
         .where("best.change < 0")
-        .selectExpr(
-            "lang", "best.from_tag", "best.to_tag", "best.previous_tag", "-best.change AS gain", "n_wrong + best.change AS n_errors"
-        )
+        .selectExpr("lang", "best.* EXCEPT (change)", "-best.change AS gain", "n_wrong + best.change AS n_errors")
     )
 
 

@@ -28,14 +28,14 @@ def in_sentence() -> WindowSpec:
 
 
 def nearest(direction: str, expression: str, rank: int = 1) -> Column:
-    """The ``rank``-th non-null value of a SQL expression before (``lag``) or after (``lead``) the word in its sentence."""
+    """A SQL expression's ``rank``-th non-null value before (``lag``) or after (``lead``) a word in its sentence."""
     return F.expr(
         f"{direction}({expression}, {rank}) IGNORE NULLS OVER (PARTITION BY doc_key, sentence_num ORDER BY word_num)"
     )
 
 
 def word_shape(word: Column) -> Column:
-    """``Xx``, ``XX`` or ``x`` by capitals; for other words their pattern, with digits as 0 and letter runs as x."""
+    """``Xx``, ``XX`` or ``x`` by capitals; else the word, with digits as 0 and the rest from a letter on as x."""
     pattern = F.regexp_replace(F.translate(word, "123456789", "000000000"), r"\p{L}.*", "x")
     return (
         F.when(~starts_with_category(word, "L"), pattern)
@@ -51,9 +51,7 @@ def with_forms(words: DataFrame) -> DataFrame:
     return words.withColumns({"form": F.lower("word"), "shape": word_shape(F.col("word"))})
 
 
-def with_neighbours(
-    words: DataFrame, columns: Sequence[str], reach: int, order: WindowSpec | None = None
-) -> DataFrame:
+def with_neighbours(words: DataFrame, columns: Sequence[str], reach: int, order: WindowSpec | None = None) -> DataFrame:
     """Add the ``columns`` of the surrounding words as structs ``before1, after1, before2`` and so on."""
     order = order or in_sentence()
     neighbours = {}

@@ -159,7 +159,8 @@ class LearnedModel(ABC):
 
     def metrics(self, predictions: DataFrame) -> DataFrame:
         """One row of scores, for predictions that carry the hand-made labels in the struct ``gold``."""
-        return predictions.selectExpr(*(f"avg(int({name} <=> gold.{name})) AS {name}_accuracy" for name in self.targets))
+        accuracies = [f"avg(int({name} <=> gold.{name})) AS {name}_accuracy" for name in self.targets]
+        return predictions.selectExpr(*accuracies)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         parts = [partial(getattr(self, part.name).save, spark, f"{folder}/{part.name}") for part in fields(self)]

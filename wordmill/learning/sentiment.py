@@ -53,6 +53,9 @@ class SentimentClassifier(LearnedModel):
     def predict(self, rows: DataFrame) -> DataFrame:
         return self.classifier.predict(self._describe(rows), "sentiment")
 
+    def metrics(self, predictions: DataFrame) -> DataFrame:
+        return super().metrics(predictions.where("gold.sentiment IS NOT NULL"))
+
     @classmethod
     def _describe(cls, evidence: DataFrame) -> DataFrame:
         return evidence.withColumn("features", F.concat("terms", feature_array(cls._TEMPLATES)))

@@ -85,7 +85,7 @@ class EntityRecognizer(LearnedModel):
 
 
 def tagged_spans(words: DataFrame, tag: str, *more: Column) -> DataFrame:
-    """The mentions that a column of B-I-O tags marks: sentence, ``first_num, last_num, type`` and ``more`` aggregates."""
+    """The mentions that B-I-O tags mark: their sentence, ``first_num, last_num, type`` and ``more`` aggregates."""
     so_far = in_sentence().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first_num = F.max(F.expr(f"if(startswith({tag}, 'I-'), NULL, word_num)")).over(so_far)
     return (
@@ -110,7 +110,11 @@ def passage_words(treebank: DataFrame, block: int = PASSAGE_BLOCK) -> DataFrame:
         "offset", F.col("block_offset") + words_before([*passage, "block"], "sentence_id")
     )
     return placed.select(*passage, "offset", F.posexplode("words").alias("index", "found")).selectExpr(
-        *passage, "offset + index + 1 AS token_num", "found.form AS word", "found.space_after", "index = 0 AS starts_sentence"
+        *passage,
+        "offset + index + 1 AS token_num",
+        "found.form AS word",
+        "found.space_after",
+        "index = 0 AS starts_sentence",
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.keys import document_key
 from wordmill.schemas import SET_ASIDE
+from wordmill.sources.csv_files import pick_columns
 from wordmill.sources.tables import require_columns
 
 MAX_DOCUMENT_CHARS = 1_000_000
@@ -35,6 +36,22 @@ def select_documents(
     return rows.withColumn("reason", rejection_reason())
 
 
+def select_csv_documents(
+    records: DataFrame, id_column: str, text_column: str, language_column: str | None = None
+) -> DataFrame:
+    """Like :func:`select_documents`, for CSV records. An unreadable one keeps its raw record as ``text``."""
+    language = {"lang": language_column} if language_column else {}
+    picked = pick_columns(records, identifier=id_column, text=text_column, **language)
+    screened = picked.withColumns(
+        {
+            "identifier": F.expr("if(reason IS NULL, identifier, NULL)"),
+            "text": F.expr("if(reason IS NULL, text, record)"),
+            "reason": F.coalesce("reason", rejection_reason()),
+        }
+    )
+    return screened.drop("record")
+
+
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """The rows to set aside, with the reason."""
     return rows.where("reason IS NOT NULL").to(SET_ASIDE)

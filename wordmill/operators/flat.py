@@ -69,14 +69,14 @@ def head_slots() -> Column:
     by binary search.
     """
     guess = "try_cast(slot + bigint(token.head_index) - token.token_index AS int)"
-    search = """aggregate(
+    probe = "low + shiftleft(1, bit)"
+    search = f"""aggregate(
         sequence(length(bin(size(tokens))) - 1, 0, -1),
         0,
-        (low, bit) -> if(get(tokens, low + shiftleft(1, bit)).token_index <= token.head_index, low + shiftleft(1, bit), low),
+        (low, bit) -> if(get(tokens, {probe}).token_index <= token.head_index, {probe}, low),
         low -> if(tokens[low].token_index = token.head_index, low, NULL))"""
-    return F.expr(
-        f"transform(tokens, (token, slot) -> if(get(tokens, {guess}).token_index = token.head_index, {guess}, {search}))"
-    )
+    guessed_right = f"get(tokens, {guess}).token_index = token.head_index"
+    return F.expr(f"transform(tokens, (token, slot) -> if({guessed_right}, {guess}, {search}))")
 
 
 def number_tokens(tokens: DataFrame, fields: Sequence[str]) -> DataFrame:

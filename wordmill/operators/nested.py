@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.arrays import let
 from wordmill.functions.text import paginate, slice_pages
+from wordmill.functions.trees import ends_of_chains
 
 
 def with_identifier(rows: DataFrame) -> DataFrame:
@@ -32,6 +33,20 @@ def parent_indexes(words: Column) -> Column:
     return F.transform(words, lambda word, at: F.when(word.head.between(1, F.size(words)), word.head - 1).otherwise(at))
 
 
+def tree_check(words: Column) -> Column:
+    """A struct of ``n_roots, n_bad_heads, n_unrooted, is_tree`` for a sentence. Only ``head`` is looked at."""
+
+    def verdict(counts: Column) -> Column:
+        return counts.withField("is_tree", (counts.n_roots == 1) & (counts.n_unrooted == 0))
+
+    faults = {
+        "n_roots": F.filter(words, lambda word: word.head == 0),
+        "n_bad_heads": F.filter(words, lambda word: ~word.head.between(0, F.size(words))),
+        "n_unrooted": F.filter(ends_of_chains(parent_indexes(words)), lambda end: F.get(words, end).head != 0),
+    }
+    return let(F.struct(*(F.size(found).cast("long").alias(name) for name, found in faults.items())), verdict)
+
+
 def entities_of(types: Sequence[str] | None) -> Column:
     """The document's entities of the given types, or all of them."""
     if types is None:

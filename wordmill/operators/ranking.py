@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to this rank, Spark cuts each group in each task before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
+# Up to this rank, Spark cuts each group in each task before the shuffle.
 MAX_RANK = 1000
 
 

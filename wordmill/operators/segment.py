@@ -53,7 +53,7 @@ def _totals_before() -> dict[str, Column]:
 
 def _with_endings(stretches: DataFrame, resources: Resources) -> DataFrame:
     """Add ``has_ending``: the stretch closes with an end mark that is not the period of an abbreviation."""
-    n_closers = F.length("stretch") - F.length(F.rtrim("stretch", F.lit(CLOSERS)))
+    n_closers = F.expr(f"length(stretch) - length(trim(TRAILING '{CLOSERS}' FROM stretch))")
     located = stretches.withColumn("mark_index", F.size("pieces") - n_closers - 1)
     mark = F.expr("get(pieces, mark_index)")
     before_period = F.when(mark == ".", F.lower(strip_leading_space(F.expr("get(pieces, mark_index - 1)"))))
@@ -102,7 +102,7 @@ def with_context(stretches: DataFrame, before: int, after: int) -> DataFrame:
 
 
 def unpack_words(stretches: DataFrame) -> DataFrame:
-    """One row per word of the stretches. ``piece_index`` is the word's place in its stretch."""
+    """One row per word of the stretches. ``piece`` is the word with the white space before it, at ``piece_index``."""
     return _unpack_tokens(stretches).withColumns(
         {
             "word_num": F.expr("words_before + piece_index + 1"),
@@ -117,16 +117,15 @@ def _unpack_tokens(stretches: DataFrame) -> DataFrame:
     lengths = [f"length(get(pieces, {index}))" for index in range(_STRETCH_WORDS)]
     ends = ", ".join(accumulate(lengths, "{} + {}".format))
     last = _STRETCH_WORDS - 1
-    tokens = (
-        stretches.withColumn("ends", F.expr(f"array({ends})"))
-        .selectExpr("*", "posexplode_outer(pieces) AS (piece_index, piece)")
-        .withColumns(
-            {
-                "token_num": F.expr("tokens_before + piece_index + 1"),
-                "word": strip_leading_space(F.col("piece")),
-                "end_char": F.expr(f"chars_before + ends[least(piece_index, {last})] + greatest(piece_index - {last}, 0)"),
-            }
-        )
+    pieces = stretches.selectExpr("*", f"array({ends}) AS ends").selectExpr(
+        "*", "posexplode_outer(pieces) AS (piece_index, piece)"
+    )
+    tokens = pieces.withColumns(
+        {
+            "token_num": F.expr("tokens_before + piece_index + 1"),
+            "word": strip_leading_space(F.col("piece")),
+            "end_char": F.expr(f"chars_before + ends[least(piece_index, {last})] + greatest(piece_index - {last}, 0)"),
+        }
     )
     placed = tokens.withColumn("start_char", F.expr("end_char - length(word)"))
     return placed.drop("stretch_num", "stretch", "pieces", "ends", "chars_before", "tokens_before")

@@ -9,16 +9,16 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.learning.backend import LearnedBackend
-from wordmill.operators.documents import clean_documents, rejected_rows, select_documents
+from wordmill.operators.documents import clean_documents, rejected_rows, select_csv_documents, select_documents
 from wordmill.operators.loaders import load_spacy, load_stanza
 from wordmill.plans.backends import Backend, ModelBackend, RulesBackend, flat_table, nested_table
+from wordmill.plans.learned import LearnedBackend
 from wordmill.plans.settings import RunSettings, Source
 from wordmill.runtime.joins import spread
 from wordmill.runtime.session import cached, run_together
 from wordmill.schemas import TASKS
 from wordmill.sources.catalog import Namespace, check_name
-from wordmill.sources.csv_files import read_records, select_csv_documents
+from wordmill.sources.csv_files import read_records
 from wordmill.sources.resources import Resources
 
 log = logging.getLogger(__name__)

@@ -1,49 +1,22 @@
-"""Running learned models over a raw corpus."""
+"""Training the models that the tasks need, and running them over a raw corpus."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import cache
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import strip_leading_space
 from wordmill.learning.features import treebank_words
-from wordmill.learning.learners import BackoffTable, LearnedModel
 from wordmill.learning.parser import Parser
 from wordmill.learning.spans import EntityRecognizer, tagged_spans
-from wordmill.learning.words import Inflector, Lemmatizer, Tagger
+from wordmill.learning.words import Inflector, WordAnnotator
 from wordmill.operators import results
 from wordmill.operators.nested import sentence_arcs
 from wordmill.operators.segment import segment_words
 from wordmill.plans.backends import UnsupportedTaskError
 from wordmill.sources.resources import Resources
 
-
-@dataclass(frozen=True)
-class WordAnnotator(LearnedModel):
-    """All of the part-of-speech table: ``upos``, and from it ``lemma`` and ``xpos``."""
-
-    tagger: Tagger
-    lemmatizer: Lemmatizer
-    fine_tags: BackoffTable
-
-    inputs = Tagger.inputs
-    targets = ("upos", "lemma", "xpos")
-
-    _TEMPLATES = ("lang, upos, lower(word)", "lang, upos, right(lower(word), 2)", "lang, upos")
-
-    @classmethod
-    def train(cls, examples: DataFrame) -> Self:
-        fine_tags = BackoffTable.train(examples.withColumn("label", F.expr("coalesce(xpos, '')")), cls._TEMPLATES)
-        return cls(Tagger.train(examples), Lemmatizer.train(examples), fine_tags)
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        words = self.fine_tags.predict(self.lemmatizer.predict(self.tagger.predict(rows)), self._TEMPLATES, "xpos")
-        return words.withColumn("xpos", F.expr("nullif(xpos, '')"))
-
-
 # The models that each task runs, in order, by the name of the folder that each is saved in.
 MODELS = {"words": WordAnnotator, "features": Inflector, "parser": Parser, "entities": EntityRecognizer}
 _MODELS_OF_TASK = {
@@ -81,8 +54,8 @@ class LearnedBackend:
         self._model = cache(lambda name: MODELS[name].load(spark, f"{folder}/{name}"))
 
     def annotate(self, documents: DataFrame, task: str) -> DataFrame:
-        words = segment_words(documents, self.resources)
-        words = words.drop("token_num", "opens_sentence", *([] if task == "ner" else ["piece"]))
+        unused = ["token_num", "opens_sentence"] + ([] if task == "ner" else ["piece"])
+        words = segment_words(documents, self.resources).drop(*unused)
         for name in models_for([task]):
             words = self._model(name).predict(words)
         match task:
@@ -109,5 +82,5 @@ def _mentions(words: DataFrame) -> DataFrame:
 
 def _arcs(words: DataFrame) -> DataFrame:
     word = F.expr("struct(word_num AS position, word AS form, lemma, int(head) AS head, deprel, start_char, end_char)")
-    sentences = words.groupBy("doc_key", "sentence_num", "identifier").agg(F.sort_array(F.collect_list(word)).alias("words"))
-    return sentence_arcs(sentences)
+    in_order = F.sort_array(F.collect_list(word)).alias("words")
+    return sentence_arcs(words.groupBy("doc_key", "sentence_num", "identifier").agg(in_order))

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.analytics.ranking import top_per_group
 from wordmill.functions.arrays import let
 from wordmill.functions.keys import word_id
 from wordmill.functions.text import paginate, slice_pages
-from wordmill.functions.trees import ends_of_chains
 from wordmill.operators import nested
+from wordmill.operators.ranking import top_per_group
 from wordmill.runtime.joins import lookup
 from wordmill.runtime.storage import materialize
 
@@ -42,28 +41,14 @@ def faulty_offsets(docs: DataFrame) -> DataFrame:
     )
 
 
-def tree_check(words: Column) -> Column:
-    """A struct of ``n_roots, n_bad_heads, n_unrooted, is_tree`` for a sentence. Only ``head`` is looked at."""
-
-    def verdict(counts: Column) -> Column:
-        return counts.withField("is_tree", (counts.n_roots == 1) & (counts.n_unrooted == 0))
-
-    faults = {
-        "n_roots": F.filter(words, lambda word: word.head == 0),
-        "n_bad_heads": F.filter(words, lambda word: ~word.head.between(0, F.size(words))),
-        "n_unrooted": F.filter(ends_of_chains(nested.parent_indexes(words)), lambda end: F.get(words, end).head != 0),
-    }
-    return let(F.struct(*(F.size(found).cast("long").alias(name) for name, found in faults.items())), verdict)
-
-
 def validate_trees(docs: DataFrame) -> DataFrame:
     """One row per sentence that tells whether it is a single tree, and if not, why."""
     sentences = nested.explode_sentences(docs).withColumn("n_words", F.size("words").cast("long"))
-    return sentences.select("doc_id", "sentence_num", "n_words", F.inline(F.array(tree_check(F.col("words")))))
+    return sentences.select("doc_id", "sentence_num", "n_words", F.inline(F.array(nested.tree_check(F.col("words")))))
 
 
 def tag_scores(words: DataFrame) -> DataFrame:
-    """Counts and F1 per language and tag, for rows of ``lang``, the hand-made ``gold_upos`` and a predicted ``upos``."""
+    """Counts and F1 per language and tag, for rows of ``lang``, ``gold_upos`` and a predicted ``upos``."""
     confusion = words.groupBy("lang", "gold_upos", "upos").count()
     both_views = """inline(array(
         struct(gold_upos AS upos, count AS n_gold, 0L AS n_predicted, if(upos = gold_upos, count, 0L) AS n_correct),
@@ -88,13 +73,14 @@ def mention_sample(docs: DataFrame, per_type: int = 25, context_chars: int = 40)
     located = lookup(
         docs.select("doc_id", "body"), materialize(chosen, "sample"), ["doc_id"], "inner", salt_by=["doc_id"]
     )
+    n_before = f"least(start_char, {context_chars})"
     return nested.with_identifier(located).selectExpr(
         "identifier",
         "substr(body, start_char + 1, end_char - start_char) AS text",
         "entity_type AS type",
         "bigint(start_char) AS start_char",
         "bigint(end_char) AS end_char",
-        f"substr(body, greatest(start_char - {context_chars}, 0) + 1, least(start_char, {context_chars})) AS left_context",
+        f"substr(body, start_char - {n_before} + 1, {n_before}) AS left_context",
         f"substr(body, least(end_char, length(body)) + 1, {context_chars}) AS right_context",
         "n_in_type",
     )

@@ -5,10 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.analytics.ranking import top_per_group
 from wordmill.functions.keys import word_id
 from wordmill.functions.text import is_blank, split_words, starts_with_category
 from wordmill.operators.documents import UNDETERMINED_LANGUAGE, clean_documents, is_too_long
+from wordmill.operators.ranking import top_per_group
 from wordmill.runtime.joins import lookup
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordmill.learning import lexicon, topics
-from wordmill.learning.backend import train_models
 from wordmill.learning.corrections import learn_corrections
 from wordmill.learning.features import treebank_words
 from wordmill.learning.learners import LearnedModel, train_and_evaluate
@@ -13,6 +12,7 @@ from wordmill.learning.spans import EntityRecognizer, SentenceSplitter, passage_
 from wordmill.learning.words import Inflector, Lemmatizer, Tagger
 from wordmill.operators.documents import drop_null_text
 from wordmill.plans.annotation import run
+from wordmill.plans.learned import train_models
 from wordmill.plans.settings import RunSettings
 from wordmill.queries import inputs
 from wordmill.runtime.storage import materialize, scratch_folder

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from wordmill.functions.arrays import once
-from wordmill.operators.documents import rejection_reason
 from wordmill.runtime.joins import lookup, stored_bytes
 from wordmill.runtime.storage import SharedPath, materialize
 
@@ -102,22 +101,6 @@ def pick_columns(records: DataFrame, **columns: str) -> DataFrame:
     return kept.select("file_name", *values, reason.alias("reason"), "record")
 
 
-def select_csv_documents(
-    records: DataFrame, id_column: str, text_column: str, language_column: str | None = None
-) -> DataFrame:
-    """CSV records as the rows of :func:`wordmill.operators.documents.select_documents`."""
-    language = {"lang": language_column} if language_column else {}
-    picked = pick_columns(records, identifier=id_column, text=text_column, **language)
-    screened = picked.withColumns(
-        {
-            "identifier": F.expr("if(reason IS NULL, identifier, NULL)"),
-            "text": F.expr("if(reason IS NULL, text, record)"),
-            "reason": F.coalesce("reason", rejection_reason()),
-        }
-    )
-    return screened.drop("record")
-
-
 def check_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Read records by position against a result schema: ``file_name``, its columns, ``reason`` and ``record``.
 
