@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import split_words
+from wordmill.runtime.joins import can_broadcast
 from wordmill.sources.tables import declared_schema, read_table, require_columns
 
 RESOURCE_NAMES = ("lexicon", "suffix_rules", "cue_words", "gazetteer", "polarity")
@@ -31,7 +32,9 @@ class Resources:
         if name not in self._tables:
             if self._folder is None:
                 raise ValueError(f"The resource {name} is needed, but neither it nor a folder was given")
-            self._tables[name] = read_table(self._spark, self._folder, name)
+            stored = read_table(self._spark, self._folder, name)
+            # A list that is small enough to broadcast is reduced where it is read, which saves a shuffle.
+            self._tables[name] = stored.coalesce(1) if can_broadcast(stored) else stored
         return self._tables[name]
 
     def cues(self, kind: str, *columns: str) -> DataFrame:

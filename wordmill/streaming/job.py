@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordmill.sources.commits import CommittedFolder, Transaction
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # Used unless the session says otherwise.
@@ -19,8 +20,6 @@ _STREAM_DEFAULTS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # Spark would otherwise start one task for each new file, just to look it up.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 log = logging.getLogger(__name__)
@@ -64,12 +63,16 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self.commit_batch)
         )
+        # The query copies the session's settings as it starts.
         with _default_settings(stream.sparkSession, _STREAM_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process the input that has arrived since the last run, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        # Spark would otherwise start one task for each new file, just to look it up.
+        listing = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+        with _default_settings(stream.sparkSession, listing):
+            self.start(stream, availableNow=True).awaitTermination()
 
     def commit_batch(self, batch: DataFrame, number: int) -> None:
         if number in self.store.commits():
@@ -83,7 +86,7 @@ class StreamJob(ABC):
 
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need only hold for that moment."""
+    """Fill in the settings that the session leaves unset, for the length of a block."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
