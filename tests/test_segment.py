@@ -3,7 +3,7 @@ from hypothesis import strategies as st
 
 from tests import awkward, brute_force
 from tests.helpers import assert_rows, documents
-from wordmill.operators.segment import expand_contractions, segment_words, split_sentences, tokenize
+from wordmill.operators.segment import expand_contractions, segment_words, split_sentences, split_stretches, tokenize
 
 ABBREVIATIONS = {form for lang, form, kind, _ in awkward.CUE_WORDS if (lang, kind) == ("en", "abbreviation")}
 TEXTS = st.lists(st.sampled_from([*awkward.WORDS, *awkward.GAPS, *'..")']), max_size=80).map("".join)
@@ -35,6 +35,11 @@ def test_texts_at_the_length_limit(spark, resources):
     assert_segmented_as_by_hand(spark, resources, texts)
 
 
+def test_no_run_of_punctuation_makes_a_large_row(spark, resources):
+    stretches = split_stretches(documents(spark, "." * 500, "a!" + ")" * 500, "Dr." * 500), resources)
+    assert stretches.selectExpr("max(size(pieces))").first()[0] <= 16
+
+
 def test_offsets_count_code_points(spark):
     words = tokenize(documents(spark, "😀 ok", "It cost 1,000,000.", "", " \n "))
     assert_rows(

@@ -6,16 +6,19 @@ Spans and words are aligned by their offsets inside the document's row, without
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.functions.arrays import let, map_touching
+from wordmill.functions.arrays import chunks, group_by_field, let, map_touching
 from wordmill.functions.features import feature_value
 from wordmill.functions.keys import word_id
-from wordmill.functions.trees import path_to_top
+from wordmill.functions.trees import paths_upward
 from wordmill.operators import nested
 from wordmill.operators.entities import NAME_TYPES
 from wordmill.operators.pairs import ordered_pairs
 
 _NOWHERE = 2**31 - 1
 
+# A sentence with more entities than this is matched with them part by part.
+_FEW_ENTITIES = 16
+
 
 def combined_words(docs: DataFrame) -> DataFrame:
     """One row per word with its tags, its arc, two features and its ``entity_tag`` in B-I-O notation."""
@@ -40,11 +43,15 @@ def _with_entity_tags(entities: Column) -> Column:
     """The document's sentences with an ``entity_tag`` on each word. ``entities`` is ordered by start."""
     numbered = F.transform(entities, lambda entity, index: entity.withField("index", index))
 
-    def owners_in(sentence: Column, near: Column) -> Column:
+    def owners_of(span: Column, near: Column) -> Column:
         return F.transform(
-            sentence.words, lambda word: F.get(F.filter(near, lambda entity: nested.lies_in(word, entity)), 0)["index"]
+            span.words, lambda word: F.get(F.filter(near, lambda entity: nested.lies_in(word, entity)), 0)["index"]
         )
 
+    def owners_in(sentence: Column, near: Column) -> Column:
+        by_parts = F.flatten(map_touching(F.transform(chunks(sentence.words), nested.span_of), near, owners_of))
+        return F.when(F.size(near) <= _FEW_ENTITIES, owners_of(sentence, near)).otherwise(by_parts)
+
     def claim(owner: Column, sentence_index: Column, word_index: Column) -> Column:
         return F.struct(owner.alias("owner"), sentence_index.alias("sentence"), word_index.alias("word"))
 
@@ -54,10 +61,8 @@ def _with_entity_tags(entities: Column) -> Column:
             owners, lambda row, at: F.transform(row, lambda owner, index: F.when(owner >= 0, claim(owner, at, index)))
         )
         placeholders = F.transform(entities, lambda _, index: claim(index, F.lit(_NOWHERE), F.lit(_NOWHERE)))
-        return let(
-            F.sort_array(F.concat(F.array_compact(F.flatten(claims)), placeholders)),
-            lambda ordered: F.filter(ordered, lambda one, at: ~one.owner.eqNullSafe(F.get(ordered, at - 1).owner)),
-        )
+        by_entity = group_by_field(F.concat(F.array_compact(F.flatten(claims)), placeholders), "owner")
+        return F.transform(by_entity, lambda of_one: of_one[0])
 
     def tag_all(owners: Column, firsts: Column) -> Column:
         def tag(at: Column, index: Column) -> Column:
@@ -114,19 +119,16 @@ def dependency_paths(docs: DataFrame) -> DataFrame:
     def routes_in(sentence: Column, names: Column) -> Column:
         words = sentence.words
 
-        def route(parents: Column, start: Column) -> Column:
-            def stop(index: Column) -> Column:
-                word = F.get(words, index)
-                return F.struct((index + 1).alias("num"), word.lemma.alias("lemma"), word.deprel.alias("deprel"))
-
-            return F.transform(path_to_top(parents, start), stop)
+        def stop(index: Column) -> Column:
+            word = F.get(words, index)
+            return F.struct((index + 1).alias("num"), word.lemma.alias("lemma"), word.deprel.alias("deprel"))
 
         indexes = F.sequence(F.lit(0), F.size(words) - 1)
         name_words = let(
             names.start_char,
             lambda starts: F.filter(indexes, lambda index: F.array_contains(starts, F.get(words, index).start_char)),
         )
-        routes = let(nested.parent_indexes(words), lambda tree: F.transform(name_words, lambda at: route(tree, at)))
+        routes = F.transform(paths_upward(nested.parent_indexes(words), name_words), lambda way: F.transform(way, stop))
         worthwhile = (F.size(names) > 0) & (F.size(name_words) > 1) & nested.tree_check(words).is_tree
         return F.struct(
             sentence.sentence_num.cast("long").alias("sentence_num"), F.when(worthwhile, routes).alias("routes")

@@ -1,13 +1,15 @@
 """What dependency trees say: clauses, phrases, typical dependents and depths."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.analytics.vocabulary import CONTENT_WORD_TAGS
-from wordmill.functions.arrays import let
+from wordmill.functions.arrays import group_by_field, let
 from wordmill.functions.features import has_item
 from wordmill.functions.keys import word_id
-from wordmill.functions.trees import climb, ends_of_chains
+from wordmill.functions.trees import climb, ends_of_chains, paths_upward
 from wordmill.operators import flat
 from wordmill.operators.nested import explode_sentences, parent_indexes, word_at
 from wordmill.operators.ranking import top_per_group
@@ -61,29 +63,38 @@ def subject_verb_object(docs: DataFrame) -> DataFrame:
 def subtree_phrases(docs: DataFrame) -> DataFrame:
     """The phrase under each subject and object: the word with all its direct and indirect dependents.
 
-    The word is made a top, so its subtree is whatever ends there. That also holds on a cycle, and memory
-    stays linear in the sentence however deep it is.
+    Each word is first led to the nearest such argument at or above it, and from there through the arguments
+    further up. So the work follows the size of the phrases, and a cycle is passed through once.
     """
     words = F.col("words")
 
-    def phrase(parents: Column, position: Column) -> Column:
-        top = position - 1
-        ends = ends_of_chains(F.transform(parents, lambda parent, index: F.when(index == top, top).otherwise(parent)))
-        members = F.array_compact(F.transform(ends, lambda end, index: F.when(end == top, index + 1)))
-        return let(members, lambda found: describe(position, found))
+    def is_argument(index: Column) -> Column:
+        return F.get(words, index).deprel.isin(*ARGUMENT_RELATIONS)
+
+    def nearest_arguments(parents: Column) -> Column:
+        ends = ends_of_chains(F.transform(parents, lambda parent, at: F.when(is_argument(at), at).otherwise(parent)))
+        return F.transform(ends, lambda end: F.when(is_argument(end), end))
+
+    def memberships(parents: Column, nearest: Column) -> Column:
+        def of_word(arguments: Column, index: Column) -> Column:
+            member = [(index + 1).cast("long").alias("num"), F.get(words, index).form.alias("form")]
+            return F.transform(arguments, lambda argument: F.struct(argument.alias("argument"), *member))
+
+        next_up = F.transform(parents, lambda parent, at: F.coalesce(F.get(nearest, parent), at))
+        return F.flatten(F.array_compact(F.transform(paths_upward(next_up, nearest), of_word)))
 
-    def describe(position: Column, members: Column) -> Column:
+    def phrase(members: Column) -> Column:
         return F.struct(
-            position.alias("word_num"),
-            F.element_at(words, position).deprel.alias("relation"),
+            (members[0].argument + 1).alias("word_num"),
+            F.get(words, members[0].argument).deprel.alias("relation"),
             F.size(members).cast("long").alias("n_words"),
-            F.array_min(members).cast("long").alias("first_num"),
-            F.array_max(members).cast("long").alias("last_num"),
-            F.concat_ws(" ", F.transform(members, lambda member: F.element_at(words, member).form)).alias("phrase"),
+            members[0].num.alias("first_num"),
+            F.element_at(members, -1).num.alias("last_num"),
+            F.concat_ws(" ", members.form).alias("phrase"),
         )
 
-    arguments = _positions_with(*ARGUMENT_RELATIONS)
-    phrases = let(parent_indexes(words), lambda parents: F.transform(arguments, lambda at: phrase(parents, at)))
+    found = let(parent_indexes(words), lambda parents: let(nearest_arguments(parents), partial(memberships, parents)))
+    phrases = F.transform(group_by_field(found, "argument"), phrase)
     rows = explode_sentences(docs).select("identifier", "sentence_num", F.inline(phrases))
     return rows.select(word_id().alias("word_id"), "relation", "n_words", "first_num", "last_num", "phrase")
 

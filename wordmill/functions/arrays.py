@@ -21,11 +21,31 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def chunks(items: Column, size: int) -> Column:
+def _split_at(items: Column, starts: Column) -> Column:
+    # Not ``slice``: inside a lambda, that copies the whole array on each call.
+    def part(bound: Column, start: Column, index: Column) -> Column:
+        end = F.coalesce(F.get(bound, index + 1), F.size(items))
+        return F.transform(F.sequence(start, end - 1), lambda at: F.get(items, at))
+
+    return let(starts, lambda bound: F.transform(bound, lambda start, index: part(bound, start, index)))
+
+
+def chunks(items: Column, size: int = _CHUNK) -> Column:
     """Cut an array into arrays of ``size`` elements; the last may be shorter."""
-    starts = F.sequence(F.lit(1), F.size(items), F.lit(size))
-    cut = F.transform(starts, lambda start: F.slice(items, start, size))
-    return F.when(F.size(items) <= size, F.array(items)).otherwise(cut)
+    starts = F.sequence(F.lit(0), F.size(items) - 1, F.lit(size))
+    return F.when(F.size(items) <= size, F.array(items)).otherwise(_split_at(items, starts))
+
+
+def group_by_field(structs: Column, field: str) -> Column:
+    """Sort an array of structs whose first field is ``field``, and cut it into one array per value of that."""
+
+    def cut(ordered: Column) -> Column:
+        def start(item: Column, index: Column) -> Column:
+            return F.when(~item[field].eqNullSafe(F.get(ordered, index - 1)[field]), index)
+
+        return _split_at(ordered, F.array_compact(F.transform(ordered, start)))
+
+    return let(F.sort_array(structs), cut)
 
 
 def ngrams(items: Column, *names: str) -> Column:
@@ -51,27 +71,33 @@ def map_touching(items: Column, others: Column, result: Callable[[Column, Column
         nearby = let(hull, lambda span: touching(pool, span))
         return let(nearby, lambda near: F.transform(chunk, lambda item: result(item, touching(near, item))))
 
-    parts = let(items, lambda bound: chunks(bound, _CHUNK))
+    parts = let(items, lambda bound: chunks(bound))
     return let(others, lambda pool: F.flatten(F.transform(parts, lambda chunk: for_chunk(chunk, pool))))
 
 
 def drop_overlaps(spans: Column) -> Column:
-    """Go through a non-empty array of spans in order, keeping each that starts after the last kept one ends.
+    """Go through an array of spans in order, keeping each that starts at or after the end of the last kept one.
 
-    Appending copies an array, so the kept spans are gathered chunk by chunk. Each chunk's array opens
-    with the last span kept before it.
+    Spark copies a fold's state at every step. So the state is just the ends reached so far, and these are
+    followed from chunk to chunk first and only then within each chunk.
     """
 
-    def keep_if_clear(kept: Column, span: Column) -> Column:
-        return F.when(span.start_char >= F.element_at(kept, -1).end_char, F.array_append(kept, span)).otherwise(kept)
+    def advance(reach: Column, span: Column) -> Column:
+        return F.when(span.start_char >= reach, span.end_char).otherwise(reach)
+
+    def kept_in(chunk: Column, reach: Column) -> Column:
+        reaches = _states(chunk, reach, advance)
+        return let(reaches, lambda before: F.filter(chunk, lambda span, at: span.start_char >= F.get(before, at)))
+
+    def select(parts: Column) -> Column:
+        reaches = _states(parts, F.lit(0).cast("long"), lambda reach, chunk: F.aggregate(chunk, reach, advance))
+        return F.flatten(F.zip_with(parts, F.slice(reaches, 1, F.size(parts)), kept_in))
 
-    def add_chunk(done: Column, chunk: Column) -> Column:
-        last_kept = F.slice(F.element_at(done, -1), -1, 1)
-        return F.array_append(done, F.aggregate(chunk, last_kept, keep_if_clear))
+    return let(let(spans, lambda bound: chunks(bound)), select)
 
-    def select(ordered: Column) -> Column:
-        first = F.slice(ordered, 1, 1)
-        done = F.aggregate(chunks(ordered, _CHUNK), F.array(first), add_chunk)
-        return F.concat(first, F.flatten(F.transform(done, lambda kept: F.slice(kept, 2, _CHUNK))))
 
-    return let(spans, select)
+def _states(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Every state of a fold, beginning with ``start``."""
+    return F.aggregate(
+        items, F.array(start), lambda states, item: F.array_append(states, step(F.element_at(states, -1), item))
+    )

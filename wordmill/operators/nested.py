@@ -82,17 +82,19 @@ def lies_in(word: Column, span: Column) -> Column:
     return (word.start_char >= span.start_char) & (word.end_char <= span.end_char)
 
 
-def sentence_spans() -> Column:
-    """The document's sentences, as structs of ``sentence_num``, ``words`` and the range of all their offsets."""
-    return F.expr(
-        """transform(sentences, (words, index) -> struct(
-            index + 1 AS sentence_num,
-            words AS words,
-            least(array_min(words.start_char), array_min(words.end_char)) AS start_char,
-            greatest(array_max(words.start_char), array_max(words.end_char)) AS end_char))"""
+def span_of(words: Column) -> Column:
+    """A struct of the ``words`` with the range of all their offsets."""
+    offsets = F.concat(words.start_char, words.end_char)
+    return F.struct(
+        words.alias("words"), F.array_min(offsets).alias("start_char"), F.array_max(offsets).alias("end_char")
     )
 
 
+def sentence_spans() -> Column:
+    """The :func:`span_of` each of the document's sentences, with its ``sentence_num``."""
+    return F.transform("sentences", lambda words, index: span_of(words).withField("sentence_num", index + 1))
+
+
 def explode_sentences(docs: DataFrame) -> DataFrame:
     """One row per sentence: ``sentence_num`` and the array ``words``."""
     sentences = with_identifier(docs).select("*", F.posexplode("sentences").alias("sentence_num", "words"))

@@ -19,12 +19,11 @@ from wordmill.sources.resources import Resources
 END_MARKS = ".!?"
 CLOSERS = '"”»)'
 
-# A stretch stops before a line feed and before white space that follows an end mark or closer. Past its
-# word count it still takes attached end marks and closers, so an ending is never cut in two.
+# A stretch stops before a line feed and before white space that follows an end mark or closer. Its last
+# place is kept for an attached period, which is thus never parted from an abbreviation.
 _STRETCH_WORDS = 16
-_CLOSING = f"[{END_MARKS}{CLOSERS}]"
-_INNER_GAP = rf"(?<!{_CLOSING})[\t\x0b-\r\p{{Z}}]++"
-_STRETCH = rf"\G{SPACE}*+{WORD}(?:(?:{_INNER_GAP})?+{WORD}){{0,{_STRETCH_WORDS - 1}}}+{_CLOSING}*+"
+_INNER_GAP = rf"(?<![{END_MARKS}{CLOSERS}])[\t\x0b-\r\p{{Z}}]++"
+_STRETCH = rf"\G{SPACE}*+{WORD}(?:(?:{_INNER_GAP})?+{WORD}){{0,{_STRETCH_WORDS - 2}}}+\.?+"
 
 
 def _in_text_order() -> WindowSpec:
@@ -35,6 +34,10 @@ def _so_far() -> WindowSpec:
     return _in_text_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _earlier() -> WindowSpec:
+    return _in_text_order().rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _cut(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
     explode = F.posexplode_outer if keep_empty else F.posexplode
     found = explode(F.regexp_extract_all("text", F.lit(_STRETCH), 0)).alias("stretch_num", "stretch")
@@ -43,23 +46,23 @@ def _cut(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 
 def _totals_before() -> dict[str, Column]:
-    n_chars, n_tokens = F.length("stretch"), F.size("pieces")
-    earlier = _in_text_order().rowsBetween(Window.unboundedPreceding, -1)
-    return {
-        "chars_before": F.coalesce(F.sum(n_chars).over(earlier), F.lit(0)),
-        "tokens_before": F.coalesce(F.sum(n_tokens).over(earlier), F.lit(0)),
-    }
+    sizes = {"chars_before": F.length("stretch"), "tokens_before": F.size("pieces")}
+    return {name: F.coalesce(F.sum(size).over(_earlier()), F.lit(0)) for name, size in sizes.items()}
 
 
 def _with_endings(stretches: DataFrame, resources: Resources) -> DataFrame:
-    """Add ``has_ending``: the stretch closes with an end mark that is not the period of an abbreviation."""
-    n_closers = F.expr(f"length(stretch) - length(trim(TRAILING '{CLOSERS}' FROM stretch))")
-    located = stretches.withColumn("mark_index", F.size("pieces") - n_closers - 1)
+    """Add ``has_ending``: the stretch closes with an end mark that is not the period of an abbreviation.
+
+    It is null for a stretch of nothing but attached closers, for which the stretch before decides.
+    """
+    unclosed = f"trim(TRAILING '{CLOSERS}' FROM stretch)"
+    located = stretches.withColumn("mark_index", F.expr(f"size(pieces) - (length(stretch) - length({unclosed})) - 1"))
     mark = F.expr("get(pieces, mark_index)")
     before_period = F.when(mark == ".", F.lower(strip_leading_space(F.expr("get(pieces, mark_index - 1)"))))
     abbreviations = resources.cues("abbreviation", "kind")
     matched = lookup(located.withColumn("form", before_period), abbreviations, ["lang", "form"], salt_by=["doc_key"])
-    has_ending = strip_leading_space(mark).isin(*END_MARKS) & F.isnull("kind")
+    ends_sentence = strip_leading_space(mark).isin(*END_MARKS) & F.isnull("kind")
+    has_ending = F.when(mark.isNotNull(), ends_sentence).when(F.expr(f"{unclosed} != ''"), False)
     return matched.withColumn("has_ending", has_ending).drop("mark_index", "form", "kind")
 
 
@@ -70,7 +73,8 @@ def split_stretches(documents: DataFrame, resources: Resources, keep_empty: bool
     count from the start of the document, ``words_before`` from the start of sentence ``sentence_num``.
     """
     stretches = _with_endings(_cut(documents, keep_empty), resources)
-    placed = stretches.withColumns({**_totals_before(), "after_end": F.lag("has_ending").over(_in_text_order())})
+    after_end = F.last("has_ending", ignorenulls=True).over(_earlier())
+    placed = stretches.withColumns({**_totals_before(), "after_end": after_end})
     lead = F.col("pieces")[0]
     opens = (F.col("stretch_num") == 0) | lead.contains("\n") | (F.col("after_end") & lead.rlike(rf"\A{SPACE}"))
     sentence_start = F.when(opens, F.col("tokens_before"))
@@ -113,10 +117,8 @@ def unpack_words(stretches: DataFrame) -> DataFrame:
 
 def _unpack_tokens(stretches: DataFrame) -> DataFrame:
     # The running lengths are written out term by term, because a lambda would leave generated code.
-    # Pieces past the word count are single characters.
     lengths = [f"length(get(pieces, {index}))" for index in range(_STRETCH_WORDS)]
     ends = ", ".join(accumulate(lengths, "{} + {}".format))
-    last = _STRETCH_WORDS - 1
     pieces = stretches.selectExpr("*", f"array({ends}) AS ends").selectExpr(
         "*", "posexplode_outer(pieces) AS (piece_index, piece)"
     )
@@ -124,7 +126,7 @@ def _unpack_tokens(stretches: DataFrame) -> DataFrame:
         {
             "token_num": F.expr("tokens_before + piece_index + 1"),
             "word": strip_leading_space(F.col("piece")),
-            "end_char": F.expr(f"chars_before + ends[least(piece_index, {last})] + greatest(piece_index - {last}, 0)"),
+            "end_char": F.expr("chars_before + ends[piece_index]"),
         }
     )
     placed = tokens.withColumn("start_char", F.expr("end_char - length(word)"))
