@@ -211,9 +211,10 @@ def _heads(chance: random.Random, size: int) -> list[int]:
 
 def _parsed_doc(chance: random.Random, doc_id: int) -> dict:
     body, sentences = "", []
-    for _ in range(70 if doc_id == 10 else chance.randrange(5)):
+    sizes = chance.choices([1, 2, 3, 5, 6, 8, 9, 13, 34], k=70 if doc_id == 10 else chance.randrange(5))
+    for size in [149, 150] if doc_id == 11 else sizes:
         words = []
-        for head in _heads(chance, chance.choice([1, 2, 3, 5, 6, 8, 9, 13, 34])):
+        for head in _heads(chance, size):
             form = chance.choice(NAMES)
             body += chance.choice([" ", " ", ""])
             start, end = len(body), len(body) + len(form)

@@ -16,6 +16,7 @@ from wordmill.queries.entities import entity_pagerank
 from wordmill.queries.language import propagate_polarity
 from wordmill.queries.sql import read_sql
 
+SENTENCES = "names array<string>"
 PAIRS = "entity_a string, entity_b string, n_sentences bigint"
 
 
@@ -72,13 +73,13 @@ def test_components_of_long_chains_and_stars(spark):
     chain = [f"chain {number:04}" for number in range(600)]
     star = [f"star {number:04}" for number in range(200)]
     edges = [*itertools.pairwise(chain), *((leaf, star[-1]) for leaf in star[:-1]), ("", "😀")]
-    pairs = frame(spark, [(*edge, 1) for edge in random.Random(1).sample(edges, len(edges))], PAIRS)
+    sentences = frame(spark, [(edge,) for edge in random.Random(1).sample(edges, len(edges))], SENTENCES)
     expected = [(node, group[0], len(group)) for group in (chain, star, ["", "😀"]) for node in group]
-    assert_rows(networks.components(pairs), expected)
+    assert_rows(networks.components(sentences), expected)
 
 
 def test_no_edges_give_no_rows(spark):
-    assert networks.components(frame(spark, [], PAIRS)).isEmpty()
+    assert networks.components(frame(spark, [], SENTENCES)).isEmpty()
     assert networks.pagerank(frame(spark, [], PAIRS), iterations=2).isEmpty()
 
 

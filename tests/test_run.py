@@ -142,3 +142,9 @@ def test_command_line_from_csv_to_table_to_csv_and_back(spark, awkward_dir, targ
     main(["load", f"{tmp_path}/out", "--task", "ner", "--table", "copy", *into])
     assert_rows(target.read("copy"), [("007", "Ada", "ORG", 0, 3), ("007", "1,000", "CARDINAL", 7, 12)])
     assert_rows(target.read("notes_rules_set_aside"), [("a.csv", None, "8", "wrong_field_count")])
+
+
+def test_command_line_explains_bad_settings(spark, capsys):
+    with pytest.raises(SystemExit):
+        main("annotate notes --id-column id --text-column body --tasks ner --namespace results".split())
+    assert "needs resources" in capsys.readouterr().err

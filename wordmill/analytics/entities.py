@@ -56,17 +56,16 @@ def link_entities(docs: DataFrame, gazetteer: DataFrame) -> DataFrame:
         .groupBy(F.lower("phrase").alias("entity"), "type")
         .agg(F.expr(f"array_distinct({ranked_ids}) AS ids"))
     )
-    mentions = lookup(explode_mentions(docs, NAME_TYPES), candidates, ["entity", "type"], salt_by=["doc_id"])
-    per_document = mentions.groupBy("identifier").agg(
-        F.expr("collect_list(struct(start_char, text, type, ids)) AS mentions"),
-        F.expr("collect_set(ids[0]) FILTER (WHERE size(ids) = 1) AS anchored"),
+    key = ["entity", "type"]
+    unambiguous = candidates.where("size(ids) = 1").selectExpr(*key, "ids[0] AS only_id")
+    mentions = lookup(explode_mentions(docs, NAME_TYPES), unambiguous, key, salt_by=["doc_id"])
+    # The window spans one input row's mentions. Candidate lists are joined after it, so they are not shuffled.
+    anchored = mentions.withColumn("anchored", F.collect_set("only_id").over(Window.partitionBy("doc_id")))
+    return lookup(anchored, candidates, key, salt_by=["doc_id"]).selectExpr(
+        "identifier",
+        "bigint(start_char) AS start_char",
+        "text",
+        "type",
+        "bigint(coalesce(array_size(ids), 0)) AS n_candidates",
+        "coalesce(only_id, get(array_intersect(ids, anchored), 0), ids[0]) AS entity_id",
     )
-    chosen = """transform(mentions, mention -> struct(
-        bigint(mention.start_char) AS start_char,
-        mention.text AS text,
-        mention.type AS type,
-        bigint(coalesce(array_size(mention.ids), 0)) AS n_candidates,
-        coalesce(
-            if(size(mention.ids) > 1, get(filter(mention.ids, id -> array_contains(anchored, id)), 0), NULL),
-            mention.ids[0]) AS entity_id))"""
-    return per_document.selectExpr("identifier", f"inline({chosen})")

@@ -12,20 +12,24 @@ from wordmill.runtime.joins import lookup
 from wordmill.runtime.storage import materialize
 
 
-def cooccurrence(docs: DataFrame) -> DataFrame:
-    """The sentences and documents that two different people, organisations or places share."""
+def sentence_names(docs: DataFrame) -> DataFrame:
+    """The sorted, distinct ``names`` of each sentence that names several people, organisations or places."""
 
     def place(mention: Column, sentences: Column) -> Column:
         holding = F.filter(sentences, lambda sentence: F.array_contains(sentence.words.start_char, mention.start_char))
         return F.struct(F.get(holding, 0).sentence_num.alias("sentence_num"), mention.entity.alias("entity"))
 
-    sentences = (
+    return (
         docs.select("doc_id", F.inline(map_touching(nested.mention_array(NAME_TYPES), nested.sentence_spans(), place)))
         .where("sentence_num IS NOT NULL")
         .groupBy("doc_id", "sentence_num")
         .agg(F.sort_array(F.collect_set("entity")).alias("names"))
         .where("size(names) > 1")
     )
+
+
+def cooccurrence(sentences: DataFrame) -> DataFrame:
+    """The sentences and documents that each two names share, from :func:`sentence_names`."""
     return (
         ordered_pairs(sentences, "names", ["doc_id", "sentence_num"])
         .groupBy(F.col("first").alias("entity_a"), F.col("second").alias("entity_b"))
@@ -33,10 +37,6 @@ def cooccurrence(docs: DataFrame) -> DataFrame:
     )
 
 
-def _edges(pairs: DataFrame) -> DataFrame:
-    return materialize(pairs.selectExpr("entity_a AS source", "entity_b AS target", "n_sentences AS weight"), "edges")
-
-
 def _strengths(links: DataFrame) -> DataFrame:
     return links.groupBy(F.col("source").alias("node")).agg(
         F.count("*").alias("n_links"), F.sum("weight").alias("strength")
@@ -51,7 +51,8 @@ def _divided_by_strength(links: DataFrame, nodes: DataFrame, end: str) -> DataFr
 
 def pagerank(pairs: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank over the rows of :func:`cooccurrence`. The scores sum to 1."""
-    links = both_directions(_edges(pairs))
+    edges = pairs.selectExpr("entity_a AS source", "entity_b AS target", "n_sentences AS weight")
+    links = both_directions(materialize(edges, "edges"))
     nodes = materialize(_strengths(links), "nodes")
     n_nodes = max(nodes.count(), 1)
     shares = _divided_by_strength(links, nodes, "source").withColumn("weight", F.col("weight") * damping)
@@ -60,9 +61,13 @@ def pagerank(pairs: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     return scores.selectExpr("node AS entity", "n_links AS n_neighbours", "score")
 
 
-def components(pairs: DataFrame) -> DataFrame:
-    """The connected clusters among the rows of :func:`cooccurrence`, each named by its smallest entity."""
-    labels = connected_components(_edges(pairs).drop("weight"))
+def components(sentences: DataFrame) -> DataFrame:
+    """The clusters that shared sentences join names into, each named by its smallest entity.
+
+    Linking each of a sentence's ``names`` to its first connects them as well as all their pairs would.
+    """
+    stars = sentences.selectExpr("names[0] AS source", "explode(slice(names, 2, size(names))) AS target")
+    labels = connected_components(materialize(stars.distinct(), "edges"))
     clusters = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     named = lookup(labels, clusters, ["label"], salt_by=["node"])
     return named.selectExpr("node AS entity", "component", "component_size")

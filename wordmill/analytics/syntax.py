@@ -163,7 +163,7 @@ def _chains_across_blocks(split: DataFrame) -> DataFrame:
     chains = materialize(_chains_within_blocks(split), "chains")
     entered = chains.where("state = 'open'").selectExpr("doc_id", "target AS token_index").distinct()
     entries = materialize(chains.join(entered, ["doc_id", "token_index"], "left_semi"), "chain-entries")
-    # A chain that is still open after passing more entries than there are goes round in a cycle.
+    # A chain that is still open after passing more entries than there are is caught in a cycle.
     for _ in range(entries.count().bit_length()):
         if entries.where("state = 'open'").isEmpty():
             break

@@ -18,10 +18,14 @@ from wordmill.sources.tables import read_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wordmill").setLevel(logging.INFO)
-    options.command(SparkSession.getActiveSession() or build_session(options.master), options)
+    try:
+        options.command(SparkSession.getActiveSession() or build_session(options.master), options)
+    except (ValueError, FileNotFoundError) as error:
+        parser.exit(2, f"{parser.prog}: error: {error}\n")
 
 
 def _annotate(spark: SparkSession, options: argparse.Namespace) -> None:

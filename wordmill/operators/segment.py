@@ -71,6 +71,7 @@ def split_stretches(documents: DataFrame, resources: Resources, keep_empty: bool
 
     ``pieces`` are its words, each with the white space before it. ``chars_before`` and ``tokens_before``
     count from the start of the document, ``words_before`` from the start of sentence ``sentence_num``.
+    ``Dr. Lee left. Why?`` has the stretches ``Dr.`` and `` Lee left.`` in sentence 1, and `` Why?`` in sentence 2.
     """
     stretches = _with_endings(_cut(documents, keep_empty), resources)
     after_end = F.last("has_ending", ignorenulls=True).over(_earlier())

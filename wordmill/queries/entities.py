@@ -13,6 +13,10 @@ from wordmill.sources.tables import read_table
 _ARC_FIELDS = ("lemma", "head", "deprel", "start_char", "end_char")
 
 
+def _sentence_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return networks.sentence_names(inputs.parsed_docs(spark, data_dir, "start_char", "end_char"))
+
+
 def top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most widely mentioned entities of each type."""
     return entities.top_entities(inputs.parsed_docs(spark, data_dir))
@@ -25,7 +29,7 @@ def entity_weekly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gazetteer entry that each name stands for."""
-    return entities.link_entities(inputs.parsed_docs(spark, data_dir), read_table(spark, data_dir, "gazetteer"))
+    return entities.link_entities(inputs.parsed_docs(spark, data_dir), Resources(spark, data_dir).table("gazetteer"))
 
 
 def entity_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +44,7 @@ def entity_dependency_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network of names that share a sentence."""
-    return networks.cooccurrence(inputs.parsed_docs(spark, data_dir, "start_char", "end_char"))
+    return networks.cooccurrence(_sentence_names(spark, data_dir))
 
 
 def entity_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +54,7 @@ def entity_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name's connected cluster in that network."""
-    return networks.components(entity_cooccurrence(spark, data_dir))
+    return networks.components(_sentence_names(spark, data_dir))
 
 
 def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Sessions, concurrent Spark jobs and getting this package to the Python workers."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
@@ -58,7 +59,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _modules(resources.files(_PACKAGE), _PACKAGE):
             archive.writestr(name, source)
-    target = SharedPath(spark, f"{scratch_folder(spark, 'code')}/{_PACKAGE}-workers.zip")
+    target = SharedPath(spark, f"{scratch_folder(spark, 'code')}/{_PACKAGE}-{uuid.uuid4().hex}.zip")
     target.publish(content.getvalue())
     context.addPyFile(target.uri)
     _contexts_with_package.add(context)
