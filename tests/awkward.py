@@ -132,6 +132,7 @@ def write_tables(folder: Path, seed: int = 1) -> str:
         "parsed_docs": docs[:-4],
         "parsed_tokens": _shuffled(chance, [token for doc in docs[4:] for token in _tokens(chance, doc)]),
         "treebank": [_treebank_sentence(chance, number) for number in range(120)],
+        "rated_posts": [_rated_post(chance, number) for number in range(90)],
     }
     for name, rows in tables.items():
         write_table(folder, name, rows)
@@ -256,6 +257,12 @@ def _tokens(chance: random.Random, doc: dict) -> list[tuple]:
     return tokens
 
 
+def _rated_post(chance: random.Random, number: int) -> tuple:
+    message = chance.choice([None, "", "good", "not good", text(chance), text(chance)])
+    rating = chance.choice([None, "positive", "negative", "neutral"])
+    return (number, chance.choice(["en", "xx"]), chance.choice(["train", "test"]), message, rating)
+
+
 def _treebank_sentence(chance: random.Random, number: int) -> tuple:
     words = []
     for position in range(chance.randint(1, 12)):

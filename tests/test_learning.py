@@ -131,6 +131,35 @@ def test_sentiment_classifier(spark, data_dir):
     assert mean(label == gold[rating_id] for rating_id, label in predicted if gold[rating_id]) > 0.65
 
 
+def test_equal_messages_get_equal_sentiment_however_they_were_rated(spark, awkward_dir):
+    rated = pq.read_table(f"{awkward_dir}/rated_posts.parquet", filters=[("fold", "=", "test")]).to_pylist()
+    texts = {row["rating_id"]: (row["lang"], row["message"]) for row in rated if row["message"] is not None}
+    predicted = dict(rows_of(training.learn_sentiment(spark, awkward_dir)))
+    assert predicted.keys() == texts.keys()
+    assert set(predicted.values()) <= {"positive", "negative", "neutral"}
+    assert len({(text, predicted[rating_id]) for rating_id, text in texts.items()}) == len(set(texts.values()))
+
+
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (training.learn_pos_tagger, [("INTJ",), ("INTJ",)]),
+        (training.learn_lemmatizer, [("οδος",), ("😀",)]),
+        (training.learn_morphology, [(None,), (None,)]),
+        (training.learn_entity_recognizer, [("O",), ("O",)]),
+        (training.learn_dependency_parser, [(1, "ROOT"), (1, "discourse")]),
+    ],
+)
+def test_one_training_sentence_and_an_unseen_language(spark, tmp_path, query, expected):
+    def sentence(number, lang, fold, forms):
+        arcs = zip(forms, [0, 1], ["root", "discourse"], strict=True)
+        return (number, number, lang, fold, [(form, True, None, "INTJ", None, None, *arc, "O") for form, *arc in arcs])
+
+    sentences = [sentence(1, "en", "train", ["Oh", "no"]), sentence(2, "el", "test", ["ΟΔΟΣ", "😀"])]
+    write_table(tmp_path, "treebank", sentences)
+    assert [row[3:] for row in rows_of(query(spark, str(tmp_path)))] == expected
+
+
 def test_held_out_labels_change_no_prediction(spark, awkward_dir, tmp_path):
     relabelled = [
         sentence | {"words": [word | {"upos": "INTJ", "lemma": "x"} for word in sentence["words"]]}

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, settings
+from wordmill.operators.ranking import MAX_RANK, top_per_group
 from wordmill.runtime.joins import BROADCAST_LIMIT_SETTING, can_broadcast, lookup
 from wordmill.runtime.storage import materialize
 
@@ -32,3 +33,9 @@ def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark):
         sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("upos")).collect()]
     assert sum(sizes) == 8000
     assert max(sizes) < 3000
+
+
+def test_a_huge_group_is_cut_to_its_first_rows_before_the_shuffle(spark, capsys):
+    top_per_group(spark.range(10**6).selectExpr("id", "id < 0 AS kind"), ["kind"], ["id"], MAX_RANK).explain()
+    plan = capsys.readouterr().out
+    assert "WindowGroupLimit" in plan[plan.index("Exchange") :]

@@ -66,6 +66,7 @@ def run(spark: SparkSession, settings: RunSettings) -> RunReport:
         # When a result turns out empty, Spark may drop the observed part of the plan.
         n_documents = read.get["n"] if counts[-1] else documents.count()
     else:
+        # The cleaned texts are shared, but not their words: making those again costs less than storing them.
         with cached(documents):
             pending = writers(documents)
             n_documents = documents.count()

@@ -32,7 +32,8 @@ class Source:
     def __post_init__(self):
         check_name(self.name, "source")
         if self.namespace is not None:
-            check_name(self.namespace, "source namespace")
+            for part in self.namespace.split("."):
+                check_name(part, "source namespace")
 
 
 @dataclass(frozen=True)

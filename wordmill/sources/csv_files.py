@@ -2,9 +2,10 @@
 
 Spark's CSV reader applies one header to all files and cannot tell a short record from one with empty
 fields. Folders filled by other people need both, so their records are cut out with regular expressions,
-following RFC 4180. Files whose names start with ``_`` or ``.`` are hidden, as everywhere in Spark.
+following RFC 4180. As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are passed over.
 """
 
+import uuid
 from collections.abc import Iterator
 
 from pyarrow import fs as arrow_fs
@@ -46,7 +47,10 @@ def read_exported_csv(spark: SparkSession, folder: str, schema: StructType) -> D
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
-    """Write each row of ``file_name, csv_text`` to a file of that name in ``folder``, from the executors."""
+    """Write each row of ``file_name, csv_text`` to a file of that name in ``folder``, from the executors.
+
+    A file gets its name only when it is complete, so a task that is lost or repeated leaves no partial one.
+    """
     target = SharedPath(files.sparkSession, folder).uri.replace("s3a://", "s3://", 1).removeprefix("file:")
 
     def write(rows: Iterator[Row]) -> None:
@@ -55,8 +59,10 @@ def unpack_files(files: DataFrame, folder: str) -> None:
         for name, text in rows:
             if "/" in name or name.startswith(("_", ".")):
                 raise ValueError(f"{name!r} is not a plain, visible file name")
-            with file_system.open_output_stream(f"{root}/{name}", compression=None) as stream:
+            draft = f"{root}/_draft-{uuid.uuid4().hex}"
+            with file_system.open_output_stream(draft) as stream:
                 stream.write(text.encode())
+            file_system.move(draft, f"{root}/{name}")
 
     files.select("file_name", "csv_text").foreachPartition(write)
 
