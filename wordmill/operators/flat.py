@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wordmill.operators.nested import with_identifier
 from wordmill.runtime.joins import lookup
+from wordmill.runtime.session import allow_document_sized_windows
 from wordmill.runtime.storage import materialize
 
 BLOCK_TOKENS_SETTING = "spark.wordmill.blockTokens"
@@ -208,6 +209,7 @@ def assemble_mentions(tokens: DataFrame) -> DataFrame:
         inner = parts.where("NOT outermost").drop("block", "outermost")
         return inner.unionByName(_merge_parts(parts.where("outermost"), "doc_id"))
 
+    allow_document_sized_windows(tokens.sparkSession)
     marked = tokens.where("entity_iob IN ('B', 'I')")
     blocks = gather_blocks(marked, ["entity_iob", "entity_type", "form", "start_char"])
     return with_identifier(blocks.map(lambda whole: within_blocks(whole).drop("block"), across_blocks))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.text import SPACE, WORD, split_pieces, strip_leading_space
 from wordmill.runtime.joins import lookup, partition_by
+from wordmill.runtime.session import allow_document_sized_windows
 from wordmill.sources.resources import Resources
 
 # Marks that can end a sentence, and the closing quotes and brackets that may follow them.
@@ -39,6 +40,7 @@ def _earlier() -> WindowSpec:
 
 
 def _cut(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
+    allow_document_sized_windows(documents.sparkSession)
     explode = F.posexplode_outer if keep_empty else F.posexplode
     found = explode(F.regexp_extract_all("text", F.lit(_STRETCH), 0)).alias("stretch_num", "stretch")
     cut = partition_by(documents, "doc_key").select("*", found).drop("text")

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wordmill.runtime.storage import SharedPath, scratch_folder
 
 _PACKAGE = "wordmill"
+_WINDOW_ROWS_SETTING = "spark.sql.windowExec.buffer.in.memory.threshold"
+_WINDOW_ROWS = 131_072
 _contexts_with_package = weakref.WeakSet()
 
 
@@ -34,6 +36,30 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves unset, for the length of a block."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def allow_document_sized_windows(spark: SparkSession) -> None:
+    """Let a window hold a long document's rows on the heap, unless the session has its own limit for that.
+
+    Past Spark's default of 4,096 rows, a window asks for managed memory. A later sort in the same task that is
+    still filling cannot be made to give any back, so on a large corpus one long document could fail its task.
+    The setting has to outlast this call, because it is read when the plan is run.
+    """
+    if spark.conf.get(_WINDOW_ROWS_SETTING, None) is None:
+        spark.conf.set(_WINDOW_ROWS_SETTING, str(_WINDOW_ROWS))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

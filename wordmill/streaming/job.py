@@ -2,13 +2,12 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wordmill.runtime.session import default_settings
 from wordmill.sources.commits import CommittedFolder, Transaction
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -64,14 +63,14 @@ class StreamJob(ABC):
             .foreachBatch(self.commit_batch)
         )
         # The query copies the session's settings as it starts.
-        with _default_settings(stream.sparkSession, _STREAM_DEFAULTS):
+        with default_settings(stream.sparkSession, _STREAM_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process the input that has arrived since the last run, then stop."""
         # Spark would otherwise start one task for each new file, just to look it up.
         listing = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
-        with _default_settings(stream.sparkSession, listing):
+        with default_settings(stream.sparkSession, listing):
             self.start(stream, availableNow=True).awaitTermination()
 
     def commit_batch(self, batch: DataFrame, number: int) -> None:
@@ -82,16 +81,3 @@ class StreamJob(ABC):
         with self.store.transaction(number) as step:
             self.write_batch(batch, step)
         log.info("%s committed batch %d", type(self).__name__, number)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves unset, for the length of a block."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
