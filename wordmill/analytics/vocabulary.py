@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.functions.arrays import ngrams
+from wordmill.functions.arrays import ngrams, once
 from wordmill.functions.keys import word_id
 from wordmill.functions.text import strip_leading_space
 from wordmill.operators import flat
@@ -23,7 +23,8 @@ CONTENT_WORD_TAGS = ("NOUN", "PROPN", "VERB", "ADJ", "ADV")
 def lemma_frequencies(tagged_words: DataFrame) -> DataFrame:
     """Occurrences, spread and rate per million of each language's lemmas and tags, punctuation and symbols aside."""
     counts = materialize(
-        tagged_words.where("upos NOT IN ('PUNCT', 'SYM')")
+        tagged_words.withColumn("upos", once(F.col("upos")))
+        .where("upos NOT IN ('PUNCT', 'SYM')")
         .groupBy("lang", "lemma", "upos")
         .agg(
             F.count("*").alias("n_words"),

@@ -14,7 +14,7 @@ from wordmill.operators.loaders import load_spacy, load_stanza
 from wordmill.plans.backends import Backend, ModelBackend, RulesBackend, flat_table, nested_table
 from wordmill.plans.learned import LearnedBackend
 from wordmill.plans.settings import RunSettings, Source
-from wordmill.runtime.joins import spread
+from wordmill.runtime.joins import partition_by, spread
 from wordmill.runtime.session import cached, run_together
 from wordmill.schemas import TASKS
 from wordmill.sources.catalog import Namespace, check_name
@@ -67,9 +67,9 @@ def run(spark: SparkSession, settings: RunSettings) -> RunReport:
         n_documents = read.get["n"] if counts[-1] else documents.count()
     else:
         # The cleaned texts are shared, but not their words: making those again costs less than storing them.
-        with cached(documents):
-            pending = writers(documents)
-            n_documents = documents.count()
+        with cached(partition_by(documents, "doc_key")) as shared:
+            pending = writers(shared)
+            n_documents = shared.count()
             counts = run_together(spark, *pending)
     return _logged(RunReport(target, n_documents, tables, dict(zip(tables, counts[1:], strict=True)), counts[0]))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.operators.documents import is_too_long, unique_documents
+from wordmill.runtime.joins import partition_by
 from wordmill.runtime.session import cached
 from wordmill.sources.commits import CommittedFolder
 
@@ -82,11 +83,11 @@ class GrowingResults:
         """
         if self.store.has("handled"):
             documents = documents.join(self.store.read("handled"), "doc_key", "left_anti")
-        with cached(documents), self.store.transaction() as step:
-            n_new = documents.count()
+        with cached(partition_by(documents, "doc_key")) as new, self.store.transaction() as step:
+            n_new = new.count()
             if n_new or not self.store.has("results"):
-                results = self.annotate(documents).withColumn("run_num", F.lit(step.commit.number).cast("long"))
-                step.write_all(results=results, handled=documents.select("doc_key"))
+                results = self.annotate(new).withColumn("run_num", F.lit(step.commit.number).cast("long"))
+                step.write_all(results=results, handled=new.select("doc_key"))
         log.info("Run %d handled %d new documents", step.commit.number, n_new)
         return n_new
 

@@ -2,6 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wordmill.runtime.session import default_settings
 from wordmill.sources.commits import CommittedFolder, Transaction
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
-# Used unless the session says otherwise.
-_STREAM_DEFAULTS = {
-    # State grows with the corpus, so it belongs on disk.
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 log = logging.getLogger(__name__)
 
 
@@ -63,14 +55,13 @@ class StreamJob(ABC):
             .foreachBatch(self.commit_batch)
         )
         # The query copies the session's settings as it starts.
-        with default_settings(stream.sparkSession, _STREAM_DEFAULTS):
+        with _stream_settings(stream.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process the input that has arrived since the last run, then stop."""
-        # Spark would otherwise start one task for each new file, just to look it up.
-        listing = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
-        with default_settings(stream.sparkSession, listing):
+        # A file source reads the session's own settings, not the query's copy, so they are held throughout.
+        with _stream_settings(stream.sparkSession):
             self.start(stream, availableNow=True).awaitTermination()
 
     def commit_batch(self, batch: DataFrame, number: int) -> None:
@@ -81,3 +72,20 @@ class StreamJob(ABC):
         with self.store.transaction(number) as step:
             self.write_batch(batch, step)
         log.info("%s committed batch %d", type(self).__name__, number)
+
+
+def _stream_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings that suit these jobs, used unless the session says otherwise."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    defaults = {
+        # State grows with the corpus, so it belongs on disk.
+        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        # Spark would otherwise start one task for each new file, just to look it up.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition commits a state store of its own in every batch.
+        defaults["spark.sql.shuffle.partitions"] = cores
+    return default_settings(spark, defaults)
