@@ -8,7 +8,7 @@ from tests.helpers import assert_matches_sql, settings
 from wordmill.operators.flat import BLOCK_TOKENS_SETTING
 from wordmill.queries import annotation, entities, files, incremental, jobs, language, quality, streams, training
 from wordmill.queries.sql import has_sql
-from wordmill.runtime.joins import BROADCAST_LIMIT_SETTING, SALTS_SETTING
+from wordmill.runtime.joins import BROADCAST_LIMIT_SETTING
 from wordmill.sources.csv_files import WHOLE_FILE_LIMIT_SETTING
 
 QUERIES = {
@@ -18,7 +18,7 @@ QUERIES = {
     if query.__module__ == module.__name__ and has_sql(name)
 }
 
-NO_BROADCAST = {BROADCAST_LIMIT_SETTING: 0, SALTS_SETTING: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
+NO_BROADCAST = {BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 TINY_BLOCKS = {BLOCK_TOKENS_SETTING: 8}
 SPLIT_FILES = {WHOLE_FILE_LIMIT_SETTING: 250, "spark.sql.files.maxPartitionBytes": 90}
 FAR_TIME_ZONE = {"spark.sql.session.timeZone": "Pacific/Auckland"}

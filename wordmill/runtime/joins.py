@@ -1,14 +1,20 @@
 """Joins and repartitioning that go by the size of their input."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordmill.runtime.storage import materialize
+
 BROADCAST_LIMIT_SETTING = "spark.wordmill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
-SALTS_SETTING = "spark.wordmill.lookupSalts"
-DEFAULT_SALTS = 32
+
+# Keys are counted by hash slot, so that the counts stay small however many keys there are.
+_SLOTS_PER_PARTITION = 128
+_FEWEST_HOT_ROWS = 100
 
 # Below these sizes per core, Spark leaves cores idle: in a scan, and after a shuffle.
 _SCAN_BYTES_PER_CORE = 16 * 1024 * 1024
@@ -25,21 +31,43 @@ def can_broadcast(table: DataFrame) -> bool:
     return stored_bytes(table) <= int(limit)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The side of a join on evenly used keys: broadcast within the limit, and shuffled beyond it."""
+    return F.broadcast(table) if can_broadcast(table) else table
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, salt_by: Sequence[str]
 ) -> DataFrame:
     """Join ``rows`` to a table on keys that may be very unevenly used, as words and names are.
 
-    A table within the broadcast limit is broadcast, so ``rows`` stay where they are. A larger one is
-    copied once per salt and shuffled, and the rows of a hot key spread over the copies by the hash of
-    their ``salt_by`` columns. The salt depends on content alone, so a retried task picks the same one.
+    A table within the broadcast limit is broadcast, so ``rows`` stay where they are. For a larger one, a
+    first pass over ``rows`` finds the keys that would overfill a partition. Only their table rows are copied,
+    and their ``rows`` spread over the copies by the hash of the ``salt_by`` columns. Rows with a null key match
+    nothing and spread over all partitions. Salts depend on content alone, so a retried task picks the same ones.
     """
     if can_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    n_salts = int(rows.sparkSession.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), n_salts).cast("int"))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    has_key = reduce(and_, (F.col(key).isNotNull() for key in on))
+    # Both sides must hash alike, also where the join would widen a key's type.
+    slot = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in on)), n_partitions * _SLOTS_PER_PARTITION)
+    hot = F.broadcast(_hot_slots(rows.where(has_key).select(slot.alias("_slot")), n_partitions))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.withColumn("_slot", slot).join(hot, "_slot", "left").withColumn("_salt", salt).drop(*hot.columns)
+
+    own_salt = F.when(has_key, F.pmod(F.xxhash64(*salt_by), n_salts)).otherwise(F.xxhash64(*salt_by))
+    all_salts = F.explode(F.sequence(F.lit(0).cast("long"), n_salts - 1))
+    return salted(rows, own_salt).join(salted(table, all_salts), [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_slots(slots: DataFrame, n_partitions: int) -> DataFrame:
+    """The hash slots that hold more than a partition's fair share of rows; there are fewer than ``n_partitions``."""
+    counts = materialize(slots.groupBy("_slot").count(), "slots")
+    fair_share = max((counts.agg(F.sum("count")).first()[0] or 0) / n_partitions, _FEWEST_HOT_ROWS)
+    return counts.select("_slot", F.ceil(F.col("count") / fair_share).alias("_n_salts")).where("_n_salts > 1")
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
