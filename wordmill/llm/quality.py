@@ -6,20 +6,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.llm.batches import binaries, bytes_of, text_slices
-from wordmill.llm.columns import unwrap_rows, wrap_rows
+from wordmill.llm.batches import binaries, bytes_of, offsets_of, text_slices
+from wordmill.llm.columns import NOT_BLANK, unwrap_rows, wrap_rows
 from wordmill.llm.weak_labels import LABELLERS, Labeller, LabelModel, TextProfile, cast_votes, sigmoid
 from wordmill.runtime.joins import spread
 from wordmill.runtime.session import ship_package
-from wordmill.runtime.storage import materialize
 
-_DRAWS = 1 << 62
 _LONGEST_SHAPE = 12
+_EXAMPLES = "draw long, good double, slots array<int>, shares array<float>"
+_PENALTY = 0.02
+_NEWTON_STEPS, _GRADIENT_STEPS = 8, 10
 
 
 @dataclass(frozen=True)
@@ -48,8 +47,8 @@ def fit_quality_model(
     docs: DataFrame,
     labellers: Sequence[Labeller] = LABELLERS,
     *,
-    sample_size: int = 20_000,
-    n_features: int = 1 << 16,
+    sample_size: int = 8_000,
+    n_features: int = 8_192,
     text_column: str = "text",
 ) -> QualityModel:
     """Learn from the corpus itself what its good texts look like.
@@ -57,31 +56,26 @@ def fit_quality_model(
     The ``labellers`` vote on every text. Only the count of each combination of votes is gathered, at most three to
     the power of their number, and expectation-maximisation estimates from it how each labeller errs. The posteriors
     then serve as soft labels for a logistic regression on ``n_features`` hashed features of words, word shapes and
-    repetition. That is fitted on at most ``sample_size`` distinct texts, drawn by their hash.
+    repetition. That is fitted on at most ``sample_size`` distinct texts, drawn by their hash, so it gathers no
+    more than ``sample_size`` times ``n_features`` numbers.
 
     Null and wordless texts are left out. Copies of a text all vote, but train the scorer once. Without any words
-    to learn from, the model gives every text with words the label model's prior.
+    to learn from, the model gives every text with words the score 0.5.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    texts = spread(docs.select(F.col(text_column).alias("text")).dropna(), "text")
-    patterns = texts.mapInArrow(partial(_vote, labellers=labellers), "votes binary").groupBy("votes").count()
-    patterns = patterns.toArrow().sort_by("votes")
+    texts = docs.select(F.col(text_column).alias("text")).where(F.col("text").rlike(NOT_BLANK))
+    patterns = spread(texts, "text").mapInArrow(partial(_vote, labellers=labellers), "votes binary")
+    patterns = patterns.groupBy("votes").count().toArrow().sort_by("votes")
     votes, counts = bytes_of(patterns["votes"].combine_chunks())[0], patterns["count"].to_numpy()
     labels = LabelModel.fit(votes.reshape(-1, len(labellers)), counts)
     accuracies = {labeller.name: float(value) for labeller, value in zip(labellers, labels.accuracies, strict=True)}
     if not len(counts):
-        return QualityModel(accuracies, np.zeros(n_features), labels.prior_log_odds)
+        return QualityModel(accuracies, np.zeros(n_features), 0.0)
 
     describe = partial(_describe, labellers=labellers, labels=labels, n_features=n_features)
-    sample = _sample(texts, sample_size, int(counts.sum()))
-    sample = materialize(sample.mapInArrow(describe, "good double, slots array<int>, shares array<float>"), "sample")
-    as_vector = F.udf(partial(SparseVector, n_features), VectorUDT(), useArrow=False)
-    examples = sample.select("good", as_vector("slots", "shares").alias("features")).selectExpr(
-        "features", "inline(array(struct(1.0D AS label, good AS weight), struct(0.0D AS label, 1 - good AS weight)))"
-    )
-    fitted = LogisticRegression(weightCol="weight", regParam=1e-5, standardization=False, maxIter=30).fit(examples)
-    return QualityModel(accuracies, fitted.coefficients.toArray(), fitted.intercept)
+    examples = _sample(texts, sample_size, int(counts.sum())).mapInArrow(describe, _EXAMPLES).toArrow()
+    return QualityModel(accuracies, *_fit_scorer(examples.sort_by("draw").combine_chunks().to_batches()[0], n_features))
 
 
 def classify_quality(
@@ -106,13 +100,38 @@ def drop_low_quality(
 
 
 def _sample(texts: DataFrame, sample_size: int, n_texts: int) -> DataFrame:
-    """The distinct texts with the smallest hashes. Only hashes are ranked, so the texts never meet in one task."""
-    draw = F.pmod(F.xxhash64("text"), _DRAWS)
-    likely = texts.select(draw.alias("draw")).where(F.col("draw") <= min(2 * sample_size * _DRAWS // n_texts, _DRAWS))
-    last_draw = likely.distinct().orderBy("draw").limit(sample_size).agg(F.max("draw")).first()[0]
-    if last_draw is None:
-        return _sample(texts, sample_size, max(n_texts // 16, 1))
-    return texts.where(draw <= last_draw).distinct()
+    """The distinct texts with the smallest ``draw``. Only these hashes are ranked, so no task gets all the texts."""
+    drawn = texts.withColumn("draw", F.xxhash64("text"))
+    if n_texts > sample_size:
+        smallest = drawn.select("draw").distinct().orderBy("draw").limit(sample_size)
+        drawn = drawn.where(F.col("draw") <= smallest.agg(F.max("draw")).first()[0])
+    return drawn.distinct()
+
+
+def _fit_scorer(examples: pa.RecordBatch, n_features: int) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a ridge logistic regression, by Newton's method with conjugate gradients."""
+    good, sizes = examples["good"].to_numpy(), examples["slots"].value_lengths().to_numpy()
+    slots, shares = (examples[name].flatten().to_numpy() for name in ("slots", "shares"))
+    slots, starts = slots.astype(np.intp), offsets_of(sizes)[:-1]
+
+    def log_odds(weights: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(weights[slots] * shares, starts) + weights[-1]
+
+    def by_feature(amounts: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(slots, np.repeat(amounts, sizes) * shares, n_features), amounts.sum())
+
+    weights = np.zeros(n_features + 1)
+    for _ in range(_NEWTON_STEPS):
+        predicted = sigmoid(log_odds(weights))
+        direction = residual = by_feature(good - predicted) - _PENALTY * weights
+        for _ in range(_GRADIENT_STEPS):
+            if (error := residual @ residual) < 1e-9:
+                break
+            curvature = by_feature(predicted * (1 - predicted) * log_odds(direction)) + _PENALTY * direction
+            step = error / (direction @ curvature)
+            weights, residual = weights + step * direction, residual - step * curvature
+            direction = residual + residual @ residual / error * direction
+    return weights[:-1], float(weights[-1])
 
 
 def _feature_slots(profile: TextProfile, n_features: int) -> list[np.ndarray]:
@@ -130,13 +149,13 @@ def _mix(values: np.ndarray, family: int, n_features: int) -> np.ndarray:
     return ((table >> 32) % n_features)[values]
 
 
-def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[TextProfile]:
-    return (TextProfile(batch["text"][part]) for batch in batches for part in text_slices(batch["text"]))
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
 
 
 def _vote(batches: Iterator[pa.RecordBatch], labellers: Sequence[Labeller]) -> Iterator[pa.RecordBatch]:
-    for profile in _profiles(batches):
-        votes = cast_votes(profile, labellers)[profile.words.counts > 0]
+    for texts in _slices(batches):
+        votes = cast_votes(TextProfile(texts["text"]), labellers)
         rows = binaries(votes.ravel(), np.arange(len(votes) + 1) * len(labellers))
         yield pa.record_batch({"votes": rows.cast(pa.binary())})
 
@@ -145,15 +164,18 @@ def _describe(
     batches: Iterator[pa.RecordBatch], labellers: Sequence[Labeller], labels: LabelModel, n_features: int
 ) -> Iterator[pa.RecordBatch]:
     """Each text's posterior, and the share of its words in each feature slot that it uses."""
-    for profile in _profiles(batches):
+    for texts in _slices(batches):
+        profile = TextProfile(texts["text"])
         counts = profile.words.counts
         first_cells = np.repeat(np.arange(len(counts), dtype=np.uint64) * n_features, counts)
         cells = np.concatenate([first_cells + slots for slots in _feature_slots(profile, n_features)])
         cells, uses = np.unique(cells.view(np.int64), return_counts=True)
         offsets = np.searchsorted(cells, np.arange(len(counts) + 1) * n_features)
-        columns = {
-            "good": labels.posterior(cast_votes(profile, labellers)),
-            "slots": pa.ListArray.from_arrays(offsets, (cells % n_features).astype(np.int32)),
-            "shares": pa.ListArray.from_arrays(offsets, (uses / counts[cells // n_features]).astype(np.float32)),
-        }
-        yield pa.record_batch(columns).filter(counts > 0)
+        yield pa.record_batch(
+            {
+                "draw": texts["draw"],
+                "good": labels.posterior(cast_votes(profile, labellers)),
+                "slots": pa.ListArray.from_arrays(offsets, (cells % n_features).astype(np.int32)),
+                "shares": pa.ListArray.from_arrays(offsets, (uses / counts[cells // n_features]).astype(np.float32)),
+            }
+        )

@@ -128,26 +128,27 @@ def cast_votes(profile: TextProfile, labellers: Sequence[Labeller]) -> np.ndarra
 
 @dataclass(frozen=True)
 class LabelModel:
-    """Labellers vote independently once a text's class, junk or good, is given (Dawid and Skene, 1979)."""
+    """Labellers vote independently once a text's class is given (Dawid and Skene, 1979). Abstaining tells nothing."""
 
     good_share: float
-    vote_chances: np.ndarray
-    """By class (junk, good), labeller and vote."""
+    right_on_junk: np.ndarray
+    right_on_good: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray, iterations: int = 200) -> "LabelModel":
+    def fit(cls, votes: np.ndarray, counts: np.ndarray, iterations: int = 500) -> "LabelModel":
         """Expectation-maximisation over the distinct rows of votes and the number of texts with each.
 
-        It starts from the guess that a text with two junk votes is junk. Each class is also credited with a few
-        texts on which the labellers are mostly right, so the classes keep their meaning if the corpus lacks one.
+        It starts from the guess that a text with two junk votes is junk. Each labeller is also credited with a few
+        votes that are mostly right, so the classes keep their meaning if the corpus lacks one.
         """
-        cast = np.eye(3)[votes]
-        assumed = np.array([[3.0, 1.0, 1.0], [0.1, 1.0, 3.9]])
         good = ((votes == JUNK).sum(axis=1) < 2).astype(float)
         for _ in range(iterations):
-            members = np.stack([1 - good, good]) * counts
-            tallies = np.einsum("cp,plv->clv", members, cast) + assumed[:, None, :]
-            model = cls((members[1].sum() + 2) / (counts.sum() + 3), tallies / tallies.sum(axis=2, keepdims=True))
+            n_junk, n_good = (1 - good) * counts, good * counts
+            model = cls(
+                (n_good.sum() + 2) / (counts.sum() + 3),
+                (n_junk @ (votes == JUNK) + 1.5) / (n_junk @ (votes != ABSTAIN) + 2),
+                (n_good @ (votes == GOOD) + 1.5) / (n_good @ (votes != ABSTAIN) + 2),
+            )
             good, before = model.posterior(votes), good
             if np.allclose(good, before, rtol=0, atol=1e-7):
                 break
@@ -155,19 +156,14 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text with each row of votes is good."""
-        evidence = np.log(self.vote_chances[1] / self.vote_chances[0])[np.arange(votes.shape[1]), votes].sum(axis=1)
-        return sigmoid(evidence + self.prior_log_odds)
-
-    @property
-    def prior_log_odds(self) -> float:
-        return float(np.log(self.good_share / (1 - self.good_share)))
+        in_favour = (votes == GOOD) @ np.log(self.right_on_good / (1 - self.right_on_junk))
+        against = (votes == JUNK) @ np.log(self.right_on_junk / (1 - self.right_on_good))
+        return sigmoid(np.log(self.good_share / (1 - self.good_share)) + in_favour - against)
 
     @property
     def accuracies(self) -> np.ndarray:
         """For each labeller, the estimated share of its votes that are right."""
-        junk, good = (1 - self.good_share) * self.vote_chances[0], self.good_share * self.vote_chances[1]
-        right, wrong = junk[:, JUNK] + good[:, GOOD], junk[:, GOOD] + good[:, JUNK]
-        return right / (right + wrong)
+        return self.good_share * self.right_on_good + (1 - self.good_share) * self.right_on_junk
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
