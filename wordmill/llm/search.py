@@ -22,7 +22,7 @@ _LONG = np.iinfo(np.int64)
 _LARGEST_EXACT_DOUBLE = 2**53
 
 
-class _InnerProduct:
+class InnerProduct:
     @staticmethod
     def scores(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
         return queries @ points.T
@@ -32,7 +32,7 @@ class _InnerProduct:
         return np.maximum(queries, 0) @ high + np.minimum(queries, 0) @ low
 
 
-class _Euclidean:
+class Euclidean:
     @staticmethod
     def scores(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
         return np.stack([-((points - query) ** 2).sum(axis=1) for query in queries])
@@ -42,7 +42,7 @@ class _Euclidean:
         return -((queries - np.minimum(np.maximum(queries, low), high)) ** 2).sum(axis=1)
 
 
-_METRICS = {"inner_product": _InnerProduct, "euclidean": _Euclidean}
+_METRICS = {"inner_product": InnerProduct, "euclidean": Euclidean}
 
 
 def top_k(
