@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import re
 
 import pytest
 from pyspark.sql.datasource import EqualTo, GreaterThan, In, IsNull, Not, StringStartsWith
@@ -14,7 +15,7 @@ from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
 from wordmill.llm import warc_source
 from wordmill.llm.queries import warc_round_trip
 from wordmill.llm.warc import archive_pages, read_warc, restore_pages
-from wordmill.llm.warc_source import SCHEMA, WarcFormatError, WarcReader
+from wordmill.llm.warc_source import SCHEMA, FilteringWarcReader, WarcFormatError
 
 PAGES = "page_id bigint, url string, html string"
 DATE = "2024-01-31T12:00:00Z"
@@ -26,7 +27,7 @@ FOREIGN = (
 
 
 def records(path, *filters, schema=SCHEMA) -> list[dict]:
-    reader = WarcReader(str(path), StructType.fromDDL(schema), 1 << 20)
+    reader = FilteringWarcReader(str(path), StructType.fromDDL(schema), 1 << 20)
     assert reader.pushFilters(list(filters)) == []
     return [row for part in reader.partitions() for batch in reader.read(part) for row in batch.to_pylist()]
 
@@ -50,13 +51,22 @@ def test_odd_pages_survive_and_copies_are_stored_once(spark, tmp_path):
 def test_large_files_roll_over_and_are_read_in_splits(spark, tmp_path, compression):
     rng = random.Random(0)
     rows = [(n, f"http://a.test/{n}", rng.randbytes(100_000).hex()) for n in range(40)]
-    archive_pages(frame(spark, rows, PAGES).coalesce(1), str(tmp_path), DATE, compression=compression, fileBytes=3 << 20)
-    read = read_warc(spark, str(tmp_path), partitionBytes=1 << 20).where("target_uri != 'http://a.test/0'")
+    pages = frame(spark, rows, PAGES).coalesce(1)
+    archive_pages(pages, str(tmp_path), DATE, compression=compression, fileBytes=3 << 20)
+    read = read_warc(spark, str(tmp_path), where="target_uri != 'http://a.test/0'", partitionBytes=1 << 20)
     assert read.rdd.getNumPartitions() > len(list(tmp_path.glob("*.offsets"))) > 1
-    assert "Filter " not in read._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Filter .*target_uri", read._jdf.queryExecution().executedPlan().toString())
     assert_rows(read.selectExpr("target_uri", "string(payload)"), [row[1:] for row in rows[1:]])
 
 
+def test_filters_on_one_use_of_the_records_leave_the_others_alone(spark, tmp_path):
+    (tmp_path / "crawl.warc").write_bytes(FOREIGN)
+    types = read_warc(spark, str(tmp_path), where="content_length > 0").select("record_type")
+    both = types.where("record_type = 'response'").union(types.where("record_type = 'warcinfo'"))
+    for result in (both, types):
+        assert_rows(result, [("response",), ("warcinfo",)])
+
+
 def test_a_foreign_archive(spark, tmp_path):
     (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(FOREIGN))
     (tmp_path / "_part-of-a-lost-task.warc.draft").write_bytes(FOREIGN)
@@ -99,8 +109,9 @@ def test_query_over_pages(spark, tmp_path):
     htmls = ["<p>é</p>", None, "<p>é</p>", "", "other"]
     frame(spark, [(n, None, html) for n, html in enumerate(htmls)], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     payloads = [(html or "").encode() for html in htmls]
+    digests = [base64.b32encode(hashlib.sha1(payload).digest()).decode() for payload in payloads]
     expected = [
-        (n, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), "revisit" if to else "response", to)
-        for n, (payload, to) in enumerate(zip(payloads, [2, 3, None, None, None], strict=True))
+        (n, len(payloads[n]), digests[n], "revisit" if response else "response", response)
+        for n, response in enumerate([2, 3, None, None, None])
     ]
     assert_rows(warc_round_trip(spark, str(tmp_path)), expected)

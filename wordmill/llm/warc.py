@@ -27,12 +27,24 @@ def register_warc(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] | None = None, **options: object) -> DataFrame:
-    """The records at ``path``; see :class:`WarcDataSource`. Name the ``columns`` to be spared the payloads."""
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    where: Column | str = "true",
+    **options: object,
+) -> DataFrame:
+    """The records at ``path`` for which ``where`` holds; see :class:`WarcDataSource`.
+
+    Its comparisons on header columns are pushed into the reader. Name the ``columns`` to be spared the payloads.
+    """
     register_warc(spark)
     schema = StructType.fromDDL(SCHEMA)
     schema = StructType([schema[name] for name in columns]) if columns else schema
-    return spark.read.format("warc").schema(schema).options(**options).load(SharedPath(spark, path).uri)
+    records = spark.read.load(SharedPath(spark, path).uri, "warc", schema, pushFilters=True, **options).where(where)
+    # Spark 4.1 keeps one Python reader per loaded frame, so a filter pushed by one use of the frame would also apply
+    # to all others. No later filter is moved below this one, which Spark cannot know to be always true.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def archive_pages(
@@ -96,10 +108,10 @@ def restore_pages(spark: SparkSession, path: str, **summaries: Column) -> DataFr
     page_id = F.col("headers")[PAGE_ID_HEADER].try_cast("long")
     page = [page_id.alias("page_id"), F.col("target_uri").alias("url"), "record_type"]
     shared = ["record_type", "target_uri", "headers"]
-    responses = read_warc(spark, path, [*shared, "record_id", "payload"]).where("record_type = 'response'")
+    responses = read_warc(spark, path, [*shared, "record_id", "payload"], "record_type = 'response'")
     responses = responses.select(*page, "record_id", *(summary.alias(name) for name, summary in summaries.items()))
     responses = materialize(responses, "responses")
-    revisits = read_warc(spark, path, [*shared, "refers_to"]).where("record_type = 'revisit'")
+    revisits = read_warc(spark, path, [*shared, "refers_to"], "record_type = 'revisit'")
     revisits = materialize(revisits.select(*page, F.col("refers_to").alias("record_id")), "revisits")
 
     revisited = responses.join(revisits.select("record_id").distinct(), "record_id", "left_semi")

@@ -66,9 +66,10 @@ class WarcDataSource(source.DataSource):
 
     Reading takes a file or a folder of ``.warc`` and ``.warc.gz`` files, on a file system that PyArrow knows. The
     option ``partitionBytes`` (32 MiB) sizes the tasks: small files share one, and a large file is split at the
-    record offsets listed in a ``.offsets`` file beside it, or else read by one task. Comparisons on the header
-    columns are tested before the block is touched. The block is passed over if they fail, or if the schema given to
-    the reader has neither ``http_head`` nor ``payload``. A damaged archive raises :class:`WarcFormatError`.
+    record offsets listed in a ``.offsets`` file beside it, or else read by one task. With ``pushFilters``,
+    comparisons on the header columns are tested before the block is touched; ``read_warc`` sets that option safely.
+    The block is passed over if they fail, or if the schema given to the reader has neither ``http_head`` nor
+    ``payload``. A damaged archive raises :class:`WarcFormatError`.
 
     Writing appends files of about ``fileBytes`` (1 GiB) with their offsets; ``compression`` is ``gzip`` or ``none``.
     Files get their names only when the whole job commits, so a lost or repeated task adds no record. Null headers
@@ -83,7 +84,8 @@ class WarcDataSource(source.DataSource):
         return SCHEMA
 
     def reader(self, schema: StructType) -> "WarcReader":
-        return WarcReader(self.options["path"], schema, int(self.options.get("partitionBytes", 32 * _MIB)))
+        kind = FilteringWarcReader if self.options.get("pushFilters") == "true" else WarcReader
+        return kind(self.options["path"], schema, int(self.options.get("partitionBytes", 32 * _MIB)))
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         compression = self.options.get("compression", "gzip")
@@ -108,10 +110,6 @@ class WarcReader(source.DataSourceReader):
         self._partition_bytes = partition_bytes
         self._filters: list[source.Filter] = []
 
-    def pushFilters(self, filters: list[source.Filter]) -> Iterable[source.Filter]:
-        self._filters = [wanted for wanted in filters if _is_header_test(wanted)]
-        return [wanted for wanted in filters if not _is_header_test(wanted)]
-
     def partitions(self) -> list[source.InputPartition]:
         planned, n_bytes = [[]], 0
         for stretch in self._stretches():
@@ -164,6 +162,12 @@ class WarcReader(source.DataSourceReader):
                     yield record
 
 
+class FilteringWarcReader(WarcReader):
+    def pushFilters(self, filters: list[source.Filter]) -> Iterable[source.Filter]:
+        self._filters = [wanted for wanted in filters if _is_header_test(wanted)]
+        return [wanted for wanted in filters if not _is_header_test(wanted)]
+
+
 @dataclass
 class Drafts(source.WriterCommitMessage):
     """The files that a task wrote under a passing name, by the names they are to get."""
