@@ -1,11 +1,13 @@
 import csv
 import io
+import random
+from collections import Counter
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tests.helpers import assert_rows, frame, settings
+from tests.helpers import assert_rows, frame, rows_of, settings
 from wordmill import schemas
 from wordmill.operators.documents import select_csv_documents
 from wordmill.plans.loading import LoadReport, load_results
@@ -74,3 +76,43 @@ def test_unpacking_stays_inside_its_folder(spark, tmp_path):
     with pytest.raises((Py4JJavaError, PySparkException), match="not a plain"):
         csv_files.unpack_files(files, f"{tmp_path}/inside")
     assert not (tmp_path / "outside.csv").exists()
+
+
+def picked_from(spark, folder, whole_file_limit):
+    limits = {csv_files.WHOLE_FILE_LIMIT_SETTING: whole_file_limit, "spark.sql.files.maxPartitionBytes": 64}
+    with settings(spark, limits):
+        return rows_of(csv_files.pick_columns(csv_files.read_records(spark, str(folder)), identifier="id", text="t"))
+
+
+def test_every_record_is_returned_or_set_aside_alike_at_any_file_size(spark, tmp_path):
+    # The quoting of these files is broken on purpose.
+    (tmp_path / "stray.csv").write_text('id,t\n1,a 5" disk\n2,b\n3,"c\nd"\n')
+    (tmp_path / "unclosed.csv").write_text('id,t\n1,"a"b\n2,"open\n3,""\n4,d\r')
+    (tmp_path / "_hidden.csv").write_text("id,t\n1,a\n")
+    (tmp_path / "empty.csv").touch()
+    noise = random.Random(0).choices(['"', '"', ",", ",", "\n", "\n", "\r", "a", "a"], k=1500)
+    (tmp_path / "noise.csv").write_bytes(f"id,t\n{''.join(noise)}".encode())
+    whole = picked_from(spark, tmp_path, 10**6)
+    assert whole == picked_from(spark, tmp_path, 0)
+    assert sum(row[4].count("a") for row in whole if row[0] == "noise.csv") == noise.count("a")
+    assert {(name, reason or text) for name, _, text, reason, _ in whole if name != "noise.csv"} == {
+        *(("stray.csv", text) for text in ('a 5" disk', "b", "c\nd")),
+        *(("unclosed.csv", text) for text in ("bad_quoting", None, "d")),
+        ("_hidden.csv", "hidden_file"),
+        ("empty.csv", "empty_file"),
+    }
+    assert [row[4] for row in whole if row[0] == "unclosed.csv" and row[3]] == ['1,"a"b', '2,"open']
+
+
+def test_quotes_that_are_far_apart_make_no_giant_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 20)
+    (tmp_path / "a.csv").write_text('id,t\n1,"open\n' + "2,b\n" * 9 + '3,shut"\n4,d\n')
+    assert Counter(row[3] for row in picked_from(spark, tmp_path, 10**6)) == {"record_too_long": 11, None: 1}
+
+
+def test_files_of_any_plain_name_are_unpacked_and_read(spark, tmp_path):
+    names = ["_a.csv", ".b.csv", "c: 5%+[x].csv", "escaped-name-d%41.csv", "é f.csv"]
+    files = [(name, "id,t\n1,a") for name in names] + [("_none.csv", "")]
+    csv_files.unpack_files(frame(spark, files, "file_name string, csv_text string"), str(tmp_path))
+    found = {row[0]: row[3] for row in picked_from(spark, tmp_path, 10**6)}
+    assert found == dict.fromkeys(names) | {"_none.csv": "empty_file"}

@@ -1,30 +1,47 @@
 """Folders of CSV files: documents to annotate, staged results to load, and exports.
 
 Spark's CSV reader applies one header to all files and cannot tell a short record from one with empty
-fields. Folders filled by other people need both, so their records are cut out with regular expressions,
-following RFC 4180. As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are passed over.
+fields. Folders filled by other people need both, so their records are cut out with regular expressions.
+
+The grammar is that of RFC 4180, for files of any size. A quote opens a quoted field only as the field's first
+character and only if it is closed later; anywhere else it is an ordinary character.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from wordmill.functions.arrays import once
-from wordmill.runtime.joins import lookup, stored_bytes
+from wordmill.runtime.joins import broadcast_if_small, lookup, stored_bytes
 from wordmill.runtime.storage import SharedPath, materialize
 
 WHOLE_FILE_LIMIT_SETTING = "spark.wordmill.wholeFileLimitBytes"
-DEFAULT_WHOLE_FILE_LIMIT = 32 * 1024 * 1024
+# No document comes near this size. The lines of a longer record are set aside one by one.
+MAX_RECORD_BYTES = 32 * 1024 * 1024
 
 _CSV_FILES = "*.csv"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# Spark passes over names that start with _ or . and stumbles over colons. Such files are stored under this prefix.
+_ESCAPED = "escaped-name-"
+_ESCAPES = str.maketrans({character: f"%{ord(character):02X}" for character in "%+:*?[]{}\\"})
+
+_UP_TO_CLOSING_QUOTE = r'(?:[^"]++|"")*+"'
+_PLAIN = r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
+_FIELD = f'(?:"{_UP_TO_CLOSING_QUOTE})?+{_PLAIN}'
+_RECORD = rf"\G(?:\A\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
+
+# A line that ends outside quotes, if it begins outside them and if it begins inside them.
+_CLOSED_FIELD = f'(?:"{_UP_TO_CLOSING_QUOTE}|(?!"))[^,]*+'
+_CLOSED_LINE = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+_CLOSING_LINE = rf"\A{_UP_TO_CLOSING_QUOTE}[^,]*+(?:,{_CLOSED_FIELD})*+\z"
+_UNPAIRED_QUOTE = '(?<!")(?:"")*+"'
 
 _DIALECT = {
     "header": True,
@@ -50,6 +67,7 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     """Write each row of ``file_name, csv_text`` to a file of that name in ``folder``, from the executors.
 
     A file gets its name only when it is complete, so a task that is lost or repeated leaves no partial one.
+    A name that Spark would not read is escaped; the readers of this module give it back as it was.
     """
     target = SharedPath(files.sparkSession, folder).uri.replace("s3a://", "s3://", 1).removeprefix("file:")
 
@@ -57,8 +75,10 @@ def unpack_files(files: DataFrame, folder: str) -> None:
         file_system, root = arrow_fs.FileSystem.from_uri(target)
         file_system.create_dir(root)
         for name, text in rows:
-            if "/" in name or name.startswith(("_", ".")):
-                raise ValueError(f"{name!r} is not a plain, visible file name")
+            if "/" in name:
+                raise ValueError(f"{name!r} is not a plain file name")
+            if name.startswith(("_", ".", _ESCAPED)) or name.translate(_ESCAPES) != name:
+                name = _ESCAPED + name.translate(_ESCAPES)
             draft = f"{root}/_draft-{uuid.uuid4().hex}"
             with file_system.open_output_stream(draft) as stream:
                 stream.write(text.encode())
@@ -68,40 +88,70 @@ def unpack_files(files: DataFrame, folder: str) -> None:
 
 
 def read_records(spark: SparkSession, folder: str, may_be_empty: bool = False) -> DataFrame:
-    """The records of all CSV files in a folder: ``file_name, header, is_header, record, fields``.
+    """The records of all CSV files in a folder: ``file_name, header, is_header, record, fields, fault``.
 
-    ``header`` and ``fields`` are arrays of values as written, empty ones being null. Small files are cut up
-    where they are read; files over the whole-file limit are read in parallel splits, so that one huge file
-    does not fall to one task. A folder without CSV files is an error unless it ``may_be_empty``.
+    ``header`` and ``fields`` are arrays of values as written, empty ones being null. ``fault`` is ``bad_quoting``
+    where a field starts with a quote but is not a quoted field, and ``record_too_long`` for the lines of a record
+    over ``MAX_RECORD_BYTES``. A file that cannot be read gives one row with the fault ``empty_file`` or
+    ``hidden_file``. A folder without CSV files is an error unless it ``may_be_empty``.
     """
     if not may_be_empty and not SharedPath(spark, f"{folder}/{_CSV_FILES}").has_matches():
         raise FileNotFoundError(f"{folder} holds no CSV file")
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=_CSV_FILES)
-    limit = int(spark.conf.get(WHOLE_FILE_LIMIT_SETTING, str(DEFAULT_WHOLE_FILE_LIMIT)))
+    return with_faulty_files(read_records_at(spark, [folder]), unreadable_files(spark, folder))
+
+
+def read_records_at(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The records of the given files or folders, as in :func:`read_records`.
+
+    Small files are cut up where they are read. Files over the whole-file limit are read in parallel splits, so that
+    one huge file does not fall to one task.
+    """
+    files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(list(paths), pathGlobFilter=_CSV_FILES)
+    limit = min(int(spark.conf.get(WHOLE_FILE_LIMIT_SETTING, str(MAX_RECORD_BYTES))), MAX_RECORD_BYTES)
     if stored_bytes(files) <= limit or files.where(F.col("length") > limit).isEmpty():
         return _records_of_whole_files(files)
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=_CSV_FILES).where(f"_metadata.file_size > {limit}")
-    return _records_of_whole_files(files.where(F.col("length") <= limit)).unionByName(_records_of_lines(lines))
+    lines = spark.read.text(list(paths), lineSep="\n", pathGlobFilter=_CSV_FILES)
+    large = _records_of_lines(lines.where(f"_metadata.file_size > {limit}"))
+    return _records_of_whole_files(files.where(F.col("length") <= limit)).unionByName(large)
 
 
-def stream_records(spark: SparkSession, folder: str, max_files_per_batch: int = 10_000) -> DataFrame:
-    """Like :func:`read_records`, for the files that appear in a watched folder. Each file is read whole."""
+def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int = 10_000) -> DataFrame:
+    """A stream with the ``path`` of each CSV file that appears in a folder, for :func:`read_records_at`."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _records_of_whole_files(
-        reader.load(folder, pathGlobFilter=_CSV_FILES, maxFilesPerTrigger=max_files_per_batch)
-    )
+    files = reader.load(folder, pathGlobFilter=_CSV_FILES, maxFilesPerTrigger=max_files_per_batch)
+    return files.select(F.regexp_replace("path", r"[*?\[\]{}\\]", r"\\$0").alias("path"))
+
+
+def unreadable_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The names of the CSV files that Spark passes over, each with its fault."""
+    faults = {}
+    for name, size in SharedPath(spark, folder).sizes().items():
+        if name.endswith(".csv") and name.startswith(("_", ".")):
+            faults[name] = "hidden_file"
+        elif name.endswith(".csv") and not size:
+            faults[unquote(name.removeprefix(_ESCAPED)) if name.startswith(_ESCAPED) else name] = "empty_file"
+    return faults
+
+
+def with_faulty_files(records: DataFrame, faults: dict[str, str]) -> DataFrame:
+    """Add a row for each of the :func:`unreadable_files`."""
+    if not faults:
+        return records
+    files = records.sparkSession.createDataFrame(pa.table({"file_name": list(faults), "fault": list(faults.values())}))
+    return records.unionByName(files.withColumn("is_header", F.lit(False)), allowMissingColumns=True)
 
 
 def pick_columns(records: DataFrame, **columns: str) -> DataFrame:
     """Find columns by name in each file's own header: ``file_name``, one column per keyword, and ``reason``.
 
-    A file that lacks a column gives one row with the reason ``missing_column``, a record of the wrong length
-    one with ``wrong_field_count``; both keep the raw ``record``.
+    A file that lacks a column gives one row with the reason ``missing_column``. A faulty record has its fault as the
+    reason, and one of the wrong length ``wrong_field_count``. All keep the raw ``record``.
     """
     positions = {alias: F.array_position("header", name).cast("int") for alias, name in columns.items()}
     located = records.withColumn("positions", F.struct(*(place.alias(alias) for alias, place in positions.items())))
-    lacks_column = F.expr(" OR ".join(f"positions.{alias} = 0" for alias in columns))
-    reason = F.when(lacks_column, "missing_column").when(F.expr("size(fields) != size(header)"), "wrong_field_count")
+    lacks_column = F.expr(" OR ".join(f"positions.{alias} <=> 0" for alias in columns))
+    wrong_length = F.when(F.size("fields") != F.size("header"), "wrong_field_count")
+    reason = F.coalesce(F.when(lacks_column, "missing_column"), "fault", wrong_length)
     values = [F.expr(f"get(fields, positions.{alias} - 1) AS {alias}") for alias in columns]
     kept = located.where(F.col("is_header") == lacks_column)
     return kept.select("file_name", *values, reason.alias("reason"), "record")
@@ -110,9 +160,9 @@ def pick_columns(records: DataFrame, **columns: str) -> DataFrame:
 def check_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Read records by position against a result schema: ``file_name``, its columns, ``reason`` and ``record``.
 
-    Headers are skipped whatever they say. ``reason`` is null for a sound record.
+    Headers are skipped whatever they say, unless their quoting is at fault. ``reason`` is null for a sound record.
     """
-    reason = F.when(F.size("fields") != len(schema), "wrong_field_count")
+    reason = F.when(F.isnotnull("fault"), F.col("fault")).when(F.size("fields") != len(schema), "wrong_field_count")
     values = []
     for position, field in enumerate(schema):
         value = raw = F.get("fields", position)
@@ -122,15 +172,16 @@ def check_records(records: DataFrame, schema: StructType) -> DataFrame:
             value = F.when(raw.rlike(r"\A[+-]?[0-9]++\z"), raw.try_cast("long"))
             reason = reason.when(raw.isNotNull() & value.isNull(), "not_an_integer")
         values.append(value.alias(field.name))
-    return records.where("NOT is_header").select("file_name", *values, reason.alias("reason"), "record")
+    judged = records.where("NOT is_header OR fault IS NOT NULL")
+    return judged.select("file_name", *values, reason.alias("reason"), "record")
 
 
 def _split_records(content: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD), 1), "")
 
 
-def _split_fields(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1), _field_value)
+def _raw_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
 
 
 def _field_value(field: Column) -> Column:
@@ -139,67 +190,96 @@ def _field_value(field: Column) -> Column:
 
 
 def _file_name() -> Column:
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
+    stored = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    restored = F.when(stored.startswith(_ESCAPED), F.try_url_decode(F.substr(stored, F.lit(len(_ESCAPED) + 1))))
+    return F.coalesce(restored, stored).alias("file_name")
 
 
-def _with_fields(records: DataFrame, is_header: str) -> DataFrame:
-    return records.select(
-        "file_name",
-        "header",
-        F.expr(is_header).alias("is_header"),
-        "record",
-        once(_split_fields(F.col("record"))).alias("fields"),
+def _with_fields(records: DataFrame, is_header: str, fault: Column) -> DataFrame:
+    is_misquoted = F.exists("raw", lambda field: field.rlike(rf'\A"(?!{_UP_TO_CLOSING_QUOTE}\z)'))
+    parsed = F.struct(
+        F.transform("raw", _field_value).alias("fields"),
+        F.coalesce(fault, F.when(is_misquoted, "bad_quoting")).alias("fault"),
+    )
+    return records.withColumn("raw", _raw_fields(F.col("record"))).select(
+        "file_name", "header", F.expr(is_header).alias("is_header"), "record", F.inline(F.array(parsed))
     )
 
 
 def _records_of_whole_files(files: DataFrame) -> DataFrame:
     records = (
         files.select(_file_name(), once(_split_records(F.col("content").cast("string"))).alias("records"))
-        .withColumn("header", _split_fields(F.get("records", 0)))
+        .withColumn("header", F.transform(_raw_fields(F.get("records", 0)), _field_value))
         .select("file_name", "header", F.posexplode("records").alias("index", "record"))
     )
-    return _with_fields(records, is_header="index = 0")
+    return _with_fields(records, is_header="index = 0", fault=F.lit(None))
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Put records together from lines read in splits (after Ge et al., 2019).
+    """Put records together from lines read in splits. No record that is gathered exceeds ``MAX_RECORD_BYTES``."""
+    record = ["file_name", "record_start"]
+    lines = materialize(_with_record_starts(lines), "csv-lines")
+    sizes = lines.groupBy(*record).agg((F.sum(F.octet_length("line") + 1) - 1).alias("n_bytes"))
+    too_long = sizes.where(F.col("n_bytes") > MAX_RECORD_BYTES).select(*record, F.lit("record_too_long").alias("fault"))
+    joined_lines = F.concat_ws("\n", F.sort_array(F.collect_list(F.struct("place", "line"))).line)
+    records = (
+        lookup(lines, materialize(too_long, "csv-faults"), record, salt_by=["place"])
+        .withColumn("record_start", F.expr("if(fault IS NULL, record_start, place)"))
+        .groupBy(*record, "fault")
+        .agg(F.regexp_replace(joined_lines, r"\r\z", "").alias("record"))
+    )
+    records = materialize(records.where("record != ''"), "csv-records")
+
+    header = F.transform(_raw_fields(F.min_by("record", "record_start")), _field_value)
+    headers = records.groupBy("file_name").agg(F.min("record_start").alias("header_start"), header.alias("header"))
+    headed = lookup(records, materialize(headers, "csv-headers"), ["file_name"], salt_by=["record_start"])
+    return _with_fields(headed, is_header="record_start = header_start", fault=F.col("fault"))
 
-    A line starts a record if an even number of quotes precedes it in its file. Quotes and record starts are
-    followed within each split first and then from split to split, so no window spans more than one split.
+
+def _with_record_starts(lines: DataFrame) -> DataFrame:
+    """``file_name, place, line`` and ``record_start``, the place of the line that opens its record.
+
+    A line either settles whether it ends inside quotes, or keeps the state that it began in, or flips it (after Ge
+    et al., 2019). The same holds for a whole split. So the state is followed within each split first and then from
+    split to split, and no window spans more than one split.
     """
-    split = ["file_name", "split_start"]
-    in_split = Window.partitionBy(*split).orderBy("line_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier_splits = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    n_quotes = F.expr("""octet_length(line) - octet_length(replace(line, '"'))""")
+    split, line = ["file_name", "split_start"], F.col("line")
+    in_split = Window.partitionBy(*split).orderBy("place")
+    in_file = Window.partitionBy("file_name").orderBy("split_start")
+
+    def before(order: WindowSpec) -> WindowSpec:
+        return order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def follow(rows: DataFrame, order: WindowSpec) -> DataFrame:
+        """From ``ends``, whether a row ends inside quotes if it begins outside and inside them, get ``begins``:
+        whether it begins inside them if the first row of its window begins outside and inside them."""
+        n_flips = F.count(F.expr("if(ends[0] AND NOT ends[1], 1, NULL)")).over(before(order))
+        rows = rows.withColumn("flipped", n_flips % 2 == 1)
+        settled = F.last(F.expr("if(ends[0] = ends[1], ends[0] != flipped, NULL)"), ignorenulls=True)
+        begins = "array(coalesce(settled, false) != flipped, coalesce(settled, true) != flipped)"
+        return rows.withColumn("settled", settled.over(before(order))).withColumn("begins", F.expr(begins))
+
     read = lines.select(
         _file_name(),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("line_id"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_id")).alias("place"),
         F.col("value").alias("line"),
-    )
-    counted = read.withColumns({"n_quotes": n_quotes, "parity": (F.sum(n_quotes).over(in_split) - n_quotes) % 2})
-    counted = materialize(counted.withColumn("place", F.struct("split_start", "line_id")), "csv-lines")
+    ).withColumn("ends", F.array(~line.rlike(_CLOSED_LINE), ~line.rlike(_CLOSING_LINE)))
+    followed = materialize(follow(read, in_split).select(*read.columns, "begins"), "csv-lines")
 
-    per_split = counted.groupBy(*split).agg(
-        F.sum("n_quotes").alias("n_quotes"),
-        F.expr("array(max(place) FILTER (WHERE parity = 0), max(place) FILTER (WHERE parity = 1)) AS last_by_parity"),
+    per_split = followed.groupBy(*split).agg(
+        F.expr("max_by(array(ends[int(begins[0])], ends[int(begins[1])]), place) AS ends"),
+        F.expr("array(max(place) FILTER (WHERE NOT begins[0]), max(place) FILTER (WHERE NOT begins[1])) AS starts"),
+        F.max(F.when(line.rlike(_UNPAIRED_QUOTE), F.col("place"))).alias("last_quote"),
     )
-    entered = per_split.withColumn("entry_parity", F.coalesce(F.sum("n_quotes").over(earlier_splits), F.lit(0)) % 2)
-    open_record = F.max(F.expr("last_by_parity[int(entry_parity)]")).over(earlier_splits)
-    carried = entered.select(*split, "entry_parity", open_record.alias("open_record"))
-
-    record_start = F.coalesce(F.max(F.expr("if(parity = entry_parity, place, NULL)")).over(in_split), "open_record")
-    joined_lines = F.concat_ws("\n", F.sort_array(F.collect_list(F.struct("place", "line"))).line)
-    records = (
-        counted.join(carried, split)
-        .withColumn("record_start", record_start)
-        .groupBy("file_name", "record_start")
-        .agg(F.regexp_replace(joined_lines, r"\r\z", "").alias("record"))
+    carried = follow(per_split, in_file).select(
+        *split,
+        F.expr("int(begins[0]) AS entry"),
+        F.max(F.expr("starts[int(begins[0])]")).over(before(in_file)).alias("open_record"),
+        F.max("last_quote").over(Window.partitionBy("file_name")).alias("last_quote"),
     )
-    records = materialize(records.where("record != ''"), "csv-records")
-
-    headers = records.groupBy("file_name").agg(
-        F.min("record_start").alias("header_start"), _split_fields(F.min_by("record", "record_start")).alias("header")
+    # A quote that is still open after the file's last unpaired one is never closed, and so opened nothing.
+    own_start = F.expr("if(NOT begins[entry] OR place > last_quote, place, NULL)")
+    return followed.join(broadcast_if_small(materialize(carried, "csv-splits")), split).select(
+        "file_name", "place", "line", F.coalesce(F.max(own_start).over(in_split), "open_record").alias("record_start")
     )
-    headed = lookup(records, materialize(headers, "csv-headers"), ["file_name"], salt_by=["record_start"])
-    return _with_fields(headed, is_header="record_start = header_start")
