@@ -130,7 +130,7 @@ class CurrentResults:
         incoming = rows.where("identifier IS NOT NULL").groupBy("identifier").agg(version.alias("version"))
         if not self.store.has("versions"):
             return incoming.selectExpr("identifier", "version.*", "true AS changed", "false AS known")
-        stored = self.store.read("versions").join(rows.select("identifier").distinct(), "identifier", "left_semi")
+        stored = self.store.matching("versions", rows.select("identifier"))
         return (
             incoming.join(stored.groupBy("identifier").agg(version.alias("stored")), "identifier", "left")
             .where("stored IS NULL OR version > stored")
@@ -148,6 +148,7 @@ class CurrentResults:
         documents = unique_documents(usable, "identifier", "text", F.lit(self.language))
         with self.store.transaction() as step:
             step.write_all(
+                {"versions": "identifier"},
                 results=self.annotate(documents),
                 versions=newer.select("identifier", "collected_at", "text"),
                 replaced=changed.where("known").select("identifier"),

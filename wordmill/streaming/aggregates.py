@@ -93,12 +93,11 @@ class DailyEntityCounts(StreamJob):
 class AccountSentiment(StreamJob):
     """Sentiment totals per account, over the current text of each post.
 
-    Takes ``post_id, collected_at, message, account_id``. The state holds each post's current row. When a
-    batch touches a post, what it contributed before is taken back and its new score is added; the totals are
-    stored as these changes, summed per account before they are shuffled.
+    Takes ``post_id, collected_at, message, account_id``. A table keyed by post holds its current row with its score.
+    When a batch brings a newer row, the old score is taken back and the new one is added; the totals are stored
+    as these changes, summed per account before they are shuffled.
     """
 
-    output_mode = "update"
     _TOTALS = ("n_posts", "n_positive", "n_negative", "total_score")
 
     def __init__(self, spark: SparkSession, folder: str, resources: Resources, language: str = "en"):
@@ -106,24 +105,42 @@ class AccountSentiment(StreamJob):
         self.resources = resources
         self.language = language
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        current = F.max(F.struct("collected_at", "message", "account_id")).alias("current")
-        return stream.where("post_id IS NOT NULL").groupBy("post_id").agg(current).select("post_id", "current.*")
-
     def write_batch(self, batch: DataFrame, step: Transaction) -> None:
-        # A post that no longer counts is stored without an account, so that it still replaces its old score.
-        counts = F.isnotnull("account_id") & ~is_too_long(F.col("message"))
-        documents = batch.select(
+        version = F.max(F.struct("collected_at", "message", "account_id")).alias("version")
+        incoming = batch.where("post_id IS NOT NULL").groupBy("post_id").agg(version)
+        with cached(self._with_previous(incoming).where("previous IS NULL OR version > previous.version")) as newer:
+            posts = step.write_keyed("posts", self._scored(newer.drop("previous")), "post_id")
+            added = posts.selectExpr("account_id", "score", "1 AS sign")
+            taken_back = newer.selectExpr("previous.account_id", "previous.score", "-1 AS sign")
+            step.write("changes", self._signed_totals(added.unionByName(taken_back)))
+
+    def results(self) -> DataFrame:
+        return self._sum_by_account(self.store.read("changes")).where("n_posts > 0")
+
+    def compact(self) -> None:
+        self.store.compact(changes=self.results(), posts=self.store.latest("posts", ["post_id"]))
+
+    def _with_previous(self, incoming: DataFrame) -> DataFrame:
+        """Add ``previous``, the post's stored ``version, account_id, score``; null for a new post."""
+        if not self.store.has("posts"):
+            nothing = F.when(F.lit(False), F.expr("struct(version, version.account_id, 0L AS score)"))
+            return incoming.withColumn("previous", nothing)
+        stored = self.store.matching("posts", incoming.select("post_id")).groupBy("post_id")
+        previous = F.max_by(F.struct("version", "account_id", "score"), "commit_num").alias("previous")
+        return incoming.join(stored.agg(previous), "post_id", "left")
+
+    def _scored(self, posts: DataFrame) -> DataFrame:
+        """Add the ``score`` and the ``account_id`` that it counts for; both are null for a post that does not count."""
+        documents = posts.where(F.isnotnull("version.account_id") & ~is_too_long(F.col("version.message"))).select(
             F.col("post_id").alias("doc_key"),
-            F.when(counts, F.col("account_id")).alias("account_id"),
+            "version.account_id",
             F.lit(self.language).alias("lang"),
-            F.when(counts, F.col("message")).otherwise("").alias("text"),
+            F.col("version.message").alias("text"),
         )
-        scored = score_documents(documents, self.resources).selectExpr("doc_key AS post_id", "account_id", "score")
-        scores = step.write("scores", scored)
-        changes = scores.withColumn("sign", F.lit(1))
-        if self.store.has("scores"):
-            changes = changes.unionByName(self._previous(scores).withColumn("sign", F.lit(-1)))
+        scores = score_documents(documents, self.resources).selectExpr("doc_key AS post_id", "account_id", "score")
+        return posts.join(scores, "post_id", "left")
+
+    def _signed_totals(self, changes: DataFrame) -> DataFrame:
         signed = changes.where("account_id IS NOT NULL").selectExpr(
             "account_id",
             "sign AS n_posts",
@@ -131,22 +148,7 @@ class AccountSentiment(StreamJob):
             "if(score < 0, sign, 0) AS n_negative",
             "sign * score AS total_score",
         )
-        step.write("changes", self._sum_by_account(signed))
-
-    def results(self) -> DataFrame:
-        return self._sum_by_account(self.store.read("changes")).where("n_posts > 0")
-
-    def compact(self) -> None:
-        self.store.compact(changes=self.results(), scores=self.store.latest("scores", ["post_id"]))
-
-    def _previous(self, scores: DataFrame) -> DataFrame:
-        return (
-            self.store.history("scores")
-            .join(scores, "post_id", "left_semi")
-            .groupBy("post_id")
-            .agg(F.max_by(F.struct("account_id", "score"), "commit_num").alias("last"))
-            .select("post_id", "last.*")
-        )
+        return self._sum_by_account(signed)
 
     def _sum_by_account(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("account_id").agg(*(F.sum(column).alias(column) for column in self._TOTALS))
