@@ -15,12 +15,12 @@ from wordmill.runtime.storage import materialize
 def sentence_names(docs: DataFrame) -> DataFrame:
     """The sorted, distinct ``names`` of each sentence that names several people, organisations or places."""
 
-    def place(mention: Column, sentences: Column) -> Column:
-        holding = F.filter(sentences, lambda sentence: F.array_contains(sentence.words.start_char, mention.start_char))
+    def place(mention: Column, parts: Column) -> Column:
+        holding = F.filter(parts, lambda part: F.array_contains(part.words.start_char, mention.start_char))
         return F.struct(F.get(holding, 0).sentence_num.alias("sentence_num"), mention.entity.alias("entity"))
 
     return (
-        docs.select("doc_id", F.inline(map_touching(nested.mention_array(NAME_TYPES), nested.sentence_spans(), place)))
+        docs.select("doc_id", F.inline(map_touching(nested.mention_array(NAME_TYPES), nested.part_spans(), place)))
         .where("sentence_num IS NOT NULL")
         .groupBy("doc_id", "sentence_num")
         .agg(F.sort_array(F.collect_set("entity")).alias("names"))

@@ -87,21 +87,23 @@ def entity_roles(docs: DataFrame) -> DataFrame:
     A mention's role is that of its *anchor*: the first of its words whose head is not another of them.
     """
 
-    def anchor_in(sentence: Column, mention: Column) -> Column:
+    def anchors_in(part: Column, mention: Column) -> Column:
+        sentence = F.element_at("sentences", part.sentence_num)
+
         def is_anchor(word: Column, index: Column) -> Column:
-            head_inside = (word.head != index + 1) & nested.lies_in(nested.word_at(sentence.words, word.head), mention)
-            return nested.lies_in(word, mention) & ~head_inside.eqNullSafe(True)
+            head_inside = nested.lies_in(nested.word_at(sentence, word.head), mention).eqNullSafe(True)
+            return nested.lies_in(word, mention) & ((word.head == part.first_num + index) | ~head_inside)
 
         def role(anchor: Column) -> Column:
-            return F.struct(anchor.deprel.alias("relation"), nested.word_at(sentence.words, anchor.head).alias("head"))
+            return F.struct(anchor.deprel.alias("relation"), nested.word_at(sentence, anchor.head).alias("head"))
 
-        return F.transform(F.filter(sentence.words, is_anchor), role)
+        return F.transform(F.filter(part.words, is_anchor), role)
 
-    def role_of(mention: Column, sentences: Column) -> Column:
-        anchors = F.flatten(F.transform(sentences, lambda sentence: anchor_in(sentence, mention)))
+    def role_of(mention: Column, parts: Column) -> Column:
+        anchors = F.flatten(F.transform(parts, lambda part: anchors_in(part, mention)))
         return F.struct(mention.entity.alias("entity"), F.get(anchors, 0).alias("anchor"))
 
-    roles = map_touching(nested.mention_array(["PERSON", "ORG"]), nested.sentence_spans(), role_of)
+    roles = map_touching(nested.mention_array(["PERSON", "ORG"]), nested.part_spans(), role_of)
     return (
         docs.select("doc_id", F.inline(roles))
         .where("anchor.head.upos = 'VERB' AND anchor.head.lemma IS NOT NULL")

@@ -1,6 +1,7 @@
 """What dependency trees say: clauses, phrases, typical dependents and depths."""
 
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,52 +13,66 @@ from wordmill.functions.keys import word_id
 from wordmill.functions.trees import climb, ends_of_chains, paths_upward
 from wordmill.operators import flat
 from wordmill.operators.nested import explode_sentences, parent_indexes, word_at
+from wordmill.operators.pairs import crossed_pairs
 from wordmill.operators.ranking import top_per_group
 from wordmill.runtime.joins import lookup
 from wordmill.runtime.storage import materialize
 
 ARGUMENT_RELATIONS = ("nsubj", "nsubj:pass", "obj")
 
-
-def _positions_with(*relations: str) -> Column:
-    positions = F.sequence(F.lit(1), F.size("words"))
-    return F.filter(positions, lambda position: F.get("words", position - 1).deprel.isin(*relations))
+# The relations of actor and target, in active and in passive clauses.
+_ROLES_BY_PASSIVE = {False: ("nsubj", "obj"), True: ("obl:agent", "nsubj:pass")}
 
 
 def subject_verb_object(docs: DataFrame) -> DataFrame:
-    """Who does what to whom: one row per verb, actor and target, with passive clauses turned around."""
-    words = F.col("words")
-
-    def clauses_of(actor_num: Column, targets: Column) -> Column:
-        actor = F.element_at(words, actor_num)
-        verb = word_at(words, actor.head)
-        passive = actor.deprel == "obl:agent"
-        negated = F.exists(words, lambda word: (word.head == actor.head) & has_item(word.feats, "Polarity=Neg"))
+    """Who does what to whom: one row per verb, actor and target, with passive clauses turned around.
 
-        def is_target(position: Column) -> Column:
-            target = F.element_at(words, position)
-            return (target.head == actor.head) & ((target.deprel == "nsubj:pass") == passive) & (verb.upos == "VERB")
-
-        def clause(target_num: Column) -> Column:
-            return F.struct(
-                actor.head.cast("long").alias("verb_num"),
-                actor_num.cast("long").alias("actor_num"),
-                target_num.cast("long").alias("target_num"),
-                actor.lemma.alias("actor_lemma"),
-                verb.lemma.alias("verb_lemma"),
-                F.element_at(words, target_num).lemma.alias("target_lemma"),
-                passive.alias("passive"),
-                negated.alias("negated"),
-            )
-
-        return F.transform(F.filter(targets, is_target), clause)
+    A sentence's dependents are grouped by verb in one pass, so the work follows its length and the rows returned.
+    """
+    words = F.col("words")
 
-    actors = _positions_with("nsubj", "obl:agent")
-    clauses = let(
-        _positions_with("obj", "nsubj:pass"),
-        lambda targets: F.flatten(F.transform(actors, lambda actor_num: clauses_of(actor_num, targets))),
+    def dependent(word: Column, index: Column) -> Column:
+        negates = has_item(word.feats, "Polarity=Neg")
+        matters = negates | word.deprel.isin(*chain(*_ROLES_BY_PASSIVE.values()))
+        described = F.struct(
+            word.head.alias("verb_num"),
+            (index + 1).cast("long").alias("num"),
+            word.lemma.alias("lemma"),
+            word.deprel.alias("deprel"),
+            negates.alias("negates"),
+        )
+        return F.when((word_at(words, word.head).upos == "VERB") & matters, described)
+
+    def clauses_of(dependents: Column) -> Column:
+        def having(relation: str) -> Column:
+            return F.filter(dependents, lambda word: word.deprel == relation)
+
+        verb = [
+            dependents[0].verb_num.cast("long").alias("verb_num"),
+            word_at(words, dependents[0].verb_num).lemma.alias("verb_lemma"),
+            F.array_max(dependents.negates).alias("negated"),
+        ]
+        voices = [
+            F.struct(*verb, F.lit(passive).alias("passive"), having(actor).alias("actors"), having(to).alias("targets"))
+            for passive, (actor, to) in _ROLES_BY_PASSIVE.items()
+        ]
+        return F.filter(F.array(*voices), lambda voice: (F.size(voice.actors) > 0) & (F.size(voice.targets) > 0))
+
+    by_verb = group_by_field(F.array_compact(F.transform(words, dependent)), "verb_num")
+    found = F.inline(F.flatten(F.transform(by_verb, clauses_of)))
+    clauses = explode_sentences(docs).select("doc_id", "sentence_num", found)
+    return crossed_pairs(clauses, "actors", "targets", clauses.drop("actors", "targets").columns).selectExpr(
+        "doc_id",
+        "sentence_num",
+        "verb_num",
+        "first.num AS actor_num",
+        "second.num AS target_num",
+        "first.lemma AS actor_lemma",
+        "verb_lemma",
+        "second.lemma AS target_lemma",
+        "passive",
+        "negated",
     )
-    return explode_sentences(docs).select("doc_id", "sentence_num", F.inline(clauses))
 
 
 def subtree_phrases(docs: DataFrame) -> DataFrame:

@@ -9,10 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.functions.arrays import let
+from wordmill.functions.arrays import chunks, let
 from wordmill.functions.text import paginate, slice_pages
 from wordmill.functions.trees import ends_of_chains
 
+_PART_WORDS = 32
+
 
 def with_identifier(rows: DataFrame) -> DataFrame:
     return rows.withColumn("identifier", F.expr("string(doc_id)"))
@@ -95,6 +97,21 @@ def sentence_spans() -> Column:
     return F.transform("sentences", lambda words, index: span_of(words).withField("sentence_num", index + 1))
 
 
+def part_spans() -> Column:
+    """Like :func:`sentence_spans` for parts of a few words, which also have the ``first_num`` of their first word.
+
+    Matching a mention with the parts that it touches costs the same in a sentence of any length.
+    """
+
+    def parts_of(words: Column, index: Column) -> Column:
+        def describe(part: Column, number: Column) -> Column:
+            return span_of(part).withField("sentence_num", index + 1).withField("first_num", number * _PART_WORDS + 1)
+
+        return F.transform(chunks(words, _PART_WORDS), describe)
+
+    return F.flatten(F.transform("sentences", parts_of))
+
+
 def explode_sentences(docs: DataFrame) -> DataFrame:
     """One row per sentence: ``sentence_num`` and the array ``words``."""
     sentences = with_identifier(docs).select("*", F.posexplode("sentences").alias("sentence_num", "words"))
