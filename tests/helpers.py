@@ -2,8 +2,8 @@
 
 import datetime
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 import duckdb
@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wordmill.queries.sql import read_sql
+from wordmill.runtime.session import changed_settings
 
 
 def arrow_table(rows: Iterable, schema: StructType | str) -> pa.Table:
@@ -70,20 +71,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+def settings(spark: SparkSession, values: dict[str, object]) -> AbstractContextManager[None]:
     """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return changed_settings(spark, {key: str(value) for key, value in values.items()})
 
 
 def at(day: int, hour: int = 0) -> datetime.datetime:

@@ -1,4 +1,4 @@
-"""Each ready-made query against its independent statement in DuckDB's SQL."""
+"""Each ready-made query against a second statement of it, in DuckDB's SQL."""
 
 import inspect
 
@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import assert_matches_sql, settings
 from wordmill.operators.flat import BLOCK_TOKENS_SETTING
+from wordmill.operators.segment import BLOCK_STRETCHES_SETTING
 from wordmill.queries import annotation, entities, files, incremental, jobs, language, quality, streams, training
 from wordmill.queries.sql import has_sql
 from wordmill.runtime.joins import BROADCAST_LIMIT_SETTING
@@ -19,7 +20,7 @@ QUERIES = {
 }
 
 NO_BROADCAST = {BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
-TINY_BLOCKS = {BLOCK_TOKENS_SETTING: 8}
+TINY_BLOCKS = {BLOCK_TOKENS_SETTING: 8, BLOCK_STRETCHES_SETTING: 2}
 SPLIT_FILES = {WHOLE_FILE_LIMIT_SETTING: 250, "spark.sql.files.maxPartitionBytes": 90}
 FAR_TIME_ZONE = {"spark.sql.session.timeZone": "Pacific/Auckland"}
 
@@ -42,6 +43,8 @@ def test_on_standard_tables(spark, data_root, name):
         ("entity_sentiment", NO_BROADCAST),
         ("collocations", NO_BROADCAST),
         ("load_staged_results", NO_BROADCAST),
+        ("named_entities_job", TINY_BLOCKS),
+        ("concordance", TINY_BLOCKS),
         ("flat_depparse_job", TINY_BLOCKS),
         ("flat_entities_job", TINY_BLOCKS),
         ("document_profiles", TINY_BLOCKS),

@@ -74,6 +74,20 @@ def test_leftmost_longest_mention_wins(spark, rules):
     )
 
 
+def test_mentions_need_no_other_resource_than_the_gazetteer(spark):
+    gazetteer = frame(spark, [(1, "Ada", "PERSON", 0)], declared_schema("gazetteer"))
+    table = RulesBackend(Resources(spark, gazetteer=gazetteer)).annotate(documents(spark, "Dr. Ada"), "ner")
+    assert_rows(table, [("d1", "Ada", "PERSON", 4, 7)])
+
+
+def test_half_a_million_lines_are_parsed_without_changing_the_session(spark, rules):
+    before = spark.conf.getAll
+    arcs = rules.annotate(documents(spark, "a\n" * 500_000), "depparse")
+    in_place = "relation = 'ROOT' AND word_start_char = 2 * (sentence_num - 1)"
+    assert arcs.selectExpr(f"count_if({in_place})", "max(sentence_num)").first() == (500_000, 500_000)
+    assert spark.conf.getAll == before
+
+
 def test_a_long_chain_of_overlaps_keeps_every_second_start(spark, rules):
     table = rules.annotate(documents(spark, "A " * 20_001), "ner")
     assert_rows(table.select("start_char"), [(start,) for start in range(0, 40_000, 4)])

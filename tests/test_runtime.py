@@ -5,6 +5,13 @@ from wordmill.operators.ranking import MAX_RANK, top_per_group
 from wordmill.runtime.joins import BROADCAST_LIMIT_SETTING, can_broadcast, lookup
 from wordmill.runtime.storage import materialize
 
+SHUFFLED = {
+    BROADCAST_LIMIT_SETTING: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.shuffle.partitions": 64,
+}
+
 
 def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
@@ -20,19 +27,35 @@ def test_only_tables_known_to_be_small_are_broadcast(spark):
     assert not can_broadcast(spark.sparkContext.parallelize([(1,)]).toDF("id int"))
 
 
+def rows_per_partition(joined):
+    return [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark):
     words = spark.range(9000).withColumn("form", F.expr("if(id < 8000, 'the', string(id))"))
     table = frame(spark, [("the", "DET")], "form string, upos string")
-    shuffled = {
-        BROADCAST_LIMIT_SETTING: 0,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.enabled": False,
-    }
-    with settings(spark, shuffled):
-        joined = lookup(words, table, ["form"], salt_by=["id"])
-        sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("upos")).collect()]
+    with settings(spark, SHUFFLED):
+        sizes = rows_per_partition(lookup(words, table, ["form"], "inner", salt_by=["id"]))
     assert sum(sizes) == 8000
-    assert max(sizes) < 3000
+    assert max(sizes) < 1000
+
+
+def test_only_the_hot_keys_of_a_large_table_are_copied(spark):
+    rows = spark.range(12_000).withColumn("key", F.expr("if(id < 8000, id, 0)"))
+    with settings(spark, SHUFFLED):
+        joined = lookup(rows, spark.range(8000).selectExpr("int(id) AS key", "-id AS value"), ["key"], salt_by=["id"])
+        assert all(row.value == -row.key for row in joined.collect())
+    copier = joined._jdf.queryExecution().executedPlan()
+    while copier.nodeName() != "Generate":
+        copier = copier.children().last()
+    assert 8000 < copier.metrics().apply("numOutputRows").value() < 8200
+
+
+def test_rows_without_a_key_spread_over_all_partitions(spark):
+    rows = spark.range(6400).withColumn("form", F.expr("if(id < 10, 'the', NULL)"))
+    with settings(spark, SHUFFLED):
+        sizes = rows_per_partition(lookup(rows, frame(spark, [("the",)], "form string"), ["form"], salt_by=["id"]))
+    assert (len(sizes), sum(sizes)) == (64, 6400) and max(sizes) < 150
 
 
 def test_a_huge_group_is_cut_to_its_first_rows_before_the_shuffle(spark, capsys):

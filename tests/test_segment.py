@@ -1,9 +1,19 @@
+import random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import awkward, brute_force
 from tests.helpers import assert_rows, documents
-from wordmill.operators.segment import expand_contractions, segment_words, split_sentences, split_stretches, tokenize
+from wordmill.operators.segment import (
+    BLOCK_STRETCHES_SETTING,
+    expand_contractions,
+    segment_words,
+    split_sentences,
+    split_stretches,
+    tokenize,
+)
+from wordmill.runtime.session import changed_settings
 
 ABBREVIATIONS = {form for lang, form, kind, _ in awkward.CUE_WORDS if (lang, kind) == ("en", "abbreviation")}
 TEXTS = st.lists(st.sampled_from([*awkward.WORDS, *awkward.GAPS, *'..")']), max_size=80).map("".join)
@@ -30,6 +40,12 @@ def test_endings_at_the_edge_of_a_stretch(spark, resources):
     assert_segmented_as_by_hand(spark, resources, awkward.HAND_WRITTEN)
 
 
+def test_totals_and_sentences_carry_over_from_block_to_block(spark, resources):
+    texts = [*awkward.HAND_WRITTEN, *(awkward.text(random.Random(seed)) for seed in range(200))]
+    with changed_settings(spark, {BLOCK_STRETCHES_SETTING: "2"}):
+        assert_segmented_as_by_hand(spark, resources, texts)
+
+
 def test_texts_at_the_length_limit(spark, resources):
     texts = ["x" * 10**6, "1," * 500_000, "a" + " " * 999_999, "." + ")" * 99_997 + " a", "😀 word " * 142_857]
     assert_segmented_as_by_hand(spark, resources, texts)

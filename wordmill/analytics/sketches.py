@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.arrays import ngrams
 from wordmill.functions.text import split_words, starts_with_category, strip_leading_space
-from wordmill.operators.segment import split_stretches, with_context
+from wordmill.operators.segment import split_stretches
 from wordmill.sources.resources import Resources
 
 # 2^14 HyperLogLog registers: about 8 KB a sketch, and a standard error of 0.8%.
@@ -47,7 +47,7 @@ def vocabulary_sizes(documents: DataFrame) -> DataFrame:
 
 def trigrams(documents: DataFrame, resources: Resources) -> DataFrame:
     """One lower-cased ``phrase`` for each three neighbouring words of a sentence that all start with a letter."""
-    stretches = with_context(split_stretches(documents, resources), before=2, after=0)
+    stretches = split_stretches(documents, resources, context=(2, 0))
     in_sentence = F.expr("slice(context, context_start - int(least(words_before, 2)) + 1, size(context))")
     names = ("first", "second", "third")
     words = [strip_leading_space(F.col(name)).alias(name) for name in names]

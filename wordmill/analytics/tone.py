@@ -20,7 +20,8 @@ def _tone() -> list[Column]:
 
 def entity_sentiment(documents: DataFrame, resources: Resources) -> DataFrame:
     """The tone of the sentences that name each person, organisation and place, from one pass over the words."""
-    marked = mark_candidates(documents, resources).withColumn("word", F.expr("if(attempt = 0, word, NULL)"))
+    marked = mark_candidates(documents, resources, in_sentences=True)
+    marked = marked.withColumn("word", F.expr("if(attempt = 0, word, NULL)"))
     relevant = with_polarity(marked, resources).where("type IS NOT NULL OR polarity != 0 OR is_negator")
     sentence_score = F.sum("score").over(Window.partitionBy("doc_key", "sentence_num"))
     return (

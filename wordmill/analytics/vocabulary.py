@@ -11,7 +11,7 @@ from wordmill.functions.text import strip_leading_space
 from wordmill.operators import flat
 from wordmill.operators.nested import explode_sentences
 from wordmill.operators.ranking import top_per_group
-from wordmill.operators.segment import split_stretches, unpack_words, with_context
+from wordmill.operators.segment import split_stretches, unpack_words
 from wordmill.operators.tagging import tag_words
 from wordmill.runtime.joins import lookup
 from wordmill.runtime.storage import materialize
@@ -45,7 +45,7 @@ def concordance(documents: DataFrame, resources: Resources, lemmas: Sequence[str
         pieces = F.expr(f"slice(context, {first} + 1, {count})")
         return F.concat_ws(" ", F.transform(pieces, lambda piece: strip_leading_space(piece)))
 
-    words = unpack_words(with_context(split_stretches(documents, resources), width, width))
+    words = unpack_words(split_stretches(documents, resources, context=(width, width)))
     hits = tag_words(words, resources).where(F.col("lemma").isin(*lemmas))
     return hits.withColumn("at", F.expr("context_start + piece_index")).select(
         "identifier",

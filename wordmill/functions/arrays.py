@@ -86,17 +86,17 @@ def drop_overlaps(spans: Column) -> Column:
         return F.when(span.start_char >= reach, span.end_char).otherwise(reach)
 
     def kept_in(chunk: Column, reach: Column) -> Column:
-        reaches = _states(chunk, reach, advance)
+        reaches = running_states(chunk, reach, advance)
         return let(reaches, lambda before: F.filter(chunk, lambda span, at: span.start_char >= F.get(before, at)))
 
     def select(parts: Column) -> Column:
-        reaches = _states(parts, F.lit(0).cast("long"), lambda reach, chunk: F.aggregate(chunk, reach, advance))
+        reaches = running_states(parts, F.lit(0).cast("long"), lambda reach, chunk: F.aggregate(chunk, reach, advance))
         return F.flatten(F.zip_with(parts, F.slice(reaches, 1, F.size(parts)), kept_in))
 
     return let(let(spans, lambda bound: chunks(bound)), select)
 
 
-def _states(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+def running_states(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
     """Every state of a fold, beginning with ``start``."""
     return F.aggregate(
         items, F.array(start), lambda states, item: F.array_append(states, step(F.element_at(states, -1), item))

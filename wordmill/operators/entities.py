@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.arrays import drop_overlaps
 from wordmill.functions.text import split_words, strip_leading_space
-from wordmill.operators.segment import split_stretches, unpack_words, with_context
+from wordmill.operators.segment import place_stretches, split_stretches, unpack_tokens, unpack_words
 from wordmill.runtime.joins import lookup
 from wordmill.sources.resources import Resources
 
@@ -31,12 +31,13 @@ def find_mentions(documents: DataFrame, resources: Resources) -> DataFrame:
     return select_mentions(mark_candidates(documents, resources))
 
 
-def mark_candidates(documents: DataFrame, resources: Resources) -> DataFrame:
+def mark_candidates(documents: DataFrame, resources: Resources, in_sentences: bool = False) -> DataFrame:
     """The documents' words, each once per run of words that is tried from it; ``attempt`` counts these from 0.
 
     A run has a ``text``, and a ``type`` if it is a candidate. Only a word that opens some phrase or number is
     extended, and only to the lengths that its phrases have. So the work per word does not grow with the
-    gazetteer, however many phrases share a first word.
+    gazetteer, however many phrases share a first word. Words are numbered ``in_sentences`` only on request, as
+    that needs the list of abbreviations.
     """
     gazetteer = resources.table("gazetteer")
     phrase_words = split_words(F.col("phrase"))
@@ -48,8 +49,11 @@ def mark_candidates(documents: DataFrame, resources: Resources) -> DataFrame:
         F.expr("min(struct(~priority, entity_type)).entity_type AS listed_type")
     )
 
-    reach = max(resources.longest_phrase - 1, 1)
-    words = unpack_words(with_context(split_stretches(documents, resources), before=0, after=reach))
+    context = (0, max(resources.longest_phrase - 1, 1))
+    if in_sentences:
+        words = unpack_words(split_stretches(documents, resources, context=context))
+    else:
+        words = unpack_tokens(place_stretches(documents, context))
     opens_number = F.expr("left(word, 1) BETWEEN '0' AND '9'") | F.col("word").isin(*CURRENCY_SIGNS)
     lengths = "if(opens_number, array_union(coalesce(lengths, array()), array(1, 2)), lengths)"
     run = F.expr("if(n_words IS NULL, NULL, concat_ws('', slice(context, piece_index + 1, n_words)))")

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.operators.nested import with_identifier
+from wordmill.operators.segment import WINDOW_ROWS
 from wordmill.runtime.joins import lookup
-from wordmill.runtime.session import allow_document_sized_windows
 from wordmill.runtime.storage import materialize
 
 BLOCK_TOKENS_SETTING = "spark.wordmill.blockTokens"
@@ -37,12 +37,13 @@ class TokenBlocks:
         return result if self.split is None else result.unionByName((on_split or on_whole)(self.split))
 
 
-def gather_blocks(tokens: DataFrame, fields: Sequence[str]) -> TokenBlocks:
-    """Gather ``token_index`` and the given ``fields`` of the distinct tokens into blocks.
+def gather_blocks(tokens: DataFrame, fields: Sequence[str], largest: int | None = None) -> TokenBlocks:
+    """Gather ``token_index`` and the given ``fields`` of the distinct tokens into blocks, of ``largest`` at most.
 
     Runs one small job to look for long documents, which Parquet statistics mostly answer.
     """
     size = int(tokens.sparkSession.conf.get(BLOCK_TOKENS_SETTING, str(DEFAULT_BLOCK_TOKENS)))
+    size = min(size, largest or size)
     gathered = F.sort_array(F.collect_set(F.struct("token_index", *dict.fromkeys(fields)))).alias("tokens")
 
     def as_whole(rows: DataFrame) -> DataFrame:
@@ -209,9 +210,8 @@ def assemble_mentions(tokens: DataFrame) -> DataFrame:
         inner = parts.where("NOT outermost").drop("block", "outermost")
         return inner.unionByName(_merge_parts(parts.where("outermost"), "doc_id"))
 
-    allow_document_sized_windows(tokens.sparkSession)
     marked = tokens.where("entity_iob IN ('B', 'I')")
-    blocks = gather_blocks(marked, ["entity_iob", "entity_type", "form", "start_char"])
+    blocks = gather_blocks(marked, ["entity_iob", "entity_type", "form", "start_char"], largest=WINDOW_ROWS)
     return with_identifier(blocks.map(lambda whole: within_blocks(whole).drop("block"), across_blocks))
 
 

@@ -3,19 +3,25 @@
 Offsets and numbers are running totals, and a window over every word would sort the whole corpus word by
 word. So texts are first cut into *stretches*: a few words that no sentence border can fall between. The
 windows run over stretches, about a tenth as many rows, and words are unpacked from them in generated code.
-A window never spans more than one document.
+A window never spans more than one *block* of a document. Nearly every document is a single block; a longer one
+works out in its own row what each of its blocks inherits from those before.
 """
 
+from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wordmill.functions.arrays import chunks, let, running_states
 from wordmill.functions.text import SPACE, WORD, split_pieces, strip_leading_space
 from wordmill.runtime.joins import lookup, partition_by
-from wordmill.runtime.session import allow_document_sized_windows
 from wordmill.sources.resources import Resources
 
+BLOCK_STRETCHES_SETTING = "spark.wordmill.blockStretches"
+# Past 4,096 rows a window needs managed memory, which a later sort in its task may have taken and will not give back.
+WINDOW_ROWS = 4000
+
 # Marks that can end a sentence, and the closing quotes and brackets that may follow them.
 END_MARKS = ".!?"
 CLOSERS = '"”»)'
@@ -28,7 +34,7 @@ _STRETCH = rf"\G{SPACE}*+{WORD}(?:(?:{_INNER_GAP})?+{WORD}){{0,{_STRETCH_WORDS -
 
 
 def _in_text_order() -> WindowSpec:
-    return Window.partitionBy("doc_key").orderBy("stretch_num")
+    return Window.partitionBy("doc_key", "block").orderBy("stretch_num")
 
 
 def _so_far() -> WindowSpec:
@@ -39,78 +45,163 @@ def _earlier() -> WindowSpec:
     return _in_text_order().rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _cut(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
-    allow_document_sized_windows(documents.sparkSession)
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    found = explode(F.regexp_extract_all("text", F.lit(_STRETCH), 0)).alias("stretch_num", "stretch")
-    cut = partition_by(documents, "doc_key").select("*", found).drop("text")
-    return cut.withColumn("pieces", split_pieces(F.col("stretch")))
+def _mark_index(stretch: Column, pieces: Column) -> Column:
+    """The index of the stretch's last piece that is no attached closer."""
+    return F.size(pieces) - (F.length(stretch) - F.length(F.rtrim(stretch, F.lit(CLOSERS)))) - 1
 
 
-def _totals_before() -> dict[str, Column]:
-    sizes = {"chars_before": F.length("stretch"), "tokens_before": F.size("pieces")}
-    return {name: F.coalesce(F.sum(size).over(_earlier()), F.lit(0)) for name, size in sizes.items()}
+def _form_before_period(pieces: Column, mark_index: Column) -> Column:
+    return F.when(F.get(pieces, mark_index) == ".", F.lower(strip_leading_space(F.get(pieces, mark_index - 1))))
 
 
-def _with_endings(stretches: DataFrame, resources: Resources) -> DataFrame:
-    """Add ``has_ending``: the stretch closes with an end mark that is not the period of an abbreviation.
+def _has_ending(stretch: Column, mark: Column, is_abbreviation: Column) -> Column:
+    """Whether the stretch closes with an end mark that is not the period of an abbreviation.
 
     It is null for a stretch of nothing but attached closers, for which the stretch before decides.
     """
-    unclosed = f"trim(TRAILING '{CLOSERS}' FROM stretch)"
-    located = stretches.withColumn("mark_index", F.expr(f"size(pieces) - (length(stretch) - length({unclosed})) - 1"))
-    mark = F.expr("get(pieces, mark_index)")
-    before_period = F.when(mark == ".", F.lower(strip_leading_space(F.expr("get(pieces, mark_index - 1)"))))
-    abbreviations = resources.cues("abbreviation", "kind")
-    matched = lookup(located.withColumn("form", before_period), abbreviations, ["lang", "form"], salt_by=["doc_key"])
-    ends_sentence = strip_leading_space(mark).isin(*END_MARKS) & F.isnull("kind")
-    has_ending = F.when(mark.isNotNull(), ends_sentence).when(F.expr(f"{unclosed} != ''"), False)
-    return matched.withColumn("has_ending", has_ending).drop("mark_index", "form", "kind")
+    ends_sentence = strip_leading_space(mark).isin(*END_MARKS) & ~is_abbreviation
+    return F.when(mark.isNotNull(), ends_sentence).when(F.rtrim(stretch, F.lit(CLOSERS)) != "", False)
+
+
+def _opens_sentence(lead: Column, tokens_before: Column, after_end: Column) -> Column:
+    return (tokens_before == 0) | lead.contains("\n") | (after_end & lead.rlike(rf"\A{SPACE}"))
+
+
+def _count_in(totals: Column, stretch: Column, pieces: Column) -> Column:
+    """The totals after one more stretch."""
+    grown = totals.withField("chars", totals.chars + F.length(stretch))
+    return grown.withField("tokens", totals.tokens + F.size(pieces))
+
+
+def _count_in_with_sentences(totals: Column, stretch: Column, pieces: Column) -> Column:
+    mark_index = _mark_index(stretch, pieces)
+    is_abbreviation = F.array_contains("abbreviations", _form_before_period(pieces, mark_index)).eqNullSafe(True)
+    has_ending = _has_ending(stretch, F.get(pieces, mark_index), is_abbreviation)
+    opened = totals.withField("sentences", totals.sentences + 1).withField("sentence_start", totals.tokens)
+    return let(
+        F.when(_opens_sentence(pieces[0], totals.tokens, totals.after_end), opened).otherwise(totals),
+        lambda now: _count_in(now, stretch, pieces).withField("after_end", F.coalesce(has_ending, totals.after_end)),
+    )
+
+
+def _block_size(documents: DataFrame) -> int:
+    return int(documents.sparkSession.conf.get(BLOCK_STRETCHES_SETTING, str(WINDOW_ROWS)))
+
+
+def _cut(
+    documents: DataFrame, count_in: Callable[..., Column], keep_empty: bool, context: tuple[int, int] | None
+) -> DataFrame:
+    """One row per stretch with its ``pieces``, its ``block`` and, in a long document, what that ``inherited``."""
+    size, stretches = _block_size(documents), F.col("stretches")
+
+    def add_stretch(totals: Column, stretch: Column) -> Column:
+        return let(split_pieces(stretch), lambda pieces: count_in(totals, stretch, pieces))
+
+    def with_neighbours(totals: Column, block: Column) -> Column:
+        def pieces_of(first: Column, count: int) -> Column:
+            return split_pieces(F.concat_ws("", F.lit(""), *(F.get(stretches, first + step) for step in range(count))))
+
+        before, after = context or (0, 0)
+        earlier, later = pieces_of(block * size - before, before), pieces_of((block + 1) * size, after)
+        return totals.withField("earlier", earlier).withField("later", later)
+
+    start = F.expr("struct(0L AS chars, 0L AS tokens, 0L AS sentences, 0L AS sentence_start, false AS after_end)")
+    by_block = running_states(chunks(stretches, size), start, lambda sums, block: F.aggregate(block, sums, add_stretch))
+    cut = (
+        documents.withColumn("stretches", F.regexp_extract_all("text", F.lit(_STRETCH), 0))
+        .withColumn("inherited", F.when(F.size(stretches) > size, F.transform(by_block, with_neighbours)))
+        .select("*", F.posexplode_outer(stretches).alias("stretch_num", "stretch"))
+        .drop("text", "stretches")
+        .withColumn("block", F.expr(f"int(stretch_num div {size})"))
+        .withColumns({"inherited": F.get("inherited", "block"), "pieces": split_pieces(F.col("stretch"))})
+    )
+    return cut if keep_empty else cut.where("stretch IS NOT NULL")
+
+
+def _inherited(name: str) -> Column:
+    return F.coalesce(F.col(f"inherited.{name}"), F.lit(0))
 
 
-def split_stretches(documents: DataFrame, resources: Resources, keep_empty: bool = False) -> DataFrame:
+def _totals_before() -> dict[str, Column]:
+    sizes = {"chars": F.length("stretch"), "tokens": F.size("pieces")}
+    in_block = {name: F.coalesce(F.sum(size).over(_earlier()), F.lit(0)) for name, size in sizes.items()}
+    return {f"{name}_before": _inherited(name) + total for name, total in in_block.items()}
+
+
+def place_stretches(documents: DataFrame, context: tuple[int, int] | None = None) -> DataFrame:
     """One row per stretch, with the document's other columns.
 
-    ``pieces`` are its words, each with the white space before it. ``chars_before`` and ``tokens_before``
-    count from the start of the document, ``words_before`` from the start of sentence ``sentence_num``.
+    ``pieces`` are its words, each with the white space before it. ``chars_before`` and ``tokens_before`` count from
+    the start of the document. Given a number of pieces before and after, the column ``context`` has the stretch's
+    pieces amid so many of its neighbours', and ``context_start`` the index of its own first piece there.
+    """
+    stretches = _cut(partition_by(documents, "doc_key"), _count_in, keep_empty=False, context=context)
+    return _with_context(stretches.withColumns(_totals_before()), context)
+
+
+def split_stretches(
+    documents: DataFrame, resources: Resources, keep_empty: bool = False, context: tuple[int, int] | None = None
+) -> DataFrame:
+    """Like :func:`place_stretches`, with ``sentence_num`` and the ``words_before`` the stretch in that sentence.
+
     ``Dr. Lee left. Why?`` has the stretches ``Dr.`` and `` Lee left.`` in sentence 1, and `` Why?`` in sentence 2.
     """
-    stretches = _with_endings(_cut(documents, keep_empty), resources)
-    after_end = F.last("has_ending", ignorenulls=True).over(_earlier())
+    abbreviations = resources.cues("abbreviation", "kind")
+    listed = partition_by(_with_abbreviation_lists(documents, abbreviations), "doc_key")
+    cut = _cut(listed, _count_in_with_sentences, keep_empty, context).drop("abbreviations")
+
+    stretch, pieces, mark_index = F.col("stretch"), F.col("pieces"), F.col("mark_index")
+    located = cut.withColumn("mark_index", _mark_index(stretch, pieces))
+    located = located.withColumn("form", _form_before_period(pieces, mark_index))
+    stretches = lookup(located, abbreviations, ["lang", "form"], salt_by=["doc_key"]).withColumn(
+        "has_ending", _has_ending(stretch, F.get(pieces, mark_index), F.isnotnull("kind"))
+    )
+
+    after_end = F.coalesce(F.last("has_ending", ignorenulls=True).over(_earlier()), "inherited.after_end")
     placed = stretches.withColumns({**_totals_before(), "after_end": after_end})
-    lead = F.col("pieces")[0]
-    opens = (F.col("stretch_num") == 0) | lead.contains("\n") | (F.col("after_end") & lead.rlike(rf"\A{SPACE}"))
-    sentence_start = F.when(opens, F.col("tokens_before"))
+    start = F.when(_opens_sentence(pieces[0], F.col("tokens_before"), F.col("after_end")), F.col("tokens_before"))
+    sentence_start = F.coalesce(F.max(start).over(_so_far()), "inherited.sentence_start")
     numbered = placed.withColumns(
         {
-            "sentence_num": F.count(sentence_start).over(_so_far()),
-            "words_before": F.col("tokens_before") - F.max(sentence_start).over(_so_far()),
+            "sentence_num": _inherited("sentences") + F.count(start).over(_so_far()),
+            "words_before": F.col("tokens_before") - sentence_start,
         }
     )
-    return numbered.drop("has_ending", "after_end")
+    return _with_context(numbered.drop("mark_index", "form", "kind", "has_ending", "after_end"), context)
 
 
-def with_context(stretches: DataFrame, before: int, after: int) -> DataFrame:
-    """Add ``context``: the stretch's pieces amid as many of the document's pieces ``before`` and ``after`` them.
+def _with_abbreviation_lists(documents: DataFrame, abbreviations: DataFrame) -> DataFrame:
+    """Give the ``abbreviations`` of its language to each document that could have several blocks."""
+    lists = abbreviations.groupBy(F.col("lang").alias("asked")).agg(F.collect_list("form").alias("abbreviations"))
+    asked = F.when(F.octet_length("text") > _block_size(documents), F.col("lang"))
+    return lookup(documents.withColumn("asked", asked), lists, ["asked"], salt_by=["doc_key"]).drop("asked")
 
-    ``context_start`` is the index in it of the stretch's own first piece.
-    """
+
+def _with_context(stretches: DataFrame, context: tuple[int, int] | None) -> DataFrame:
+    if context is None:
+        return stretches.drop("block", "inherited")
+    (before, after), nothing = context, F.array().cast("array<string>")
 
     def pieces_of(first: int, last: int) -> Column:
         if first > last:
-            return F.array().cast("array<string>")
+            return nothing
         return F.flatten(F.collect_list("pieces").over(_in_text_order().rowsBetween(first, last)))
 
-    around = stretches.withColumns({"earlier": pieces_of(-before, -1), "later": pieces_of(1, after)})
+    around = stretches.withColumns(
+        {
+            "earlier": F.concat(F.coalesce("inherited.earlier", nothing), pieces_of(-before, -1)),
+            "later": F.concat(pieces_of(1, after), F.coalesce("inherited.later", nothing)),
+        }
+    )
     n_earlier = F.least(F.size("earlier"), F.lit(before))
     earlier = F.slice("earlier", F.size("earlier") - n_earlier + 1, n_earlier)
-    context = F.concat(earlier, F.col("pieces"), F.slice("later", 1, after))
-    return around.withColumns({"context": context, "context_start": n_earlier}).drop("earlier", "later")
+    amid = {"context": F.concat(earlier, F.col("pieces"), F.slice("later", 1, after)), "context_start": n_earlier}
+    return around.withColumns(amid).drop("earlier", "later", "block", "inherited")
 
 
 def unpack_words(stretches: DataFrame) -> DataFrame:
     """One row per word of the stretches. ``piece`` is the word with the white space before it, at ``piece_index``."""
-    return _unpack_tokens(stretches).withColumns(
+    return unpack_tokens(stretches).withColumns(
         {
             "word_num": F.expr("words_before + piece_index + 1"),
             "opens_sentence": F.expr("words_before + piece_index = 0"),
@@ -118,7 +209,8 @@ def unpack_words(stretches: DataFrame) -> DataFrame:
     )
 
 
-def _unpack_tokens(stretches: DataFrame) -> DataFrame:
+def unpack_tokens(stretches: DataFrame) -> DataFrame:
+    """Like :func:`unpack_words`, for stretches without sentences."""
     # The running lengths are written out term by term, because a lambda would leave generated code.
     lengths = [f"length(get(pieces, {index}))" for index in range(_STRETCH_WORDS)]
     ends = ", ".join(accumulate(lengths, "{} + {}".format))
@@ -138,7 +230,7 @@ def _unpack_tokens(stretches: DataFrame) -> DataFrame:
 
 def tokenize(documents: DataFrame) -> DataFrame:
     """One row per word or punctuation mark, with ``token_num`` and offsets but no sentences."""
-    return _unpack_tokens(_cut(documents).withColumns(_totals_before())).drop("piece_index")
+    return unpack_tokens(place_stretches(documents)).drop("piece_index")
 
 
 def segment_words(documents: DataFrame, resources: Resources, keep_empty: bool = False) -> DataFrame:

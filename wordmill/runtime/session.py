@@ -6,7 +6,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any
@@ -17,8 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wordmill.runtime.storage import SharedPath, scratch_folder
 
 _PACKAGE = "wordmill"
-_WINDOW_ROWS_SETTING = "spark.sql.windowExec.buffer.in.memory.threshold"
-_WINDOW_ROWS = 131_072
 _contexts_with_package = weakref.WeakSet()
 
 
@@ -37,27 +35,24 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves unset, for the length of a block."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def changed_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
-
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
-def allow_document_sized_windows(spark: SparkSession) -> None:
-    """Let a window hold a long document's rows on the heap, unless the session has its own limit for that.
 
-    Past Spark's default of 4,096 rows, a window asks for managed memory. A later sort in the same task that is
-    still filling cannot be made to give any back, so on a large corpus one long document could fail its task.
-    The setting has to outlast this call, because it is read when the plan is run.
-    """
-    if spark.conf.get(_WINDOW_ROWS_SETTING, None) is None:
-        spark.conf.set(_WINDOW_ROWS_SETTING, str(_WINDOW_ROWS))
+def default_settings(spark: SparkSession, defaults: dict[str, str]) -> AbstractContextManager[None]:
+    """Fill in the settings that the session leaves unset, for the length of a block."""
+    return changed_settings(spark, {key: defaults[key] for key in defaults if spark.conf.get(key, None) is None})
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
