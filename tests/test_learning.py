@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import write_table
 from tests.helpers import assert_rows, documents, frame, rows_of, run_sql
+from wordmill.learning.learners import Classifier
 from wordmill.learning.spans import passage_words
 from wordmill.learning.topics import lemma_topics
 from wordmill.plans.backends import RulesBackend
@@ -160,13 +161,28 @@ def test_one_training_sentence_and_an_unseen_language(spark, tmp_path, query, ex
     assert [row[3:] for row in rows_of(query(spark, str(tmp_path)))] == expected
 
 
-def test_held_out_labels_change_no_prediction(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("query", "other_labels"),
+    [
+        (training.learn_pos_tagger, {"upos": "INTJ", "lemma": "x"}),
+        (training.learn_lemmatizer, {"lemma": "x"}),
+        (training.learn_morphology, {"feats": "Case=Voc"}),
+        (training.learn_dependency_parser, {"head": 0, "deprel": "root"}),
+        (training.learn_entity_recognizer, {"entity_tag": "B-ORG"}),
+    ],
+)
+def test_held_out_labels_change_no_prediction(spark, awkward_dir, tmp_path, query, other_labels):
     relabelled = [
-        sentence | {"words": [word | {"upos": "INTJ", "lemma": "x"} for word in sentence["words"]]}
+        sentence | {"words": [word | other_labels for word in sentence["words"]]}
         for sentence in treebank(awkward_dir, "test")
     ]
     write_table(tmp_path, "treebank", treebank(awkward_dir, "train") + relabelled)
-    assert_rows(training.learn_pos_tagger(spark, str(tmp_path)), rows_of(training.learn_pos_tagger(spark, awkward_dir)))
+    assert_rows(query(spark, str(tmp_path)), rows_of(query(spark, awkward_dir)))
+
+
+def test_a_feature_that_was_seen_once_still_counts(spark):
+    examples = frame(spark, [([f"word {n}"], "ab"[n % 2]) for n in range(40)], "features array<string>, label string")
+    assert Classifier.train(examples).predict(examples, "guess").where("guess != label").isEmpty()
 
 
 def test_learned_tags_over_the_corpus(spark, data_root):
@@ -254,3 +270,13 @@ def test_topics_separate_two_vocabularies(spark):
     leading = mixes.where("weight > 0.8").collect()
     assert len(leading) == 60
     assert all(set(row.top_lemmas.split()[:4]) == set(themes[row.doc_id % 2]) for row in leading)
+
+
+def test_a_document_of_rare_nouns_gets_a_real_mix(spark):
+    bags = [[f"common{n}" for n in range(40)]] * 5 + [["rarity"] * 20]
+    rows = [
+        {"doc_id": doc_id, "sentences": [[{"lemma": lemma, "upos": "NOUN"} for lemma in bag]]}
+        for doc_id, bag in enumerate(bags)
+    ]
+    mixes = lemma_topics(frame(spark, rows, declared_schema("parsed_docs")), n_topics=2, n_features=32, passes=5)
+    assert mixes.where("doc_id = 5").agg(F.max("weight")).first()[0] > 0.9

@@ -10,19 +10,19 @@ from functools import partial
 from typing import ClassVar, Self
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions.arrays import once
 from wordmill.learning.features import feature, feature_array
 from wordmill.runtime.joins import lookup
-from wordmill.runtime.session import cached, run_together
+from wordmill.runtime.session import run_together
 from wordmill.runtime.storage import SharedPath, materialize
 
 # These bound the size of a classifier, whatever the amount of training data.
 MAX_LABELS = 500
-MAX_WEIGHTS = 2**21
+N_FEATURES = 2**15
 
 # Merging one task's gradient costs about as much as working through this many examples. The number of tasks
 # that balances the two is the square root of the ratio.
@@ -33,18 +33,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Classifier:
-    """Multinomial logistic regression over string features, for tasks with a closed set of labels."""
+    """Multinomial logistic regression over string features, for tasks with a closed set of labels.
+
+    Features are hashed to ``N_FEATURES`` weights per label, so all of them count and none is ever listed.
+    """
 
     labels: list[str]
-    vocabulary: CountVectorizerModel
     regression: LogisticRegressionModel
 
     @classmethod
-    def train(cls, examples: DataFrame, min_count: int = 2, iterations: int = 15, prior_strength: float = 0.3) -> Self:
-        """Learn from rows of ``features`` and ``label``. The L2 penalty fades as the examples grow in number.
-
-        Features rarer than ``min_count`` are left out, so the model also learns what to do with unseen words.
-        """
+    def train(cls, examples: DataFrame, iterations: int = 15, prior_strength: float = 0.3) -> Self:
+        """Learn from rows of ``features`` and ``label``. The L2 penalty fades as the examples grow in number."""
         counts = dict(examples.groupBy("label").count().take(MAX_LABELS + 1))
         if not 1 <= len(counts) <= MAX_LABELS:
             raise ValueError(f"Training needs examples of between 1 and {MAX_LABELS} different labels")
@@ -59,46 +58,27 @@ class Classifier:
             probabilityCol="",
         )
         label_index = F.array_position(F.lit(labels), F.col("label")) - 1
-        with cached(_with_constant(examples).select("features", label_index.alias("label"))) as numbered:
-            vocabulary = _fit_vocabulary(numbered, min(min_count, n_examples), MAX_WEIGHTS // len(labels))
-            vectors = vocabulary.transform(numbered).drop("features")
-            regression = learner.fit(vectors.repartition(math.ceil(math.sqrt(n_examples / _GRADIENT_COST))))
-        return cls(labels, vocabulary, regression)
+        vectors = _hashed(examples).select("vector", label_index.alias("label"))
+        return cls(labels, learner.fit(vectors.repartition(math.ceil(math.sqrt(n_examples / _GRADIENT_COST)))))
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace ``features`` by the most likely label, in ``column``."""
-        scored = self.regression.transform(self.vocabulary.transform(_with_constant(rows)))
+        scored = self.regression.transform(_hashed(rows))
         label = F.get(F.lit(self.labels), F.col("prediction").cast("int"))
         return scored.withColumn(column, label).drop("features", "vector", "prediction")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        run_together(
-            spark,
-            lambda: self.vocabulary.write().session(spark).save(f"{folder}/vocabulary"),
-            lambda: self.regression.write().session(spark).save(f"{folder}/regression"),
-        )
+        self.regression.write().session(spark).save(f"{folder}/regression")
         SharedPath(spark, f"{folder}/labels.json").publish(json.dumps(self.labels).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(
-            json.loads(SharedPath(spark, f"{folder}/labels.json").read_bytes()),
-            CountVectorizerModel.load(f"{folder}/vocabulary"),
-            LogisticRegressionModel.load(f"{folder}/regression"),
-        )
-
-
-def _with_constant(rows: DataFrame) -> DataFrame:
-    """A feature that every row has keeps the vocabulary from being empty."""
-    return rows.withColumn("features", F.array_append("features", ""))
+        labels = json.loads(SharedPath(spark, f"{folder}/labels.json").read_bytes())
+        return cls(labels, LogisticRegressionModel.load(f"{folder}/regression"))
 
 
-def _fit_vocabulary(examples: DataFrame, min_count: int, max_size: int) -> CountVectorizerModel:
-    """Raise ``min_count`` until the vocabulary fits. Cutting it off would choose among equal counts by chance."""
-    vectorizer = CountVectorizer(inputCol="features", outputCol="vector", binary=True, vocabSize=max_size + 1)
-    while len((fitted := vectorizer.setMinDF(min_count).fit(examples)).vocabulary) > max_size:
-        min_count *= 3
-    return fitted
+def _hashed(rows: DataFrame) -> DataFrame:
+    return HashingTF(numFeatures=N_FEATURES, binary=True, inputCol="features", outputCol="vector").transform(rows)
 
 
 @dataclass(frozen=True)
