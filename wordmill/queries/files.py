@@ -1,4 +1,4 @@
-"""Reading, loading, exporting and stacking CSV files and result batches."""
+"""Reading, loading, exporting and stacking CSV files, CoNLL-U files and result batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,9 @@ from wordmill.plans.loading import load_results, screen_files
 from wordmill.queries import inputs
 from wordmill.runtime.storage import scratch_folder
 from wordmill.sources.catalog import Namespace
+from wordmill.sources.conllu import read_conllu, write_conllu
 from wordmill.sources.csv_files import pick_columns, read_exported_csv, read_records, write_csv
+from wordmill.sources.tables import read_table
 
 
 def scan_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +32,14 @@ def export_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_exported_csv(spark, folder, schemas.PART_OF_SPEECH)
 
 
+def exchange_conllu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The treebank exported to CoNLL-U files, and each sentence as it is read back from them."""
+    folder = f"{scratch_folder(spark, 'export')}/treebank"
+    write_conllu(read_table(spark, data_dir, "treebank"), folder)
+    sentences = read_conllu(spark, folder)
+    return sentences.selectExpr("sentence_id", "passage_id", "lang", "fold", "bigint(size(words)) AS n_words", "block")
+
+
 def load_staged_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity table loaded from the staged CSV files that have no bad record."""
     target, table = Namespace.scratch(spark), "staged_named_entities"
