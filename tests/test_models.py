@@ -71,6 +71,18 @@ def test_a_model_is_loaded_once_per_worker_and_language(spark):
     assert len(loads) == len({(worker, lang) for worker, lang, _ in loads})
 
 
+def test_a_model_sees_each_text_once_for_all_word_tables(spark, loader):
+    calls = spark.sparkContext.accumulator(0)
+
+    def load_counting(lang, task):
+        model = loader(lang, task)
+        return lambda text: calls.add(1) or model(text)
+
+    tables = ModelBackend(load_counting).annotate_all(documents(spark, TEXT, TEXT), ["pos", "depparse", "morphology"])
+    assert [len(table.collect()) for table in tables.values()] == [6, 6, 6]
+    assert tables["pos"].where("xpos = 'en-words'").count() == calls.value == 2
+
+
 def test_chain_baseline_job(spark, awkward_dir):
     expected = []
     for document in pq.read_table(f"{awkward_dir}/documents.parquet").to_pylist():

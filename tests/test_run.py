@@ -38,7 +38,8 @@ def base(spark, resources, target):
         {"backend": ["rules", "spacy"]},
         {"backend": None},
         {"backend": "custom"},
-        {"resources": None},
+        {"backend": "spacy", "split_contractions": True},
+        {"learned_sentences": True},
         {"namespace": ""},
         {"namespace": "a-b"},
         {"namespace": "a\n"},
@@ -63,6 +64,10 @@ def test_nothing_is_written_if_something_is_missing(spark, base, tmp_path):
         (MissingColumnError, {"source": Source("notes", "id", "body")}),
         (FileNotFoundError, {"source": Source("notes", "id", "body", str(tmp_path), "csv")}),
         (AnalysisException, {"resources": str(tmp_path), "tasks": ["ner", "pos"]}),
+        (FileNotFoundError, {"resources": None}),
+        (ValueError, {"catalog": "absent"}),
+        (ValueError, {"table_format": "absent"}),
+        (ValueError, {"table_format": "csv"}),
         (UnsupportedTaskError, {"backend": "spacy", "tasks": ["ner", "sentiment"]}),
     ]
     for error, change in failures:
@@ -97,6 +102,16 @@ def test_a_language_column_and_another_format(spark, base, tmp_path):
     assert_rows(table.select("word_id", "word"), [("1_1_1", "à"), ("1_1_2", "le"), ("2_1_1", "au")])
 
 
+def test_a_table_keeps_the_format_that_it_was_made_in(spark, base):
+    in_orc = replace(base, catalog="spark_catalog", table_format="ORC")
+    report = [run(spark, in_orc) for _ in range(2)][-1]
+    assert f"2 rows to spark_catalog.{base.namespace}.notes_rules_named_entities" in str(report)
+    assert all(path.endswith(".orc") for path in report.read("ner").inputFiles())
+    with pytest.raises(SchemaMismatchError, match="format orc"):
+        run(spark, base)
+    assert report.read("ner").count() == 4
+
+
 def test_rows_of_another_schema_leave_the_table_alone(spark, target):
     rows = frame(spark, [("7", "Ada", "PERSON", 0, 3)], schemas.ENTITIES)
     target.write(rows, "found")

@@ -1,19 +1,22 @@
-"""The command line: annotate a corpus, train models, and load or export result tables."""
+"""The command line: annotate a corpus, build a language pack, train models, and load or export result tables."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from wordmill.learning.language_pack import build_language_pack
 from wordmill.plans.annotation import run
-from wordmill.plans.learned import train_models
+from wordmill.plans.learned import train_models, train_sentiment
 from wordmill.plans.loading import load_results
 from wordmill.plans.settings import BACKENDS, RunSettings, Source
 from wordmill.runtime.session import build_session
 from wordmill.schemas import TASKS
 from wordmill.sources.catalog import WRITE_MODES, Namespace
+from wordmill.sources.conllu import read_conllu
 from wordmill.sources.csv_files import write_csv
+from wordmill.sources.resources import Resources, language_pack_folder
 from wordmill.sources.tables import read_table
 
 
@@ -49,17 +52,35 @@ def _annotate(spark: SparkSession, options: argparse.Namespace) -> None:
         resources=options.resources,
         model=options.model,
         split_contractions=options.split_contractions,
+        learned_sentences=options.learned_sentences,
         write_mode=options.write_mode,
+        catalog=options.catalog,
+        table_format=options.table_format,
     )
     run(spark, settings)
 
 
+def _treebank(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.conllu:
+        return read_conllu(spark, options.conllu).drop("block")
+    return read_table(spark, options.data, "treebank")
+
+
+def _pack(spark: SparkSession, options: argparse.Namespace) -> None:
+    rated_posts = read_table(spark, options.data, "rated_posts")
+    build_language_pack(_treebank(spark, options), rated_posts, options.to or language_pack_folder(spark))
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    train_models(read_table(spark, options.data, "treebank"), options.tasks, options.model)
+    if word_tasks := [task for task in options.tasks if task != "sentiment"]:
+        train_models(_treebank(spark, options), word_tasks, options.model, options.learn_sentences)
+    if "sentiment" in options.tasks:
+        resources = Resources(spark, options.resources) if options.resources else Resources.installed(spark)
+        train_sentiment(read_table(spark, options.data, "rated_posts"), resources, options.model)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    target = Namespace(spark, options.namespace, options.location)
+    target = Namespace(spark, options.namespace, options.location, options.catalog, options.table_format)
     load_results(options.folder, TASKS[options.task].schema, target, options.table)
 
 
@@ -77,6 +98,12 @@ def _parser() -> argparse.ArgumentParser:
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--namespace", required=True, help="namespace of the result tables; created if absent")
     target.add_argument("--location", help="folder for a new namespace; by default the warehouse folder")
+    target.add_argument("--catalog", help="catalog of the result tables; by default the current one")
+    target.add_argument("--table-format", default="parquet", help="parquet, orc, json or that of a connector")
+
+    labelled = argparse.ArgumentParser(add_help=False)
+    labelled.add_argument("data", help="folder that holds treebank.parquet and rated_posts.parquet")
+    labelled.add_argument("--conllu", help="take the sentences from this folder of CoNLL-U files instead")
 
     annotate = commands.add_parser("annotate", parents=[target], help="annotate a table or a folder of CSV files")
     annotate.set_defaults(command=_annotate)
@@ -89,14 +116,20 @@ def _parser() -> argparse.ArgumentParser:
     annotate.add_argument("--backend", default="rules", choices=BACKENDS)
     annotate.add_argument("--language", default="en")
     annotate.add_argument("--language-column", help="take each document's language from this column")
-    annotate.add_argument("--resources", help="folder of lexicon, suffix_rules, cue_words, gazetteer and polarity")
+    annotate.add_argument("--resources", help="folder of word lists; by default the stored language pack")
     annotate.add_argument("--model", help="folder (learned), module:function (custom) or package (spacy, stanza)")
     annotate.add_argument("--split-contractions", action="store_true", help="expand words such as French au")
+    annotate.add_argument("--learned-sentences", action="store_true", help="let a model place sentence borders")
     annotate.add_argument("--write-mode", default="append", choices=WRITE_MODES)
 
-    train = commands.add_parser("train", help="learn the models of the learned backend from a treebank")
+    pack = commands.add_parser("pack", parents=[labelled], help="derive all word lists from hand-annotated data")
+    pack.set_defaults(command=_pack)
+    pack.add_argument("--to", help="new folder for the pack; by default the one where runs look for it")
+
+    train = commands.add_parser("train", parents=[labelled], help="learn the models of the learned backend")
     train.set_defaults(command=_train)
-    train.add_argument("data", help="folder that holds treebank.parquet")
+    train.add_argument("--learn-sentences", action="store_true", help="learn sentence borders too")
+    train.add_argument("--resources", help="word lists for sentiment; by default the stored language pack")
     train.add_argument("--tasks", required=True, nargs="+", choices=list(TASKS))
     train.add_argument("--model", required=True, help="folder to save the models in")
 

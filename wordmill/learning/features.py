@@ -35,8 +35,13 @@ def nearest(direction: str, expression: str, rank: int = 1) -> Column:
 
 
 def word_shape(word: Column) -> Column:
-    """``Xx``, ``XX`` or ``x`` by capitals; else the word, with digits as 0 and the rest from a letter on as x."""
-    pattern = F.regexp_replace(F.translate(word, "123456789", "000000000"), r"\p{L}.*", "x")
+    """``Xx``, ``XX`` or ``x`` by capitals, for a word that starts with a letter.
+
+    In any other, four digits become 0000, other numbers 0, currency signs $, and all from a letter on x.
+    """
+    pattern = F.translate(word, "123456789", "000000000")
+    for part, sign in ((r"(?<!0)(?!0000(?!0))0++(?:[.,]0++)*+", "0"), (r"\p{Sc}", r"\$"), (r"\p{L}.*", "x")):
+        pattern = F.regexp_replace(pattern, part, sign)
     return (
         F.when(~starts_with_category(word, "L"), pattern)
         .when(word.contains("://"), "link")

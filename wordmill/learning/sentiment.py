@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from wordmill.learning.features import feature_array
 from wordmill.learning.learners import Classifier, LearnedModel
+from wordmill.operators.documents import drop_null_text
 from wordmill.operators.segment import segment_words
 from wordmill.operators.sentiment import with_negation, with_polarity
+from wordmill.runtime.storage import materialize
 from wordmill.sources.resources import Resources
 
 
@@ -27,6 +29,12 @@ def sentiment_evidence(documents: DataFrame, resources: Resources) -> DataFrame:
     )
 
 
+def rated_evidence(rated_posts: DataFrame, resources: Resources) -> DataFrame:
+    """The :func:`sentiment_evidence` of the hand-rated posts that have a text, with ``rating_id`` as ``doc_key``."""
+    rated = rated_posts.withColumnsRenamed({"rating_id": "doc_key", "message": "text"})
+    return materialize(sentiment_evidence(drop_null_text(rated), resources), "evidence")
+
+
 @dataclass(frozen=True)
 class SentimentClassifier(LearnedModel):
     """Predicts ``sentiment`` from :func:`sentiment_evidence`.

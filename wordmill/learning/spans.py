@@ -6,11 +6,13 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordmill.functions.text import SPACE
 from wordmill.learning.features import WORD_KEY, feature_array, in_sentence, nearest, with_forms, with_neighbours
 from wordmill.learning.learners import Classifier, LearnedModel
+from wordmill.operators.segment import place_stretches, unpack_tokens
 
 # Passages are numbered and read in blocks of this many sentence ids or words, so a huge one is no single task.
-PASSAGE_BLOCK = 4096
+PASSAGE_BLOCK = 4000
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,11 @@ class EntityRecognizer(LearnedModel):
         "shape, after2.form",
         "shape, before1.shape, '|', after1.shape",
         "shape, before1.shape, '|', right(before1.form, 2)",
+        # Numbers of all lengths alike, so that amounts and times are known by what stands around them.
+        "left(shape, 1), before1.form",
+        "left(shape, 1), after1.form",
+        "left(shape, 1), left(before1.shape, 1), '|', left(before2.shape, 1)",
+        "left(shape, 1), left(after1.shape, 1), '|', left(after2.shape, 1)",
         "place, run_last",
         "place, run_opener",
     )
@@ -151,6 +158,19 @@ class SentenceSplitter(LearnedModel):
         guessed = self.classifier.predict(self._describe(rows), "guess")
         return guessed.select(*rows.columns, F.expr("token_num = 1 OR guess = 'true' AS starts_sentence"))
 
+    def segment(self, documents: DataFrame) -> DataFrame:
+        """The words of raw documents, numbered by predicted sentences. A line feed always starts one."""
+        tokens = unpack_tokens(place_stretches(documents, context=(0, 1)))
+        space_after = F.coalesce(F.expr("get(context, piece_index + 1)").rlike(rf"\A{SPACE}"), F.lit(True))
+        tokens = tokens.withColumns({"passage_id": F.col("doc_key"), "space_after": space_after})
+        predicted = self.predict(tokens.drop("context", "context_start", "piece_index"))
+        marked = predicted.withColumn("opens_sentence", F.col("starts_sentence") | F.col("piece").contains("\n"))
+        so_far = Window.partitionBy("doc_key").orderBy("token_num").rowsBetween(Window.unboundedPreceding, 0)
+        start = F.when(F.col("opens_sentence"), F.col("token_num"))
+        word_num = F.col("token_num") - F.max(start).over(so_far) + 1
+        numbered = marked.withColumns({"sentence_num": F.count(start).over(so_far), "word_num": word_num})
+        return numbered.drop("passage_id", "space_after", "starts_sentence")
+
     def metrics(self, predictions: DataFrame) -> DataFrame:
         return predictions.where("token_num > 1").selectExpr(
             "try_divide(2 * count_if(starts_sentence AND gold.starts_sentence),"

@@ -8,7 +8,7 @@ import string
 from types import ModuleType
 from typing import Any
 
-from wordmill.operators.models import Annotation, DistantHead, Model, Span, Word
+from wordmill.operators.models import ALL_WORD_TASKS, Annotation, DistantHead, Model, Span, Word
 
 _ASCII_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -18,6 +18,7 @@ _STANZA_PROCESSORS = {
     "pos": "tokenize,pos,lemma",
     "morphology": "tokenize,pos,lemma",
     "depparse": "tokenize,pos,lemma,depparse",
+    ALL_WORD_TASKS: "tokenize,pos,lemma,depparse",
 }
 
 

@@ -3,9 +3,11 @@
 A *loader* is any picklable function ``(lang, task) -> model``, and a *model* a function from a text to its
 :class:`Annotation`. Python only calls the model. Numbering, ids, roots, head lookups and feature columns
 are left to :mod:`wordmill.operators.nested`, so every model yields the same tables.
+
+A run with several of the tasks ``pos``, ``morphology`` and ``depparse`` asks for the task ``words`` instead, whose
+model gives tags, features and arcs in one answer.
 """
 
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -59,6 +61,8 @@ class Annotation(NamedTuple):
 Model = Callable[[str], Annotation]
 Loader = Callable[[str, str], Model]
 
+ALL_WORD_TASKS = "words"
+
 _ANSWER_SCHEMA = """
     doc_id string, body string,
     sentences array<array<struct<
@@ -70,29 +74,28 @@ _ANSWER_SCHEMA = """
 # Answers are far larger than their texts, so they are handed back after this much text.
 _CHARS_PER_BATCH = 100_000
 
-# The models that this worker process has loaded, by run and then by language.
-_loaded: dict[str, dict[str, Model]] = {}
+# The models that this worker process has loaded, by run and then by language and task.
+_loaded: dict[str, dict[tuple[str, str], Model]] = {}
 
 
-def annotate_with_model(documents: DataFrame, loader: Loader, task: str) -> DataFrame:
+def annotate_with_model(documents: DataFrame, loader: Loader, task: str, run_id: str) -> DataFrame:
     """One row of ``doc_id, body, sentences, entities`` per document; ``body`` only where there are entities.
 
-    A worker process loads the model of a language when it first meets that language, and keeps it for all
-    its later tasks of this run.
+    A worker process loads the model of a language when it first meets that language, and keeps it, beside those
+    of other tasks, until it meets another ``run_id``.
     """
     ship_package(documents.sparkSession)
     schema = StructType.fromDDL(_ANSWER_SCHEMA)
     row_type = pa.struct(to_arrow_schema(schema))
-    run_id = uuid.uuid4().hex
 
     def annotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = _models_of_run(run_id)
         for group in _by_text_volume(batches):
             answers = []
             for identifier, lang, text in group:
-                if lang not in models:
-                    models[lang] = loader(lang, task)
-                sentences, entities = models[lang](text)
+                if (lang, task) not in models:
+                    models[lang, task] = loader(lang, task)
+                sentences, entities = models[lang, task](text)
                 answers.append((identifier, text if entities else None, sentences, entities))
             yield pa.RecordBatch.from_struct_array(pa.array(answers, row_type))
 

@@ -1,6 +1,7 @@
 """From words, arcs and mentions to the result tables. Every backend ends here."""
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,16 @@ from pyspark.sql.types import StructType
 from wordmill import schemas
 from wordmill.functions.features import feature_value
 from wordmill.functions.keys import word_id
+from wordmill.runtime.storage import materialize
 from wordmill.sources.tables import require_columns
 
+WORD_TASKS = ("pos", "depparse", "morphology")
+
+_WORD_COLUMNS = (
+    *("identifier", "sentence_num", "word_num", "word", "start_char", "end_char"),
+    *("lemma", "upos", "xpos", "feats", "relation", "head_num", "head"),
+)
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Bring rows to a table's column order, types and descriptions.
@@ -55,3 +64,18 @@ def depparse_table(arcs: DataFrame) -> DataFrame:
         columns[f"word_{name}"] = F.col(field)
         columns[f"head_{name}"] = F.col(f"head.{field}")
     return conform(arcs.withColumns(columns), schemas.DEPPARSE)
+
+
+def word_tables(words: DataFrame, tasks: Sequence[str], first_feature_only: bool = False) -> dict[str, DataFrame]:
+    """The tables of some ``WORD_TASKS`` from one annotation, which has to be of arcs if ``depparse`` is among them.
+
+    If several tables need the annotation, it is stored first, so that it is made only once.
+    """
+    makers = {
+        "pos": part_of_speech_table,
+        "depparse": depparse_table,
+        "morphology": partial(morphology_table, first_only=first_feature_only),
+    }
+    if len(tasks) > 1:
+        words = materialize(words.select(*(name for name in _WORD_COLUMNS if name in words.columns)), "words")
+    return {task: makers[task](words) for task in tasks}

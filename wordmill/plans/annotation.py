@@ -39,7 +39,8 @@ class RunReport:
         return self.namespace.read(self.tables[task])
 
     def __str__(self) -> str:
-        written = ", ".join(f"{self.rows_written[task]} rows to {table}" for task, table in self.tables.items())
+        names = {task: self.namespace.full_name(table) for task, table in self.tables.items()}
+        written = ", ".join(f"{self.rows_written[task]} rows to {name}" for task, name in names.items())
         return f"Read {self.documents_read} documents, set {self.rows_set_aside} rows aside, wrote {written}"
 
 
@@ -47,18 +48,19 @@ def run(spark: SparkSession, settings: RunSettings) -> RunReport:
     """Run the tasks over the source and write ``<source>_<backend>_<task's suffix>`` for each.
 
     Unusable rows, records and files go to ``<source>_<backend>_set_aside`` with their reason. All plans are
-    built first, so a missing source, column or resource fails the run before it writes anything.
+    built first, so a missing source, column, resource, catalog or format fails the run before it writes anything.
     """
     backend = make_backend(spark, settings)
     rows = read_source(spark, settings.source)
     documents = clean_documents(rows, None if settings.source.language_column else settings.language)
-    target = Namespace(spark, settings.namespace, settings.location)
+    target = Namespace(spark, settings.namespace, settings.location, settings.catalog, settings.table_format)
     tables = {task: TASKS[task].table_name(settings.source.name, backend.name) for task in settings.tasks}
     write = partial(target.write, mode=settings.write_mode)
     set_aside = partial(write, rejected_rows(rows), f"{settings.source.name}_{backend.name}_set_aside")
 
     def writers(source: DataFrame) -> list[Callable[[], int]]:
-        return [set_aside, *(partial(write, backend.annotate(source, task), name) for task, name in tables.items())]
+        results = backend.annotate_all(source, list(tables))
+        return [set_aside, *(partial(write, results[task], name) for task, name in tables.items())]
 
     if len(tables) == 1:
         read = Observation()
@@ -66,7 +68,6 @@ def run(spark: SparkSession, settings: RunSettings) -> RunReport:
         # When a result turns out empty, Spark may drop the observed part of the plan.
         n_documents = read.get["n"] if counts[-1] else documents.count()
     else:
-        # The cleaned texts are shared, but not their words: making those again costs less than storing them.
         with cached(partition_by(documents, "doc_key")) as shared:
             pending = writers(shared)
             n_documents = shared.count()
@@ -114,11 +115,13 @@ def make_backend(spark: SparkSession, settings: RunSettings) -> Backend:
     resources, model = settings.resources, settings.model
     if isinstance(resources, str):
         resources = Resources(spark, resources)
+    elif resources is None and settings.backend in ("rules", "learned"):
+        resources = Resources.installed(spark)
     match settings.backend:
         case "rules":
             return RulesBackend(resources, settings.split_contractions)
         case "learned":
-            return LearnedBackend(spark, model, resources)
+            return LearnedBackend(spark, model, resources, settings.split_contractions, settings.learned_sentences)
         case "spacy":
             return ModelBackend(partial(load_spacy, package=model), "spacy", first_feature_only=True)
         case "stanza":

@@ -1,14 +1,16 @@
 """The interchangeable annotators. Each turns documents into the result table of a task."""
 
-from dataclasses import dataclass
-from typing import Protocol
+import uuid
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from wordmill.operators import flat, nested, results
 from wordmill.operators.dependencies import attach_heads
 from wordmill.operators.entities import find_mentions
-from wordmill.operators.models import Loader, annotate_with_model
+from wordmill.operators.models import ALL_WORD_TASKS, Loader, annotate_with_model
 from wordmill.operators.segment import expand_contractions, segment_words
 from wordmill.operators.sentiment import score_documents
 from wordmill.operators.tagging import tag_words
@@ -22,16 +24,29 @@ class UnsupportedTaskError(ValueError):
         super().__init__(f"The {backend} backend cannot do the task {task!r}")
 
 
-class Backend(Protocol):
+class Backend(ABC):
     """``name`` becomes part of the result tables' names."""
 
     name: str
 
-    def annotate(self, documents: DataFrame, task: str) -> DataFrame: ...
+    def annotate(self, documents: DataFrame, task: str) -> DataFrame:
+        return self.annotate_all(documents, [task])[task]
+
+    def annotate_all(self, documents: DataFrame, tasks: Sequence[str]) -> dict[str, DataFrame]:
+        """The table of each task. The word tables are cut from a single annotation of the documents."""
+        tables = {task: self._other_table(documents, task) for task in tasks if task not in results.WORD_TASKS}
+        word_tasks = [task for task in results.WORD_TASKS if task in tasks]
+        return tables | (self._word_tables(documents, word_tasks) if word_tasks else {})
+
+    @abstractmethod
+    def _word_tables(self, documents: DataFrame, tasks: Sequence[str]) -> dict[str, DataFrame]: ...
+
+    @abstractmethod
+    def _other_table(self, documents: DataFrame, task: str) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
-class RulesBackend:
+class RulesBackend(Backend):
     """Word lists and rules. Runs wholly in the JVM and needs no model."""
 
     resources: Resources
@@ -44,33 +59,37 @@ class RulesBackend:
             words = expand_contractions(words, self.resources)
         return tag_words(words, self.resources)
 
-    def annotate(self, documents: DataFrame, task: str) -> DataFrame:
+    def _word_tables(self, documents: DataFrame, tasks: Sequence[str]) -> dict[str, DataFrame]:
+        words = self.tagged_words(documents)
+        return results.word_tables(attach_heads(words) if "depparse" in tasks else words, tasks)
+
+    def _other_table(self, documents: DataFrame, task: str) -> DataFrame:
         match task:
             case "ner":
                 return results.entity_table(find_mentions(documents, self.resources))
-            case "pos":
-                return results.part_of_speech_table(self.tagged_words(documents))
-            case "depparse":
-                return results.depparse_table(attach_heads(self.tagged_words(documents)))
-            case "morphology":
-                return results.morphology_table(self.tagged_words(documents))
             case "sentiment":
                 return results.sentiment_table(score_documents(documents, self.resources))
         raise UnsupportedTaskError(self.name, task)
 
 
 @dataclass(frozen=True)
-class ModelBackend:
+class ModelBackend(Backend):
     """A per-document model in Python. ``first_feature_only`` cuts feature values such as ``Int,Rel`` to ``Int``."""
 
     loader: Loader
     name: str = "custom"
     first_feature_only: bool = False
+    run_id: str = field(default_factory=lambda: uuid.uuid4().hex, init=False)
 
-    def annotate(self, documents: DataFrame, task: str) -> DataFrame:
-        if task == "sentiment":
+    def _word_tables(self, documents: DataFrame, tasks: Sequence[str]) -> dict[str, DataFrame]:
+        docs = annotate_with_model(documents, self.loader, tasks[0] if len(tasks) == 1 else ALL_WORD_TASKS, self.run_id)
+        words = nested.explode_arcs(docs) if "depparse" in tasks else nested.explode_words(docs)
+        return results.word_tables(words, tasks, self.first_feature_only)
+
+    def _other_table(self, documents: DataFrame, task: str) -> DataFrame:
+        if task != "ner":
             raise UnsupportedTaskError(self.name, task)
-        return nested_table(annotate_with_model(documents, self.loader, task), task, self.first_feature_only)
+        return nested_table(annotate_with_model(documents, self.loader, task, self.run_id), task)
 
 
 def nested_table(docs: DataFrame, task: str, first_feature_only: bool = False) -> DataFrame:

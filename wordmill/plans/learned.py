@@ -1,71 +1,140 @@
 """Training the models that the tasks need, and running them over a raw corpus."""
 
+import logging
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordmill import schemas
 from wordmill.functions.text import strip_leading_space
 from wordmill.learning.features import treebank_words
+from wordmill.learning.heldout import passage_documents, placed_gold_words, span_scores
 from wordmill.learning.parser import Parser
-from wordmill.learning.spans import EntityRecognizer, tagged_spans
+from wordmill.learning.retokenize import retokenize
+from wordmill.learning.sentiment import SentimentClassifier, rated_evidence, sentiment_evidence
+from wordmill.learning.spans import EntityRecognizer, SentenceSplitter, passage_words, tagged_spans
 from wordmill.learning.words import Inflector, WordAnnotator
 from wordmill.operators import results
 from wordmill.operators.nested import sentence_arcs
-from wordmill.operators.segment import segment_words
-from wordmill.plans.backends import UnsupportedTaskError
+from wordmill.operators.segment import expand_contractions, segment_words
+from wordmill.plans.backends import Backend, UnsupportedTaskError
+from wordmill.runtime.joins import partition_by, spread
+from wordmill.runtime.session import run_together
+from wordmill.runtime.storage import materialize
 from wordmill.sources.resources import Resources
 
-# The models that each task runs, in order, by the name of the folder that each is saved in.
-MODELS = {"words": WordAnnotator, "features": Inflector, "parser": Parser, "entities": EntityRecognizer}
-_MODELS_OF_TASK = {
+# Each model by the name of the folder that it is saved in.
+MODELS = {
+    "sentences": SentenceSplitter,
+    "words": WordAnnotator,
+    "features": Inflector,
+    "entities": EntityRecognizer,
+    "parser": Parser,
+    "sentiment": SentimentClassifier,
+}
+_WORD_MODELS_OF_TASK = {
     "pos": ("words",),
     "morphology": ("words", "features"),
     "depparse": ("words", "parser"),
     "ner": ("entities",),
 }
 
+log = logging.getLogger(__name__)
+
 
 def models_for(tasks: Sequence[str]) -> list[str]:
+    """The models that label words for these tasks, in the order in which they run."""
     for task in tasks:
-        if task not in _MODELS_OF_TASK:
+        if task not in _WORD_MODELS_OF_TASK:
             raise UnsupportedTaskError(LearnedBackend.name, task)
-    return list(dict.fromkeys(name for task in tasks for name in _MODELS_OF_TASK[task]))
+    return [name for name in MODELS if any(name in _WORD_MODELS_OF_TASK[task] for task in tasks)]
+
+
+def train_models(treebank: DataFrame, tasks: Sequence[str], folder: str, learn_sentences: bool = False) -> None:
+    """Learn the models that the tasks need from a treebank's training fold, and save them in ``folder``.
+
+    They learn from the tokens that they will meet in raw text, not from the treebank's own.
+    """
+    spark, names = treebank.sparkSession, models_for(tasks) + (["sentences"] if learn_sentences else [])
+    sentences = materialize(retokenize(spread(treebank.where("fold = 'train'"), "sentence_id")), "treebank")
 
+    def train(name: str) -> None:
+        examples = passage_words(sentences) if name == "sentences" else treebank_words(sentences)
+        MODELS[name].train(examples).save(spark, f"{folder}/{name}")
 
-def train_models(treebank: DataFrame, tasks: Sequence[str], folder: str) -> None:
-    """Learn the models that the tasks need from a treebank's training fold, and save them in ``folder``."""
-    words = treebank_words(treebank.where("fold = 'train'"))
-    for name in models_for(tasks):
-        MODELS[name].train(words).save(treebank.sparkSession, f"{folder}/{name}")
+    run_together(spark, *(partial(train, name) for name in names))
 
 
-class LearnedBackend:
-    """Splits texts by rule and labels the words with the models saved in ``folder``, all in the JVM.
+def train_sentiment(rated_posts: DataFrame, resources: Resources, folder: str) -> None:
+    """Learn the model of the task ``sentiment`` from the training fold of rated posts, and save it in ``folder``."""
+    model = SentimentClassifier.train(rated_evidence(rated_posts.where("fold = 'train'"), resources))
+    model.save(rated_posts.sparkSession, f"{folder}/sentiment")
 
-    A model is read once per run, when a task first needs it, and reaches each executor by broadcast.
+
+def evaluate_on_raw_text(treebank: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Train the whole chain, run it over the rebuilt texts of the test fold, and return its words and their scores.
+
+    The scores are those of :func:`span_scores`. They are logged and stored beside the models.
+    """
+    spark, tasks, held_out = treebank.sparkSession, ["depparse", "ner"], treebank.where("fold = 'test'")
+    train_models(treebank, tasks, folder, learn_sentences=True)
+    backend = LearnedBackend(spark, folder, Resources(spark), learned_sentences=True)
+    words = materialize(backend.labelled_words(passage_documents(held_out), tasks), "predictions")
+    span_scores(words, placed_gold_words(held_out)).write.parquet(f"{folder}/scores")
+    scores = spark.read.parquet(f"{folder}/scores")
+    for score in scores.orderBy("lang", "measure").collect():
+        log.info("%s %s: precision %s, recall %s, F1 %s", *score)
+    return words, scores
+
+
+class LearnedBackend(Backend):
+    """Labels words and documents with the models saved in ``folder``, all in the JVM.
+
+    Sentences are split by rule or, with ``learned_sentences``, by a model. A model is read once per run, when a task
+    first needs it, and reaches each executor by broadcast.
     """
 
     name = "learned"
 
-    def __init__(self, spark: SparkSession, folder: str, resources: Resources):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        resources: Resources,
+        split_contractions: bool = False,
+        learned_sentences: bool = False,
+    ):
         self.resources = resources
+        self.split_contractions = split_contractions
+        self.learned_sentences = learned_sentences
         self._model = cache(lambda name: MODELS[name].load(spark, f"{folder}/{name}"))
 
-    def annotate(self, documents: DataFrame, task: str) -> DataFrame:
-        unused = ["token_num", "opens_sentence"] + ([] if task == "ner" else ["piece"])
-        words = segment_words(documents, self.resources).drop(*unused)
-        for name in models_for([task]):
+    def labelled_words(self, documents: DataFrame, tasks: Sequence[str]) -> DataFrame:
+        """The documents' words with the predictions of the models that the tasks need."""
+        if self.learned_sentences:
+            # Stored, so that numbering a very long document does not compete for memory with the sorts that follow.
+            words = partition_by(materialize(self._model("sentences").segment(documents), "words"), "doc_key")
+        else:
+            words = segment_words(documents, self.resources)
+        if self.split_contractions and "ner" not in tasks:
+            words = expand_contractions(words, self.resources)
+        words = words.drop("token_num", "opens_sentence", "expanded", *([] if "ner" in tasks else ["piece"]))
+        for name in models_for(tasks):
             words = self._model(name).predict(words)
-        match task:
-            case "ner":
-                return results.entity_table(_mentions(words))
-            case "depparse":
-                return results.depparse_table(_arcs(words))
-            case "morphology":
-                return results.morphology_table(words)
-        return results.part_of_speech_table(words)
+        return words
+
+    def _word_tables(self, documents: DataFrame, tasks: Sequence[str]) -> dict[str, DataFrame]:
+        words = self.labelled_words(documents, tasks)
+        return results.word_tables(_arcs(words) if "depparse" in tasks else words, tasks)
+
+    def _other_table(self, documents: DataFrame, task: str) -> DataFrame:
+        if task != "sentiment":
+            return results.entity_table(_mentions(self.labelled_words(documents, [task])))
+        evidence = sentiment_evidence(documents.withColumn("text_sha256", F.sha2("text", 256)), self.resources)
+        labelled = self._model("sentiment").predict(evidence).withColumnRenamed("sentiment", "label")
+        return results.conform(labelled, schemas.LEARNED_SENTIMENT)
 
 
 def _mentions(words: DataFrame) -> DataFrame:
@@ -81,6 +150,8 @@ def _mentions(words: DataFrame) -> DataFrame:
 
 
 def _arcs(words: DataFrame) -> DataFrame:
-    word = F.expr("struct(word_num AS position, word AS form, lemma, int(head) AS head, deprel, start_char, end_char)")
+    labels = [name for name in ("lemma", "upos", "xpos", "feats", "deprel") if name in words.columns]
+    form, head = F.col("word").alias("form"), F.col("head").cast("int").alias("head")
+    word = F.struct(F.col("word_num").alias("position"), form, head, "start_char", "end_char", *labels)
     in_order = F.sort_array(F.collect_list(word)).alias("words")
     return sentence_arcs(words.groupBy("doc_key", "sentence_num", "identifier").agg(in_order))

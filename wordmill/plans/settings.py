@@ -40,9 +40,11 @@ class Source:
 class RunSettings:
     """The settings of a run, checked when they are made.
 
-    ``resources`` (a folder or :class:`Resources`) is needed by the backends ``rules`` and ``learned``.
-    ``model`` is a loader for ``custom``, the folder of a saved model for ``learned``, and optionally a
-    package name for ``spacy`` and ``stanza``. ``location`` is where a new ``namespace`` is stored.
+    The backends ``rules`` and ``learned`` take ``resources``, a folder or :class:`Resources`, and otherwise use the
+    stored language pack. ``model`` is a loader for ``custom``, the folder of saved models for ``learned``, and
+    optionally a package name for ``spacy`` and ``stanza``. With ``learned_sentences``, a model places the sentence
+    borders. The result tables have the ``table_format`` and lie in the ``namespace`` of the ``catalog``, by default
+    the current one; ``location`` is where a new namespace is stored.
     """
 
     source: Source
@@ -54,7 +56,10 @@ class RunSettings:
     resources: str | Resources | None = None
     model: str | Loader | None = None
     split_contractions: bool = False
+    learned_sentences: bool = False
     write_mode: str = "append"
+    catalog: str | None = None
+    table_format: str = "parquet"
 
     def __post_init__(self):
         if isinstance(self.tasks, str) or not self.tasks:
@@ -64,8 +69,10 @@ class RunSettings:
                 raise ValueError(f"Unknown task {task!r}; choose from {', '.join(TASKS)}")
         if self.backend not in BACKENDS:
             raise ValueError(f"Choose exactly one backend out of {', '.join(BACKENDS)}, not {self.backend!r}")
-        if self.backend in ("rules", "learned") and self.resources is None:
-            raise ValueError(f"The {self.backend} backend needs resources")
+        if self.split_contractions and self.backend not in ("rules", "learned"):
+            raise ValueError(f"The {self.backend} backend leaves contractions to its model")
+        if self.learned_sentences and self.backend != "learned":
+            raise ValueError("Only the learned backend has learned sentence borders")
         if self.backend in ("learned", "custom") and self.model is None:
             raise ValueError(f"The {self.backend} backend needs a model")
         if not self.language:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.learning.features import treebank_words
+from wordmill.learning.language_pack import build_language_pack
 from wordmill.operators.documents import UNDETERMINED_LANGUAGE, clean_documents, unique_documents
 from wordmill.operators.tagging import tag_words
 from wordmill.plans.annotation import read_source
@@ -55,6 +56,13 @@ def rule_tagged_treebank(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_words(words.drop("lemma", "xpos", "feats"), Resources(spark, data_dir), capitalized_nouns=())
 
 
+def language_pack(spark: SparkSession, data_dir: str) -> str:
+    """Build a language pack from the hand-annotated tables, in a new folder."""
+    folder = scratch_folder(spark, "language-pack")
+    build_language_pack(read_table(spark, data_dir, "treebank"), read_table(spark, data_dir, "rated_posts"), folder)
+    return folder
+
+
 def folder_of_files(spark: SparkSession, data_dir: str, table: str) -> str:
     """Unpack a table of CSV files into a new folder."""
     folder = scratch_folder(spark, "files")

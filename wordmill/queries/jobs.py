@@ -1,6 +1,7 @@
 """Whole annotation jobs. Each appends to its table and returns the rows read back from it."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,11 @@ from wordmill.plans.backends import ModelBackend
 from wordmill.plans.settings import RunSettings, Source
 from wordmill.queries import inputs
 from wordmill.runtime.joins import spread
+from wordmill.runtime.session import changed_settings
 from wordmill.runtime.storage import materialize
 from wordmill.schemas import TASKS
 from wordmill.sources.catalog import Namespace
+from wordmill.sources.resources import LANGUAGE_PACK_SETTING
 from wordmill.sources.tables import read_table
 
 
@@ -82,6 +85,42 @@ def configured_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(size_of, report.tables))
 
 
+def run_with_language_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five tasks over the posts given only their language, and how often each table has each label."""
+    target = Namespace.scratch(spark)
+    settings = RunSettings(inputs.posts_source(data_dir), list(TASKS), target.name, target.location, language="en")
+    with changed_settings(spark, {LANGUAGE_PACK_SETTING: inputs.language_pack(spark, data_dir)}):
+        report = run(spark, settings)
+    labels = {
+        "ner": "type",
+        "pos": "upos",
+        "depparse": "CASE sign(bigint(head_num) - word_num) WHEN -1 THEN 'before' WHEN 1 THEN 'after' ELSE 'self' END",
+        "morphology": "coalesce(features_Number, 'none')",
+        "sentiment": "label",
+    }
+    rows = (report.read(task).select(F.lit(task), F.expr(label), "identifier") for task, label in labels.items())
+    return (
+        reduce(DataFrame.union, rows)
+        .toDF("task", "label", "identifier")
+        .groupBy("task", "label")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("identifier").alias("n_identifiers"))
+    )
+
+
+def publish_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entity table of the posts, published as Parquet, ORC and JSON, with the format that the catalog records."""
+    source, catalog = inputs.posts_source(data_dir), spark.catalog.currentCatalog()
+
+    def publish(table_format: str) -> DataFrame:
+        target = Namespace.scratch(spark)
+        settings = RunSettings(source, ["ner"], target.name, target.location, resources=data_dir)
+        report = run(spark, replace(settings, catalog=catalog, table_format=table_format))
+        recorded = report.namespace.recorded_format(report.tables["ner"])
+        return report.read("ner").select(F.lit(recorded).alias("table_format"), "*")
+
+    return reduce(DataFrame.unionByName, map(publish, ("parquet", "orc", "json")))
+
+
 def rerun_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the entity table after appending the same run twice, and after replacing it."""
     target = Namespace.scratch(spark)

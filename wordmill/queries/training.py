@@ -1,21 +1,22 @@
 """Learning resources and models from the hand-annotated tables, and predicting their held-out rows."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wordmill.learning import lexicon, topics
+from wordmill.learning import language_pack, lexicon, topics
 from wordmill.learning.corrections import learn_corrections
 from wordmill.learning.features import treebank_words
 from wordmill.learning.learners import LearnedModel, train_and_evaluate
 from wordmill.learning.parser import Parser
-from wordmill.learning.sentiment import SentimentClassifier, sentiment_evidence
+from wordmill.learning.sentiment import SentimentClassifier, rated_evidence
 from wordmill.learning.spans import EntityRecognizer, SentenceSplitter, passage_words
 from wordmill.learning.words import Inflector, Lemmatizer, Tagger
-from wordmill.operators.documents import drop_null_text
 from wordmill.plans.annotation import run
-from wordmill.plans.learned import train_models
-from wordmill.plans.settings import RunSettings
+from wordmill.plans.learned import evaluate_on_raw_text, train_models, train_sentiment
+from wordmill.plans.settings import RunSettings, Source
 from wordmill.queries import inputs
-from wordmill.runtime.storage import materialize, scratch_folder
+from wordmill.runtime.storage import scratch_folder
 from wordmill.sources.catalog import Namespace
 from wordmill.sources.resources import Resources
 from wordmill.sources.tables import read_table, table_path
@@ -46,6 +47,11 @@ def build_suffix_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexicon.build_suffix_table(_words(spark, data_dir).where("fold = 'train'"))
 
 
+def build_language_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of a language pack that is derived from the training sentences and rated posts, and stored."""
+    return language_pack.list_entries(Resources(spark, inputs.language_pack(spark, data_dir)))
+
+
 def learn_tag_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten ordered rules per language that correct the rule tagger."""
     return learn_corrections(inputs.rule_tagged_treebank(spark, data_dir).where("fold = 'train'"))
@@ -85,18 +91,21 @@ def learn_sentence_splitter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted sentiment of each held-out post."""
-    rated = read_table(spark, data_dir, "rated_posts").withColumnsRenamed({"rating_id": "doc_key", "message": "text"})
-    evidence = materialize(sentiment_evidence(drop_null_text(rated), Resources(spark, data_dir)), "evidence")
+    evidence = rated_evidence(read_table(spark, data_dir, "rated_posts"), Resources(spark, data_dir))
     predictions = _held_out(SentimentClassifier, evidence)
     return predictions.selectExpr("doc_key AS rating_id", "sentiment AS predicted_sentiment")
 
 
+def _run_saved(spark: SparkSession, data_dir: str, folder: str, task: str, source: Source, **more: bool) -> DataFrame:
+    target = Namespace.scratch(spark)
+    settings = RunSettings(source, [task], target.name, target.location, "learned", resources=data_dir, model=folder)
+    return run(spark, replace(settings, **more)).read(task)
+
+
 def _run_learned(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
-    folder, target = scratch_folder(spark, "model"), Namespace.scratch(spark)
+    folder = scratch_folder(spark, "model")
     train_models(read_table(spark, data_dir, "treebank").where("lang = 'en'"), [task], folder)
-    source = inputs.posts_source(data_dir)
-    settings = RunSettings(source, [task], target.name, target.location, "learned", resources=data_dir, model=folder)
-    return run(spark, settings).read(task)
+    return _run_saved(spark, data_dir, folder, task, inputs.posts_source(data_dir))
 
 
 def tag_with_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +128,33 @@ def find_entities_with_learned_model(spark: SparkSession, data_dir: str) -> Data
     return _run_learned(spark, data_dir, "ner")
 
 
+def segment_with_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part-of-speech table of the posts, each in its language, with learned borders and split contractions."""
+    folder = scratch_folder(spark, "model")
+    train_models(read_table(spark, data_dir, "treebank"), ["pos"], folder, learn_sentences=True)
+    source = inputs.posts_source(data_dir, "lang")
+    return _run_saved(spark, data_dir, folder, "pos", source, split_contractions=True, learned_sentences=True)
+
+
+def sentiment_with_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment of each post, from a classifier learned on the hand-rated training posts."""
+    folder = scratch_folder(spark, "model")
+    train_sentiment(read_table(spark, data_dir, "rated_posts"), Resources(spark, data_dir), folder)
+    return _run_saved(spark, data_dir, folder, "sentiment", inputs.posts_source(data_dir))
+
+
+def annotate_heldout_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of the held-out raw texts, as the learned splitter, tagger, parser and recognizer see them."""
+    words, _ = evaluate_on_raw_text(read_table(spark, data_dir, "treebank"), scratch_folder(spark, "model"))
+    return words.selectExpr(
+        "doc_key AS passage_id",
+        *("start_char", "end_char", "word", "sentence_num", "word_num", "upos"),
+        "if(head = 0, word_num, head) AS head_num",
+        "if(head = 0, 'ROOT', deprel) AS relation",
+        "entity_tag",
+    )
+
+
 def lemma_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parsed document's mix of ten topics, learned from the noun lemmas."""
     return topics.lemma_topics(inputs.parsed_docs(spark, data_dir, "lemma", "upos"))

@@ -99,6 +99,14 @@ SENTIMENT = StructType(
     ]
 )
 
+LEARNED_SENTIMENT = StructType(
+    [
+        _IDENTIFIER,
+        _text("text_sha256", "SHA-256 of the text in hexadecimal, which tells two texts of one identifier apart"),
+        _text("label", "positive, negative or neutral, as the classifier judges the whole text"),
+    ]
+)
+
 ENTITIES_WITH_ORIGIN = StructType([*ENTITIES, _text("origin", "The backend or load that the row came from")])
 
 SET_ASIDE = StructType(

@@ -6,6 +6,8 @@ import uuid
 from threading import Lock
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,11 +16,15 @@ from wordmill.runtime.storage import SharedPath, scratch_folder
 
 WRITE_MODES = ("append", "overwrite")
 
+_OWN_CATALOG = "spark_catalog"
+_BUILT_IN_FORMATS = ("parquet", "orc", "json")
+_LOSSY_FORMATS = ("csv", "text", "xml")
+
 log = logging.getLogger(__name__)
 
 
 class SchemaMismatchError(ValueError):
-    """Rows do not have the columns and types of the table they are meant for."""
+    """Rows do not have the columns, types or format of the table they are meant for."""
 
 
 def check_name(name: str, what: str) -> str:
@@ -33,16 +39,26 @@ def check_write_mode(mode: str) -> None:
 
 
 class Namespace:
-    """A catalog namespace of Parquet tables. It and its tables are created by the first write to them.
+    """A namespace of result tables in one format. It and its tables are created by the first write to them.
 
-    Each table lies in a folder of its name below the namespace's location. Files that an earlier
-    application left there are taken over, so appending works without a lasting metastore too.
+    The ``catalog`` defaults to the session's current one. In Spark's own catalog, each table lies in a folder of its
+    name below the namespace's location. Files that an earlier application left there are taken over, so appending
+    works without a lasting metastore too. Any other catalog places its tables itself.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        location: str | None = None,
+        catalog: str | None = None,
+        table_format: str = "parquet",
+    ):
         self.spark = spark
         self.name = check_name(name, "namespace")
         self.location = location
+        self.catalog = _known_catalog(spark, catalog or spark.catalog.currentCatalog())
+        self.table_format = _known_format(spark, table_format)
         self._creating = Lock()
 
     @classmethod
@@ -62,6 +78,8 @@ class Namespace:
         name = self._qualified(table)
         if self.spark.catalog.tableExists(name):
             _require_same_columns(rows.schema, self.read(table).schema, name)
+            if (recorded := self.recorded_format(table)) != self.table_format:
+                raise SchemaMismatchError(f"{name} has the format {recorded}, not {self.table_format}")
         else:
             self._create(table, rows.schema)
         written = Observation()
@@ -70,26 +88,54 @@ class Namespace:
         log.info("Wrote %d rows of %d columns to %s (%s)", n_rows, len(rows.schema), name, mode)
         return n_rows
 
+    def full_name(self, table: str) -> str:
+        return f"{self.catalog}.{self.name}.{table}"
+
+    def recorded_format(self, table: str) -> str:
+        """The format that the catalog has on record for a table, in lower case."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._qualified(table)}").collect()
+        return {row.col_name: row.data_type for row in details}.get("Provider", self.table_format).lower()
+
     def _qualified(self, table: str) -> str:
-        return f"`{self.name}`.`{check_name(table, 'table')}`"
+        return f"`{self.catalog}`.`{self.name}`.`{check_name(table, 'table')}`"
 
-    def _stored_location(self) -> str:
-        """Create the namespace if it is absent, and tell where it lies."""
-        name = f"`{self.name}`"
+    def _create(self, table: str, schema: StructType) -> None:
+        name, path = f"`{self.catalog}`.`{self.name}`", None
         with self._creating:
             if self.location:
                 location = SharedPath(self.spark, self.location).uri
                 self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION :location", {"location": location})
             else:
                 self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name}")
-        return unquote(self.spark.catalog.getDatabase(name).locationUri)
+        if self.catalog == _OWN_CATALOG:
+            path = f"{unquote(self.spark.catalog.getDatabase(name).locationUri)}/{table.lower()}"
+            self._check_left_files(path, schema)
+        self.spark.catalog.createTable(self._qualified(table), path, self.table_format, schema)
 
-    def _create(self, table: str, schema: StructType) -> None:
-        path = f"{self._stored_location()}/{table.lower()}"
+    def _check_left_files(self, path: str, schema: StructType) -> None:
         SharedPath(self.spark, path).make_folder()
-        if SharedPath(self.spark, f"{path}/*.parquet").has_matches():
-            _require_same_columns(schema, self.spark.read.parquet(path).schema, path)
-        self.spark.catalog.createTable(self._qualified(table), path, "parquet", schema)
+        # JSON files do not record their columns' types.
+        if self.table_format != "json" and SharedPath(self.spark, f"{path}/part-*").has_matches():
+            _require_same_columns(schema, self.spark.read.load(path, self.table_format).schema, path)
+
+
+def _known_catalog(spark: SparkSession, catalog: str) -> str:
+    if check_name(catalog, "catalog") != _OWN_CATALOG and not spark.conf.get(f"spark.sql.catalog.{catalog}", None):
+        raise ValueError(f"The session has no catalog {catalog!r}")
+    return catalog
+
+
+def _known_format(spark: SparkSession, table_format: str) -> str:
+    table_format = check_name(table_format, "format").lower()
+    if table_format in _LOSSY_FORMATS:
+        raise ValueError(f"A table in the format {table_format} would not keep all texts; export to CSV instead")
+    if table_format not in _BUILT_IN_FORMATS:
+        try:
+            sources = spark._jvm.org.apache.spark.sql.execution.datasources.DataSource
+            sources.lookupDataSource(table_format, spark._jsparkSession.sessionState().conf())
+        except (Py4JJavaError, AnalysisException) as error:
+            raise ValueError(f"The session has no table format {table_format!r}") from error
+    return table_format
 
 
 def _require_same_columns(given: StructType, stored: StructType, target: str) -> None:

@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.text import split_words
 from wordmill.runtime.joins import can_broadcast
+from wordmill.runtime.storage import SharedPath
 from wordmill.sources.tables import declared_schema, read_table, require_columns
 
 RESOURCE_NAMES = ("lexicon", "suffix_rules", "cue_words", "gazetteer", "polarity")
+LANGUAGE_PACK_SETTING = "spark.wordmill.languagePack"
+
+
+def language_pack_folder(spark: SparkSession) -> str:
+    """Where runs that are given no resources find them: by default ``language_pack`` in the warehouse folder."""
+    return spark.conf.get(LANGUAGE_PACK_SETTING, None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/language_pack"
 
 
 class Resources:
@@ -28,6 +35,14 @@ class Resources:
         self._folder = folder
         self._tables = tables
 
+    @classmethod
+    def installed(cls, spark: SparkSession) -> "Resources":
+        """The pack in the :func:`language_pack_folder`. A document's language picks its rows."""
+        folder = language_pack_folder(spark)
+        if not SharedPath(spark, folder).exists():
+            raise FileNotFoundError(f"The run needs resources: name them, or build a language pack in {folder}")
+        return cls(spark, folder)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             if self._folder is None:
