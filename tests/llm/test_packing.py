@@ -19,7 +19,7 @@ from wordmill.llm.packing import assemble_sequences, pack_documents, place_piece
 from wordmill.llm.queries import sequence_packing, standard_tokenizer
 from wordmill.llm.tokens import Encoder
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000.,'sé5😀à", "  ", "word", "'ll", "...", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000.,'sé5😀à×í", "  ", "word", "'ll", "...", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +80,7 @@ def test_odd_long_and_repeated_documents_over_several_shards(spark, tokenizer):
     pieces = pack_documents(docs, standard_tokenizer(), 64, shard_documents=100).cache()
     assert_rows(pieces.drop("sequence_id", "offset"), pieces_of(tokenizer, rows, 64))
     assert fill_of(pieces.select("sequence_id", "offset", "length").collect(), 64) > 0.98
-    assert rows_of(pieces) == rows_of(pack_documents(docs.repartition(3), standard_tokenizer(), 64, shard_documents=100))
+    assert_rows(pack_documents(docs.repartition(3), standard_tokenizer(), 64, shard_documents=100), rows_of(pieces))
 
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(pieces).collect()}
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in pieces.collect())

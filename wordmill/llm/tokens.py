@@ -1,8 +1,11 @@
 """Token ids of a batch of texts, from a ``tokenizers`` file."""
 
 import json
+import re
+import struct
+from codecs import charmap_decode
 from functools import lru_cache
-from itertools import pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +16,22 @@ from wordmill.llm.batches import SPACE, binaries, bytes_of, is_blank
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_CHUNKS = 600_000
-_CHUNKS_PER_CALL = 2_000
+_LONGEST_REMEMBERED = 64
+# An optional space and letters of ASCII or Latin-1, in UTF-8.
+_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7])++")
 # The last two bytes of the white space characters beyond ASCII.
 _WIDE_BLANK_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
 
+def _byte_alphabet() -> str:
+    """How byte-level vocabularies spell bytes: visible Latin-1 as itself, the others from U+0100 on."""
+    spare = map(chr, count(0x100))
+    return "".join(byte if byte.isprintable() and byte != " " else next(spare) for byte in map(chr, range(0x100)))
+
+
+_BYTE_ALPHABET = _byte_alphabet()
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives without special tokens added, but encodes a recurring word only once.
 
@@ -29,6 +43,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._by_word = _encodes_word_by_word(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
 
@@ -48,20 +63,23 @@ class Encoder:
         return ids.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
     def _encode_chunks(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_CHUNKS:
-            self._known.clear()
-        chunks = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, chunks))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for at in range(0, len(new), _CHUNKS_PER_CALL):
-            places = new[at : at + _CHUNKS_PER_CALL]
-            words = [chunks[place].decode(errors="replace") for place in places]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-            for place, (start, end) in zip(places, pairwise(offsets.tolist()), strict=True):
-                encoded[place] = self._known[chunks[place]] = ids[start:end]
-        return pa.array(encoded, pa.large_binary())
+        # Frequent words were met early, so the latest are forgotten first.
+        while len(self._known) > _REMEMBERED_CHUNKS:
+            self._known.popitem()
+        known, encode_new = self._known.get, self._encode_new
+        chunks = distinct.to_numpy(zero_copy_only=False)
+        return pa.array([known(chunk) or encode_new(chunk) for chunk in chunks], pa.large_binary())
+
+    def _encode_new(self, chunk: bytes) -> bytes:
+        if _LATIN_WORD.fullmatch(chunk):
+            # There is nothing to split, and the model alone is three times as fast as the whole tokenizer.
+            ids = [token.id for token in self._model.tokenize(charmap_decode(chunk, "strict", _BYTE_ALPHABET)[0])]
+        else:
+            ids = self._tokenizer.encode(chunk.decode(errors="replace"), add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(chunk) <= _LONGEST_REMEMBERED:
+            self._known[chunk] = packed
+        return packed
 
 
 @lru_cache(maxsize=1)
@@ -82,7 +100,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
 def _encodes_word_by_word(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     reaches_across_words = (
-        token.get("rstrip") or token.get("single_word") or any(mark in token["content"] for mark in " \t\n\v\f\r.,")
+        token.get("rstrip") or token.get("single_word") or not re.fullmatch(r"<[^\s.,]*>", token["content"])
         for token in definition.get("added_tokens") or []
     )
     return (
