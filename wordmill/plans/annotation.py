@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +66,7 @@ def run(spark: SparkSession, settings: RunSettings) -> RunReport:
     if len(tables) == 1:
         read = Observation()
         counts = run_together(spark, *writers(documents.observe(read, F.count("*").alias("n"))))
-        # When a result turns out empty, Spark may drop the observed part of the plan.
-        n_documents = read.get["n"] if counts[-1] else documents.count()
+        n_documents = (_observed_count(read) if counts[-1] else None) or documents.count()
     else:
         with cached(partition_by(documents, "doc_key")) as shared:
             pending = writers(shared)
@@ -129,6 +129,14 @@ def make_backend(spark: SparkSession, settings: RunSettings) -> Backend:
     return ModelBackend(pkgutil.resolve_name(model) if isinstance(model, str) else model)
 
 
+def _observed_count(observation: Observation) -> int | None:
+    """None if the first job over the observed rows had an empty result, for which Spark drops that part of the plan."""
+    try:
+        return observation.get["n"]
+    except Py4JJavaError:
+        return None
+
+
 def _logged(report: RunReport) -> RunReport:
     log.info("%s", report)
     return report
