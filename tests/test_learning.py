@@ -9,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import write_table
-from tests.helpers import assert_rows, documents, frame, rows_of, run_sql
-from wordmill.learning.learners import Classifier
+from tests.helpers import assert_rows, documents, frame, rows_of, run_sql, settings
+from wordmill.learning.learners import BackoffTable, Classifier
 from wordmill.learning.spans import passage_words
 from wordmill.learning.topics import lemma_topics
 from wordmill.plans.backends import RulesBackend
 from wordmill.plans.learned import LearnedBackend, train_models
 from wordmill.queries import inputs, training
 from wordmill.queries.sql import read_sql
+from wordmill.runtime.joins import BROADCAST_LIMIT_SETTING
 from wordmill.sources.tables import declared_schema, read_table
 
 
@@ -185,6 +186,15 @@ def test_a_feature_that_was_seen_once_still_counts(spark):
     assert Classifier.train(examples).predict(examples, "guess").where("guess != label").isEmpty()
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
+def test_the_first_known_template_answers_whatever_the_size_of_the_table(spark, broadcast_limit):
+    table = BackoffTable(frame(spark, [("0\twas", "AUX"), ("1\ts", "NOUN")], "feature string, label string"))
+    words = frame(spark, enumerate(["was", "was", "dogs", "x"]), "doc_key bigint, word string")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        tagged = table.predict(words, ["word", "right(word, 1)"], "upos")
+    assert_rows(tagged, [(0, "was", "AUX"), (1, "was", "AUX"), (2, "dogs", "NOUN"), (3, "x", None)])
+
+
 def test_learned_tags_over_the_corpus(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     table = training.tag_with_learned_model(spark, data_dir)
@@ -278,5 +288,5 @@ def test_a_document_of_rare_nouns_gets_a_real_mix(spark):
         {"doc_id": doc_id, "sentences": [[{"lemma": lemma, "upos": "NOUN"} for lemma in bag]]}
         for doc_id, bag in enumerate(bags)
     ]
-    mixes = lemma_topics(frame(spark, rows, declared_schema("parsed_docs")), n_topics=2, n_features=32, passes=5)
+    mixes = lemma_topics(frame(spark, rows, declared_schema("parsed_docs")), n_topics=2, passes=5)
     assert mixes.where("doc_id = 5").agg(F.max("weight")).first()[0] > 0.9

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.arrays import once
 from wordmill.learning.features import feature, feature_array
-from wordmill.runtime.joins import lookup
+from wordmill.runtime.joins import can_broadcast, lookup
 from wordmill.runtime.session import run_together
 from wordmill.runtime.storage import SharedPath, materialize
 
@@ -106,6 +106,8 @@ class BackoffTable:
 
     def predict(self, rows: DataFrame, templates: Sequence[str], column: str) -> DataFrame:
         """Add ``column``; null where no template's feature is known."""
+        if not can_broadcast(self.table):
+            return self._predict_by_case(rows, templates, column)
         known = self.table.selectExpr("feature", "label AS found")
         rows = rows.withColumn(column, F.lit(None).cast("string"))
         for number, template in enumerate(templates):
@@ -114,6 +116,19 @@ class BackoffTable:
             rows = answered.withColumn(column, F.coalesce(column, "found")).drop("feature", "found")
         return rows.withColumn(column, once(F.col(column)))
 
+    def _predict_by_case(self, rows: DataFrame, templates: Sequence[str], column: str) -> DataFrame:
+        """A large table answers each distinct combination of features, so rows are joined once, not per template."""
+        rows = materialize(rows.withColumn("case", feature_array(templates)), "cases")
+        answers = (
+            rows.select("case")
+            .distinct()
+            .select("case", F.posexplode("case").alias("rank", "feature"))
+            .transform(lookup, self.table, ["feature"], "inner", salt_by=["case"])
+            .groupBy("case")
+            .agg(F.min_by("label", "rank").alias(column))
+        )
+        return lookup(rows, materialize(answers, "answers"), ["case"], salt_by=["doc_key"]).drop("case")
+
     def save(self, spark: SparkSession, folder: str) -> None:
         self.table.write.parquet(folder)
 

@@ -51,7 +51,9 @@ def lookup(
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     has_key = reduce(and_, (F.col(key).isNotNull() for key in on))
     # Both sides must hash alike, also where the join would widen a key's type.
-    slot = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in on)), n_partitions * _SLOTS_PER_PARTITION)
+    alike = {name for name, _ in set(rows.dtypes) & set(table.dtypes)}
+    hashed = F.xxhash64(*(F.col(key) if key in alike else F.col(key).cast("string") for key in on))
+    slot = F.pmod(hashed, n_partitions * _SLOTS_PER_PARTITION)
     hot = F.broadcast(_hot_slots(rows.where(has_key).select(slot.alias("_slot")), n_partitions))
     n_salts = F.coalesce("_n_salts", F.lit(1))
 
@@ -70,12 +72,15 @@ def _hot_slots(slots: DataFrame, n_partitions: int) -> DataFrame:
     return counts.select("_slot", F.ceil(F.col("count") / fair_share).alias("_n_salts")).where("_n_salts > 1")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of an input too small to be scanned in parallel. Large inputs do not move."""
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Give every core a share, by ``key`` or in turn, of an input too small to be scanned in parallel.
+
+    Large inputs do not move.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if stored_bytes(rows) >= cores * _SCAN_BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores, key)
+    return rows.repartition(cores, *key)
 
 
 def partition_by(rows: DataFrame, key: str) -> DataFrame:
