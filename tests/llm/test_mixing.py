@@ -21,7 +21,8 @@ def corpus() -> list[tuple]:
 
 def test_targets_are_capped_and_met_within_half_a_document(spark):
     rows = corpus()
-    plan = plan_mix(with_clashing_columns(frame(spark, rows, SCHEMA)), repeating_weights([1, 2, 3]), fan_in=16).collect()
+    docs = with_clashing_columns(frame(spark, rows, SCHEMA))
+    plan = plan_mix(docs, repeating_weights([1, 2, 3]), fan_in=16).collect()
     assert Counter(row[:3] for row in plan) == Counter(rows)
     assert all(row.size == len(words_of(row.text)) and row.key == "clash" for row in plan)
 

@@ -17,7 +17,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     rng = random.Random(0)
     clean = [f"{prose(rng, rng.randint(40, 120))}\n{FOOTER}" for _ in range(200)] + [prose(rng, 30_000)]
     texts = [*clean, clean[7], f"{clean[200]} more", *(junk(rng, kind) for kind in range(45)), *ODD_TEXTS[:3]]
-    rows = [(n, text, None, [None, "a", "a", "a"][n % 4], text and len(text) or 0) for n, text in enumerate(texts)]
+    rows = [(n, text, None, ["a", None, "a", "a"][n % 4], len(text or "")) for n, text in enumerate(texts)]
     results = [with_clashing_columns(frame(spark, [*rows, rows[9], (None, prose(rng, 90), "en", "a", None)], SCHEMA))]
     for _, stage in STAGES:
         results.append(materialize(stage(spark, results[-1], str(tmp_path)), "stage"))
@@ -28,7 +28,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert results[2].where(F.col("text").contains(FOOTER)).count() == 1
     assert results[2].where("n_chars != length(text)").isEmpty()
     assert distinct == Counter([*range(201), None])
-    assert all(mixed[n] >= 1 for n in range(0, 201, 4)) and set(mixed) < set(distinct)
+    assert all(mixed[n] >= 1 for n in range(1, 201, 4)) and set(mixed) < set(distinct)
     assert Counter(row.doc_id for row in results[-1].where("piece = 0").collect()) == mixed
 
 

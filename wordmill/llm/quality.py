@@ -15,6 +15,7 @@ from wordmill.llm.weak_labels import LABELLERS, Labeller, LabelModel, TextProfil
 from wordmill.runtime.joins import spread
 from wordmill.runtime.session import ship_package
 
+_DRAWS = 1 << 62
 _LONGEST_SHAPE = 12
 _EXAMPLES = "draw long, good double, slots array<int>, shares array<float>"
 _PENALTY = 0.02
@@ -100,12 +101,19 @@ def drop_low_quality(
 
 
 def _sample(texts: DataFrame, sample_size: int, n_texts: int) -> DataFrame:
-    """The distinct texts with the smallest ``draw``. Only these hashes are ranked, so no task gets all the texts."""
-    drawn = texts.withColumn("draw", F.xxhash64("text"))
-    if n_texts > sample_size:
-        smallest = drawn.select("draw").distinct().orderBy("draw").limit(sample_size)
-        drawn = drawn.where(F.col("draw") <= smallest.agg(F.max("draw")).first()[0])
-    return drawn.distinct()
+    """The distinct texts with the smallest ``draw``, a hash.
+
+    Only the hashes in a range that should hold twice the sample are ranked. Where copies leave too few, it widens.
+    """
+    drawn = texts.withColumn("draw", F.pmod(F.xxhash64("text"), _DRAWS))
+    reach = last_draw = min(2 * sample_size * _DRAWS // n_texts, _DRAWS)
+    while n_texts > sample_size:
+        smallest = drawn.select("draw").where(F.col("draw") <= reach).distinct().orderBy("draw").limit(sample_size)
+        n_found, last_draw = smallest.agg(F.count("*"), F.max("draw")).first()
+        if n_found == sample_size or reach == _DRAWS:
+            break
+        reach = min(16 * reach, _DRAWS)
+    return drawn.where(F.col("draw") <= last_draw).distinct()
 
 
 def _fit_scorer(examples: pa.RecordBatch, n_features: int) -> tuple[np.ndarray, float]:

@@ -58,8 +58,8 @@ def near_duplicate_groups(
     Documents are linked if their :func:`fingerprint` differs in at most ``max_distance`` bits. No link is missed.
 
     Equal fingerprints are merged first, so copies cost one row. The rest are split by their Hamming distance from
-    vantage points (Yianilos, 1993) into shards of about ``shard_rows``. The top of the tree is fitted on 32
-    sampled fingerprints per shard; that affects balance only. A fingerprint lives in one shard and visits those
+    vantage points (Yianilos, 1993) into shards of about ``shard_rows``. The top of the tree is fitted on some
+    32 sampled fingerprints per shard; that affects balance only. A fingerprint lives in one shard and visits those
     that the triangle inequality cannot rule out, where the tree goes on. Shards report a spanning forest of their
     links, never all pairs.
 
@@ -99,9 +99,10 @@ def close_links(nodes: DataFrame, max_distance: int, shard_rows: int) -> DataFra
     ship_package(spark)
     n_nodes = nodes.count()
     n_shards = max(-(-n_nodes // shard_rows), min(spark.sparkContext.defaultParallelism, n_nodes // _FEWEST_PER_SHARD))
-    sample = nodes.select("node").orderBy(F.xxhash64("node")).limit(n_shards * _SAMPLE_PER_SHARD).toArrow()
-    numbers = count()
-    trees = [build_tree(_unsigned(sample["node"]), half, max_distance, _SAMPLE_PER_SHARD, numbers) for half in _HALVES]
+    n_sampled = n_shards * _SAMPLE_PER_SHARD if n_shards > 1 else 0
+    drawn = nodes.select("node").where(F.pmod(F.xxhash64("node"), max(n_nodes, 1)) < n_sampled)
+    sample, numbers = np.sort(_unsigned(drawn.toArrow()["node"])), count()
+    trees = [build_tree(sample, half, max_distance, _SAMPLE_PER_SHARD, numbers) for half in _HALVES]
     return (
         nodes.select("node")
         .mapInArrow(partial(_route, trees=trees), "shard int, half int, node long, is_home boolean")

@@ -222,7 +222,9 @@ class WarcWriter(source.DataSourceArrowWriter):
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(path, safe=":/@?=&")) if ":/" in path else (fs.LocalFileSystem(), path)
+    if ":/" not in path:
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@?=&"))
 
 
 def _draft(name: str) -> str:
