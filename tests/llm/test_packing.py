@@ -19,7 +19,7 @@ from wordmill.llm.packing import assemble_sequences, pack_documents, place_piece
 from wordmill.llm.queries import sequence_packing, standard_tokenizer
 from wordmill.llm.tokens import Encoder
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000.,'sé5😀à×í", "  ", "word", "'ll", "...", "<|endoftext|>"]
+FRAGMENTS = [*" $\n\t\r\x0b\x1c\x85\u00a0\u2003\u3000.,'sé5😀à×í", "  ", "word", "'ll", "...", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -2,23 +2,27 @@
 
 import json
 import re
-import struct
+import string
 from codecs import charmap_decode
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from wordmill.llm.batches import SPACE, binaries, bytes_of, is_blank
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_CHUNKS = 600_000
-_LONGEST_REMEMBERED = 64
-# An optional space and letters of ASCII or Latin-1, in UTF-8.
-_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[^\x97\xb7])++")
+_REMEMBERED_BYTES = 4 * 1024 * 1024
+_WORDS_AT_ONCE = 16
+_LATIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
+_LETTERS = list(string.ascii_letters.encode())
+# No UTF-8 text has this byte.
+_SEPARATOR = 0xFF
 # The last two bytes of the white space characters beyond ASCII.
 _WIDE_BLANK_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
@@ -43,43 +47,61 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
+        self._model = Tokenizer(self._tokenizer.model)
         self._by_word = _encodes_word_by_word(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        added_tokens = self._tokenizer.get_added_tokens_decoder().values()
+        self._ends_word = _word_ends(token.content.encode() for token in added_tokens)
+        self._known = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the texts' offsets among them. Null is empty."""
         if self._by_word:
             data, edges = bytes_of(texts)
-            is_cut = np.zeros(len(data) + 1, bool)
-            is_cut[edges] = is_cut[_word_ends(data)] = True
-            cuts = np.flatnonzero(is_cut)
-            chunks = binaries(data, cuts).dictionary_encode()
-            ids, offsets = bytes_of(self._encode_chunks(chunks.dictionary).take(chunks.indices))
+            cuts = self._cuts(data, edges)
+            ids, offsets = bytes_of(self._encode_chunks(binaries(data, cuts)))
             offsets = offsets[np.searchsorted(cuts, edges)]
         else:
-            encoded = (self._tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist())
-            ids, offsets = bytes_of(pa.array([np.array(ids, ID_TYPE).tobytes() for ids in encoded], pa.large_binary()))
+            ids, offsets = bytes_of(self._encode_texts(texts.tolist()))
         return ids.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
-    def _encode_chunks(self, distinct: pa.Array) -> pa.Array:
-        # Frequent words were met early, so the latest are forgotten first.
-        while len(self._known) > _REMEMBERED_CHUNKS:
-            self._known.popitem()
-        known, encode_new = self._known.get, self._encode_new
-        chunks = distinct.to_numpy(zero_copy_only=False)
-        return pa.array([known(chunk) or encode_new(chunk) for chunk in chunks], pa.large_binary())
-
-    def _encode_new(self, chunk: bytes) -> bytes:
-        if _LATIN_WORD.fullmatch(chunk):
-            # There is nothing to split, and the model alone is three times as fast as the whole tokenizer.
-            ids = [token.id for token in self._model.tokenize(charmap_decode(chunk, "strict", _BYTE_ALPHABET)[0])]
-        else:
-            ids = self._tokenizer.encode(chunk.decode(errors="replace"), add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(chunk) <= _LONGEST_REMEMBERED:
-            self._known[chunk] = packed
-        return packed
+    def _cuts(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Places that no token spans: the ends of texts and of words, and both sides of a line break before a word."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self._ends_word[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80))
+        is_cut[after_wide + 1] = ~np.isin(data[after_wide - 1].astype(int) << 8 | data[after_wide], _WIDE_BLANK_ENDS)
+        breaks = np.flatnonzero(data[:-1] == ord("\n"))
+        breaks = breaks[np.isin(data[breaks + 1], _LETTERS)]
+        is_cut[breaks] = is_cut[breaks + 1] = is_cut[edges] = True
+        return np.flatnonzero(is_cut)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        numbered = pa.concat_arrays([self._known, chunks]).dictionary_encode()
+        new, numbers = numbered.dictionary[len(self._known) :], numbered.indices[len(self._known) :]
+        is_word = pc.match_substring_regex(new.cast(pa.large_string(), safe=False), _LATIN_WORD)
+        others = (chunk.decode(errors="replace") for chunk in new.filter(pc.invert(is_word)).tolist())
+        new_ids = pc.replace_with_mask(new, is_word, self._encode_words(new.filter(is_word)))
+        new_ids = pc.replace_with_mask(new_ids, pc.invert(is_word), self._encode_texts(others))
+        ids = pa.concat_arrays([self._known_ids, new_ids])
+        # Frequent words are met early, so a full memory simply takes no more.
+        if self._known.nbytes < _REMEMBERED_BYTES:
+            self._known, self._known_ids = numbered.dictionary, ids
+        return ids.take(numbers)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words need no splitting, so they go straight to the model, parted by a byte that never merges."""
+        data, offsets = bytes_of(words)
+        spelled = charmap_decode(np.insert(data, offsets[1:], _SEPARATOR).tobytes(), "strict", _BYTE_ALPHABET)[0]
+        borders = [*(offsets + np.arange(len(offsets)))[::_WORDS_AT_ONCE].tolist(), len(spelled)]
+        parts = [spelled[start:end] for start, end in pairwise(borders)]
+        ids = np.array(self._model.encode_batch_fast([parts], is_pretokenized=True)[0].ids, ID_TYPE)
+        ends = np.flatnonzero(ids == self._model.token_to_id(_BYTE_ALPHABET[_SEPARATOR]))
+        offsets = np.concatenate([[0], ends - np.arange(len(ends))])
+        return binaries(np.delete(ids, ends).view(np.uint8), offsets * ID_TYPE.itemsize)
+
+    def _encode_texts(self, texts: Iterable[str | None]) -> pa.Array:
+        encoded = (self._tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts)
+        return pa.array([np.array(ids, ID_TYPE).tobytes() for ids in encoded], pa.large_binary())
 
 
 @lru_cache(maxsize=1)
@@ -88,19 +110,20 @@ def worker_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Where ASCII white space follows anything but white space, or a period or comma follows a to z."""
-    before, here = data[:-1], data[1:]
-    closes_word = ((here == ord(".")) | (here == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
-    ends = np.flatnonzero(closes_word | (is_blank(here) & (before > SPACE))) + 1
-    last_two = data[ends - 2].astype(np.int32) << 8 | data[ends - 1]
-    return ends[~np.isin(last_two, _WIDE_BLANK_ENDS, kind="table")]
+def _word_ends(added_tokens: Iterable[bytes]) -> np.ndarray:
+    """For each two bytes, whether a word can end between them: before white space, or after a letter of ASCII."""
+    ends, all_bytes = np.zeros((0x100, 0x100), bool), np.arange(0x100)
+    ends[np.ix_(all_bytes > SPACE, is_blank(all_bytes))] = True
+    ends[np.ix_(_LETTERS, list((string.punctuation + string.digits).encode()))] = True
+    for token in added_tokens:
+        ends[list(token[:-1]), list(token[1:])] = False
+    return ends.ravel()
 
 
 def _encodes_word_by_word(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model, separator = definition.get("pre_tokenizer") or {}, definition["model"], _BYTE_ALPHABET[_SEPARATOR]
     reaches_across_words = (
-        token.get("rstrip") or token.get("single_word") or not re.fullmatch(r"<[^\s.,]*>", token["content"])
+        token.get("rstrip") or token.get("single_word") or not re.fullmatch(r"<\S*>", token["content"])
         for token in definition.get("added_tokens") or []
     )
     return (
@@ -108,6 +131,8 @@ def _encodes_word_by_word(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not definition["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")))
+        and [token for token in model["vocab"] if separator in token] == [separator]
         and not any(reaches_across_words)
     )
