@@ -181,6 +181,23 @@ def test_held_out_labels_change_no_prediction(spark, awkward_dir, tmp_path, quer
     assert_rows(query(spark, str(tmp_path)), rows_of(query(spark, awkward_dir)))
 
 
+def test_held_out_borders_change_no_prediction(spark, awkward_dir, tmp_path):
+    merged = {}
+    for sentence in sorted(treebank(awkward_dir, "test"), key=lambda sentence: sentence["sentence_id"]):
+        merged.setdefault(sentence["passage_id"], sentence | {"words": []})["words"] += sentence["words"]
+    write_table(tmp_path, "treebank", [*treebank(awkward_dir, "train"), *merged.values()])
+    query = training.learn_sentence_splitter
+    assert_rows(query(spark, str(tmp_path)), rows_of(query(spark, awkward_dir)))
+
+
+def test_held_out_ratings_change_no_prediction(spark, awkward_dir, tmp_path):
+    for name in ("rated_posts", "polarity", "cue_words"):
+        rows = pq.read_table(f"{awkward_dir}/{name}.parquet").to_pylist()
+        rerated = [row | {"sentiment": "negative"} if row.get("fold") == "test" else row for row in rows]
+        write_table(tmp_path, name, rerated)
+    assert_rows(training.learn_sentiment(spark, str(tmp_path)), rows_of(training.learn_sentiment(spark, awkward_dir)))
+
+
 def test_a_feature_that_was_seen_once_still_counts(spark):
     examples = frame(spark, [([f"word {n}"], "ab"[n % 2]) for n in range(40)], "features array<string>, label string")
     assert Classifier.train(examples).predict(examples, "guess").where("guess != label").isEmpty()

@@ -36,9 +36,9 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
-    def sizes(self) -> dict[str, int]:
-        """The names in this folder, each with its number of bytes."""
-        return {status.getPath().getName(): status.getLen() for status in self._files.listStatus(self._path)}
+    def sizes_of_matches(self) -> dict[str, int]:
+        """The names that the path matches as a glob pattern, each with its number of bytes."""
+        return {status.getPath().getName(): status.getLen() for status in self._files.globStatus(self._path) or []}
 
     def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)

@@ -125,10 +125,10 @@ def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int = 10
 def unreadable_files(spark: SparkSession, folder: str) -> dict[str, str]:
     """The names of the CSV files that Spark passes over, each with its fault."""
     faults = {}
-    for name, size in SharedPath(spark, folder).sizes().items():
-        if name.endswith(".csv") and name.startswith(("_", ".")):
+    for name, size in SharedPath(spark, f"{folder}/{_CSV_FILES}").sizes_of_matches().items():
+        if name.startswith(("_", ".")):
             faults[name] = "hidden_file"
-        elif name.endswith(".csv") and not size:
+        elif not size:
             faults[unquote(name.removeprefix(_ESCAPED)) if name.startswith(_ESCAPED) else name] = "empty_file"
     return faults
 
