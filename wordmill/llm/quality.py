@@ -66,7 +66,7 @@ def fit_quality_model(
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col(text_column).alias("text")).where(F.col("text").rlike(NOT_BLANK))
-    patterns = spread(texts, "text").mapInArrow(partial(_vote, labellers=labellers), "votes binary")
+    patterns = spread(texts).mapInArrow(partial(_vote, labellers=labellers), "votes binary")
     patterns = patterns.groupBy("votes").count().toArrow().sort_by("votes")
     votes, counts = bytes_of(patterns["votes"].combine_chunks())[0], patterns["count"].to_numpy()
     labels = LabelModel.fit(votes.reshape(-1, len(labellers)), counts)
@@ -88,7 +88,7 @@ def classify_quality(
     """
     ship_package(docs.sparkSession)
     model = model or fit_quality_model(docs, text_column=text_column)
-    scored = spread(wrap_rows(docs), "row").withColumn("score", model.score(F.col("row")[text_column]))
+    scored = spread(wrap_rows(docs)).withColumn("score", model.score(F.col("row")[text_column]))
     return unwrap_rows(scored, quality_score=F.col("score"), kept=F.col("score") >= threshold)
 
 
