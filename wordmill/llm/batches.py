@@ -7,12 +7,29 @@ from itertools import pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from xxhash import xxh64_intdigest
 
+from wordmill.runtime.session import ship_package
+
 SPACE = 0x20
 # A task's arrays take some thirty times the bytes of the text that they describe.
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
+# For work that gains from seeing more text at once.
+LARGE_SLICE_BYTES = 4 * SLICE_BYTES
 _HASHES_AT_ONCE = 65_536
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_text_workers(spark: SparkSession) -> None:
+    """Ship the package and, unless the session has its own limit, send texts to Python in small batches.
+
+    A batch is held several times over outside the heap, on both sides. Spark reads the limit when a plan is run, so
+    it stays set.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(LARGE_SLICE_BYTES))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -61,11 +78,13 @@ def matrix_of(vectors: pa.ListArray, width: int) -> np.ndarray:
     return matrix
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into slices of about ``SLICE_BYTES`` of text. No text is cut."""
+def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into slices of about ``n_bytes`` of text. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    starts = run_starts(offsets_of(sizes)[:-1] // SLICE_BYTES).tolist()
-    return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
+    starts = run_starts(offsets_of(sizes)[:-1] // n_bytes).tolist()
+    yield from (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
+    # A worker outlives its task, and Arrow would hold on to what the slices needed.
+    pa.default_memory_pool().release_unused()
 
 
 def leading_rows(

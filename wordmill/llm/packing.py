@@ -11,10 +11,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.llm.batches import binaries, offsets_of, ranges, rebatch, text_slices
+from wordmill.llm.batches import (
+    LARGE_SLICE_BYTES,
+    binaries,
+    offsets_of,
+    prepare_text_workers,
+    ranges,
+    rebatch,
+    text_slices,
+)
 from wordmill.llm.tokens import ID_TYPE, worker_encoder
 from wordmill.runtime.joins import spread
-from wordmill.runtime.session import ship_package
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SEQUENCE_BITS = 36
@@ -47,7 +54,7 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be positive")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_text_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     n_shards = max(-(-texts.count() // shard_documents), 1)
@@ -112,7 +119,7 @@ def place_pieces(lengths: Sequence[int], capacity: int) -> list[tuple[int, int]]
 def _cut(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    for docs in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+    for docs in (batch[part] for batch in batches for part in text_slices(batch["text"], LARGE_SLICE_BYTES)):
         ids, offsets = worker_encoder(definition.value).encode(docs["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         n_pieces = -(-sizes // capacity)

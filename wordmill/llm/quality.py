@@ -9,11 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.llm.batches import binaries, bytes_of, offsets_of, text_slices
+from wordmill.llm.batches import binaries, bytes_of, offsets_of, prepare_text_workers, text_slices
 from wordmill.llm.columns import NOT_BLANK, unwrap_rows, wrap_rows
 from wordmill.llm.weak_labels import LABELLERS, Labeller, LabelModel, TextProfile, cast_votes, sigmoid
 from wordmill.runtime.joins import spread
-from wordmill.runtime.session import ship_package
 
 _DRAWS = 1 << 62
 _LONGEST_SHAPE = 12
@@ -64,7 +63,7 @@ def fit_quality_model(
     to learn from, the model gives every text with words the score 0.5.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_text_workers(spark)
     texts = docs.select(F.col(text_column).alias("text")).where(F.col("text").rlike(NOT_BLANK))
     patterns = spread(texts).mapInArrow(partial(_vote, labellers=labellers), "votes binary")
     patterns = patterns.groupBy("votes").count().toArrow().sort_by("votes")
@@ -86,7 +85,7 @@ def classify_quality(
 
     A null or wordless text scores 0. Equal texts get equal scores, and an empty table gives no rows.
     """
-    ship_package(docs.sparkSession)
+    prepare_text_workers(docs.sparkSession)
     model = model or fit_quality_model(docs, text_column=text_column)
     scored = spread(wrap_rows(docs)).withColumn("score", model.score(F.col("row")[text_column]))
     return unwrap_rows(scored, quality_score=F.col("score"), kept=F.col("score") >= threshold)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.llm.batches import Words, leading_rows, offsets_of, ranges, rebatch, text_slices
+from wordmill.llm.batches import Words, leading_rows, offsets_of, prepare_text_workers, ranges, rebatch, text_slices
 from wordmill.llm.columns import document_key, unwrap_rows, wrap_rows
 from wordmill.llm.components import smallest_reachable, with_components, with_smallest_id
 from wordmill.runtime.joins import broadcast_if_small, lookup, spread
@@ -115,7 +115,7 @@ def close_links(nodes: DataFrame, max_distance: int, shard_rows: int) -> DataFra
 def _groups(
     docs: DataFrame, id_column: str, text_column: str, shingle_words: int, max_distance: int, shard_rows: int
 ) -> DataFrame:
-    ship_package(docs.sparkSession)
+    prepare_text_workers(docs.sparkSession)
     texts = docs.select(document_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
     prints = spread(texts, "key").select("key", fingerprint(F.col("text"), shingle_words).alias("node"))
     prints = materialize(prints, "fingerprints")

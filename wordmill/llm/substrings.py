@@ -13,7 +13,17 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.llm.batches import SPACE, Words, binaries, bytes_of, offsets_of, ranges, run_starts, text_slices
+from wordmill.llm.batches import (
+    LARGE_SLICE_BYTES,
+    SPACE,
+    Words,
+    binaries,
+    bytes_of,
+    offsets_of,
+    ranges,
+    run_starts,
+    text_slices,
+)
 from wordmill.llm.columns import document_key, unwrap_rows, wrap_rows
 from wordmill.runtime.joins import broadcast_if_small, spread
 from wordmill.runtime.session import ship_package
@@ -141,7 +151,7 @@ def _send(
 ) -> Iterator[pa.RecordBatch]:
     """One compressed parcel of super-k-mers per slice of texts and bucket."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    for docs in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+    for docs in (batch[part] for batch in batches for part in text_slices(batch["text"], LARGE_SLICE_BYTES)):
         words = Words.of(docs["text"])
         found = SuperKmers.of(words, window_words, hot)
         if not len(found.routes):
