@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -52,6 +52,7 @@ def fill_of(places, capacity) -> float:
 
 
 @settings(deadline=None, max_examples=400)
+@example(texts=["end\n\n", "next"])
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, encoder, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))

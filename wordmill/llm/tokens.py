@@ -71,7 +71,7 @@ class Encoder:
         after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80))
         is_cut[after_wide + 1] = ~np.isin(data[after_wide - 1].astype(int) << 8 | data[after_wide], _WIDE_BLANK_ENDS)
         breaks = np.flatnonzero(data[:-1] == ord("\n"))
-        breaks = breaks[np.isin(data[breaks + 1], _LETTERS)]
+        breaks = breaks[np.isin(data[breaks + 1], _LETTERS) & ~np.isin(breaks + 1, edges)]
         is_cut[breaks] = is_cut[breaks + 1] = is_cut[edges] = True
         return np.flatnonzero(is_cut)
 
