@@ -147,7 +147,7 @@ def split_stretches(
     ``Dr. Lee left. Why?`` has the stretches ``Dr.`` and `` Lee left.`` in sentence 1, and `` Why?`` in sentence 2.
     """
     abbreviations = resources.cues("abbreviation", "kind")
-    listed = partition_by(_with_abbreviation_lists(documents, abbreviations), "doc_key")
+    listed = _with_abbreviation_lists(partition_by(documents, "doc_key"), abbreviations)
     cut = _cut(listed, _count_in_with_sentences, keep_empty, context).drop("abbreviations")
 
     stretch, pieces, mark_index = F.col("stretch"), F.col("pieces"), F.col("mark_index")
