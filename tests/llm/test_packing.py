@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.helpers import assert_rows, frame, rows_of
@@ -88,6 +89,16 @@ def test_odd_long_and_repeated_documents_over_several_shards(spark, tokenizer):
     pieces.unpersist()
 
 
+def test_shards_that_share_a_task_are_packed_as_if_each_had_its_own(spark, monkeypatch):
+    rng = random.Random(1)
+    docs = frame(spark, [(n, prose(rng, rng.randint(1, 60))) for n in range(200)], DOCUMENTS)
+    apart = rows_of(pack_documents(docs, standard_tokenizer(), 64, shard_documents=25))
+    monkeypatch.setattr("wordmill.llm.packing._TASKS_PER_CORE", 0)
+    together = pack_documents(docs, standard_tokenizer(), 64, shard_documents=25)
+    assert together.select(F.spark_partition_id()).distinct().count() == 1
+    assert_rows(together, apart)
+
+
 def test_empty_table(spark):
     assert pack_documents(frame(spark, [], DOCUMENTS), standard_tokenizer()).isEmpty()
 

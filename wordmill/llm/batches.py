@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise, repeat
+from itertools import groupby, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -116,6 +116,16 @@ def rebatch(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Recor
         yield pa.concat_batches(held)
 
 
+def batches_by_key(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of a numeric ``key`` by which the batches are sorted, with its rows as they come."""
+    parts = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([*run_starts(batch[key].to_numpy()).tolist(), len(batch)])
+    )
+    return groupby(parts, lambda part: part[key][0].as_py())
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by a numeric ``key`` anew, so that rows of one key are in one batch."""
     held = []

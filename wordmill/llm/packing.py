@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wordmill.llm.batches import (
     LARGE_SLICE_BYTES,
+    batches_by_key,
     binaries,
     offsets_of,
     prepare_text_workers,
@@ -25,6 +26,8 @@ from wordmill.runtime.joins import spread
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SEQUENCE_BITS = 36
+# Once every core has several tasks, a task takes several shards, lest the shuffle be cut into ever more tiny blocks.
+_TASKS_PER_CORE, _MOST_SHARDS_PER_TASK = 8, 16
 
 
 def pack_documents(
@@ -46,7 +49,7 @@ def pack_documents(
 
     Pieces are dealt by hash to shards of about ``shard_documents``, which :func:`place_pieces` packs one by one.
     Each is a fair sample of all lengths, so sharding costs about one part-filled sequence per shard. Texts are
-    tokenized once and their ids shuffled once. The result does not depend on how ``docs`` is partitioned.
+    tokenized once and their ids shuffled once. The result depends neither on the cluster nor on partitioning.
 
     A null or empty text is the end id alone. Every row is packed, also a repeated one or one with a null id.
     An empty table gives no rows.
@@ -58,14 +61,16 @@ def pack_documents(
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     n_shards = max(-(-texts.count() // shard_documents), 1)
+    busy_tasks = min(n_shards, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    n_tasks = max(busy_tasks, -(-n_shards // _MOST_SHARDS_PER_TASK))
     cut = partial(_cut, definition=definition, capacity=capacity, end_id=end_id)
-    pack = partial(_pack_shard, capacity=capacity, pieces_at_once=2 * shard_documents)
+    pack = partial(_pack_shards, capacity=capacity, pieces_at_once=2 * shard_documents)
     return (
         spread(texts, "doc_id")
         .mapInArrow(cut, _PIECES)
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids"), n_shards).cast("int"))
-        .repartitionById(n_shards, "shard")
-        .sortWithinPartitions(F.col("length") == capacity, "doc_id", "piece", "start", "ids")
+        .repartitionById(n_tasks, F.col("shard") % n_tasks)
+        .sortWithinPartitions("shard", F.col("length") == capacity, "doc_id", "piece", "start", "ids")
         .mapInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
     )
 
@@ -138,12 +143,12 @@ def _cut(
         )
 
 
-def _pack_shard(batches: Iterator[pa.RecordBatch], capacity: int, pieces_at_once: int) -> Iterator[pa.RecordBatch]:
+def _pack_shards(batches: Iterator[pa.RecordBatch], capacity: int, pieces_at_once: int) -> Iterator[pa.RecordBatch]:
     """Full pieces come last and need no partner, so a shard of very long documents streams through."""
-    n_sequences = 0
-    for pieces in rebatch(batches, pieces_at_once):
-        sequences, offsets = np.array(place_pieces(pieces["length"].to_pylist(), capacity), np.int64).T
-        first_id = (pieces["shard"][0].as_py() << _SEQUENCE_BITS) + n_sequences
-        n_sequences += int(sequences.max()) + 1
-        placed = pieces.drop_columns("shard").append_column("sequence_id", pa.array(first_id + sequences))
-        yield placed.append_column("offset", pa.array(offsets))
+    for shard, own_batches in batches_by_key(batches, "shard"):
+        first_id = shard << _SEQUENCE_BITS
+        for pieces in rebatch(own_batches, pieces_at_once):
+            sequences, offsets = np.array(place_pieces(pieces["length"].to_pylist(), capacity), np.int64).T
+            placed = pieces.drop_columns("shard").append_column("sequence_id", pa.array(first_id + sequences))
+            first_id += int(sequences.max()) + 1
+            yield placed.append_column("offset", pa.array(offsets))
