@@ -8,6 +8,7 @@ works out in its own row what each of its blocks inherits from those before.
 """
 
 from collections.abc import Callable
+from functools import cache
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -32,6 +33,8 @@ _STRETCH_WORDS = 16
 _INNER_GAP = rf"(?<![{END_MARKS}{CLOSERS}])[\t\x0b-\r\p{{Z}}]++"
 _STRETCH = rf"\G{SPACE}*+{WORD}(?:(?:{_INNER_GAP})?+{WORD}){{0,{_STRETCH_WORDS - 2}}}+\.?+"
 
+_NO_TOTALS = {"chars": "0L", "tokens": "0L", "sentences": "0L", "sentence_start": "0L", "after_end": "false"}
+
 
 def _in_text_order() -> WindowSpec:
     return Window.partitionBy("doc_key", "block").orderBy("stretch_num")
@@ -67,32 +70,41 @@ def _opens_sentence(lead: Column, tokens_before: Column, after_end: Column) -> C
     return (tokens_before == 0) | lead.contains("\n") | (after_end & lead.rlike(rf"\A{SPACE}"))
 
 
-def _count_in(totals: Column, stretch: Column, pieces: Column) -> Column:
+def _count_in(totals: Column, stretch: Column, pieces: Column, **changed: Column) -> Column:
     """The totals after one more stretch."""
-    grown = totals.withField("chars", totals.chars + F.length(stretch))
-    return grown.withField("tokens", totals.tokens + F.size(pieces))
+    changed |= {"chars": totals.chars + F.length(stretch), "tokens": totals.tokens + F.size(pieces)}
+    return F.struct(*(changed.get(name, totals[name]).alias(name) for name in _NO_TOTALS))
 
 
 def _count_in_with_sentences(totals: Column, stretch: Column, pieces: Column) -> Column:
-    mark_index = _mark_index(stretch, pieces)
-    is_abbreviation = F.array_contains("abbreviations", _form_before_period(pieces, mark_index)).eqNullSafe(True)
-    has_ending = _has_ending(stretch, F.get(pieces, mark_index), is_abbreviation)
-    opened = totals.withField("sentences", totals.sentences + 1).withField("sentence_start", totals.tokens)
-    return let(
-        F.when(_opens_sentence(pieces[0], totals.tokens, totals.after_end), opened).otherwise(totals),
-        lambda now: _count_in(now, stretch, pieces).withField("after_end", F.coalesce(has_ending, totals.after_end)),
-    )
+    def count_in(found: Column) -> Column:
+        form = _form_before_period(pieces, found.mark_index)
+        is_abbreviation = F.array_contains("abbreviations", form).eqNullSafe(True)
+        has_ending = _has_ending(stretch, F.get(pieces, found.mark_index), is_abbreviation)
+        return _count_in(
+            totals,
+            stretch,
+            pieces,
+            sentences=F.when(found.opens, totals.sentences + 1).otherwise(totals.sentences),
+            sentence_start=F.when(found.opens, totals.tokens).otherwise(totals.sentence_start),
+            after_end=F.coalesce(has_ending, totals.after_end),
+        )
+
+    opens = _opens_sentence(pieces[0], totals.tokens, totals.after_end)
+    return let(F.struct(_mark_index(stretch, pieces).alias("mark_index"), opens.alias("opens")), count_in)
 
 
 def _block_size(documents: DataFrame) -> int:
     return int(documents.sparkSession.conf.get(BLOCK_STRETCHES_SETTING, str(WINDOW_ROWS)))
 
 
-def _cut(
-    documents: DataFrame, count_in: Callable[..., Column], keep_empty: bool, context: tuple[int, int] | None
-) -> DataFrame:
-    """One row per stretch with its ``pieces``, its ``block`` and, in a long document, what that ``inherited``."""
-    size, stretches = _block_size(documents), F.col("stretches")
+@cache
+def _inheritances(count_in: Callable[..., Column], size: int, context: tuple[int, int] | None) -> Column:
+    """What each block of the column ``stretches`` inherits; null if there is only one.
+
+    The expression is slow to build, and a stream needs it for every batch.
+    """
+    stretches = F.col("stretches")
 
     def add_stretch(totals: Column, stretch: Column) -> Column:
         return let(split_pieces(stretch), lambda pieces: count_in(totals, stretch, pieces))
@@ -101,16 +113,24 @@ def _cut(
         def pieces_of(first: Column, count: int) -> Column:
             return split_pieces(F.concat_ws("", F.lit(""), *(F.get(stretches, first + step) for step in range(count))))
 
-        before, after = context or (0, 0)
+        before, after = context
         earlier, later = pieces_of(block * size - before, before), pieces_of((block + 1) * size, after)
         return totals.withField("earlier", earlier).withField("later", later)
 
-    start = F.expr("struct(0L AS chars, 0L AS tokens, 0L AS sentences, 0L AS sentence_start, false AS after_end)")
+    start = F.struct(*(F.expr(zero).alias(name) for name, zero in _NO_TOTALS.items()))
     by_block = running_states(chunks(stretches, size), start, lambda sums, block: F.aggregate(block, sums, add_stretch))
+    return F.when(F.size(stretches) > size, F.transform(by_block, with_neighbours) if context else by_block)
+
+
+def _cut(
+    documents: DataFrame, count_in: Callable[..., Column], keep_empty: bool, context: tuple[int, int] | None
+) -> DataFrame:
+    """One row per stretch with its ``pieces``, its ``block`` and, in a long document, what that ``inherited``."""
+    size = _block_size(documents)
     cut = (
         documents.withColumn("stretches", F.regexp_extract_all("text", F.lit(_STRETCH), 0))
-        .withColumn("inherited", F.when(F.size(stretches) > size, F.transform(by_block, with_neighbours)))
-        .select("*", F.posexplode_outer(stretches).alias("stretch_num", "stretch"))
+        .withColumn("inherited", _inheritances(count_in, size, context))
+        .select("*", F.posexplode_outer("stretches").alias("stretch_num", "stretch"))
         .drop("text", "stretches")
         .withColumn("block", F.expr(f"int(stretch_num div {size})"))
         .withColumns({"inherited": F.get("inherited", "block"), "pieces": split_pieces(F.col("stretch"))})
