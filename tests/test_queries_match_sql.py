@@ -1,6 +1,7 @@
 """Each ready-made query against a second statement of it, in DuckDB's SQL."""
 
 import inspect
+import shutil
 
 import pytest
 
@@ -30,12 +31,28 @@ def test_on_awkward_rows(spark, awkward_dir, name):
     assert assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir) > 0
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name.endswith("_job")])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.endswith(("_job", "_pack", "_conllu"))])
 def test_on_standard_tables(spark, data_root, name):
     data_dir = f"{data_root}/sf0.001"
     assert assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir) > 0
 
 
+@pytest.mark.parametrize(
+    ("name", "source"),
+    [
+        ("named_entities_job", "posts"),
+        ("rerun_write_modes", "posts"),
+        ("resume_after_stop", "posts"),
+        ("run_counts", "posts"),
+        ("stream_csv_entities", "comment_files"),
+    ],
+)
+def test_entity_queries_need_only_their_source_and_the_gazetteer(spark, awkward_dir, tmp_path, name, source):
+    for table in (source, "gazetteer"):
+        shutil.copy(f"{awkward_dir}/{table}.parquet", tmp_path)
+    assert assert_matches_sql(QUERIES[name](spark, str(tmp_path)), name, awkward_dir) > 0
+
+
 @pytest.mark.parametrize(
     ("name", "changed"),
     [
@@ -44,6 +61,8 @@ def test_on_standard_tables(spark, data_root, name):
         ("collocations", NO_BROADCAST),
         ("load_staged_results", NO_BROADCAST),
         ("named_entities_job", TINY_BLOCKS),
+        ("part_of_speech_job", TINY_BLOCKS),
+        ("sentiment_job", TINY_BLOCKS),
         ("concordance", TINY_BLOCKS),
         ("flat_depparse_job", TINY_BLOCKS),
         ("flat_entities_job", TINY_BLOCKS),

@@ -11,6 +11,8 @@ from wordmill.functions.arrays import let
 _N_FIELDS = 10
 _UNSET = "_"
 _NO_SPACE = "SpaceAfter=No"
+# Lines up to an empty one, without a leading byte order mark.
+_BLOCK = r"[^\n\uFEFF][^\n]*+(?:\n[^\n]++)*+"
 
 
 def write_conllu(treebank: DataFrame, folder: str) -> None:
@@ -45,7 +47,7 @@ def read_conllu(spark: SparkSession, folder: str) -> DataFrame:
     number is hashed. A sentence without a passage is its own. A word line without ten fields fails the job.
     """
     stored = spark.read.schema("value string, lang string, fold string").text(folder, lineSep="\n\n")
-    blocks = F.regexp_extract_all(F.replace("value", F.lit("\r")), F.lit(r"[^\n﻿][^\n]*+(?:\n[^\n]++)*+"), 0)
+    blocks = F.regexp_extract_all(F.replace("value", F.lit("\r")), F.lit(_BLOCK), 0)
     block = F.col("block")
 
     def comment(name: str) -> Column:
