@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows, frame
 from tests.llm.corpora import with_clashing_columns
 from wordmill.llm.queries import URL_RULES, url_filter
-from wordmill.llm.urls import Rule, customary_redirects, filter_urls, resolve_url, rule_table
+from wordmill.llm.urls import Rule, filter_urls, resolve_url, rule_table
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -70,12 +70,6 @@ def test_references_resolve_as_in_a_browser(spark):
     assert_rows(resolved, [(*row, urljoin(*row)) for row in rows])
 
 
-def test_customary_redirects(spark):
-    urls = ["http://www.a.test/x?utm_source=f&p=2&utm_id=1#top", "https://m.test/", None]
-    targets = customary_redirects(frame(spark, zip(urls), "url string")).select("target")
-    assert_rows(targets, zip(["https://a.test/x?p=2", "https://m.test/", None]))
-
-
 def test_empty_tables_and_a_misspelt_verdict(spark):
     assert filter_urls(frame(spark, [], PAGES), rule_table(spark, [])).isEmpty()
     with pytest.raises(PySparkException, match="allow or block"):

@@ -14,7 +14,7 @@ from wordmill.llm.quality import classify_quality
 from wordmill.llm.search import top_k
 from wordmill.llm.simhash import near_duplicate_groups
 from wordmill.llm.substrings import remove_repeated_passages
-from wordmill.llm.urls import ALLOW, BLOCK, Rule, customary_redirects, filter_urls, rule_table
+from wordmill.llm.urls import ALLOW, BLOCK, Rule, filter_urls, rule_table
 from wordmill.llm.warc import archive_pages, base32_sha1, restore_pages
 from wordmill.runtime.storage import scratch_folder
 from wordmill.sources.tables import table_path
@@ -64,9 +64,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by ``URL_RULES``. The pages table records no redirects, so the customary ones count."""
-    pages = _read(spark, data_dir, "pages")
-    return filter_urls(pages, rule_table(spark, URL_RULES), customary_redirects(pages))
+    """Allow or block each page by ``URL_RULES``, which extend to the aliases that the pages declare."""
+    return filter_urls(_read(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

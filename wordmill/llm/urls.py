@@ -101,17 +101,6 @@ def normal_url(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(scheme, F.lit("://"), url_host(url), rest))
 
 
-def customary_redirects(pages: DataFrame, url_column: str = "url") -> DataFrame:
-    """The redirects that most sites make, for a crawl that did not record them.
-
-    They lead to https, to the host without ``www.`` or ``m.``, and to the address without ``utm_`` parameters.
-    """
-    source = normal_url(F.col(url_column))
-    target = F.regexp_replace(source, r"^https?://(?:(?:www|m)\.(?=[^/?.]*\.))?", "https://")
-    target = F.regexp_replace(F.regexp_replace(target, r"(?<=[?&])utm_[^&]*&?", ""), r"[?&]\z", "")
-    return pages.select(source.alias("source"), target.alias("target"))
-
-
 def declared_targets(html: Column, url: Column) -> Column:
     """The absolute URLs that a page's canonical links and refresh tags point to."""
 
