@@ -1,9 +1,11 @@
 import math
 import random
 import re
+import string
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.helpers import assert_rows, frame, rows_of, settings
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, numbered, prose, with_clashing_columns, words_of
@@ -19,8 +21,7 @@ def fields_of(line: str) -> list[tuple]:
     tokens = ["<*>" if re.search("[0-9@]|://", word) else word for word in words_of(line)]
     tokens = words_of(line) if set(tokens) == {"<*>"} else tokens
     n_others = max(len(tokens) - 2, 1)
-    width = math.ceil(n_others / 8)
-    return [(len(tokens), *tokens[:2], at, *tokens[at : at + width]) for at in range(2, 2 + n_others, width) if tokens]
+    return [(len(tokens), *tokens[:2], at, *tokens[at : at + 1]) for at in range(2, 2 + n_others) if tokens]
 
 
 def by_brute_force(rows):
@@ -53,6 +54,32 @@ def test_variable_fields_are_generalised_and_prose_stays(spark):
     assert "Python" not in cleaned._jdf.queryExecution().executedPlan().toString()
 
 
+def filled(template: str, n_texts: int) -> list[str]:
+    """The template with other names, made up for the test, in every slot."""
+    rng = random.Random(0)
+    return [re.sub("_", lambda _: "".join(rng.choices(string.ascii_letters, k=8)), template) for _ in range(n_texts)]
+
+
+@pytest.mark.parametrize(
+    "template",
+    [
+        "This article was written by _ and edited by _ for the _ desk of our office in _ "
+        "and may not be copied without permission",
+        "Posted by the user _ in _ under the _ heading",
+    ],
+)
+def test_word_slots_spread_over_a_long_line_are_variable(spark, template):
+    cleaned = drop_recurring_lines(numbered(spark, filled(template, 1000)))
+    assert cleaned.where("text != ''").select("doc_id").collect() == [(0,)]
+
+
+def test_similarity_is_a_share_of_tokens_at_any_length(spark):
+    enough, too_few = "Just enough" + " a _ b _ c" * 200, "Too few" + " a _ b _ c" * 199 + " a _ b _ _"
+    rows = list(enumerate(filled(enough, 5) + filled(too_few, 5)))
+    cleaned = drop_recurring_lines(frame(spark, [*rows, rows[1]], DOCUMENTS))
+    assert_rows(cleaned.select("doc_id", "dropped_lines"), [(n, [0] if 0 < n < 5 else []) for n in [*range(10), 1]])
+
+
 def test_values_that_recur_are_still_variable(spark):
     texts = [f"Message from {sender} to {receiver} was sent by post" for sender in NAMES for receiver in NAMES]
     with settings(spark, {BROADCAST_LIMIT_SETTING: 0}):

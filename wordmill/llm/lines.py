@@ -20,7 +20,6 @@ def drop_recurring_lines(
     min_documents: int = 5,
     depth: int = 2,
     similarity: float = 0.6,
-    n_fields: int = 8,
     keep_first: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -32,10 +31,10 @@ def drop_recurring_lines(
 
     Templates come from a parse tree of fixed depth, after Drain (He et al., 2017). Tokens with a digit, ``@`` or
     ``://`` are masked. A line then descends by its token count and its first ``depth`` tokens to a leaf. Its other
-    tokens are cut into at most ``n_fields`` even fields, single tokens in a short line. If the share ``similarity``
-    of these have values that are common in the leaf, they are the line's template and the others are variable.
-    Counting takes the place of Drain's line-by-line updates, so the order of the input does not matter and no
-    leaf is ever gathered in one task. Lines travel as 64-bit hashes of their fields.
+    tokens are compared one by one, however long the line is. If the share ``similarity`` of them are common at
+    their place in the leaf, they are the line's template and the others are variable. Counting takes the place of
+    Drain's line-by-line updates, so the order of the input does not matter and no leaf is ever gathered in one
+    task. Lines of equal wording are compared once, and tokens travel as 64-bit hashes.
 
     Lines end at line feeds. Blank lines always stay, and a line of masked tokens alone is compared as written.
     A null text stays null with no lines; one that loses all lines becomes empty. Documents are counted by id, so
@@ -44,8 +43,12 @@ def drop_recurring_lines(
     """
     key = document_key(id_column, text_column)
     texts = docs.select(key.alias("key"), F.col(text_column).alias("text")).where("key.id IS NOT NULL")
-    lines = materialize(_parse(spread(texts, "key"), depth, n_fields), "lines")
-    lines = materialize(_generalise(lines, min_documents, similarity), "templates")
+    lines = materialize(_parse(spread(texts, "key"), depth), "lines")
+    wordings = materialize(_wordings(lines, min_documents), "wordings")
+    templates = materialize(_generalise(spread(wordings, "wording"), depth, min_documents, similarity), "templates")
+    lines = lines.select("id", "digest", "number", "wording")
+    lines = lookup(lines, templates, ["wording"], "inner", salt_by=["id", "number"])
+    lines = materialize(lines.drop("wording"), "matched")
 
     usage = lines.select("template", "id").distinct().groupBy("template")
     usage = usage.agg(F.count("*").alias("n_documents"), F.min("id").alias("first_id"))
@@ -53,7 +56,7 @@ def drop_recurring_lines(
     dropped = lookup(lines, recurring, ["template"], "inner", salt_by=["id", "number"])
     if keep_first:
         dropped = dropped.where("id > first_id")
-    dropped = dropped.groupBy("id", "digest").agg(F.sort_array(F.collect_list("number")).alias("dropped"))
+    dropped = dropped.groupBy("id", "digest").agg(F.sort_array(F.collect_set("number")).alias("dropped"))
     dropped = materialize(dropped.select(F.struct("id", "digest").alias("key"), "dropped"), "dropped")
 
     text = F.col("row")[text_column]
@@ -66,8 +69,8 @@ def drop_recurring_lines(
     )
 
 
-def _parse(texts: DataFrame, depth: int, n_fields: int) -> DataFrame:
-    """``id, digest, number`` of each line that is not blank, and its ``fields``: hashes of leaf, place and tokens."""
+def _parse(texts: DataFrame, depth: int) -> DataFrame:
+    """``id, digest, number`` of each line that is not blank, its ``leaf``, ``masked`` text and that text's hash."""
     line, tokens = F.col("line"), F.col("tokens")
     lines = texts.select("key.*", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     masked = F.when(line.rlike(_VARIABLE_MARK), F.regexp_replace(line, _VARIABLE_TOKEN, WILDCARD))
@@ -76,32 +79,39 @@ def _parse(texts: DataFrame, depth: int, n_fields: int) -> DataFrame:
     compared = F.when(has_constant, F.col("masked")).otherwise(line)
     lines = lines.withColumn("tokens", F.array_remove(F.split(compared, f"{BLANK}+"), ""))
 
-    n_others = F.greatest(F.size(tokens) - depth, F.lit(1))
-    lines = lines.withColumns(
-        {
-            "leaf": F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth)),
-            "width": F.ceil(n_others / n_fields).cast("int"),
-        }
-    )
-    starts = F.sequence(F.lit(depth + 1), depth + n_others, "width")
-    fields = F.transform(starts, lambda start: F.xxhash64("leaf", start, F.slice(tokens, start, F.col("width"))))
-    return lines.select("id", "digest", "number", fields.alias("fields"))
-
-
-def _generalise(lines: DataFrame, min_lines: int, similarity: float) -> DataFrame:
-    """``id, digest, number, template`` of the lines that have enough in common with others of their leaf."""
-    fields = lines.selectExpr("id", "digest", "number", "size(fields) AS n_fields", "explode(fields) AS field")
-    common = materialize(fields.groupBy("field").count().where(F.col("count") >= min_lines), "fields")
+    leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth))
+    lines = lines.select("id", "digest", "number", leaf.alias("leaf"), F.concat_ws(" ", tokens).alias("masked"))
+    return lines.withColumn("wording", F.xxhash64("masked"))
+
+
+def _wordings(lines: DataFrame, min_lines: int) -> DataFrame:
+    """The distinct lines with their ``n_lines``. A leaf of under ``min_lines`` has no common token and is left out."""
+    leaves = materialize(lines.groupBy("leaf").count().where(F.col("count") >= min_lines).select("leaf"), "leaves")
+    lines = lookup(lines, leaves, ["leaf"], "inner", salt_by=["id", "number"])
+    return lines.groupBy("wording", "leaf", "masked").agg(F.count("*").alias("n_lines"))
+
+
+def _generalise(wordings: DataFrame, depth: int, min_lines: int, similarity: float) -> DataFrame:
+    """``wording, template`` of the wordings that have enough in common with the lines of their leaf."""
+    n_fields = F.greatest(F.size("tokens") - depth, F.lit(1))
+    wordings = wordings.withColumn("tokens", F.split("masked", " "))
+    wordings = wordings.withColumn("n_needed", F.ceil(n_fields * similarity).cast("int"))
+    # A line that ends within the first tokens has a single, empty field.
+    others = F.posexplode_outer(F.slice("tokens", depth + 1, n_fields)).alias("place", "token")
+    fields = wordings.select("wording", "leaf", "n_lines", "n_needed", others)
+    fields = fields.select("wording", "n_lines", "n_needed", F.xxhash64("leaf", "place", "token").alias("field"))
+    counts = fields.groupBy("field").agg(F.sum("n_lines").alias("count"))
+    common = materialize(counts.where(F.col("count") >= min_lines), "fields")
     shared = (
-        lookup(fields, common, ["field"], "inner", salt_by=["id", "number"])
-        .groupBy("id", "digest", "number", F.ceil(F.col("n_fields") * similarity).cast("int").alias("n_needed"))
-        .agg(F.sort_array(F.collect_set(F.struct("count", "field")), asc=False).alias("common"))
+        lookup(fields, common, ["field"], "inner", salt_by=["wording"])
+        .groupBy("wording", "n_needed")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "field")), asc=False).alias("common"))
         .where(F.size("common") >= F.col("n_needed"))
     )
     # A value that recurs, but in far fewer lines than the line's backbone does, fills a variable field too.
     backbone = F.element_at("common", F.greatest("n_needed", F.lit(1)))["count"]
     constants = F.filter("common", lambda value: 2 * value["count"] > backbone)
-    return shared.select("id", "digest", "number", F.xxhash64(constants["field"]).alias("template"))
+    return shared.select("wording", F.xxhash64(constants["field"]).alias("template"))
 
 
 def _without(lines: Column, numbers: Column) -> Column:
