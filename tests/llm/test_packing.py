@@ -1,7 +1,7 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
 
@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, prose, with_clashing_columns
-from wordmill.llm.packing import assemble_sequences, pack_documents, place_pieces
+from wordmill.llm.packing import assemble_sequences, pack_documents, place_pieces, plan_sequences
 from wordmill.llm.queries import sequence_packing, standard_tokenizer
 from wordmill.llm.tokens import Encoder
 
@@ -73,6 +73,30 @@ def test_large_pieces_pair_up_and_small_ones_take_the_tightest_gap():
     assert places == [(1, 0), (2, 0), (1, 60), (0, 0), (0, 70), (1, 98), (2, 35)]
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.dictionaries(st.integers(1, 30), st.integers(1, 25)), st.integers(30, 70))
+def test_planning_from_counts_equals_placing_piece_by_piece(counts, capacity):
+    lengths = list(Counter(counts).elements())
+    expected = [(length, *place) for length, place in zip(lengths, place_pieces(lengths, capacity), strict=True)]
+    planned = {}
+    for run in plan_sequences(counts, capacity):
+        for n in range(run.n_pieces):
+            sequence, slot = divmod(n, run.per_sequence)
+            place = run.first_sequence + sequence, run.first_offset + slot * run.length
+            planned[run.length, run.first_rank + n] = run.length, *place
+    assert set(planned) == {(length, rank) for length, count in counts.items() for rank in range(count)}
+    assert sorted(planned.values()) == sorted(expected)
+
+
+def test_shards_cost_no_sequences(spark):
+    docs = frame(spark, [(n, "a" + " a" * (n % 7)) for n in range(400)], DOCUMENTS)
+    pieces = pack_documents(docs, standard_tokenizer(), 64, shard_documents=10)
+    places = pieces.select("sequence_id", "offset", "length").collect()
+    fewest = -(-sum(place.length for place in places) // 64)
+    assert len(places) == 400 and fill_of(places, 64) > 0.97
+    assert {place.sequence_id for place in places} == set(range(fewest))
+
+
 def test_odd_long_and_repeated_documents_over_several_shards(spark, tokenizer):
     rng = random.Random(0)
     texts = [*ODD_TEXTS, prose(rng, 20_000), "a" + " a" * 62, "a" + " a" * 63]

@@ -1,35 +1,40 @@
 """Packing tokenized documents into sequences: large pieces are matched in pairs, small ones fill the gaps."""
 
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordmill.llm.batches import (
-    LARGE_SLICE_BYTES,
-    batches_by_key,
-    binaries,
-    offsets_of,
-    prepare_text_workers,
-    ranges,
-    rebatch,
-    text_slices,
-)
+from wordmill.llm.batches import LARGE_SLICE_BYTES, binaries, offsets_of, prepare_text_workers, ranges, text_slices
 from wordmill.llm.tokens import ID_TYPE, worker_encoder
 from wordmill.runtime.joins import spread
+from wordmill.runtime.session import changed_settings
+from wordmill.runtime.storage import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_SEQUENCE_BITS = 36
+_RUNS = "length long, first_rank long, n_pieces long, first_sequence long, per_sequence long, first_offset long"
 # Once every core has several tasks, a task takes several shards, lest the shuffle be cut into ever more tiny blocks.
 _TASKS_PER_CORE, _MOST_SHARDS_PER_TASK = 8, 16
 
 
+class Run(NamedTuple):
+    """Pieces of one length and of consecutive ranks that go to consecutive sequences, equally many to each."""
+
+    length: int
+    first_rank: int
+    n_pieces: int
+    first_sequence: int
+    per_sequence: int
+    first_offset: int
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
@@ -47,9 +52,10 @@ def pack_documents(
     Returns a row per piece: ``doc_id, piece``, its ``start`` and ``length`` in the document, its ``ids`` as
     little-endian 32-bit numbers, its ``sequence_id`` and its ``offset`` there. Sequences have no gaps.
 
-    Pieces are dealt by hash to shards of about ``shard_documents``, which :func:`place_pieces` packs one by one.
-    Each is a fair sample of all lengths, so sharding costs about one part-filled sequence per shard. Texts are
-    tokenized once and their ids shuffled once. The result depends neither on the cluster nor on partitioning.
+    :func:`plan_sequences` packs the whole corpus at once, from the number of pieces of each length. A piece finds its
+    place in that plan by its rank among the pieces of its length. Ranks are counted in hash shards of about
+    ``shard_documents`` pieces, which have no bearing on the number of sequences. Texts are tokenized once, and their
+    ids stored and shuffled once. The result depends neither on the cluster nor on partitioning.
 
     A null or empty text is the end id alone. Every row is packed, also a repeated one or one with a null id.
     An empty table gives no rows.
@@ -60,18 +66,22 @@ def pack_documents(
     prepare_text_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    n_shards = max(-(-texts.count() // shard_documents), 1)
-    busy_tasks = min(n_shards, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    n_tasks = max(busy_tasks, -(-n_shards // _MOST_SHARDS_PER_TASK))
     cut = partial(_cut, definition=definition, capacity=capacity, end_id=end_id)
-    pack = partial(_pack_shards, capacity=capacity, pieces_at_once=2 * shard_documents)
+    pieces = spread(texts, "doc_id").mapInArrow(cut, _PIECES)
+    # The upper bytes of ids are mostly zero, which only a codec with entropy coding turns to good account.
+    with changed_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        pieces = materialize(pieces.withColumn("digest", F.xxhash64("doc_id", "piece", "ids")), "pieces")
+
+    plan = plan_sequences(dict(pieces.groupBy("length").count().collect()), capacity)
     return (
-        spread(texts, "doc_id")
-        .mapInArrow(cut, _PIECES)
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids"), n_shards).cast("int"))
-        .repartitionById(n_tasks, F.col("shard") % n_tasks)
-        .sortWithinPartitions("shard", F.col("length") == capacity, "doc_id", "piece", "start", "ids")
-        .mapInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
+        _ranked(pieces, shard_documents)
+        .join(F.broadcast(spark.createDataFrame(plan, _RUNS)), "length")
+        .where("rank >= first_rank AND rank < first_rank + n_pieces")
+        .selectExpr(
+            *pieces.drop("digest").columns,
+            "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
+            "first_offset + (rank - first_rank) % per_sequence * length AS offset",
+        )
     )
 
 
@@ -121,6 +131,53 @@ def place_pieces(lengths: Sequence[int], capacity: int) -> list[tuple[int, int]]
     return places
 
 
+def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Run]:
+    """The sequences that :func:`place_pieces` makes of ``counts[length]`` pieces of each length.
+
+    Sequences with like contents are filled together, so the plan's size goes by the capacity and not by the counts.
+    """
+    left, runs, gaps, n_opened = dict(counts), [], [], 0
+
+    def put(length: int, per_sequence: int, first: int, n_sequences: int, gap: int) -> int:
+        n_pieces = per_sequence * n_sequences
+        runs.append(Run(length, counts[length] - left[length], n_pieces, first, per_sequence, capacity - gap))
+        left[length] -= n_pieces
+        return gap - per_sequence * length
+
+    rising = sorted(counts)
+    n_small = bisect_right(rising, capacity // 3)
+    small, large = rising[:n_small], rising[n_small:]
+    while large:
+        longest = large.pop()
+        per_sequence = min(capacity // longest, left[longest])
+        if per_sequence == 1 and (n_fitting := bisect_right(large, capacity - longest)):
+            partner = large[n_fitting - 1]
+            n_sequences = min(left[longest], left[partner])
+            gap = put(longest, 1, n_opened, n_sequences, capacity)
+            gap = put(partner, 1, n_opened, n_sequences, gap)
+            if not left[partner]:
+                del large[n_fitting - 1]
+        else:
+            n_sequences = left[longest] // per_sequence
+            gap = put(longest, per_sequence, n_opened, n_sequences, capacity)
+        if left[longest]:
+            large.append(longest)
+        insort(gaps, (gap, n_opened, n_sequences))
+        n_opened += n_sequences
+
+    # The widest gaps are the sequences not yet opened, of which one per piece is always enough.
+    gaps.append((capacity, n_opened, sum(left.values())))
+    for length in reversed(small):
+        while left[length]:
+            gap, first, n_alike = gaps.pop(bisect_left(gaps, (length,)))
+            per_sequence = min(gap // length, left[length])
+            n_sequences = min(n_alike, left[length] // per_sequence)
+            insort(gaps, (put(length, per_sequence, first, n_sequences, gap), first, n_sequences))
+            if n_sequences < n_alike:
+                insort(gaps, (gap, first + n_sequences, n_alike - n_sequences))
+    return runs
+
+
 def _cut(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
@@ -143,12 +200,19 @@ def _cut(
         )
 
 
-def _pack_shards(batches: Iterator[pa.RecordBatch], capacity: int, pieces_at_once: int) -> Iterator[pa.RecordBatch]:
-    """Full pieces come last and need no partner, so a shard of very long documents streams through."""
-    for shard, own_batches in batches_by_key(batches, "shard"):
-        first_id = shard << _SEQUENCE_BITS
-        for pieces in rebatch(own_batches, pieces_at_once):
-            sequences, offsets = np.array(place_pieces(pieces["length"].to_pylist(), capacity), np.int64).T
-            placed = pieces.drop_columns("shard").append_column("sequence_id", pa.array(first_id + sequences))
-            first_id += int(sequences.max()) + 1
-            yield placed.append_column("offset", pa.array(offsets))
+def _ranked(pieces: DataFrame, shard_pieces: int) -> DataFrame:
+    """Add each piece's ``rank``, from 0, among those of its length. No length is gathered in one task."""
+    n_shards = max(-(-pieces.count() // shard_pieces), 1)
+    busy_tasks = min(n_shards, _TASKS_PER_CORE * pieces.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = max(busy_tasks, -(-n_shards // _MOST_SHARDS_PER_TASK))
+    pieces, group = pieces.withColumn("shard", F.pmod("digest", n_shards)), ["shard", "length"]
+
+    n_earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
+    earlier = pieces.groupBy(*group).count().select(*group, n_earlier.alias("n_earlier"))
+    in_shard = Window.partitionBy(*group).orderBy("doc_id", "piece", "start", "ids")
+    return (
+        pieces.repartition(n_tasks, *group)
+        .withColumn("number", F.row_number().over(in_shard))
+        .join(earlier.hint("merge"), group)
+        .withColumn("rank", F.col("n_earlier") + F.col("number") - 1)
+    )
