@@ -1,4 +1,4 @@
-"""Operators that prepare training data for language models: search, filters, deduplication, mixing and packing.
+"""Operators that prepare training data for language models: filters, audits, deduplication, mixing and more.
 
 Each operator is told the names of the columns it reads. One that returns its input's columns replaces those that
 have the name of a result column; all others ignore the columns they do not read. Ids are integers.

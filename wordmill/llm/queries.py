@@ -1,12 +1,16 @@
 """Each operator over its whole standard table, with production settings, as a function of ``(spark, data_dir)``."""
 
 import os
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.llm.columns import is_finite_vector
+from wordmill.llm.filter_audit import audit_filters, text_statistics
 from wordmill.llm.hyperplanes import near_duplicate_vectors
+from wordmill.llm.license_templates import NAME
+from wordmill.llm.licenses import scan_licenses
 from wordmill.llm.lines import drop_recurring_lines
 from wordmill.llm.mixing import plan_mix, repeating_weights
 from wordmill.llm.packing import pack_documents
@@ -16,7 +20,8 @@ from wordmill.llm.simhash import near_duplicate_groups
 from wordmill.llm.substrings import remove_repeated_passages
 from wordmill.llm.urls import ALLOW, BLOCK, Rule, filter_urls, rule_table
 from wordmill.llm.warc import archive_pages, base32_sha1, restore_pages
-from wordmill.runtime.storage import scratch_folder
+from wordmill.llm.whitening import RowBlocks, Whitening, identity_error
+from wordmill.runtime.storage import materialize, scratch_folder
 from wordmill.sources.tables import table_path
 
 SOURCE_WEIGHTS = repeating_weights([1, 2, 3])
@@ -96,5 +101,82 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of each embedding, taken in steps of 1/1024 and moved far from zero.
+
+    ``deviation`` is the squared distance from the mean times ``n`` squared, as an exact integer; null if it does
+    not fit into 64 bits. ``identity_error`` is measured on the whitened rows.
+    """
+    vector = F.col("embedding")
+    steps = F.transform(vector, lambda entry: F.floor(entry.cast("double") * 1024) + 100_000.0)
+    rows = _read(spark, data_dir, "embeddings").where(is_finite_vector(vector))
+    blocks = RowBlocks.of(rows.select("vec_id", steps.alias("embedding")).withColumn("steps", vector))
+    whitening, n = Whitening.fit(blocks, 8), F.lit(blocks.n_rows).cast("long")
+
+    def gap(entry: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(n, F.coalesce(entry, F.lit(0)).try_cast("long")), total.try_cast("long"))
+
+    gaps = F.zip_with("steps", _doubles(blocks.sums), gap)
+    deviation = F.aggregate(gaps, n * 0, lambda total, entry: F.try_add(total, F.try_multiply(entry, entry)))
+    whitened = materialize(whitening.apply(blocks).select("vec_id", vector, deviation.alias("deviation")), "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode(vector).alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(_doubles(whitening.explained), "index").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what five filters remove at each step of each of their orders, and the labelled documents lost.
+
+    They reject short (A), repetitive (B) and shouting texts (C), texts with markup symbols (D) and later copies (E).
+    """
+    labels = _read(spark, data_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic"))
+    docs = _read(spark, data_dir, "documents")
+    texts = text_statistics(docs, source=F.col("source"), has_symbol=F.col("text").rlike("[#$%&*|]"))
+    failures = {
+        "A": F.expr("n_words < 50"),
+        "B": F.expr("100 * n_distinct_words < 65 * n_words"),
+        "C": F.expr("100 * n_capitals > 5 * n_chars"),
+        "D": F.col("has_symbol"),
+        "E": F.col("is_copy"),
+    }
+    tracked = {"good": F.col("good"), "toxic": F.col("toxic")}
+    audit = audit_filters(texts.join(labels, "doc_id", "left"), failures, part=F.col("source"), tracked=tracked)
+    counts = ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+    return audit.by_step().select("part", F.array_join("filter_order", "").alias("filter_order"), "step", *counts)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, applies or quotes; ``score`` is the share of its words that do so.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the places where a license's name starts.
+    """
+
+    def joined(matches: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(F.col(matches)["label"])), ",")
+
+    scanned = scan_licenses(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    return scanned.withColumn("names", F.filter("matches", lambda match: match.kind == NAME)).select(
+        "doc_id",
+        "n_words",
+        F.size("names").cast("long").alias("n_base"),
+        F.array_min("names.first_word").alias("first_word"),
+        F.array_max("names.first_word").alias("last_word"),
+        joined("names").alias("base_labels"),
+        joined("matches").alias("labels"),
+        F.expr("n_covered / greatest(n_words, 1) AS score"),
+    )
+
+
+def _doubles(values: Iterable[float]) -> Column:
+    return F.lit([float(value) for value in values]).cast("array<double>")
+
+
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
