@@ -1,7 +1,6 @@
 import csv
 import io
 import random
-from collections import Counter
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -104,10 +103,19 @@ def test_every_record_is_returned_or_set_aside_alike_at_any_file_size(spark, tmp
     assert [row[4] for row in whole if row[0] == "unclosed.csv" and row[3]] == ['1,"a"b', '2,"open']
 
 
-def test_quotes_that_are_far_apart_make_no_giant_record(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 20)
+def test_a_record_above_the_whole_file_limit_is_read_and_loaded(spark, tmp_path):
+    large = ("x" * (2**20 - 1) + "\n") * 33
+    (tmp_path / "a.csv").write_text(f'identifier,text,type,start_char,end_char\n1,"{large}",ORG,0,5\n2,b,GPE,1,2\n')
+    target = Namespace.scratch(spark)
+    load_results(str(tmp_path), schemas.ENTITIES, target, "mentions")
+    assert_rows(target.read("mentions").selectExpr("type", "length(text)"), [("ORG", len(large)), ("GPE", 1)])
+
+
+def test_a_record_that_spark_cannot_hold_fails_with_the_name_of_its_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGEST_ROW_BYTES", 20)
     (tmp_path / "a.csv").write_text('id,t\n1,"open\n' + "2,b\n" * 9 + '3,shut"\n4,d\n')
-    assert Counter(row[3] for row in picked_from(spark, tmp_path, 10**6)) == {"record_too_long": 11, None: 1}
+    with pytest.raises(ValueError, match="a.csv has a record of 52 bytes"):
+        picked_from(spark, tmp_path, 0)
 
 
 def test_files_of_any_plain_name_are_unpacked_and_read(spark, tmp_path):

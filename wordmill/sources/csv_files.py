@@ -22,8 +22,9 @@ from wordmill.runtime.joins import broadcast_if_small, lookup, stored_bytes
 from wordmill.runtime.storage import SharedPath, materialize
 
 WHOLE_FILE_LIMIT_SETTING = "spark.wordmill.wholeFileLimitBytes"
-# No document comes near this size. The lines of a longer record are set aside one by one.
-MAX_RECORD_BYTES = 32 * 1024 * 1024
+DEFAULT_WHOLE_FILE_LIMIT = 32 * 1024 * 1024
+# The most that a row of Spark can hold.
+LARGEST_ROW_BYTES = 2**31 - 16
 
 _CSV_FILES = "*.csv"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -91,9 +92,9 @@ def read_records(spark: SparkSession, folder: str, may_be_empty: bool = False) -
     """The records of all CSV files in a folder: ``file_name, header, is_header, record, fields, fault``.
 
     ``header`` and ``fields`` are arrays of values as written, empty ones being null. ``fault`` is ``bad_quoting``
-    where a field starts with a quote but is not a quoted field, and ``record_too_long`` for the lines of a record
-    over ``MAX_RECORD_BYTES``. A file that cannot be read gives one row with the fault ``empty_file`` or
-    ``hidden_file``. A folder without CSV files is an error unless it ``may_be_empty``.
+    where a field starts with a quote but is not a quoted field. A file that cannot be read gives one row with the
+    fault ``empty_file`` or ``hidden_file``. A folder without CSV files is an error unless it ``may_be_empty``. Records
+    may have any size that Spark can hold; a larger one is an error that names its file.
     """
     if not may_be_empty and not SharedPath(spark, f"{folder}/{_CSV_FILES}").has_matches():
         raise FileNotFoundError(f"{folder} holds no CSV file")
@@ -107,7 +108,7 @@ def read_records_at(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     one huge file does not fall to one task.
     """
     files = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(list(paths), pathGlobFilter=_CSV_FILES)
-    limit = min(int(spark.conf.get(WHOLE_FILE_LIMIT_SETTING, str(MAX_RECORD_BYTES))), MAX_RECORD_BYTES)
+    limit = int(spark.conf.get(WHOLE_FILE_LIMIT_SETTING, str(DEFAULT_WHOLE_FILE_LIMIT)))
     if stored_bytes(files) <= limit or files.where(F.col("length") > limit).isEmpty():
         return _records_of_whole_files(files)
     lines = spark.read.text(list(paths), lineSep="\n", pathGlobFilter=_CSV_FILES)
@@ -216,18 +217,13 @@ def _records_of_whole_files(files: DataFrame) -> DataFrame:
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Put records together from lines read in splits. No record that is gathered exceeds ``MAX_RECORD_BYTES``."""
-    record = ["file_name", "record_start"]
-    lines = materialize(_with_record_starts(lines), "csv-lines")
-    sizes = lines.groupBy(*record).agg((F.sum(F.octet_length("line") + 1) - 1).alias("n_bytes"))
-    too_long = sizes.where(F.col("n_bytes") > MAX_RECORD_BYTES).select(*record, F.lit("record_too_long").alias("fault"))
+    """Put records together from lines read in splits."""
+    lines = materialize(_with_record_starts(lines), "csv-lines").groupBy("file_name", "record_start")
+    sizes = lines.agg(F.sum(F.octet_length("line") + 1).alias("n_bytes"))
+    if too_large := sizes.where(F.col("n_bytes") > LARGEST_ROW_BYTES).first():
+        raise ValueError(f"{too_large.file_name} has a record of {too_large.n_bytes} bytes, more than Spark can hold")
     joined_lines = F.concat_ws("\n", F.sort_array(F.collect_list(F.struct("place", "line"))).line)
-    records = (
-        lookup(lines, materialize(too_long, "csv-faults"), record, salt_by=["place"])
-        .withColumn("record_start", F.expr("if(fault IS NULL, record_start, place)"))
-        .groupBy(*record, "fault")
-        .agg(F.regexp_replace(joined_lines, r"\r\z", "").alias("record"))
-    )
+    records = lines.agg(F.regexp_replace(joined_lines, r"\r\z", "").alias("record"))
     records = materialize(records.where("record != ''"), "csv-records")
 
     header = F.transform(_raw_fields(F.min_by("record", "record_start")), _field_value)
