@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wordmill.operators.documents import is_too_long, unique_documents
 from wordmill.runtime.joins import partition_by
 from wordmill.runtime.session import cached
+from wordmill.runtime.storage import materialize
 from wordmill.sources.commits import CommittedFolder
 
 Annotate = Callable[[DataFrame], DataFrame]
@@ -120,27 +121,29 @@ class CurrentResults:
     def results(self) -> DataFrame:
         return self.store.unreplaced("results", "identifier")
 
-    def compact(self) -> None:
-        """Rewrite the table without replaced rows. Worth doing once a good share of the texts has changed."""
-        versions = self.store.latest("versions", ["identifier"])
-        self.store.compact(results=self.results(), versions=versions, replaced=self.store.read("replaced").limit(0))
-
     def _newer_versions(self, rows: DataFrame) -> DataFrame:
-        version = F.max(F.struct("collected_at", "text"))
-        incoming = rows.where("identifier IS NOT NULL").groupBy("identifier").agg(version.alias("version"))
+        """Rows are compared with the stored versions' times and hashes. Stored texts are read only to break ties."""
+        version = F.max(F.struct("collected_at", "text")).alias("version")
+        incoming = rows.where("identifier IS NOT NULL").groupBy("identifier").agg(version)
+        incoming = incoming.selectExpr("identifier", "version.*", "unhex(sha2(version.text, 256)) AS digest")
         if not self.store.has("versions"):
-            return incoming.selectExpr("identifier", "version.*", "true AS changed", "false AS known")
-        stored = self.store.matching("versions", rows.select("identifier"))
-        return (
-            incoming.join(stored.groupBy("identifier").agg(version.alias("stored")), "identifier", "left")
-            .where("stored IS NULL OR version > stored")
-            .selectExpr(
-                "identifier",
-                "version.*",
-                "stored IS NULL OR NOT version.text <=> stored.text AS changed",
-                "stored IS NOT NULL AS known",
-            )
+            return incoming.selectExpr("*", "true AS changed", "false AS known")
+        versions = self.store.history("versions")
+        stored = versions.groupBy("identifier").agg(F.expr("max(struct(commit_num, collected_at, digest)) AS stored"))
+        compared = incoming.join(stored, "identifier", "left").selectExpr(
+            *incoming.columns,
+            "stored IS NULL OR NOT digest <=> stored.digest AS changed",
+            "stored IS NOT NULL AS known",
+            "stored.collected_at AS stored_at",
+            "stored.commit_num",
         )
+        is_later, is_tie = "NOT known OR collected_at > stored_at", "changed AND collected_at = stored_at"
+        compared = materialize(compared.where(f"{is_later} OR {is_tie}"), "versions")
+        if compared.where(is_tie).isEmpty():
+            return compared
+        rivals = versions.selectExpr("identifier", "commit_num", "text AS rival")
+        won = compared.where(is_tie).join(rivals, ["identifier", "commit_num"]).where("rival IS NULL OR text > rival")
+        return compared.where(is_later).unionByName(won.drop("rival"))
 
     def _commit(self, newer: DataFrame) -> None:
         changed = newer.where("changed")
@@ -148,8 +151,7 @@ class CurrentResults:
         documents = unique_documents(usable, "identifier", "text", F.lit(self.language))
         with self.store.transaction() as step:
             step.write_all(
-                {"versions": "identifier"},
                 results=self.annotate(documents),
-                versions=newer.select("identifier", "collected_at", "text"),
+                versions=newer.select("identifier", "collected_at", "digest", "text"),
                 replaced=changed.where("known").select("identifier"),
             )

@@ -42,9 +42,6 @@ class DocumentRegister(StreamJob):
     def results(self) -> DataFrame:
         return self.store.latest("register", ["identifier", "text_sha256"])
 
-    def compact(self) -> None:
-        self.store.compact(register=self.results())
-
 
 class DailyEntityCounts(StreamJob):
     """Mentions and documents per entity and day of posting, from parsed documents in order of ``parsed_at``.
@@ -86,69 +83,41 @@ class DailyEntityCounts(StreamJob):
     def set_aside(self) -> DataFrame:
         return self.store.read("set_aside")
 
-    def compact(self) -> None:
-        self.store.compact(counts=self.results(), set_aside=self.set_aside())
-
 
 class AccountSentiment(StreamJob):
     """Sentiment totals per account, over the current text of each post.
 
-    Takes ``post_id, collected_at, message, account_id``. A table keyed by post holds its current row with its score.
-    When a batch brings a newer row, the old score is taken back and the new one is added; the totals are stored
-    as these changes, summed per account before they are shuffled.
+    Takes ``post_id, collected_at, message, account_id``. The state is each post's current row; each task keeps only
+    its newest before the shuffle. A batch scores the posts that it touches and commits three numbers for each, which
+    take the place of the post's earlier ones in the totals.
     """
 
-    _TOTALS = ("n_posts", "n_positive", "n_negative", "total_score")
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, resources: Resources, language: str = "en"):
         super().__init__(spark, folder)
         self.resources = resources
         self.language = language
 
-    def write_batch(self, batch: DataFrame, step: Transaction) -> None:
-        version = F.max(F.struct("collected_at", "message", "account_id")).alias("version")
-        incoming = batch.where("post_id IS NOT NULL").groupBy("post_id").agg(version)
-        with cached(self._with_previous(incoming).where("previous IS NULL OR version > previous.version")) as newer:
-            posts = step.write_keyed("posts", self._scored(newer.drop("previous")), "post_id")
-            added = posts.selectExpr("account_id", "score", "1 AS sign")
-            taken_back = newer.selectExpr("previous.account_id", "previous.score", "-1 AS sign")
-            step.write("changes", self._signed_totals(added.unionByName(taken_back)))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        current = F.max(F.struct("collected_at", "message", "account_id")).alias("current")
+        return stream.where("post_id IS NOT NULL").groupBy("post_id").agg(current).select("post_id", "current.*")
 
-    def results(self) -> DataFrame:
-        return self._sum_by_account(self.store.read("changes")).where("n_posts > 0")
-
-    def compact(self) -> None:
-        self.store.compact(changes=self.results(), posts=self.store.latest("posts", ["post_id"]))
-
-    def _with_previous(self, incoming: DataFrame) -> DataFrame:
-        """Add ``previous``, the post's stored ``version, account_id, score``; null for a new post."""
-        if not self.store.has("posts"):
-            nothing = F.when(F.lit(False), F.expr("struct(version, version.account_id, 0L AS score)"))
-            return incoming.withColumn("previous", nothing)
-        stored = self.store.matching("posts", incoming.select("post_id")).groupBy("post_id")
-        previous = F.max_by(F.struct("version", "account_id", "score"), "commit_num").alias("previous")
-        return incoming.join(stored.agg(previous), "post_id", "left")
-
-    def _scored(self, posts: DataFrame) -> DataFrame:
-        """Add the ``score`` and the ``account_id`` that it counts for; both are null for a post that does not count."""
-        documents = posts.where(F.isnotnull("version.account_id") & ~is_too_long(F.col("version.message"))).select(
+    def write_batch(self, batch: DataFrame, step: Transaction) -> None:
+        counts = F.isnotnull("account_id") & ~is_too_long(F.col("message"))
+        documents = batch.select(
             F.col("post_id").alias("doc_key"),
-            "version.account_id",
+            F.when(counts, F.col("account_id")).alias("account_id"),
             F.lit(self.language).alias("lang"),
-            F.col("version.message").alias("text"),
-        )
-        scores = score_documents(documents, self.resources).selectExpr("doc_key AS post_id", "account_id", "score")
-        return posts.join(scores, "post_id", "left")
-
-    def _signed_totals(self, changes: DataFrame) -> DataFrame:
-        signed = changes.where("account_id IS NOT NULL").selectExpr(
-            "account_id",
-            "sign AS n_posts",
-            "if(score > 0, sign, 0) AS n_positive",
-            "if(score < 0, sign, 0) AS n_negative",
-            "sign * score AS total_score",
+            F.when(counts, F.col("message")).otherwise("").alias("text"),
         )
-        return self._sum_by_account(signed)
+        step.write("posts", score_documents(documents, self.resources).select("doc_key", "account_id", "score"))
 
-    def _sum_by_account(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("account_id").agg(*(F.sum(column).alias(column) for column in self._TOTALS))
+    def results(self) -> DataFrame:
+        posts = self.store.latest("posts", ["doc_key"]).where("account_id IS NOT NULL")
+        return posts.groupBy("account_id").agg(
+            F.count("*").alias("n_posts"),
+            F.expr("count_if(score > 0) AS n_positive"),
+            F.expr("count_if(score < 0) AS n_negative"),
+            F.sum("score").alias("total_score"),
+        )

@@ -42,10 +42,6 @@ class StreamJob(ABC):
     def results(self) -> DataFrame:
         """The job's table as of its last commit."""
 
-    @abstractmethod
-    def compact(self) -> None:
-        """Merge the many small commits of a long-running job. Call it while the job is stopped."""
-
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
         writer = (
@@ -65,7 +61,7 @@ class StreamJob(ABC):
             self.start(stream, availableNow=True).awaitTermination()
 
     def commit_batch(self, batch: DataFrame, number: int) -> None:
-        if number in self.store.commits():
+        if self.store.is_committed(number):
             # State is only saved when the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
