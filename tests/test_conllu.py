@@ -31,7 +31,7 @@ def test_a_treebank_comes_back_fit_for_training(spark, data_root, tmp_path):
     treebank = read_table(spark, f"{data_root}/sf0.001", "treebank")
     write_conllu(treebank, f"{tmp_path}/out")
     assert all(path.read_text().endswith("\n\n") for path in tmp_path.glob("out/lang=*/fold=*/part-*"))
-    back = read_conllu(spark, f"{tmp_path}/out").drop("block")
+    back = read_conllu(spark, f"{tmp_path}/out").select(*treebank.columns)
     assert back.dtypes == treebank.dtypes
     assert_rows(back, rows_of(treebank))
 

@@ -11,6 +11,7 @@ from wordmill.plans.annotation import run
 from wordmill.plans.learned import train_models, train_sentiment
 from wordmill.plans.loading import load_results
 from wordmill.plans.settings import BACKENDS, RunSettings, Source
+from wordmill.plans.words import learn_contractions, learn_vectors
 from wordmill.runtime.session import build_session
 from wordmill.schemas import TASKS
 from wordmill.sources.catalog import WRITE_MODES, Namespace
@@ -31,9 +32,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(2, f"{parser.prog}: error: {error}\n")
 
 
-def _annotate(spark: SparkSession, options: argparse.Namespace) -> None:
+def _source(options: argparse.Namespace) -> Source:
     namespace, _, name = options.source.rpartition(".")
-    source = Source(
+    return Source(
         name,
         options.id_column,
         options.text_column,
@@ -42,8 +43,15 @@ def _annotate(spark: SparkSession, options: argparse.Namespace) -> None:
         namespace=namespace or None,
         language_column=options.language_column,
     )
+
+
+def _target(spark: SparkSession, options: argparse.Namespace) -> Namespace:
+    return Namespace(spark, options.namespace, options.location, options.catalog, options.table_format)
+
+
+def _annotate(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = RunSettings(
-        source,
+        _source(options),
         options.tasks,
         options.namespace,
         location=options.location,
@@ -56,6 +64,7 @@ def _annotate(spark: SparkSession, options: argparse.Namespace) -> None:
         write_mode=options.write_mode,
         catalog=options.catalog,
         table_format=options.table_format,
+        min_language_fit=options.min_language_fit,
     )
     run(spark, settings)
 
@@ -67,21 +76,33 @@ def _treebank(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _pack(spark: SparkSession, options: argparse.Namespace) -> None:
-    rated_posts = read_table(spark, options.data, "rated_posts")
-    build_language_pack(_treebank(spark, options), rated_posts, options.to or language_pack_folder(spark))
+    rated_posts, pack = read_table(spark, options.data, "rated_posts"), options.to or language_pack_folder(spark)
+    build_language_pack(_treebank(spark, options), rated_posts, pack)
+
+
+def _contractions(spark: SparkSession, options: argparse.Namespace) -> None:
+    docs, pack = read_table(spark, options.data, "parsed_docs"), options.to or language_pack_folder(spark)
+    learn_contractions(docs, options.export, pack, _target(spark, options))
+
+
+def _vectors(spark: SparkSession, options: argparse.Namespace) -> None:
+    learn_vectors(_source(options), options.model, _target(spark, options), options.language)
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    if word_tasks := [task for task in options.tasks if task != "sentiment"]:
-        train_models(_treebank(spark, options), word_tasks, options.model, options.learn_sentences)
+    word_tasks = [task for task in options.tasks if task != "sentiment"]
+    steps = {name: getattr(options, name) for name in ("learn_sentences", "learn_tokens", "learn_languages")}
+    if word_tasks or any(steps.values()):
+        train_models(_treebank(spark, options), word_tasks, options.model, decode=options.decode, **steps)
+    elif not options.tasks:
+        raise ValueError("Name a task or a step to learn")
     if "sentiment" in options.tasks:
         resources = Resources(spark, options.resources) if options.resources else Resources.installed(spark)
         train_sentiment(read_table(spark, options.data, "rated_posts"), resources, options.model)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    target = Namespace(spark, options.namespace, options.location, options.catalog, options.table_format)
-    load_results(options.folder, TASKS[options.task].schema, target, options.table)
+    load_results(options.folder, TASKS[options.task].schema, _target(spark, options), options.table)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -105,19 +126,22 @@ def _parser() -> argparse.ArgumentParser:
     labelled.add_argument("data", help="folder that holds treebank.parquet and rated_posts.parquet")
     labelled.add_argument("--conllu", help="take the sentences from this folder of CoNLL-U files instead")
 
-    annotate = commands.add_parser("annotate", parents=[target], help="annotate a table or a folder of CSV files")
+    corpus = argparse.ArgumentParser(add_help=False, parents=[target])
+    corpus.add_argument("source", help="a catalog table or, with --path, a name for the source")
+    corpus.add_argument("--path", help="read the source from this file or folder")
+    corpus.add_argument("--format", default="parquet", help="format at --path: csv, parquet, orc, json and so on")
+    corpus.add_argument("--id-column", required=True)
+    corpus.add_argument("--text-column", required=True)
+    corpus.add_argument("--language", default="en")
+    corpus.add_argument("--language-column", help="take each document's language from this column")
+
+    annotate = commands.add_parser("annotate", parents=[corpus], help="annotate a table or a folder of CSV files")
     annotate.set_defaults(command=_annotate)
-    annotate.add_argument("source", help="a catalog table or, with --path, a name for the source")
-    annotate.add_argument("--path", help="read the source from this file or folder")
-    annotate.add_argument("--format", default="parquet", help="format at --path: csv, parquet, orc, json and so on")
-    annotate.add_argument("--id-column", required=True)
-    annotate.add_argument("--text-column", required=True)
     annotate.add_argument("--tasks", required=True, nargs="+", choices=list(TASKS))
     annotate.add_argument("--backend", default="rules", choices=BACKENDS)
-    annotate.add_argument("--language", default="en")
-    annotate.add_argument("--language-column", help="take each document's language from this column")
     annotate.add_argument("--resources", help="folder of word lists; by default the stored language pack")
-    annotate.add_argument("--model", help="folder (learned), module:function (custom) or package (spacy, stanza)")
+    annotate.add_argument("--model", help="folder of saved models, module:function (custom) or package (spacy, stanza)")
+    annotate.add_argument("--min-language-fit", type=float, help="detect und for texts that fit less; from 0 to 1")
     annotate.add_argument("--split-contractions", action="store_true", help="expand words such as French au")
     annotate.add_argument("--learned-sentences", action="store_true", help="let a model place sentence borders")
     annotate.add_argument("--write-mode", default="append", choices=WRITE_MODES)
@@ -126,11 +150,24 @@ def _parser() -> argparse.ArgumentParser:
     pack.set_defaults(command=_pack)
     pack.add_argument("--to", help="new folder for the pack; by default the one where runs look for it")
 
+    contractions = commands.add_parser("contractions", parents=[target], help="add contractions to a language pack")
+    contractions.set_defaults(command=_contractions)
+    contractions.add_argument("data", help="folder that holds parsed_docs.parquet, an annotator's output")
+    contractions.add_argument("--export", required=True, help="new folder for its sentences as CoNLL-U files")
+    contractions.add_argument("--to", help="folder of the pack; by default the one where runs look for it")
+
+    vectors = commands.add_parser("vectors", parents=[corpus], help="learn word vectors from unlabelled text")
+    vectors.set_defaults(command=_vectors)
+    vectors.add_argument("--model", required=True, help="folder to save them in, where train will find them")
+
     train = commands.add_parser("train", parents=[labelled], help="learn the models of the learned backend")
     train.set_defaults(command=_train)
     train.add_argument("--learn-sentences", action="store_true", help="learn sentence borders too")
+    train.add_argument("--learn-tokens", action="store_true", help="learn word borders too")
+    train.add_argument("--learn-languages", action="store_true", help="learn to detect languages too")
+    train.add_argument("--decode", action="store_true", help="choose tags, trees and mentions for whole sentences")
     train.add_argument("--resources", help="word lists for sentiment; by default the stored language pack")
-    train.add_argument("--tasks", required=True, nargs="+", choices=list(TASKS))
+    train.add_argument("--tasks", default=[], nargs="+", choices=list(TASKS))
     train.add_argument("--model", required=True, help="folder to save the models in")
 
     load = commands.add_parser("load", parents=[target], help="append a folder of result CSV files to a table")

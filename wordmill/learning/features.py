@@ -73,3 +73,8 @@ def feature(number: int, template: str) -> str:
 
 def feature_array(templates: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(feature(number, template) for number, template in enumerate(templates))})")
+
+
+def hashed_features(templates: Sequence[str]) -> Column:
+    """Like :func:`feature_array`, without building strings, for rows that far outnumber the words."""
+    return F.expr(f"array({', '.join(f'xxhash64({number}, {template})' for number, template in enumerate(templates))})")

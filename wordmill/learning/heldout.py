@@ -1,5 +1,6 @@
 """Scoring a chain of models on raw text: passages are rebuilt from a treebank and compared by character span."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -30,11 +31,16 @@ def placed_gold_words(treebank: DataFrame) -> DataFrame:
 
 def span_scores(predicted: DataFrame, gold: DataFrame) -> DataFrame:
     """``precision, recall, f1`` per ``lang`` and ``measure``: sentences, tags, arcs and mentions."""
-    both = _items(predicted).withColumn("is_gold", F.lit(False)).union(_items(gold).withColumn("is_gold", F.lit(True)))
+    return match_scores(_items(predicted), _items(gold), ["lang", "measure"])
+
+
+def match_scores(found: DataFrame, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``precision, recall, f1`` of the distinct rows found against those wanted, for each value of ``by``."""
+    both = found.withColumn("is_gold", F.lit(False)).union(wanted.withColumn("is_gold", F.lit(True)))
     items = both.groupBy(both.drop("is_gold").columns).agg(
         F.expr("bool_or(NOT is_gold) AS found"), F.expr("bool_or(is_gold) AS wanted")
     )
-    return items.groupBy("lang", "measure").agg(
+    return items.groupBy(*by).agg(
         F.expr("try_divide(count_if(found AND wanted), count_if(found)) AS precision"),
         F.expr("try_divide(count_if(found AND wanted), count_if(wanted)) AS recall"),
         F.expr("2 * count_if(found AND wanted) / (count_if(found) + count_if(wanted)) AS f1"),

@@ -7,12 +7,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from functools import partial
-from typing import ClassVar, Self
+from typing import Any, ClassVar, Self
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wordmill.functions.arrays import once
 from wordmill.learning.features import feature, feature_array
@@ -28,61 +30,129 @@ N_FEATURES = 2**15
 # that balances the two is the square root of the ratio.
 _GRADIENT_COST = 5_000
 
+_LEAST_PROBABILITY = 1e-40
+
 log = logging.getLogger(__name__)
 
 
+class Stored:
+    """A dataclass that can be saved. Its fields are tables, regressions, other such classes or plain JSON values."""
+
+    _kinds: ClassVar[dict[str, type["Stored"]]] = {}
+
+    def __init_subclass__(cls):
+        Stored._kinds[cls.__name__] = cls
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write each part to a folder of its name. ``model.json`` comes last, so a half-saved model never loads."""
+        record, writers = {"kind": type(self).__name__, "values": {}, "tables": {}, "regressions": [], "parts": []}, []
+        for name, value in ((field.name, getattr(self, field.name)) for field in fields(self)):
+            if isinstance(value, DataFrame):
+                record["tables"][name] = value.schema.jsonValue()
+                writers.append(partial(value.write.parquet, f"{folder}/{name}"))
+            elif isinstance(value, LogisticRegressionModel):
+                record["regressions"].append(name)
+                writers.append(partial(value.write().session(spark).save, f"{folder}/{name}"))
+            elif isinstance(value, Stored):
+                record["parts"].append(name)
+                writers.append(partial(value.save, spark, f"{folder}/{name}"))
+            else:
+                record["values"][name] = value
+        run_together(spark, *writers)
+        SharedPath(spark, f"{folder}/model.json").publish(json.dumps(record).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """What was saved in ``folder``, which must be of this class or a subclass."""
+        if not cls.is_saved(spark, folder):
+            raise FileNotFoundError(f"{folder} holds no saved model")
+        record = json.loads(SharedPath(spark, f"{folder}/model.json").read_bytes())
+        kind, parts = Stored._kinds.get(record["kind"]), record["values"]
+        if kind is None or not issubclass(kind, cls):
+            raise ValueError(f"{folder} holds a {record['kind']}, not a {cls.__name__}")
+        for name, schema in record["tables"].items():
+            parts[name] = spark.read.schema(StructType.fromJson(schema)).parquet(f"{folder}/{name}")
+        parts |= {name: LogisticRegressionModel.load(f"{folder}/{name}") for name in record["regressions"]}
+        return kind(**parts, **{name: Stored.load(spark, f"{folder}/{name}") for name in record["parts"]})
+
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        return SharedPath(spark, f"{folder}/model.json").exists()
+
+    def saved(self, spark: SparkSession, folder: str) -> Self:
+        """Save this, and return it as a later application would load it."""
+        self.save(spark, folder)
+        return self.load(spark, folder)
+
+
 @dataclass(frozen=True)
-class Classifier:
-    """Multinomial logistic regression over string features, for tasks with a closed set of labels.
+class Classifier(Stored):
+    """Multinomial logistic regression over features that are strings or hashes, for a closed set of labels.
 
-    Features are hashed to ``N_FEATURES`` weights per label, so all of them count and none is ever listed.
+    Features are hashed to a fixed number of weights per label, so all of them count and none is ever listed.
     """
 
     labels: list[str]
     regression: LogisticRegressionModel
 
     @classmethod
-    def train(cls, examples: DataFrame, iterations: int = 15, prior_strength: float = 0.3) -> Self:
-        """Learn from rows of ``features`` and ``label``. The L2 penalty fades as the examples grow in number."""
-        counts = dict(examples.groupBy("label").count().take(MAX_LABELS + 1))
+    def train(
+        cls, examples: DataFrame, iterations: int = 15, prior_strength: float = 0.3, n_features: int = N_FEATURES
+    ) -> Self:
+        """Learn from rows of ``features``, ``label`` and, optionally, ``weight``.
+
+        The L2 penalty fades as the examples grow in number.
+        """
+        examples = examples if "weight" in examples.columns else examples.withColumn("weight", F.lit(1))
+        counts = sorted(examples.groupBy("label").agg(F.count("*"), F.sum("weight")).take(MAX_LABELS + 1))
         if not 1 <= len(counts) <= MAX_LABELS:
             raise ValueError(f"Training needs examples of between 1 and {MAX_LABELS} different labels")
-        labels, n_examples = sorted(counts), sum(counts.values())
+        labels, n_rows, weights = map(list, zip(*counts, strict=True))
         learner = LogisticRegression(
             featuresCol="vector",
+            weightCol="weight",
             family="multinomial",
             maxIter=iterations,
-            regParam=prior_strength / n_examples,
+            regParam=prior_strength / sum(weights),
             standardization=False,
             rawPredictionCol="",
             probabilityCol="",
         )
         label_index = F.array_position(F.lit(labels), F.col("label")) - 1
-        vectors = _hashed(examples).select("vector", label_index.alias("label"))
-        return cls(labels, learner.fit(vectors.repartition(math.ceil(math.sqrt(n_examples / _GRADIENT_COST)))))
+        vectors = _hashed(examples, n_features).select("vector", "weight", label_index.alias("label"))
+        regression = learner.fit(vectors.repartition(math.ceil(math.sqrt(sum(n_rows) / _GRADIENT_COST))))
+        # The training summary holds on to the session, with which the model could not be sent to the executors.
+        regression._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+        return cls(labels, regression)
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace ``features`` by the most likely label, in ``column``."""
-        scored = self.regression.transform(_hashed(rows))
+        scored = self.regression.transform(_hashed(rows, self.regression.numFeatures))
         label = F.get(F.lit(self.labels), F.col("prediction").cast("int"))
         return scored.withColumn(column, label).drop("features", "vector", "prediction")
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        self.regression.write().session(spark).save(f"{folder}/regression")
-        SharedPath(spark, f"{folder}/labels.json").publish(json.dumps(self.labels).encode())
+    def with_probabilities(self, rows: DataFrame) -> DataFrame:
+        """Replace ``features`` by ``probabilities``, an array in the order of the labels."""
+        outputs = {self.regression.probabilityCol: "probabilities", self.regression.predictionCol: ""}
+        scored = self.regression.transform(_hashed(rows, self.regression.numFeatures), outputs)
+        return scored.withColumn("probabilities", once(vector_to_array("probabilities"))).drop("features", "vector")
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        labels = json.loads(SharedPath(spark, f"{folder}/labels.json").read_bytes())
-        return cls(labels, LogisticRegressionModel.load(f"{folder}/regression"))
+    def log_probability(self, label: str) -> Column:
+        """The logarithm of a label's entry in ``probabilities``. It is finite, also for a label that was never seen."""
+        probability = F.col("probabilities")[self.labels.index(label)] if label in self.labels else F.lit(0.0)
+        return F.ln(F.greatest(probability, F.lit(_LEAST_PROBABILITY)))
+
+    def log_odds(self) -> Column:
+        """For the labels ``true`` and ``false``."""
+        return self.log_probability("true") - self.log_probability("false")
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=N_FEATURES, binary=True, inputCol="features", outputCol="vector").transform(rows)
+def _hashed(rows: DataFrame, n_features: int) -> DataFrame:
+    return HashingTF(numFeatures=n_features, binary=True, inputCol="features", outputCol="vector").transform(rows)
 
 
 @dataclass(frozen=True)
-class BackoffTable:
+class BackoffTable(Stored):
     """The most frequent label per feature; a prediction comes from the first template whose feature is known.
 
     It stays a DataFrame and is applied by joins, so it suits open sets of labels and any size of vocabulary.
@@ -129,16 +199,9 @@ class BackoffTable:
         )
         return lookup(rows, materialize(answers, "answers"), ["case"], salt_by=["doc_key"]).drop("case")
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        self.table.write.parquet(folder)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(spark.read.schema("feature string, label string").parquet(folder))
 
-
-class LearnedModel(ABC):
-    """A dataclass whose fields are learners or other models; each is saved in a folder of its name."""
+class LearnedModel(Stored, ABC):
+    """A model that labels rows, made of learners or other models."""
 
     # The columns that a prediction may use, and the hand-made labels that it is scored against.
     inputs: ClassVar[tuple[str, ...]]
@@ -157,33 +220,37 @@ class LearnedModel(ABC):
         accuracies = [f"avg(int({name} <=> gold.{name})) AS {name}_accuracy" for name in self.targets]
         return predictions.selectExpr(*accuracies)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        parts = [partial(getattr(self, part.name).save, spark, f"{folder}/{part.name}") for part in fields(self)]
-        run_together(spark, *parts)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        return cls(**{part.name: part.type.load(spark, f"{folder}/{part.name}") for part in fields(cls)})
+    def baseline(self, examples: DataFrame) -> "LearnedModel | None":
+        """The simpler model, learned from the same ``examples``, whose scores are reported beside this one's."""
+        return None
 
 
 @dataclass(frozen=True)
 class Evaluation:
+    model: LearnedModel
     predictions: DataFrame
     scores: dict[str, float | None]
 
 
-def train_and_evaluate(kind: type[LearnedModel], examples: DataFrame, folder: str) -> Evaluation:
-    """Train on the ``fold`` train, save to ``folder``, and predict and score the fold test with the saved model.
+def evaluate(model: LearnedModel, examples: DataFrame) -> Evaluation:
+    """Predict and score labelled rows. They are cut down to the model's inputs, so no label can leak."""
+    unlabelled = examples.select(*model.inputs, F.struct(*model.targets).alias("gold"))
+    predictions = materialize(model.predict(unlabelled), "predictions")
+    return Evaluation(model, predictions, model.metrics(predictions).first().asDict())
 
-    The test rows are cut down to the model's declared inputs, so no label can leak into a prediction.
-    The scores are logged and stored beside the model.
-    """
-    spark = examples.sparkSession
-    kind.train(examples.where("fold = 'train'")).save(spark, folder)
-    model = kind.load(spark, folder)
-    held_out = examples.where("fold = 'test'").select(*kind.inputs, F.struct(*kind.targets).alias("gold"))
-    predictions = materialize(model.predict(held_out), "predictions")
-    scores = model.metrics(predictions).first().asDict()
+
+def train_and_evaluate(kind: type[LearnedModel], examples: DataFrame, folder: str) -> Evaluation:
+    """Train on the ``fold`` train, save to ``folder``, and predict and score the fold test with the saved model."""
+    spark, training, held_out = examples.sparkSession, examples.where("fold = 'train'"), examples.where("fold = 'test'")
+    evaluation = evaluate(kind.train(training).saved(spark, folder), held_out)
+    if baseline := evaluation.model.baseline(training):
+        scores = evaluate(baseline, held_out).scores
+        evaluation.scores.update({f"baseline_{name}": score for name, score in scores.items()})
+    report_scores(spark, folder, kind.__name__, evaluation.scores)
+    return evaluation
+
+
+def report_scores(spark: SparkSession, folder: str, name: str, scores: dict[str, Any]) -> None:
+    """Log a model's held-out scores and store them beside it."""
     SharedPath(spark, f"{folder}/scores.json").publish(json.dumps(scores).encode())
-    log.info("%s on the test fold: %s", kind.__name__, scores)
-    return Evaluation(predictions, scores)
+    log.info("%s on the test fold: %s", name, scores)

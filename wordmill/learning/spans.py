@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from wordmill.functions.text import SPACE
 from wordmill.learning.features import WORD_KEY, feature_array, in_sentence, nearest, with_forms, with_neighbours
 from wordmill.learning.learners import Classifier, LearnedModel
-from wordmill.operators.segment import place_stretches, unpack_tokens
+from wordmill.operators.segment import number_sentences, place_stretches, unpack_tokens
+from wordmill.runtime.storage import materialize
 
 # Passages are numbered and read in blocks of this many sentence ids or words, so a huge one is no single task.
 PASSAGE_BLOCK = 4000
@@ -162,14 +163,13 @@ class SentenceSplitter(LearnedModel):
         """The words of raw documents, numbered by predicted sentences. A line feed always starts one."""
         tokens = unpack_tokens(place_stretches(documents, context=(0, 1)))
         space_after = F.coalesce(F.expr("get(context, piece_index + 1)").rlike(rf"\A{SPACE}"), F.lit(True))
-        tokens = tokens.withColumns({"passage_id": F.col("doc_key"), "space_after": space_after})
-        predicted = self.predict(tokens.drop("context", "context_start", "piece_index"))
+        return self.split(tokens.withColumn("space_after", space_after).drop("context", "context_start", "piece_index"))
+
+    def split(self, tokens: DataFrame) -> DataFrame:
+        """Like :meth:`segment`, for tokens that have been cut already and have ``space_after``."""
+        predicted = self.predict(tokens.withColumn("passage_id", F.col("doc_key")))
         marked = predicted.withColumn("opens_sentence", F.col("starts_sentence") | F.col("piece").contains("\n"))
-        so_far = Window.partitionBy("doc_key").orderBy("token_num").rowsBetween(Window.unboundedPreceding, 0)
-        start = F.when(F.col("opens_sentence"), F.col("token_num"))
-        word_num = F.col("token_num") - F.max(start).over(so_far) + 1
-        numbered = marked.withColumns({"sentence_num": F.count(start).over(so_far), "word_num": word_num})
-        return numbered.drop("passage_id", "space_after", "starts_sentence")
+        return number_sentences(materialize(marked.drop("passage_id", "space_after", "starts_sentence"), "tokens"))
 
     def metrics(self, predictions: DataFrame) -> DataFrame:
         return predictions.where("token_num > 1").selectExpr(

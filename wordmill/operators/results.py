@@ -16,7 +16,7 @@ from wordmill.sources.tables import require_columns
 WORD_TASKS = ("pos", "depparse", "morphology")
 
 _WORD_COLUMNS = (
-    *("identifier", "sentence_num", "word_num", "word", "start_char", "end_char"),
+    *("identifier", "text_sha256", "lang", "sentence_num", "word_num", "word", "start_char", "end_char"),
     *("lemma", "upos", "xpos", "feats", "relation", "head_num", "head"),
 )
 
@@ -45,7 +45,9 @@ def sentiment_table(scores: DataFrame) -> DataFrame:
 
 
 def part_of_speech_table(words: DataFrame) -> DataFrame:
-    return conform(words.withColumn("word_id", word_id()), schemas.PART_OF_SPEECH)
+    """Words of documents whose language was detected have a ``text_sha256``, and keep it and their ``lang``."""
+    schema = schemas.DETECTED_PART_OF_SPEECH if "text_sha256" in words.columns else schemas.PART_OF_SPEECH
+    return conform(words.withColumn("word_id", word_id()), schema)
 
 
 def pivot_features(words: DataFrame, first_only: bool = False) -> DataFrame:

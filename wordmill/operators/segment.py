@@ -280,6 +280,25 @@ def split_sentences(documents: DataFrame, resources: Resources) -> DataFrame:
     return sentences.withColumn("start_char", F.expr("end_char - length(sentence_text)"))
 
 
+def number_sentences(tokens: DataFrame) -> DataFrame:
+    """Set ``sentence_num`` and ``word_num`` of stored tokens by their flag ``opens_sentence``, block by block."""
+    start, block = F.when(F.col("opens_sentence"), F.col("token_num")), ["doc_key", "block"]
+    blocked = tokens.withColumn("block", F.expr(f"(token_num - 1) div {_block_size(tokens)}"))
+    blocks = blocked.groupBy(*block).agg(F.count(start).alias("sentences"), F.max(start).alias("sentence_start"))
+    earlier = Window.partitionBy("doc_key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = F.struct(
+        F.sum("sentences").over(earlier).alias("sentences"),
+        F.max("sentence_start").over(earlier).alias("sentence_start"),
+    )
+    inheritances = blocks.select(*block, inherited.alias("inherited")).where("block > 0")
+    so_far = Window.partitionBy(*block).orderBy("token_num").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbers = {
+        "sentence_num": _inherited("sentences") + F.count(start).over(so_far),
+        "word_num": F.col("token_num") - F.coalesce(F.max(start).over(so_far), "inherited.sentence_start") + 1,
+    }
+    return blocked.join(inheritances, block, "left").withColumns(numbers).drop("block", "inherited")
+
+
 def number_words(words: DataFrame, *order: str) -> DataFrame:
     """Set ``word_num`` to count from 1 in each sentence, in the order of the given columns."""
     sentence = Window.partitionBy("doc_key", "sentence_num").orderBy(*order)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from wordmill.operators.documents import clean_documents, rejected_rows, select_csv_documents, select_documents
 from wordmill.operators.loaders import load_spacy, load_stanza
 from wordmill.plans.backends import Backend, ModelBackend, RulesBackend, flat_table, nested_table
-from wordmill.plans.learned import LearnedBackend
-from wordmill.plans.settings import RunSettings, Source
+from wordmill.plans.learned import LearnedBackend, SavedModels
+from wordmill.plans.settings import BACKENDS_WITH_RESOURCES, RunSettings, Source
 from wordmill.runtime.joins import partition_by, spread
 from wordmill.runtime.session import cached, run_together
 from wordmill.schemas import TASKS
@@ -115,13 +115,19 @@ def make_backend(spark: SparkSession, settings: RunSettings) -> Backend:
     resources, model = settings.resources, settings.model
     if isinstance(resources, str):
         resources = Resources(spark, resources)
-    elif resources is None and settings.backend in ("rules", "learned"):
+    elif resources is None and settings.backend in BACKENDS_WITH_RESOURCES:
         resources = Resources.installed(spark)
     match settings.backend:
-        case "rules":
+        case "rules" if model is None:
             return RulesBackend(resources, settings.split_contractions)
+        case "rules" | "detected" as name:
+            saved = SavedModels(spark, model, settings.min_language_fit)
+            detector = saved["languages"] if name == "detected" else None
+            tokenizer = saved.get("tokens") if detector else saved["tokens"]
+            return RulesBackend(resources, settings.split_contractions, name, tokenizer, detector)
         case "learned":
-            return LearnedBackend(spark, model, resources, settings.split_contractions, settings.learned_sentences)
+            choices = (settings.split_contractions, settings.learned_sentences, settings.min_language_fit)
+            return LearnedBackend(spark, model, resources, *choices)
         case "spacy":
             return ModelBackend(partial(load_spacy, package=model), "spacy", first_feature_only=True)
         case "stanza":

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from wordmill.learning.languages import LanguageDetector
+from wordmill.learning.tokenizer import Tokenizer
 from wordmill.operators import flat, nested, results
 from wordmill.operators.dependencies import attach_heads
 from wordmill.operators.entities import find_mentions
@@ -47,21 +49,38 @@ class Backend(ABC):
 
 @dataclass(frozen=True)
 class RulesBackend(Backend):
-    """Word lists and rules. Runs wholly in the JVM and needs no model."""
+    """Word lists and rules. Needs no model, and then runs wholly in the JVM.
+
+    With a ``detector``, each document gets the language of its text. With a ``tokenizer``, the word tables have its
+    words; names and polar words are still found among the words of the fixed rule, by which their lists are cut.
+    """
 
     resources: Resources
     split_contractions: bool = False
     name: str = "rules"
+    tokenizer: Tokenizer | None = None
+    detector: LanguageDetector | None = None
+
+    def annotate_all(self, documents: DataFrame, tasks: Sequence[str]) -> dict[str, DataFrame]:
+        return super().annotate_all(self.detector.label(documents) if self.detector else documents, tasks)
 
     def tagged_words(self, documents: DataFrame) -> DataFrame:
-        words = segment_words(documents, self.resources)
-        if self.split_contractions:
-            words = expand_contractions(words, self.resources)
-        return tag_words(words, self.resources)
+        return self._tagged(self._segment(documents))
+
+    def annotate_words(self, words: DataFrame, tasks: Sequence[str]) -> dict[str, DataFrame]:
+        """The word tables of a corpus that has been split into words already."""
+        tagged = self._tagged(words)
+        return results.word_tables(attach_heads(tagged) if "depparse" in tasks else tagged, tasks)
+
+    def _segment(self, documents: DataFrame) -> DataFrame:
+        return self.tokenizer.segment(documents) if self.tokenizer else segment_words(documents, self.resources)
+
+    def _tagged(self, words: DataFrame) -> DataFrame:
+        expanded = expand_contractions(words, self.resources) if self.split_contractions else words
+        return tag_words(expanded, self.resources)
 
     def _word_tables(self, documents: DataFrame, tasks: Sequence[str]) -> dict[str, DataFrame]:
-        words = self.tagged_words(documents)
-        return results.word_tables(attach_heads(words) if "depparse" in tasks else words, tasks)
+        return self.annotate_words(self._segment(documents), tasks)
 
     def _other_table(self, documents: DataFrame, task: str) -> DataFrame:
         match task:

@@ -2,38 +2,40 @@
 
 import logging
 from collections.abc import Sequence
-from functools import cache, partial
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill import schemas
 from wordmill.functions.text import strip_leading_space
+from wordmill.learning.entity_spans import SpanRecognizer
 from wordmill.learning.features import treebank_words
 from wordmill.learning.heldout import passage_documents, placed_gold_words, span_scores
+from wordmill.learning.languages import LanguageDetector
+from wordmill.learning.learners import Stored
 from wordmill.learning.parser import Parser
 from wordmill.learning.retokenize import retokenize
 from wordmill.learning.sentiment import SentimentClassifier, rated_evidence, sentiment_evidence
+from wordmill.learning.spanning_trees import TreeParser
 from wordmill.learning.spans import EntityRecognizer, SentenceSplitter, passage_words, tagged_spans
-from wordmill.learning.words import Inflector, WordAnnotator
+from wordmill.learning.tag_sequences import SequenceTagger
+from wordmill.learning.tokenizer import Tokenizer
+from wordmill.learning.vectors import tagger_hints
+from wordmill.learning.words import Inflector, Tagger, WordAnnotator
 from wordmill.operators import results
 from wordmill.operators.nested import sentence_arcs
 from wordmill.operators.segment import expand_contractions, segment_words
 from wordmill.plans.backends import Backend, UnsupportedTaskError
-from wordmill.runtime.joins import partition_by, spread
+from wordmill.runtime.joins import spread
 from wordmill.runtime.session import run_together
 from wordmill.runtime.storage import materialize
 from wordmill.sources.resources import Resources
+from wordmill.sources.tables import declared_schema
 
-# Each model by the name of the folder that it is saved in.
-MODELS = {
-    "sentences": SentenceSplitter,
-    "words": WordAnnotator,
-    "features": Inflector,
-    "entities": EntityRecognizer,
-    "parser": Parser,
-    "sentiment": SentimentClassifier,
-}
+# The models that label words, by the names of the folders that they are saved in, in the order in which they run.
+_WORD_MODELS = ("words", "features", "entities", "parser")
 _WORD_MODELS_OF_TASK = {
     "pos": ("words",),
     "morphology": ("words", "features"),
@@ -49,20 +51,68 @@ def models_for(tasks: Sequence[str]) -> list[str]:
     for task in tasks:
         if task not in _WORD_MODELS_OF_TASK:
             raise UnsupportedTaskError(LearnedBackend.name, task)
-    return [name for name in MODELS if any(name in _WORD_MODELS_OF_TASK[task] for task in tasks)]
-
-
-def train_models(treebank: DataFrame, tasks: Sequence[str], folder: str, learn_sentences: bool = False) -> None:
+    return [name for name in _WORD_MODELS if any(name in _WORD_MODELS_OF_TASK[task] for task in tasks)]
+
+
+class SavedModels:
+    """The models in a folder by name, each read once, when it is first needed."""
+
+    def __init__(self, spark: SparkSession, folder: str, min_language_fit: float | None = None):
+        self._spark = spark
+        self._folder = folder
+        self._changes = {} if min_language_fit is None else {"languages": {"min_fit": min_language_fit}}
+        self._loaded: dict[str, Stored] = {}
+
+    def __getitem__(self, name: str) -> Stored:
+        if name not in self._loaded:
+            model = Stored.load(self._spark, f"{self._folder}/{name}")
+            self._loaded[name] = replace(model, **self._changes.get(name, {}))
+        return self._loaded[name]
+
+    def get(self, name: str) -> Stored | None:
+        return self[name] if Stored.is_saved(self._spark, f"{self._folder}/{name}") else None
+
+
+def train_models(
+    treebank: DataFrame,
+    tasks: Sequence[str],
+    folder: str,
+    learn_sentences: bool = False,
+    *,
+    learn_tokens: bool = False,
+    learn_languages: bool = False,
+    decode: bool = False,
+) -> None:
     """Learn the models that the tasks need from a treebank's training fold, and save them in ``folder``.
 
-    They learn from the tokens that they will meet in raw text, not from the treebank's own.
+    They learn from the tokens that they will meet in raw text: the treebank's own if the folder has or gets a
+    tokenizer, and otherwise those of the fixed rule. If the folder has word vectors, the tagger uses them. With
+    ``decode``, tags, trees and mentions are chosen for whole sentences, which is more often right and slower.
     """
-    spark, names = treebank.sparkSession, models_for(tasks) + (["sentences"] if learn_sentences else [])
-    sentences = materialize(retokenize(spread(treebank.where("fold = 'train'"), "sentence_id")), "treebank")
+    spark, saved = treebank.sparkSession, SavedModels(treebank.sparkSession, folder)
+    more = {"sentences": learn_sentences, "tokens": learn_tokens, "languages": learn_languages}
+    names = models_for(tasks) + [name for name, is_wanted in more.items() if is_wanted]
+    training = treebank.where("fold = 'train'").select(*declared_schema("treebank").names)
+    sentences = spread(training, "sentence_id")
+    sentences = materialize(sentences if learn_tokens or saved.get("tokens") else retokenize(sentences), "treebank")
+    words = treebank_words(sentences)
+
+    def word_annotator() -> WordAnnotator:
+        hints = tagger_hints(vectors.suggest_tags(words)) if (vectors := saved.get("vectors")) else None
+        return WordAnnotator.train(words, (SequenceTagger if decode else Tagger).train(words, hints))
+
+    trainers = {
+        "tokens": partial(Tokenizer.train, training),
+        "languages": partial(LanguageDetector.train, training),
+        "sentences": lambda: SentenceSplitter.train(passage_words(sentences)),
+        "words": word_annotator,
+        "features": partial(Inflector.train, words),
+        "entities": partial((SpanRecognizer if decode else EntityRecognizer).train, words),
+        "parser": partial((TreeParser if decode else Parser).train, words),
+    }
 
     def train(name: str) -> None:
-        examples = passage_words(sentences) if name == "sentences" else treebank_words(sentences)
-        MODELS[name].train(examples).save(spark, f"{folder}/{name}")
+        trainers[name]().save(spark, f"{folder}/{name}")
 
     run_together(spark, *(partial(train, name) for name in names))
 
@@ -90,10 +140,11 @@ def evaluate_on_raw_text(treebank: DataFrame, folder: str) -> tuple[DataFrame, D
 
 
 class LearnedBackend(Backend):
-    """Labels words and documents with the models saved in ``folder``, all in the JVM.
+    """Labels words and documents with the models saved in ``folder``.
 
-    Sentences are split by rule or, with ``learned_sentences``, by a model. A model is read once per run, when a task
-    first needs it, and reaches each executor by broadcast.
+    Sentences are split by rule or, with ``learned_sentences``, by a model. If the folder has a tokenizer, that cuts the
+    words, and if it has a language detector, that overrules the documents' languages. A model is read once per run,
+    when a task first needs it, and reaches each executor by broadcast.
     """
 
     name = "learned"
@@ -105,35 +156,49 @@ class LearnedBackend(Backend):
         resources: Resources,
         split_contractions: bool = False,
         learned_sentences: bool = False,
+        min_language_fit: float | None = None,
     ):
         self.resources = resources
         self.split_contractions = split_contractions
         self.learned_sentences = learned_sentences
-        self._model = cache(lambda name: MODELS[name].load(spark, f"{folder}/{name}"))
+        self.models = SavedModels(spark, folder, min_language_fit)
+
+    def annotate_all(self, documents: DataFrame, tasks: Sequence[str]) -> dict[str, DataFrame]:
+        detector = self.models.get("languages")
+        return super().annotate_all(detector.label(documents) if detector else documents, tasks)
 
     def labelled_words(self, documents: DataFrame, tasks: Sequence[str]) -> DataFrame:
         """The documents' words with the predictions of the models that the tasks need."""
-        if self.learned_sentences:
-            # Stored, so that numbering a very long document does not compete for memory with the sorts that follow.
-            words = partition_by(materialize(self._model("sentences").segment(documents), "words"), "doc_key")
-        else:
-            words = segment_words(documents, self.resources)
+        return self._labelled(self._segment(documents), tasks)
+
+    def annotate_words(self, words: DataFrame, tasks: Sequence[str]) -> dict[str, DataFrame]:
+        """The word tables of a corpus that has been split into words already."""
+        words = self._labelled(words, tasks)
+        return results.word_tables(_arcs(words) if "depparse" in tasks else words, tasks)
+
+    def _segment(self, documents: DataFrame) -> DataFrame:
+        tokenizer, splitter = self.models.get("tokens"), self.models["sentences"] if self.learned_sentences else None
+        if tokenizer:
+            return splitter.split(tokenizer.segment(documents)) if splitter else tokenizer.segment(documents)
+        return splitter.segment(documents) if splitter else segment_words(documents, self.resources)
+
+    def _labelled(self, words: DataFrame, tasks: Sequence[str]) -> DataFrame:
         if self.split_contractions and "ner" not in tasks:
             words = expand_contractions(words, self.resources)
-        words = words.drop("token_num", "opens_sentence", "expanded", *([] if "ner" in tasks else ["piece"]))
+        unused = ["token_num", "opens_sentence", "space_after", "expanded"]
+        words = words.drop(*unused, *([] if "ner" in tasks else ["piece"]))
         for name in models_for(tasks):
-            words = self._model(name).predict(words)
+            words = self.models[name].predict(words).select(*words.columns, *self.models[name].targets)
         return words
 
     def _word_tables(self, documents: DataFrame, tasks: Sequence[str]) -> dict[str, DataFrame]:
-        words = self.labelled_words(documents, tasks)
-        return results.word_tables(_arcs(words) if "depparse" in tasks else words, tasks)
+        return self.annotate_words(self._segment(documents), tasks)
 
     def _other_table(self, documents: DataFrame, task: str) -> DataFrame:
         if task != "sentiment":
             return results.entity_table(_mentions(self.labelled_words(documents, [task])))
         evidence = sentiment_evidence(documents.withColumn("text_sha256", F.sha2("text", 256)), self.resources)
-        labelled = self._model("sentiment").predict(evidence).withColumnRenamed("sentiment", "label")
+        labelled = self.models["sentiment"].predict(evidence).withColumnRenamed("sentiment", "label")
         return results.conform(labelled, schemas.LEARNED_SENTIMENT)
 
 
@@ -154,4 +219,5 @@ def _arcs(words: DataFrame) -> DataFrame:
     form, head = F.col("word").alias("form"), F.col("head").cast("int").alias("head")
     word = F.struct(F.col("word_num").alias("position"), form, head, "start_char", "end_char", *labels)
     in_order = F.sort_array(F.collect_list(word)).alias("words")
-    return sentence_arcs(words.groupBy("doc_key", "sentence_num", "identifier").agg(in_order))
+    document = [name for name in ("identifier", "text_sha256", "lang") if name in words.columns]
+    return sentence_arcs(words.groupBy("doc_key", "sentence_num", *document).agg(in_order))

@@ -8,7 +8,8 @@ from wordmill.schemas import TASKS
 from wordmill.sources.catalog import check_name, check_write_mode
 from wordmill.sources.resources import Resources
 
-BACKENDS = ("rules", "learned", "custom", "spacy", "stanza")
+BACKENDS_WITH_RESOURCES = ("rules", "detected", "learned")
+BACKENDS = (*BACKENDS_WITH_RESOURCES, "custom", "spacy", "stanza")
 
 
 @dataclass(frozen=True)
@@ -40,11 +41,14 @@ class Source:
 class RunSettings:
     """The settings of a run, checked when they are made.
 
-    The backends ``rules`` and ``learned`` take ``resources``, a folder or :class:`Resources`, and otherwise use the
-    stored language pack. ``model`` is a loader for ``custom``, the folder of saved models for ``learned``, and
-    optionally a package name for ``spacy`` and ``stanza``. With ``learned_sentences``, a model places the sentence
-    borders. The result tables have the ``table_format`` and lie in the ``namespace`` of the ``catalog``, by default
-    the current one; ``location`` is where a new namespace is stored.
+    The backends ``rules``, ``detected`` and ``learned`` take ``resources``, a folder or :class:`Resources`, and
+    otherwise use the stored language pack. Their ``model`` is a folder of saved models, of which ``rules`` takes only
+    the tokenizer, and ``detected`` the language detector and any tokenizer. For ``custom`` it is a loader, and
+    for ``spacy`` and ``stanza`` optionally a package name. With ``learned_sentences``, a model places the sentence
+    borders. ``min_language_fit`` replaces the detector's saved threshold for ``und``.
+
+    The result tables have the ``table_format`` and lie in the ``namespace`` of the ``catalog``, by default the current
+    one; ``location`` is where a new namespace is stored.
     """
 
     source: Source
@@ -60,6 +64,7 @@ class RunSettings:
     write_mode: str = "append"
     catalog: str | None = None
     table_format: str = "parquet"
+    min_language_fit: float | None = None
 
     def __post_init__(self):
         if isinstance(self.tasks, str) or not self.tasks:
@@ -69,12 +74,14 @@ class RunSettings:
                 raise ValueError(f"Unknown task {task!r}; choose from {', '.join(TASKS)}")
         if self.backend not in BACKENDS:
             raise ValueError(f"Choose exactly one backend out of {', '.join(BACKENDS)}, not {self.backend!r}")
-        if self.split_contractions and self.backend not in ("rules", "learned"):
+        if self.split_contractions and self.backend not in BACKENDS_WITH_RESOURCES:
             raise ValueError(f"The {self.backend} backend leaves contractions to its model")
         if self.learned_sentences and self.backend != "learned":
             raise ValueError("Only the learned backend has learned sentence borders")
-        if self.backend in ("learned", "custom") and self.model is None:
+        if self.backend in ("detected", "learned", "custom") and self.model is None:
             raise ValueError(f"The {self.backend} backend needs a model")
+        if not 0 <= (self.min_language_fit or 0) <= 1:
+            raise ValueError("The least fit of a language must lie between 0 and 1")
         if not self.language:
             raise ValueError("The language must not be empty")
         check_name(self.namespace, "namespace")

@@ -1,9 +1,4 @@
-WITH corpus AS (
-    SELECT md5_number(post_id || ':' || message) AS doc, post_id::VARCHAR AS identifier,
-        coalesce(min({{lower_case lang}}), 'und') AS lang, message AS text
-    FROM posts WHERE post_id IS NOT NULL AND length(message) <= 1000000
-    GROUP BY post_id, message
-), untagged AS (
+WITH corpus AS {{multilingual_post_corpus}}, untagged AS (
     SELECT *, word_num > 1 AND lang != 'de' AS may_be_name FROM {{corpus_expanded_words}}
 )
 SELECT identifier, lang, sentence_num, word_num, concat_ws('_', identifier, sentence_num, word_num) AS word_id,

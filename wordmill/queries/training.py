@@ -6,21 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordmill.learning import language_pack, lexicon, topics
 from wordmill.learning.corrections import learn_corrections
+from wordmill.learning.entity_spans import SpanRecognizer
 from wordmill.learning.features import treebank_words
+from wordmill.learning.heldout import passage_documents
 from wordmill.learning.learners import LearnedModel, train_and_evaluate
 from wordmill.learning.parser import Parser
 from wordmill.learning.sentiment import SentimentClassifier, rated_evidence
+from wordmill.learning.spanning_trees import TreeParser
 from wordmill.learning.spans import EntityRecognizer, SentenceSplitter, passage_words
+from wordmill.learning.tag_sequences import SequenceTagger
 from wordmill.learning.words import Inflector, Lemmatizer, Tagger
+from wordmill.plans import words as word_jobs
 from wordmill.plans.annotation import run
 from wordmill.plans.learned import evaluate_on_raw_text, train_models, train_sentiment
 from wordmill.plans.settings import RunSettings, Source
 from wordmill.queries import inputs
+from wordmill.runtime.joins import spread
 from wordmill.runtime.storage import scratch_folder
 from wordmill.sources.catalog import Namespace
 from wordmill.sources.resources import Resources
 from wordmill.sources.tables import read_table, table_path
 
+_PREDICTED_ARC = (
+    "if(head = 0, word_num, head) AS predicted_head",
+    "if(head = 0, 'ROOT', deprel) AS predicted_relation",
+)
+
 
 def _words(spark: SparkSession, data_dir: str) -> DataFrame:
     return treebank_words(read_table(spark, data_dir, "treebank"))
@@ -74,8 +85,7 @@ def learn_morphology(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_dependency_parser(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted head and relation of each held-out word; a root is its own head."""
-    head = "if(head = 0, word_num, head) AS predicted_head"
-    return _held_out_words(spark, data_dir, Parser, head, "if(head = 0, 'ROOT', deprel) AS predicted_relation")
+    return _held_out_words(spark, data_dir, Parser, *_PREDICTED_ARC)
 
 
 def learn_entity_recognizer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +106,7 @@ def learn_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.selectExpr("doc_key AS rating_id", "sentiment AS predicted_sentiment")
 
 
-def _run_saved(spark: SparkSession, data_dir: str, folder: str, task: str, source: Source, **more: bool) -> DataFrame:
+def _run_saved(spark: SparkSession, data_dir: str, folder: str, task: str, source: Source, **more: object) -> DataFrame:
     target = Namespace.scratch(spark)
     settings = RunSettings(source, [task], target.name, target.location, "learned", resources=data_dir, model=folder)
     return run(spark, replace(settings, **more)).read(task)
@@ -155,6 +165,63 @@ def annotate_heldout_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def decode_spanning_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each held-out word's score for every possible head, and its place in the sentence's highest-scoring tree."""
+    return _held_out_words(spark, data_dir, TreeParser, *_PREDICTED_ARC, "head_scores")
+
+
+def decode_tag_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each held-out word's score for every word class, and its class in the sentence's highest-scoring sequence."""
+    return _held_out_words(spark, data_dir, SequenceTagger, "upos AS predicted_upos", "tag_scores")
+
+
+def decode_entity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed runs of held-out words that score above 0, and whether they are in their sentence's best set."""
+    words = _words(spark, data_dir)
+    recognizer = train_and_evaluate(SpanRecognizer, words, scratch_folder(spark, "model")).model
+    return recognizer.candidates(words.where("fold = 'test'")).selectExpr(
+        "doc_key AS sentence_id", "first_num AS first_word", "last_num AS last_word", "type", "text", "score", "chosen"
+    )
+
+
+def tokenize_with_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of the posts, as stored for tagging, and of the held-out texts, at borders learned from a treebank."""
+    treebank = read_table(spark, data_dir, "treebank")
+    tokenizer = word_jobs.train_tokenizer(treebank, scratch_folder(spark, "model"))
+    posts = word_jobs.store_words(inputs.posts_source(data_dir, "lang"), tokenizer, Namespace.scratch(spark))
+    held_out = tokenizer.segment(passage_documents(treebank.where("fold = 'test'")))
+    columns = ("identifier", "token_num", "word", "start_char", "end_char")
+    return posts.selectExpr("'posts' AS source", *columns).union(held_out.selectExpr("'treebank'", *columns))
+
+
+def tag_with_detected_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part-of-speech table of the posts, each with the resources of the language that its text is in."""
+    folder = scratch_folder(spark, "model")
+    word_jobs.train_language_detector(read_table(spark, data_dir, "treebank"), folder)
+    source = inputs.posts_source(data_dir)
+    return _run_saved(spark, data_dir, folder, "pos", source, backend="detected", split_contractions=True)
+
+
+def learn_contractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contractions that an annotator's output reveals, and how often a pack of only these expands them in posts."""
+    folder, target = scratch_folder(spark, "contractions"), Namespace.scratch(spark)
+    docs, pack = spread(read_table(spark, data_dir, "parsed_docs"), "doc_id"), f"{folder}/pack"
+    learned = word_jobs.learn_contractions(docs, f"{folder}/sentences", pack, target)
+    words = word_jobs.expand_corpus(inputs.posts_source(data_dir, "lang"), Resources(spark, pack), target)
+    n_parts = words.where("expanded").groupBy("lang", words.contraction.alias("form")).count()
+    return learned.join(n_parts, ["lang", "form"], "left").selectExpr(
+        *("lang", "form", "concat_ws(' ', expansion) AS expansion", "n_aligned"),
+        "coalesce(count, 0) div size(expansion) AS n_expanded",
+    )
+
+
+def learn_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A vector for every word of the posts, learned from its neighbours, and the word class that it suggests."""
+    folder = scratch_folder(spark, "model")
+    word_jobs.learn_vectors(inputs.posts_source(data_dir, "lang"), folder, Namespace.scratch(spark))
+    return word_jobs.evaluate_vectors(read_table(spark, data_dir, "treebank"), folder)
+
+
 def lemma_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parsed document's mix of ten topics, learned from the noun lemmas."""
     return topics.lemma_topics(inputs.parsed_docs(spark, data_dir, "lemma", "upos"))

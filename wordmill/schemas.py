@@ -38,6 +38,7 @@ def _offsets(of: str, prefix: str = "") -> list[StructField]:
 
 
 _IDENTIFIER = _text("identifier", "Id of the document in its source, as text")
+_TEXT_HASH = _text("text_sha256", "SHA-256 of the text in hexadecimal, which tells two texts of one identifier apart")
 _WORD_PLACE = [
     _IDENTIFIER,
     _number("sentence_num", "Position of the sentence in its document, from 1"),
@@ -65,6 +66,10 @@ PART_OF_SPEECH = StructType(
     ]
 )
 
+DETECTED_PART_OF_SPEECH = StructType(
+    [_IDENTIFIER, _TEXT_HASH, _text("lang", "Language detected from the text; und if none fits"), *PART_OF_SPEECH[1:]]
+)
+
 DEPPARSE = StructType(
     [
         *_WORD_PLACE,
@@ -102,7 +107,7 @@ SENTIMENT = StructType(
 LEARNED_SENTIMENT = StructType(
     [
         _IDENTIFIER,
-        _text("text_sha256", "SHA-256 of the text in hexadecimal, which tells two texts of one identifier apart"),
+        _TEXT_HASH,
         _text("label", "positive, negative or neutral, as the classifier judges the whole text"),
     ]
 )

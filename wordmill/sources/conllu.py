@@ -1,6 +1,7 @@
 """CoNLL-U, the exchange format of treebanks and annotation editors: a block of lines per sentence, a line per word.
 
-Files lie in folders ``lang=<lang>/fold=<fold>``. The entity tag and the space after a word go in the last field.
+The entity tag and the space after a word go in the last field. A contraction has a *range line* of its own before its
+words; a sentence's ``ranges`` are structs of their positions ``first`` and ``last``, from 1, and the written ``form``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,24 +12,52 @@ from wordmill.functions.arrays import let
 _N_FIELDS = 10
 _UNSET = "_"
 _NO_SPACE = "SpaceAfter=No"
+_EXACT_FORM = "ExactForm"
 # Lines up to an empty one, without a leading byte order mark.
-_BLOCK = r"[^\n\uFEFF][^\n]*+(?:\n[^\n]++)*+"
+_BLOCK = r"[^\n﻿][^\n]*+(?:\n[^\n]++)*+"
+_RANGE_LINE = r"\A([0-9]+)-([0-9]+)\t([^\t]*)"
 
+_FILES = "{*.conllu,*.conll,part-*}"
+# Universal Dependencies names its files like en_ewt-ud-train.conllu.
+_RELEASE_NAME = r"/([a-z]+)_[^/]*-ud-([a-z]+)\.conllu\z"
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-def write_conllu(treebank: DataFrame, folder: str) -> None:
-    """Export sentences to a new folder. Null and empty values become ``_``; tabs and line ends become spaces."""
+
+def write_conllu(treebank: DataFrame, folder: str, exact_forms: bool = False) -> None:
+    """Export sentences, with their ``ranges`` if they have any, to ``lang=<lang>/fold=<fold>`` in a new folder.
+
+    Null and empty values become ``_``; tabs and line ends become spaces. With ``exact_forms``, a form that this
+    changes is also noted in the last field, from which it is read back. So is a word's field ``misc``, if there is one.
+    """
+    word_fields = treebank.schema["words"].dataType.elementType.names
 
     def written(value: Column) -> Column:
         return F.coalesce(F.nullif(F.translate(value, "\t\r\n", "   "), F.lit("")), F.lit(_UNSET))
 
     def word_line(word: Column, index: Column) -> Column:
         labels = (written(word[name]) for name in ("form", "lemma", "upos", "xpos", "feats"))
-        entity = F.concat(F.lit("NER="), written(word.entity_tag))
-        others = F.concat_ws("|", entity, F.when(~word.space_after, _NO_SPACE))
-        return F.concat_ws("\t", index + 1, *labels, word.head, written(word.deprel), F.lit(_UNSET), others)
+        notes = [F.concat(F.lit("NER="), written(word.entity_tag))] if "entity_tag" in word_fields else []
+        notes += [F.when(~word.space_after, _NO_SPACE), *([word.misc] if "misc" in word_fields else [])]
+        if exact_forms:
+            encoded = F.concat(F.lit(f"{_EXACT_FORM}="), F.url_encode(word.form))
+            notes.append(F.when(written(word.form) != word.form, encoded))
+        last_fields = (written(word.deprel), F.lit(_UNSET), written(F.concat_ws("|", *notes)))
+        line = F.concat_ws("\t", index + 1, *labels, word.head, *last_fields)
+        if "ranges" not in treebank.columns:
+            return line
+        opened = F.filter("ranges", lambda token: token["first"] == index + 1)
+        return F.concat_ws("\n", F.transform(opened, range_line), line)
+
+    def range_line(token: Column) -> Column:
+        pattern = "\t".join(["%d-%d", "%s", *[_UNSET] * (_N_FIELDS - 2)])
+        return F.format_string(pattern, token["first"], token["last"], written(token.form))
 
     def with_gap(word: Column, index: Column) -> Column:
-        return F.concat(written(word.form), F.when(word.space_after & (index + 1 < F.size("words")), " ").otherwise(""))
+        form, gap = written(word.form), F.when(word.space_after & (index + 1 < F.size("words")), " ").otherwise("")
+        if "ranges" not in treebank.columns:
+            return F.concat(form, gap)
+        token = F.get(F.filter("ranges", lambda token: (index + 1).between(token["first"], token["last"])), 0)
+        return F.concat(F.when(token.isNull(), form).when(token["last"] == index + 1, written(token.form)), gap)
 
     lines = [
         F.format_string("# sent_id = %d", "sentence_id"),
@@ -40,38 +69,70 @@ def write_conllu(treebank: DataFrame, folder: str) -> None:
     treebank.select("lang", "fold", F.concat_ws("\n", *lines)).write.partitionBy("lang", "fold").text(folder)
 
 
-def read_conllu(spark: SparkSession, folder: str) -> DataFrame:
-    """The sentences of all files, with the columns of a treebank and each one's ``block`` as written.
+def read_conllu(spark: SparkSession, folder: str, lang: str = "und", fold: str = "train") -> DataFrame:
+    """The sentences of all exported files and those named ``*.conllu`` or ``*.conll``, at any depth of a folder.
 
-    Large files are read in splits. Lines for multi-word tokens and empty nodes are passed over, and an id that is no
-    number is hashed. A sentence without a passage is its own. A word line without ten fields fails the job.
+    They have the columns of a treebank, their ``ranges``, each word's last field in ``misc`` and the ``block`` as
+    written. ``lang`` and ``fold`` come from folders ``lang=<lang>`` and ``fold=<fold>``, else from a file name like
+    ``en_ewt-ud-train.conllu``, else from the arguments. Large files are read in splits, with either kind of line end.
+    Empty nodes are passed over, and an id that is no number is hashed. A sentence without a passage is its own. A word
+    line without ten fields fails the job.
     """
-    stored = spark.read.schema("value string, lang string, fold string").text(folder, lineSep="\n\n")
-    blocks = F.regexp_extract_all(F.replace("value", F.lit("\r")), F.lit(_BLOCK), 0)
-    block = F.col("block")
+    block, lines = F.col("block"), F.split("block", "\n")
 
     def comment(name: str) -> Column:
         value = F.nullif(F.regexp_extract(block, rf"(?:\A|\n)# {name} = ([^\n]*)", 1), F.lit(""))
         return F.coalesce(value.try_cast("long"), F.when(value.isNotNull(), F.xxhash64(value)))
 
+    def from_path(name: str, group: int, default: str) -> Column:
+        value = F.regexp_extract("path", rf".*/{name}=([^/]+)/", 1)
+        # The value is escaped once in the folder's name and again in the URI.
+        for _ in range(2):
+            value = F.coalesce(F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))), value)
+        found = F.array(value, F.regexp_extract("path", _RELEASE_NAME, group), F.lit(default))
+        return F.when(value == _EMPTY_PARTITION, "").otherwise(F.get(F.array_remove(found, ""), 0)).alias(name)
+
     sentence_id = F.coalesce(comment("sent_id"), F.xxhash64(block))
-    word_lines = F.filter(F.split(block, "\n"), lambda line: ~line.rlike(r"\A(?:#|[0-9]+[-.][0-9]+\t)"))
-    return stored.select("lang", "fold", F.explode(blocks).alias("block")).select(
+    word_lines = F.filter(lines, lambda line: ~line.rlike(r"\A(?:#|[0-9]+[-.][0-9]+\t)"))
+    blocks = F.explode(F.regexp_extract_all(F.replace("value", F.lit("\r")), F.lit(_BLOCK), 0))
+    return _paragraphs(spark, folder).select("path", blocks.alias("block")).select(
         sentence_id.alias("sentence_id"),
         F.coalesce(comment("passage_id"), sentence_id).alias("passage_id"),
-        *(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "fold")),
+        from_path("lang", 1, lang),
+        from_path("fold", 2, fold),
         F.transform(word_lines, lambda line: let(F.split(line, "\t"), _word)).alias("words"),
+        F.transform(F.filter(lines, lambda line: line.rlike(_RANGE_LINE)), _range).alias("ranges"),
+        F.transform(word_lines, lambda line: F.substring_index(line, "\t", -1)).alias("misc"),
         block,
     )
 
 
+def _paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, value``: the files cut at empty lines. A first pass finds those whose lines end in CRLF."""
+
+    def cut_at(separator: str) -> DataFrame:
+        files = spark.read.text(folder, lineSep=separator, recursiveFileLookup=True, pathGlobFilter=_FILES)
+        return files.select(F.col("_metadata.file_path").alias("path"), "value")
+
+    with_crlf = cut_at("\n").where(F.col("value") == "\r").select("path").distinct().collect()
+    has_crlf = F.col("path").isin([path for (path,) in with_crlf])
+    return cut_at("\n\n").where(~has_crlf).union(cut_at("\n\r\n").where(has_crlf))
+
+
+def _range(line: Column) -> Column:
+    first, last, form = (F.regexp_extract(line, _RANGE_LINE, group) for group in (1, 2, 3))
+    return F.struct(first.cast("int").alias("first"), last.cast("int").alias("last"), form.alias("form"))
+
+
 def _word(fields: Column) -> Column:
     def optional(index: int) -> Column:
         return F.when(fields[index] != _UNSET, fields[index])
 
-    entity_tag = F.regexp_extract(fields[9], r"(?:\A|\|)NER=([^|]*)", 1)
+    def note(name: str) -> Column:
+        return F.get(F.regexp_extract_all(fields[9], F.lit(rf"(?:\A|\|){name}=([^|]*)"), 1), 0)
+
     word = F.struct(
-        fields[1].alias("form"),
+        F.coalesce(F.try_url_decode(note(_EXACT_FORM)), fields[1]).alias("form"),
         (~F.array_contains(F.split(fields[9], r"\|"), _NO_SPACE)).alias("space_after"),
         optional(2).alias("lemma"),
         fields[3].alias("upos"),
@@ -79,7 +140,7 @@ def _word(fields: Column) -> Column:
         optional(5).alias("feats"),
         fields[6].cast("int").alias("head"),
         fields[7].alias("deprel"),
-        F.when(entity_tag == "", "O").otherwise(entity_tag).alias("entity_tag"),
+        F.when(note("NER") != "", note("NER")).otherwise("O").alias("entity_tag"),
     )
     complaint = F.concat(F.lit("A word line does not have ten fields: "), F.array_join(fields, "\t"))
     return F.when(F.size(fields) == _N_FIELDS, word).otherwise(F.raise_error(complaint))
