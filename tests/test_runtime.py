@@ -2,7 +2,14 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, settings
 from wordmill.operators.ranking import MAX_RANK, top_per_group
-from wordmill.runtime.joins import BROADCAST_LIMIT_SETTING, can_broadcast, lookup
+from wordmill.runtime.joins import (
+    BROADCAST_LIMIT_SETTING,
+    DEFAULT_BROADCAST_LIMIT,
+    broadcast_if_small,
+    can_broadcast,
+    lookup,
+    stored_bytes,
+)
 from wordmill.runtime.storage import materialize
 
 SHUFFLED = {
@@ -27,6 +34,14 @@ def test_only_tables_known_to_be_small_are_broadcast(spark):
     assert not can_broadcast(spark.sparkContext.parallelize([(1,)]).toDF("id int"))
 
 
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    table = materialize(spark.range(400_000).selectExpr("id", "repeat('a', 1200) AS value"), "repetitive")
+    assert stored_bytes(table) < DEFAULT_BROADCAST_LIMIT // 2
+    assert not can_broadcast(table) and can_broadcast(table.withColumn("value", F.left("value", F.lit(9))))
+    joined = spark.range(10**9).join(broadcast_if_small(table), "id")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_per_partition(joined):
     return [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
 

@@ -12,6 +12,10 @@ from wordmill.runtime.storage import materialize
 BROADCAST_LIMIT_SETTING = "spark.wordmill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
+# A table may decode to this multiple of the limit, and is not measured if it is stored in this part of the limit.
+_DECODED_FACTOR, _UNMEASURED_PART = 4, 16
+_FIELD_BYTES = 8
+
 # Keys are counted by hash slot, so that the counts stay small however many keys there are.
 _SLOTS_PER_PARTITION = 128
 _FEWEST_HOT_ROWS = 100
@@ -27,13 +31,27 @@ def stored_bytes(rows: DataFrame) -> int:
 
 
 def can_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return stored_bytes(table) <= int(limit)
+    """Whether a table is within the limit as stored, and within a fixed multiple of it once decoded.
+
+    Repetitive values can be stored in a thirtieth of their size, so all but the smallest tables are measured.
+    """
+    limit, stored = _broadcast_limit(table), stored_bytes(table)
+    if not limit // _UNMEASURED_PART < stored <= limit:
+        return stored <= limit
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _FIELD_BYTES * (len(table.columns) + 1)
+    return (table.select(row_bytes.alias("size")).agg(F.sum("size")).first()[0] or 0) <= _DECODED_FACTOR * limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """The side of a join on evenly used keys: broadcast within the limit, and shuffled beyond it."""
-    return F.broadcast(table) if can_broadcast(table) else table
+    if can_broadcast(table):
+        return F.broadcast(table)
+    # Spark too goes by the stored size, and would broadcast a table that only looks small.
+    return table.hint("merge") if stored_bytes(table) <= _broadcast_limit(table) else table
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def lookup(
