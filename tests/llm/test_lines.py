@@ -25,12 +25,12 @@ def fields_of(line: str) -> list[tuple]:
 
 
 def by_brute_force(rows):
-    lines = [(doc_id, fields_of(line)) for doc_id, text in rows for line in text.split("\n")]
+    lines = {(doc_id, tuple(fields_of(line))) for doc_id, text in rows for line in text.split("\n")}
     counts = Counter(field for _, fields in lines for field in fields)
 
     def template(fields):
         backbone = fields and sorted(map(counts.get, fields), reverse=True)[math.ceil(0.6 * len(fields)) - 1]
-        constants = frozenset(field for field in fields if counts[field] >= 5 and 2 * counts[field] > backbone)
+        constants = frozenset(field for field in fields if counts[field] >= backbone)
         return constants if fields and backbone >= 5 else None
 
     users = defaultdict(set)
@@ -86,6 +86,14 @@ def test_values_that_recur_are_still_variable(spark):
         assert drop_recurring_lines(numbered(spark, texts)).where("text != ''").select("doc_id").collect() == [(0,)]
 
 
+@pytest.mark.parametrize("more_ids", [[0] * 4, [5, 6, 7, 8], range(5, 500)])
+def test_neither_a_repeated_row_nor_a_frequent_value_saves_the_other_lines(spark, more_ids):
+    rows = [(n, f"Posted by {name} in the news section") for n, name in enumerate(NAMES[:5])]
+    rows += [(doc_id, rows[0][1]) for doc_id in more_ids]
+    cleaned = drop_recurring_lines(frame(spark, rows, DOCUMENTS))
+    assert_rows(cleaned.select("doc_id", "text"), [(doc_id, "" if doc_id else text) for doc_id, text in rows])
+
+
 def test_odd_long_and_repeated_documents(spark):
     long = "\n".join(f"word{'s' * (n % 50)} " * 3 for n in range(20_000))
     rows = [*enumerate([*ODD_TEXTS, long, "x" * 300_000 + "1"]), *[(20, "only in one document")] * 6]

@@ -32,9 +32,10 @@ def drop_recurring_lines(
     Templates come from a parse tree of fixed depth, after Drain (He et al., 2017). Tokens with a digit, ``@`` or
     ``://`` are masked. A line then descends by its token count and its first ``depth`` tokens to a leaf. Its other
     tokens are compared one by one, however long the line is. If the share ``similarity`` of them are common at
-    their place in the leaf, they are the line's template and the others are variable. Counting takes the place of
-    Drain's line-by-line updates, so the order of the input does not matter and no leaf is ever gathered in one
-    task. Lines of equal wording are compared once, and tokens travel as 64-bit hashes.
+    their place in the leaf, the commonest of that share are the line's template and all others are variable, however
+    frequent their value. Counting documents takes the place of Drain's line-by-line updates, so the order of the input
+    does not matter and no leaf is ever gathered in one task. Lines of equal wording are compared once, and tokens
+    travel as 64-bit hashes.
 
     Lines end at line feeds. Blank lines always stay, and a line of masked tokens alone is compared as written.
     A null text stays null with no lines; one that loses all lines becomes empty. Documents are counted by id, so
@@ -84,33 +85,34 @@ def _parse(texts: DataFrame, depth: int) -> DataFrame:
     return lines.withColumn("wording", F.xxhash64("masked"))
 
 
-def _wordings(lines: DataFrame, min_lines: int) -> DataFrame:
-    """The distinct lines with their ``n_lines``. A leaf of under ``min_lines`` has no common token and is left out."""
-    leaves = materialize(lines.groupBy("leaf").count().where(F.col("count") >= min_lines).select("leaf"), "leaves")
+def _wordings(lines: DataFrame, min_documents: int) -> DataFrame:
+    """The distinct lines with their ``n_documents``, but for leaves of too few lines to have a common token."""
+    leaves = materialize(lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf"), "leaves")
     lines = lookup(lines, leaves, ["leaf"], "inner", salt_by=["id", "number"])
-    return lines.groupBy("wording", "leaf", "masked").agg(F.count("*").alias("n_lines"))
+    counts = lines.groupBy("wording").agg(F.count_distinct("id").alias("n_documents"))
+    return lines.select("wording", "leaf", "masked").distinct().join(counts, "wording")
 
 
-def _generalise(wordings: DataFrame, depth: int, min_lines: int, similarity: float) -> DataFrame:
+def _generalise(wordings: DataFrame, depth: int, min_documents: int, similarity: float) -> DataFrame:
     """``wording, template`` of the wordings that have enough in common with the lines of their leaf."""
     n_fields = F.greatest(F.size("tokens") - depth, F.lit(1))
     wordings = wordings.withColumn("tokens", F.split("masked", " "))
     wordings = wordings.withColumn("n_needed", F.ceil(n_fields * similarity).cast("int"))
     # A line that ends within the first tokens has a single, empty field.
     others = F.posexplode_outer(F.slice("tokens", depth + 1, n_fields)).alias("place", "token")
-    fields = wordings.select("wording", "leaf", "n_lines", "n_needed", others)
-    fields = fields.select("wording", "n_lines", "n_needed", F.xxhash64("leaf", "place", "token").alias("field"))
-    counts = fields.groupBy("field").agg(F.sum("n_lines").alias("count"))
-    common = materialize(counts.where(F.col("count") >= min_lines), "fields")
+    fields = wordings.select("wording", "leaf", "n_documents", "n_needed", others)
+    fields = fields.select("wording", "n_documents", "n_needed", F.xxhash64("leaf", "place", "token").alias("field"))
+    counts = fields.groupBy("field").agg(F.sum("n_documents").alias("count"))
+    common = materialize(counts.where(F.col("count") >= min_documents), "fields")
     shared = (
         lookup(fields, common, ["field"], "inner", salt_by=["wording"])
         .groupBy("wording", "n_needed")
         .agg(F.sort_array(F.collect_list(F.struct("count", "field")), asc=False).alias("common"))
         .where(F.size("common") >= F.col("n_needed"))
     )
-    # A value that recurs, but in far fewer lines than the line's backbone does, fills a variable field too.
+    # Lines that differ only in rarer tokens than their backbone's share a template, so no value splits one.
     backbone = F.element_at("common", F.greatest("n_needed", F.lit(1)))["count"]
-    constants = F.filter("common", lambda value: 2 * value["count"] > backbone)
+    constants = F.filter("common", lambda value: value["count"] >= backbone)
     return shared.select("wording", F.xxhash64(constants["field"]).alias("template"))
 
 
