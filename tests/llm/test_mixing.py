@@ -1,7 +1,9 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame, rows_of, settings
 from tests.llm.corpora import ODD_TEXTS, with_clashing_columns, words_of
@@ -19,6 +21,48 @@ def corpus() -> list[tuple]:
     return [*rows, rows[0], rows[0], (None, "no id", "a"), (3000, None, "wordless")]
 
 
+def targets_by_brute_force(sizes: Counter) -> dict:
+    ordered = sorted(sizes, key=lambda source: (source is None, source))
+    weights, capped = {source: at % 3 + 1 for at, source in enumerate(ordered)}, {}
+    while True:
+        per_weight = (sizes.total() - sum(capped.values())) / sum(weights.values())
+        above = [source for source in weights if weights[source] * per_weight > 3 * sizes[source]]
+        if not above:
+            return capped | {source: weight * per_weight for source, weight in weights.items()}
+        for source in above:
+            capped[source] = 3 * sizes[source]
+            del weights[source]
+
+
+def pivotal_rounding(sizes: list[int], share: float, rng: random.Random) -> tuple[int, ...]:
+    """The sizes that get a copy when each is due ``share`` of one, paired off in random order."""
+    masses, (held, *waiting) = {size: share * size for size in sizes}, rng.sample(sizes, len(sizes))
+    for other in waiting:
+        total = masses[held] + masses[other]
+        least, most = max(total - other, 0), min(total, held)
+        masses[held] = most if rng.random() * (most - least) < masses[held] - least else least
+        masses[other] = total - masses[held]
+        held = other if masses[held] in (0, held) else held
+    return tuple(size for size in sizes if 2 * masses[size] >= size)
+
+
+def test_sets_of_documents_are_drawn_as_often_as_by_plain_pivotal_rounding(spark):
+    sizes, n_sources, rng = [2, 3, 7, 11], 4000, random.Random(0)
+    rows = [(20 * source + size, "w " * size, str(source)) for source in range(n_sources) for size in sizes]
+    mixed = mix_sources(frame(spark, rows, SCHEMA), repeating_weights([1]), share=0.41)
+    drawn = mixed.groupBy("source").agg(F.sort_array(F.collect_list(F.col("doc_id") % 20))).collect()
+    found = Counter(tuple(chosen) for _, chosen in drawn)
+    expected = Counter(pivotal_rounding(sizes, 0.41, rng) for _ in range(10 * n_sources))
+    assert found.keys() == expected.keys()
+    assert all(abs(found[chosen] - count / 10) < 4 * (count / 10) ** 0.5 for chosen, count in expected.items())
+
+
+def test_very_many_rows_without_an_id_keep_their_own_sizes(spark):
+    text = "repeat(id || ' ', int(id % 7 + 1)) AS text"
+    docs = spark.range(300_000).selectExpr("bigint(NULL) AS doc_id", text, "'s' AS source")
+    assert plan_mix(docs, repeating_weights([1])).where("size != regexp_count(text, ' ') OR copies != 1").isEmpty()
+
+
 def test_targets_are_capped_and_met_within_half_a_document(spark):
     rows = corpus()
     docs = with_clashing_columns(frame(spark, rows, SCHEMA))
@@ -69,3 +113,7 @@ def test_query_over_the_documents(spark, data_root):
     sources = mix.groupby("source").agg(taken=("taken", "sum"), target=("target", "max"), longest=("size", "max"))
     assert sources.target.sum() == pytest.approx(mix["size"].sum())
     assert ((sources.taken - sources.target).abs() <= sources.longest / 2).all()
+    sizes = Counter()
+    for text, source in rows_of(pq.read_table(f"{data_root}/sf0.01/documents.parquet", columns=["text", "source"])):
+        sizes[source] += len(words_of(text))
+    assert sources.target.to_dict() == pytest.approx(targets_by_brute_force(sizes))

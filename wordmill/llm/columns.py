@@ -19,8 +19,9 @@ def ascii_lower(text: Column) -> Column:
 
 
 def document_key(id_column: str, *content: str) -> Column:
-    """A struct of ``id`` and ``digest`` that is never null and tells different contents under one id apart."""
-    return F.struct(F.col(id_column).cast("long").alias("id"), F.hash(*content).alias("digest"))
+    """A struct of ``id`` and a 128-bit ``digest`` that is never null and tells the contents under one id apart."""
+    halves = (F.xxhash64(F.lit(name), *content).alias(name) for name in ("high", "low"))
+    return F.struct(F.col(id_column).cast("long").alias("id"), F.struct(*halves).alias("digest"))
 
 
 def is_finite_vector(vector: Column) -> Column:

@@ -67,8 +67,8 @@ def plan_mix(
     nearer end, so a source misses its target by at most half a document.
 
     The result depends on the rows and ``seed`` alone. A null source is a source, and a null id is an id. A null or
-    empty text has size 0 and gets the whole copies only. Repeated rows each count, and get equal copies. An empty
-    table gives no rows.
+    empty text has size 0 and gets the whole copies only. Repeated rows each count, and get equal copies. A very
+    long text is counted and copied whole, never cut. An empty table gives no rows.
     """
     key = document_key(id_column, source_column, text_column)
     # A struct, so that the null source joins like any other.

@@ -67,7 +67,8 @@ def near_duplicate_groups(
     half, whose nodes may measure that half alone and so send far fewer visitors across their boundary.
 
     Null and wordless texts have fingerprint 0 and link like any other. Repeated rows get equal results. A row with
-    a null id takes the smallest id of its group, if that has one. An empty table gives no rows.
+    a null id takes the smallest id of its group, if that has one. All shingles of a text count, however long it is.
+    An empty table gives no rows.
     """
     groups = _groups(docs, id_column, text_column, shingle_words, max_distance, shard_rows)
     return groups.selectExpr("key.id AS doc_id", "node AS fingerprint", "component_id")

@@ -32,11 +32,12 @@ from wordmill.runtime.storage import materialize
 _MINIMISER_WORDS = 3
 _SAMPLE_SHARE = 0.005
 _LEAST_SAMPLE_BYTES = 2 * 1024 * 1024
-# A minimiser is hot above this part of a bucket's fair share, so at most four per bucket are.
-_HOT_SHARE = 0.25
+# A minimiser is hot above this part of a bucket's fair share, if it is among so many of the heaviest.
+_HOT_SHARE, _MOST_HOT = 0.25, 2**20
 _SORT_MULTIPLIER = 0x9E37_79B9_7F4A_7C15
 # Where a super-k-mer comes from. One that is known to be repeated travels without its words.
-_ORIGIN = np.dtype([("id", "<i8"), ("digest", "<i4"), ("start", "<i4"), ("n_windows", "<i4"), ("is_repeated", "?")])
+_KEY = ("id", "high", "low")
+_ORIGIN = np.dtype([*((name, "<i8") for name in _KEY), ("start", "<i4"), ("n_windows", "<i4"), ("is_repeated", "?")])
 
 
 def remove_repeated_passages(
@@ -61,14 +62,20 @@ def remove_repeated_passages(
     shows to be hot are dealt out by their own hash. Neither changes the result.
 
     A null text has no words, and a text shorter than a window loses none. Rows of one id, repeated or not, take
-    nothing from each other. A row with a null id neither loses words nor causes a loss. An empty table gives no rows.
+    nothing from each other. A row with a null id neither loses words nor causes a loss. A very long text counts whole,
+    and takes some thirty times its size in its task. An empty table gives no rows.
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
     ship_package(docs.sparkSession)
-    key, text = document_key(id_column, text_column), F.col(text_column)
-    texts = docs.select(key.alias("key"), text.alias("text")).select("key.*", "text").dropna()
-    repeats = materialize(_repeated_windows(spread(texts, "id"), window_words, bucket_bytes), "repeats")
+    text = F.col(text_column)
+    by_id = docs.select(F.col(id_column).alias("id"), F.octet_length(text).alias("size")).dropna().groupBy("id")
+    by_id = by_id.agg(F.count("*").alias("n_rows"), F.sum("size").alias("n_bytes"))
+    has_shared_ids, n_bytes = by_id.selectExpr("max(n_rows) > 1", "greatest(sum(n_bytes), 1)").first()
+    # Where the ids alone tell the texts apart, the digest is a constant and takes no room in the parcels.
+    key = document_key(id_column, *([text_column] if has_shared_ids else []))
+    texts = docs.select(key.alias("key"), text.alias("text")).select("key.id", "key.digest.*", "text").dropna()
+    repeats = materialize(_repeated_windows(spread(texts, "id"), n_bytes, window_words, bucket_bytes), "repeats")
 
     @F.arrow_udf("n_words long, n_removed long, kept_text string, removed_spans array<struct<start long, end long>>")
     def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
@@ -79,10 +86,10 @@ def remove_repeated_passages(
     return unwrap_rows(rows, **{name: F.col("cut")[name] for name in rows.schema["cut"].dataType.names})
 
 
-def _repeated_windows(texts: DataFrame, window_words: int, bucket_bytes: int) -> DataFrame:
+def _repeated_windows(texts: DataFrame, n_bytes: int, window_words: int, bucket_bytes: int) -> DataFrame:
     """Per document ``key``, the ``starts`` and exclusive ``ends`` of its runs of repeated windows, in any order."""
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    n_buckets = max(-(-n_bytes // bucket_bytes), 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(-(-n_bytes // bucket_bytes), 4 * n_partitions)
     hot = hot_minimisers(texts, window_words, n_buckets, max(_SAMPLE_SHARE, _LEAST_SAMPLE_BYTES / n_bytes))
 
     def count_bucket(parcels: pa.Table) -> pa.Table:
@@ -92,14 +99,14 @@ def _repeated_windows(texts: DataFrame, window_words: int, bucket_bytes: int) ->
     runs = (
         texts.mapInArrow(send, "bucket long, origins binary, words binary")
         .groupBy("bucket")
-        .applyInArrow(count_bucket, "id long, digest int, start int, end int")
+        .applyInArrow(count_bucket, "id long, high long, low long, start int, end int")
     )
     # A document's runs do not overlap, so where one ends and the next starts, both marks can go.
     starts, ends = F.collect_list("start"), F.collect_list("end")
     return (
-        runs.groupBy("id", "digest")
+        runs.groupBy(*_KEY)
         .agg(F.array_except(starts, ends).alias("starts"), F.array_except(ends, starts).alias("ends"))
-        .select(F.struct("id", "digest").alias("key"), "starts", "ends")
+        .select(F.struct("id", F.struct("high", "low").alias("digest")).alias("key"), "starts", "ends")
     )
 
 
@@ -115,7 +122,7 @@ def hot_minimisers(texts: DataFrame, window_words: int, n_buckets: int, sample_s
     weights = materialize(weights, "minimisers")
     limit = _HOT_SHARE * (weights.agg(F.sum("n_windows")).first()[0] or 0) / n_buckets
     hot = weights.groupBy("minimiser").agg(F.sum("n_windows").alias("n")).where(F.col("n") > max(limit, window_words))
-    return hot.toArrow()["minimiser"].to_numpy()
+    return hot.orderBy(F.desc("n"), "minimiser").limit(_MOST_HOT).toArrow()["minimiser"].to_numpy()
 
 
 @dataclass(frozen=True)
@@ -161,11 +168,12 @@ def _send(
         strings = binaries(data, offsets[offsets_of(n_words)])
 
         origins = np.empty(len(strings), _ORIGIN)
-        origins["id"], origins["digest"] = (docs[name].to_numpy()[found.texts] for name in ("id", "digest"))
+        for name in _KEY:
+            origins[name] = docs[name].to_numpy()[found.texts]
         origins["start"], origins["n_windows"] = found.first_words - words.bounds[found.texts], found.n_windows
         origins["is_repeated"] = _has_smaller_id(strings.dictionary_encode().indices.to_numpy(), origins["id"])
 
-        buckets = np.where(origins["is_repeated"], origins["id"] ^ origins["digest"], found.routes) % n_buckets
+        buckets = np.where(origins["is_repeated"], origins["id"] ^ origins["low"], found.routes) % n_buckets
         order = np.argsort(buckets, kind="stable")
         buckets, origins = buckets[order], origins[order]
         data, offsets = bytes_of(strings.take(pa.array(order, mask=origins["is_repeated"].copy())))
@@ -204,7 +212,7 @@ def _count_bucket(parcels: pa.Table, window_words: int) -> pa.Table:
     runs["n_windows"] = np.diff(starts, append=len(windows))
     runs = np.concatenate([settled, runs])
     ends = runs["start"] + runs["n_windows"]
-    return pa.table({name: runs[name].copy() for name in ("id", "digest", "start")} | {"end": ends})
+    return pa.table({name: runs[name].copy() for name in (*_KEY, "start")} | {"end": ends})
 
 
 def equal_windows(
