@@ -1,12 +1,13 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of the documents they were given.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of the documents they were given,
+whatever their names. Every stage reads texts whole, however long, and makes an empty table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordmill.llm.columns import unwrap_rows, wrap_rows
+from wordmill.llm.columns import NOT_BLANK, unwrap_rows, wrap_rows
 from wordmill.llm.lines import drop_recurring_lines
 from wordmill.llm.mixing import mix_sources
 from wordmill.llm.packing import pack_documents
@@ -23,9 +24,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take recurring lines out of the texts. Every row stays, and ``n_chars`` follows its text; null stays null."""
+    """Take recurring lines out of the texts, and drop a document that has no others.
+
+    ``n_chars`` follows its text. A text that was null or blank before stays so, and repeated rows fare alike.
+    """
     cleaned = drop_recurring_lines(wrap_rows(docs, doc_id=F.col("doc_id"), text=F.col("text")))
-    return unwrap_rows(cleaned, text=F.col("text"), n_chars=F.length("text").cast("long"))
+    left = cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(NOT_BLANK))
+    return unwrap_rows(left, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
