@@ -196,11 +196,11 @@ def _file_name() -> Column:
     return F.coalesce(restored, stored).alias("file_name")
 
 
-def _with_fields(records: DataFrame, is_header: str, fault: Column) -> DataFrame:
+def _with_fields(records: DataFrame, is_header: str) -> DataFrame:
     is_misquoted = F.exists("raw", lambda field: field.rlike(rf'\A"(?!{_UP_TO_CLOSING_QUOTE}\z)'))
     parsed = F.struct(
         F.transform("raw", _field_value).alias("fields"),
-        F.coalesce(fault, F.when(is_misquoted, "bad_quoting")).alias("fault"),
+        F.when(is_misquoted, "bad_quoting").alias("fault"),
     )
     return records.withColumn("raw", _raw_fields(F.col("record"))).select(
         "file_name", "header", F.expr(is_header).alias("is_header"), "record", F.inline(F.array(parsed))
@@ -213,7 +213,7 @@ def _records_of_whole_files(files: DataFrame) -> DataFrame:
         .withColumn("header", F.transform(_raw_fields(F.get("records", 0)), _field_value))
         .select("file_name", "header", F.posexplode("records").alias("index", "record"))
     )
-    return _with_fields(records, is_header="index = 0", fault=F.lit(None))
+    return _with_fields(records, is_header="index = 0")
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
@@ -229,7 +229,7 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     header = F.transform(_raw_fields(F.min_by("record", "record_start")), _field_value)
     headers = records.groupBy("file_name").agg(F.min("record_start").alias("header_start"), header.alias("header"))
     headed = lookup(records, materialize(headers, "csv-headers"), ["file_name"], salt_by=["record_start"])
-    return _with_fields(headed, is_header="record_start = header_start", fault=F.col("fault"))
+    return _with_fields(headed, is_header="record_start = header_start")
 
 
 def _with_record_starts(lines: DataFrame) -> DataFrame:
