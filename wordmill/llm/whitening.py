@@ -10,16 +10,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain
-from operator import add
+from operator import add, mul
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from wordmill.llm.batches import matrix_of, offsets_of, rebatch
 from wordmill.llm.columns import is_finite_vector, unwrap_rows, wrap_rows
@@ -33,6 +34,8 @@ BLOCKS_PER_PRODUCT = 2**18
 
 _BLOCK = "ordinal long, height int, width int, sums array<double>, values binary"
 _PRODUCT = "block long, vector array<array<double>>"
+# The type number of a dense matrix in MLlib's table form.
+_DENSE = 1
 _EPSILON = np.finfo(np.float64).eps
 
 
@@ -112,7 +115,8 @@ class RowBlocks:
             side = math.ceil(math.sqrt(n_blocks))
             grid = self._centred(slab, mean, F.floor(F.col("block") / side), F.col("block") % side, (side, side))
             copies = spark.sparkContext.range(side, numSlices=1).map(lambda at: ((at, at), factor))
-            product = grid.multiply(_block_matrix(copies, matrix.shape, (side, side))).blocks
+            diagonal = BlockMatrix(copies, *matrix.shape, side * len(matrix), side * matrix.shape[1])
+            product = grid.multiply(diagonal).blocks
             vectors = spark.createDataFrame(product.map(partial(_as_lists, side=side)), _PRODUCT, verifySchema=False)
             both = slab.selectExpr("block", "rows AS row").join(vectors, "block")
             both = both.withColumn("vector", F.slice("vector", 1, F.size("row")))
@@ -129,9 +133,12 @@ class RowBlocks:
 
     def _centred(self, slab: DataFrame, mean: np.ndarray, i: Column, j: Column, grid: tuple[int, int]) -> BlockMatrix:
         """The slab's blocks less the mean, each in row ``i`` and column ``j`` of a grid."""
-        placed = slab.select(i.alias("i"), j.alias("j"), "height", "width", "values")
-        blocks = placed.rdd.map(partial(_centred_block, mean=mean, height=self.height))
-        return _block_matrix(blocks, (self.height, len(mean)), grid)
+        placed = slab.select(F.struct(i.alias("i"), j.alias("j")).alias("place"), "height", "width", "values")
+        schema = StructType([placed.schema["place"], StructField("matrix", MatrixUDT())])
+        blocks = placed.mapInArrow(partial(_centre, mean=mean, height=self.height), schema)
+        # What the constructor does with an RDD, but without pickling the blocks number by number.
+        shape = (self.height, len(mean))
+        return BlockMatrix(callMLlibFunc("createBlockMatrix", blocks, *shape, *map(mul, shape, grid)), *shape)
 
 
 @dataclass(frozen=True)
@@ -211,16 +218,18 @@ def _width(rows: pa.RecordBatch) -> int:
     return int(rows["vector"].value_lengths().to_numpy().max(initial=1))
 
 
-def _centred_block(stored: Row, mean: np.ndarray, height: int) -> tuple[tuple[int, int], DenseMatrix]:
-    """A short block is filled up with rows of zeros, which add nothing to a product."""
-    values = np.zeros((height, len(mean)))
-    values[: stored.height, : stored.width] = np.frombuffer(stored.values).reshape(stored.height, stored.width)
-    values[: stored.height] -= mean
-    return (stored.i, stored.j), DenseMatrix(*values.shape, values.ravel(), isTransposed=True)
-
-
-def _block_matrix(blocks: RDD, shape: tuple[int, int], grid: tuple[int, int]) -> BlockMatrix:
-    return BlockMatrix(blocks, *shape, shape[0] * grid[0], shape[1] * grid[1])
+def _centre(batches: Iterator[pa.RecordBatch], mean: np.ndarray, height: int) -> Iterator[pa.RecordBatch]:
+    """Stored blocks as dense matrices. A short one is filled up with rows of zeros, which add nothing to a product."""
+    layout = to_arrow_type(MatrixUDT.sqlType())
+    header = pa.array([{"type": _DENSE, "numRows": height, "numCols": len(mean), "isTransposed": True}], layout)
+    for stored in rebatch(batches, 1):
+        n_rows, width = (stored[name][0].as_py() for name in ("height", "width"))
+        values = np.zeros((height, len(mean)))
+        values[:n_rows, :width] = np.frombuffer(stored["values"][0].as_buffer()).reshape(n_rows, width)
+        values[:n_rows] -= mean
+        entries = pa.ListArray.from_arrays([0, values.size], values.ravel(), layout.field("values").type)
+        parts = [entries if part.name == "values" else header.field(part.name) for part in layout]
+        yield pa.record_batch({"place": stored["place"], "matrix": pa.StructArray.from_arrays(parts, fields=layout)})
 
 
 def _as_lists(placed: tuple[tuple[int, int], DenseMatrix], side: int) -> tuple[int, list[list[float]]]:
