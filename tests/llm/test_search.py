@@ -7,7 +7,7 @@ import pytest
 from tests.helpers import assert_rows, frame
 from tests.llm.corpora import with_clashing_columns
 from wordmill.llm.queries import top_k_search
-from wordmill.llm.search import Box, Euclidean, best_leaves, top_k
+from wordmill.llm.search import Box, Euclidean, Regions, best_leaves, top_k
 
 INTEGERS = "vec_id bigint, embedding array<bigint>"
 DOUBLES = "vec_id bigint, embedding array<double>"
@@ -61,6 +61,19 @@ def test_a_known_kth_score_spares_most_leaves():
     assert 1 <= len(list(best_leaves(root, points[:1], floor, Euclidean))) <= 5
 
 
+def test_queries_skip_the_shards_of_other_clusters(spark):
+    rng = np.random.default_rng(3)
+    points = 20 * rng.normal(size=(16, 8))[rng.integers(16, size=3200)] + rng.normal(size=(3200, 8))
+    rows = list(enumerate(points.tolist()))
+    table, queries = frame(spark, rows, DOUBLES), points[::50]
+    regions = Regions.of(table.toDF("id", "vector"), len(rows), n_regions=32, width=8, shard_rows=100)
+    floors = np.sort(Euclidean.scores(queries, points))[:, -6].tolist()
+    visits = sum(len(shards) * len(active) for shards, active in regions.worth_visiting(queries, floors, Euclidean))
+    assert regions.first_shards[-1] >= 32 and visits < 5 * len(queries)
+    found = top_k(table, table.where("vec_id % 50 = 0"), 5, metric="euclidean", shard_rows=100, leaf_rows=16)
+    assert_rows(found, by_brute_force(rows, rows[::50], 5, negated_distance))
+
+
 def test_query_over_the_embeddings(spark, data_root):
     table = pq.read_table(f"{data_root}/sf0.01/embeddings.parquet").to_pylist()
     rows = [(row["vec_id"], [math.floor(256 * x) for x in row["embedding"]]) for row in table]

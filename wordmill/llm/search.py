@@ -1,6 +1,7 @@
 """Exact top-k search over vectors, with a KD-tree for each shard."""
 
 import heapq
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -8,16 +9,21 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from wordmill.llm.batches import leading_rows, matrix_of
+from wordmill.llm.batches import leading_rows, matrix_of, offsets_of, rebatch
 from wordmill.llm.columns import is_finite_vector
 from wordmill.runtime.session import ship_package
 from wordmill.runtime.storage import materialize
 
-_QUERIES_PER_BLOCK = 256
+MAX_REGIONS = 4096
+MAX_SAMPLE_VALUES = 2**23
+
+_SAMPLE_ROWS_PER_REGION = 64
+_QUERIES_PER_PARCEL, _QUERIES_PER_BLOCK = 8192, 256
 _LONG = np.iinfo(np.int64)
 _LARGEST_EXACT_DOUBLE = 2**53
 
@@ -62,9 +68,11 @@ def top_k(
     The score is the inner product or, for ``euclidean``, the squared distance negated. Higher is better and ties
     go to the smaller id. Integer vectors are scored exactly, as longs that stop at the ends of their range.
 
-    Rows are dealt to shards of about ``shard_rows`` by id, so copies of a vector make no hot shard. Each query first
-    searches one shard. Its k-th score there travels with it to all other shards, where it rules out boxes and
-    rows from the start. A task holds one shard's tree, and the queries stream past it in blocks.
+    The first median splits are those of a sample of at most ``MAX_SAMPLE_VALUES`` numbers, which affects balance only.
+    They cut space into up to ``MAX_REGIONS`` regions. A region is a shard of about ``shard_rows`` or, if it is fuller,
+    as with many copies of a vector, is dealt to several by id. Each query first searches its own shard. With its k-th
+    score there it visits only the regions whose boxes could hold a better row, and that score rules out boxes and rows
+    from the start. Queries travel in compressed parcels; a task holds one shard's tree and streams them past it.
 
     A row or query with a null id, a null vector or a null or non-finite component takes no part. Shorter vectors
     are filled up with zeros. Of several vectors under one id, the greatest counts. A query with fewer than ``k``
@@ -82,30 +90,35 @@ def top_k(
     asked = materialize(_vectors(queries, id_column, vector_column, number), "queries")
     n_points = points.count()
     width = points.union(asked).agg(F.max(F.size("vector"))).first()[0] or 1
-    n_shards = max(-(-n_points // shard_rows), min(spark.sparkContext.defaultParallelism, n_points // leaf_rows), 1)
-    home = F.pmod(F.xxhash64("id"), n_shards).cast("int")
+    if not n_points:
+        return spark.createDataFrame([], f"query_id long, rank int, neighbour_id long, score {number}")
+    n_regions = max(-(-n_points // shard_rows), min(spark.sparkContext.defaultParallelism, n_points // leaf_rows))
+    regions = spark.sparkContext.broadcast(Regions.of(points, n_points, min(n_regions, MAX_REGIONS), width, shard_rows))
+    send = partial(_send, regions=regions, metric=_METRICS[metric])
     search = partial(
         _search_shard, k=k, width=width, metric=_METRICS[metric], skip_own_id=skip_own_id, leaf_rows=leaf_rows
     )
 
+    @F.arrow_udf("int")
+    def home(vectors: pa.Array, draws: pa.Array) -> pa.Array:
+        return pa.array(regions.value.homes(matrix_of(vectors, width), draws.to_numpy()), pa.int32())
+
     def visit(visitors: DataFrame) -> DataFrame:
+        parcels = visitors.mapInArrow(send, "shard int, parcel binary")
         return (
-            points.withColumns({"shard": home, "is_point": F.lit(True), "floor": F.lit(None).cast(number)})
-            .unionByName(visitors.withColumn("is_point", F.lit(False)), allowMissingColumns=True)
-            .repartitionById(n_shards, "shard")
+            points.withColumns({"shard": home("vector", F.xxhash64("id")), "is_point": F.lit(True)})
+            .unionByName(parcels.withColumn("is_point", F.lit(False)), allowMissingColumns=True)
+            .repartitionById(int(regions.value.first_shards[-1]), "shard")
             .sortWithinPartitions(F.desc("is_point"), "id")
             .mapInArrow(search, f"query_id long, neighbour_id long, score {number}")
         )
 
-    at_home = materialize(visit(asked.withColumn("shard", home)), "neighbours")
+    asked = asked.withColumn("draw", F.xxhash64("id"))
+    at_home = materialize(visit(asked), "neighbours")
     floors = at_home.groupBy(F.col("query_id").alias("id")).agg(
         F.when(F.count("*") == k, F.min("score")).alias("floor")
     )
-    abroad = (
-        asked.join(floors, "id", "left")
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-        .where(F.col("shard") != home)
-    )
+    abroad = asked.join(floors, "id", "left")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "neighbour_id")
     ranked = at_home.union(visit(abroad)).withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "neighbour_id", "score")
@@ -147,6 +160,57 @@ class Box:
         for half in self.halves:
             yield from half.leaves()
 
+    def divide(self, points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """For each leaf in turn, those of the ``rows`` of any ``points`` that lie on its side of every split."""
+        if not self.halves:
+            yield rows
+            return
+        side = np.argmax(self.high.astype(float) - self.low)
+        is_upper = points[rows, side] >= self.halves[1].low[side]
+        for half, in_half in zip(self.halves, (~is_upper, is_upper), strict=True):
+            yield from half.divide(points, rows[in_half])
+
+
+@dataclass(frozen=True)
+class Regions:
+    """The leaves of a sample's ``tree``: their first shards, and the tight ``boxes`` of those that hold any points."""
+
+    tree: Box
+    boxes: dict[int, Box]
+    first_shards: np.ndarray
+
+    @classmethod
+    def of(cls, points: DataFrame, n_points: int, n_regions: int, width: int, shard_rows: int) -> "Regions":
+        n_drawn = min(_SAMPLE_ROWS_PER_REGION * n_regions, max(MAX_SAMPLE_VALUES // width, _SAMPLE_ROWS_PER_REGION))
+        drawn = points.select("vector").sample(min(n_drawn / n_points, 1.0), 0).toArrow()
+        sample = matrix_of(drawn["vector"].combine_chunks(), width)
+        tree = Box.around(sample, np.arange(len(sample)), -(-len(sample) // n_regions))
+
+        number = points.schema["vector"].dataType.elementType.simpleString()
+        schema = f"region long, side long, size long, low {number}, high {number}"
+        sides = points.select("vector").mapInArrow(partial(_measure, tree=tree), schema).groupBy("region", "side")
+        sides = sides.agg(F.sum("size"), F.min("low"), F.max("high")).orderBy("region", "side").toArrow()
+        regions, _, sizes, lows, highs = (column.to_numpy().reshape(-1, width) for column in sides.columns)
+        n_shards = np.ones(len(list(tree.leaves())), np.int64)
+        n_shards[regions[:, 0]] = np.maximum(np.rint(sizes[:, 0] / shard_rows), 1)
+        boxes = (Box(low, high, np.zeros(0, np.int64), ()) for low, high in zip(lows, highs, strict=True))
+        return cls(tree, dict(zip(regions[:, 0].tolist(), boxes, strict=True)), offsets_of(n_shards))
+
+    def homes(self, points: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """The shard of each point. Its draw picks one of its region's."""
+        shards = np.empty(len(points), np.int32)
+        for region, rows in enumerate(self.tree.divide(points, np.arange(len(points)))):
+            first, end = self.first_shards[region : region + 2]
+            shards[rows] = first + draws[rows] % (end - first)
+        return shards
+
+    def worth_visiting(self, queries: np.ndarray, floors: list, metric: type) -> Iterator[tuple[range, np.ndarray]]:
+        """The shards of each region, and for which queries its box could hold a score of at least their floor."""
+        for region, box in self.boxes.items():
+            number, slack = _arithmetic(queries, box)
+            for _, active in best_leaves(box, queries.astype(number), _lowered(floors, number, slack), metric, slack):
+                yield range(*self.first_shards[region : region + 2]), active
+
 
 def best_leaves(
     root: Box, queries: np.ndarray, floors: np.ndarray, metric: type, slack: float = 0
@@ -174,10 +238,54 @@ def best_leaves(
             offer(half, active)
 
 
+def _measure(batches: Iterator[pa.RecordBatch], tree: Box) -> Iterator[pa.RecordBatch]:
+    """The number of a task's points in each region, and their range on each side."""
+    width, sizes, corners = len(tree.low), Counter(), {}
+    for batch in batches:
+        points = matrix_of(batch["vector"], width)
+        for region, rows in enumerate(tree.divide(points, np.arange(len(points)))):
+            if len(rows):
+                inside = np.vstack([points[rows], *corners.get(region, [])])
+                corners[region] = inside.min(axis=0), inside.max(axis=0)
+                sizes[region] += len(rows)
+    for region, (low, high) in corners.items():
+        sides = {"region": [region] * width, "side": np.arange(width), "size": [sizes[region]] * width}
+        yield pa.record_batch(sides | {"low": low, "high": high})
+
+
+def _send(batches: Iterator[pa.RecordBatch], regions: Broadcast, metric: type) -> Iterator[pa.RecordBatch]:
+    """Parcels of queries for their own shards or, if they come with a ``floor``, for the others that could beat it."""
+
+    def addressed(shard: int, parcel: bytes) -> pa.RecordBatch:
+        return pa.record_batch({"shard": pa.array([shard], pa.int32()), "parcel": [parcel]})
+
+    for batch in rebatch(batches, _QUERIES_PER_PARCEL):
+        vectors, queries = matrix_of(batch["vector"], len(regions.value.tree.low)), batch.drop_columns("draw")
+        homes = regions.value.homes(vectors, batch["draw"].to_numpy())
+        if "floor" not in queries.schema.names:
+            queries = queries.append_column("floor", pa.nulls(len(queries)))
+            yield from (addressed(shard, _packed(queries.filter(homes == shard))) for shard in np.unique(homes))
+            continue
+        for shards, active in regions.value.worth_visiting(vectors, queries["floor"].to_pylist(), metric):
+            everyone = _packed(queries.take(active))
+            for shard in shards:
+                visitors = active[homes[active] != shard]
+                if len(visitors):
+                    yield addressed(shard, _packed(queries.take(visitors)) if len(visitors) < len(active) else everyone)
+
+
+def _packed(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
 def _search_shard(
     batches: Iterator[pa.RecordBatch], k: int, width: int, metric: type, skip_own_id: bool, leaf_rows: int
 ) -> Iterator[pa.RecordBatch]:
-    shard, query_batches = leading_rows(batches, "is_point")
+    shard, mail = leading_rows(batches, "is_point")
+    parcels = (pa.ipc.open_stream(parcel.as_buffer()).read_next_batch() for batch in mail for parcel in batch["parcel"])
     if shard is None:
         return
     ids, points = shard["id"].to_numpy(), matrix_of(shard["vector"], width)
@@ -185,8 +293,7 @@ def _search_shard(
 
     def search(query_ids: np.ndarray, queries: np.ndarray, known_floors: list) -> pa.RecordBatch:
         number, slack = _arithmetic(queries, root)
-        queries = queries.astype(number)
-        floors = np.array([-np.inf if floor is None else floor - slack for floor in known_floors], number)
+        queries, floors = queries.astype(number), _lowered(known_floors, number, slack)
         best_scores, best_ids = np.full((len(queries), k), -np.inf, number), np.zeros((len(queries), k), np.int64)
         for leaf, active in best_leaves(root, queries, floors, metric, slack):
             leaf_ids = ids[leaf.members]
@@ -204,7 +311,7 @@ def _search_shard(
         columns = [query_ids[found[0]], best_ids[found], best_scores[found].astype(points.dtype)]
         return pa.record_batch(columns, names=["query_id", "neighbour_id", "score"])
 
-    for batch in query_batches:
+    for batch in rebatch(parcels, _QUERIES_PER_PARCEL):
         vectors = matrix_of(batch["vector"], width)
         # Queries that lie close together want the same boxes, so they walk the tree together.
         for block in Box.around(vectors, np.arange(len(batch)), _QUERIES_PER_BLOCK).leaves():
@@ -221,5 +328,9 @@ def _arithmetic(queries: np.ndarray, root: Box) -> tuple[type, float]:
     return np.float64 if largest_score < _LARGEST_EXACT_DOUBLE else object, 0
 
 
+def _lowered(floors: list, number: type, slack: float) -> np.ndarray:
+    return np.array([-np.inf if floor is None else floor - slack for floor in floors], number)
+
+
 def _within_long(scores: np.ndarray) -> np.ndarray:
     return np.clip(scores, _LONG.min, _LONG.max) if scores.dtype == object else scores
