@@ -34,6 +34,7 @@ _SAMPLE_SHARE = 0.005
 _LEAST_SAMPLE_BYTES = 2 * 1024 * 1024
 # A minimiser is hot above this part of a bucket's fair share, if it is among so many of the heaviest.
 _HOT_SHARE, _MOST_HOT = 0.25, 2**20
+_BUCKETS_PER_TASK = 16
 _SORT_MULTIPLIER = 0x9E37_79B9_7F4A_7C15
 # Where a super-k-mer comes from. One that is known to be repeated travels without its words.
 _KEY = ("id", "high", "low")
@@ -95,9 +96,11 @@ def _repeated_windows(texts: DataFrame, n_bytes: int, window_words: int, bucket_
     def count_bucket(parcels: pa.Table) -> pa.Table:
         return _count_bucket(parcels, window_words)
 
+    cores = texts.sparkSession.sparkContext.defaultParallelism
     send = partial(_send, window_words=window_words, hot=hot, n_buckets=n_buckets)
     runs = (
         texts.mapInArrow(send, "bucket long, origins binary, words binary")
+        .repartition(max(n_buckets // _BUCKETS_PER_TASK, 4 * cores), "bucket")
         .groupBy("bucket")
         .applyInArrow(count_bucket, "id long, high long, low long, start int, end int")
     )
