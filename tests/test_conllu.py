@@ -1,8 +1,9 @@
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.awkward import write_table
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, rows_of, settings
 from wordmill.queries.files import exchange_conllu
 from wordmill.sources.conllu import read_conllu, write_conllu
 from wordmill.sources.tables import read_table
@@ -44,9 +45,28 @@ def test_files_of_other_tools(spark, tmp_path):
     (folder / "a.conllu").write_bytes("\r\n".join(["# sent_id = s-1", *lines, "", *lines]).encode("utf-8-sig"))
     sentences = read_conllu(spark, str(tmp_path))
     assert_rows(sentences.select("words.form", "words.entity_tag"), [(["à", "le"], ["O", "O"])] * 2)
+    assert [row.ranges for row in sentences.collect()] == [[(1, 2, "au")]] * 2
     assert sentences.select("passage_id").distinct().count() == 2
 
     # A line that is cut short on purpose.
     (folder / "b.conllu").write_text("1\tà\tà\tADP\n")
     with pytest.raises(PySparkException, match="ten fields"):
         read_conllu(spark, str(tmp_path)).collect()
+
+
+def test_an_empty_treebank_gives_no_rows(spark, tmp_path):
+    write_table(tmp_path, "treebank", [])
+    assert exchange_conllu(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_flat_folder_is_read_and_its_large_files_in_splits(spark, tmp_path, line_end):
+    blocks = [f"# sent_id = {n}\n1\tw{n}\t_\tX\t_\t_\t0\troot\t_\t_\n\n".replace("\n", line_end) for n in range(300)]
+    (tmp_path / "large.conllu").write_bytes("".join(blocks[1:]).encode())
+    (tmp_path / "fr_gsd-ud-dev.conllu").write_text(blocks[0].replace("\r", ""))
+    (tmp_path / "README.md").write_text("No sentences here.")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1013}):
+        sentences = read_conllu(spark, str(tmp_path), lang="de")
+        expected = [(n, *(("de", "train") if n else ("fr", "dev")), [f"w{n}"]) for n in range(300)]
+        assert_rows(sentences.select("sentence_id", "lang", "fold", "words.form"), expected)
+        assert max(count for _, count in sentences.groupBy(F.spark_partition_id()).count().collect()) < 30

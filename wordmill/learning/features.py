@@ -27,6 +27,10 @@ def in_sentence() -> WindowSpec:
     return Window.partitionBy("doc_key", "sentence_num").orderBy("word_num")
 
 
+def whole_sentence() -> WindowSpec:
+    return in_sentence().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def nearest(direction: str, expression: str, rank: int = 1) -> Column:
     """A SQL expression's ``rank``-th non-null value before (``lag``) or after (``lead``) a word in its sentence."""
     return F.expr(

@@ -115,27 +115,21 @@ class Classifier(Stored):
             maxIter=iterations,
             regParam=prior_strength / sum(weights),
             standardization=False,
-            rawPredictionCol="",
-            probabilityCol="",
         )
         label_index = F.array_position(F.lit(labels), F.col("label")) - 1
         vectors = _hashed(examples, n_features).select("vector", "weight", label_index.alias("label"))
-        regression = learner.fit(vectors.repartition(math.ceil(math.sqrt(sum(n_rows) / _GRADIENT_COST))))
-        # The training summary holds on to the session, with which the model could not be sent to the executors.
-        regression._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
-        return cls(labels, regression)
+        return cls(labels, learner.fit(vectors.repartition(math.ceil(math.sqrt(sum(n_rows) / _GRADIENT_COST)))))
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace ``features`` by the most likely label, in ``column``."""
-        scored = self.regression.transform(_hashed(rows, self.regression.numFeatures))
+        scored = self._apply(rows, prediction="prediction")
         label = F.get(F.lit(self.labels), F.col("prediction").cast("int"))
-        return scored.withColumn(column, label).drop("features", "vector", "prediction")
+        return scored.withColumn(column, label).drop("prediction")
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by ``probabilities``, an array in the order of the labels."""
-        outputs = {self.regression.probabilityCol: "probabilities", self.regression.predictionCol: ""}
-        scored = self.regression.transform(_hashed(rows, self.regression.numFeatures), outputs)
-        return scored.withColumn("probabilities", once(vector_to_array("probabilities"))).drop("features", "vector")
+        scored = self._apply(rows, probability="probabilities")
+        return scored.withColumn("probabilities", once(vector_to_array("probabilities")))
 
     def log_probability(self, label: str) -> Column:
         """The logarithm of a label's entry in ``probabilities``. It is finite, also for a label that was never seen."""
@@ -146,6 +140,19 @@ class Classifier(Stored):
         """For the labels ``true`` and ``false``."""
         return self.log_probability("true") - self.log_probability("false")
 
+    def _apply(self, rows: DataFrame, prediction: str = "", probability: str = "") -> DataFrame:
+        """Score with a bare, dense copy of the regression.
+
+        MLlib stores weights sparsely where many are zero, and then walks through all of them for every row. A new
+        model also holds on to its session, with which it could not be sent to the executors.
+        """
+        fitted, models = self.regression._java_obj, rows.sparkSession._jvm.org.apache.spark.ml.classification
+        weights = (fitted.coefficientMatrix().toDenseColMajor(), fitted.interceptVector())
+        dense = LogisticRegressionModel(models.LogisticRegressionModel(fitted.uid(), *weights, len(self.labels), True))
+        dense.setFeaturesCol("vector").setRawPredictionCol("").setPredictionCol(prediction)
+        scored = dense.setProbabilityCol(probability).transform(_hashed(rows, fitted.numFeatures()))
+        return scored.drop("features", "vector")
+
 
 def _hashed(rows: DataFrame, n_features: int) -> DataFrame:
     return HashingTF(numFeatures=n_features, binary=True, inputCol="features", outputCol="vector").transform(rows)

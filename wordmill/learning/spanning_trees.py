@@ -1,6 +1,7 @@
 """A dependency parser in which any word can be the head of any other (after McDonald et al., 2005)."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import pyarrow as pa
@@ -8,19 +9,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.learning.decoding import best_tree, decode_sentences, score_matrix
-from wordmill.learning.features import WORD_KEY, hashed_features, in_sentence, nearest
-from wordmill.learning.learners import BackoffTable, Classifier, LearnedModel
-from wordmill.learning.parser import FUNCTION_WORD, INSIDE_PHRASE, NOMINAL, Parser
+from wordmill.learning.features import WORD_KEY, hashed_features, in_sentence, nearest, whole_sentence
+from wordmill.learning.learners import Classifier, LearnedModel
+from wordmill.learning.parser import FUNCTION_WORD, INSIDE_PHRASE, Parser
 from wordmill.operators.pairs import crossed_pairs
+from wordmill.runtime.session import run_together
 from wordmill.runtime.storage import materialize
 
-LONGEST_SENTENCE_SETTING = "spark.wordmill.longestDecodedSentence"
+PIECE_WORDS_SETTING = "spark.wordmill.parsePieceWords"
 
 # Training contrasts a word's head with all words within this distance, and with about as many further away.
 RIVAL_HEADS = 16
 
-# The kinds of words that are counted between the two ends of an arc.
-_CROSSED = {"verbs": "upos = 'VERB' OR role = 'cop'", "nominals": NOMINAL, "breaks": "role IN ('punct', 'cc', 'mark')"}
+_SENTENCE = ["doc_key", "sentence_num"]
+_MODIFIER = "upos IN ('ADV', 'PART')"
+# The words that are counted between the two ends of an arc.
+_CROSSED = {
+    "predicates": "kind = 'predicate'",
+    "nominals": "kind = 'nominal'",
+    "breaks": "upos IN ('PUNCT', 'CCONJ', 'SCONJ')",
+}
 
 
 @dataclass(frozen=True)
@@ -29,139 +37,194 @@ class TreeParser(LearnedModel):
 
     Predictions have ``head`` and ``deprel`` as those of :class:`Parser` do, and ``head_scores``: the log-odds of each
     word of the sentence as this word's head, its own position standing for the root. An arc is described by its two
-    words, their neighbours, what lies between them, and the analysis of the linear-time parser, which serves as a
-    ``guide`` (after Nivre and McDonald, 2008).
+    words, their surroundings and what lies between them. A second classifier names the relations of the chosen arcs.
 
-    The arcs of a long sentence are scored in tiles across the cluster; its search then takes 8 bytes per arc in one
-    task. There is no limit on length unless the session has ``LONGEST_SENTENCE_SETTING``. Sentences of more words
-    than that keep the guide's tree and have no scores.
+    The arcs of a long sentence are scored in tiles across the cluster; its search then takes some 30 bytes per arc in
+    one task. There is no limit on length. For a corpus with run-on text, ``PIECE_WORDS_SETTING`` has sentences parsed
+    in pieces of so many words instead, whose roots hang on the first piece's.
     """
 
-    guide: Parser
     arcs: Classifier
-    relations: BackoffTable
+    relations: Classifier | None
 
     inputs = Parser.inputs
     targets = Parser.targets
     metrics = Parser.metrics
 
     _ARC_TEMPLATES = (
-        "word.role, side, distance",
-        "word.role, head.upos, side",
-        "word.role, head.role, side",
-        "word.upos, head.upos, side, distance",
-        "word.lang, word.upos, head.upos, side, distance",
-        "word.role, head.role, side, is_closest",
-        "word.role, head.upos, side, verbs, breaks",
-        "word.role, head.role, side, verbs",
-        "word.role, head.role, side, nominals",
-        "word.upos, head.upos, side, verbs, nominals, breaks",
-        "word.cue, word.after, head.role, side",
-        "word.opener, word.upos, head.upos, side, nominals",
-        "word.opener, word.upos, head.role, side, verbs",
-        "word.opener, head.opener, word.upos, head.upos, side, is_closest",
-        "word.upos, word.before, head.upos, head.after, side",
-        "word.upos, word.after, head.upos, head.before, side",
-        "kinship",
-        "kinship, word.role",
-        "kinship, word.role, head.role, side",
+        "word.tag, side, distance",
+        "head.tag, side = 0",
+        *(
+            f"word.tag, head.tag, side, {more}"
+            for more in (
+                *("NULL", "distance", "word.lang", "head.before", "head.after"),
+                *("word.before, distance", "word.after, distance", "word.kind, head.kind, is_closest"),
+            )
+        ),
+        *(
+            f"word.kind, head.kind, side, {more}"
+            for more in (
+                *("NULL", "predicates", "nominals", "breaks", "predicates, nominals, breaks", "head.rank"),
+                *("head.link", "head.link, word.link", "head.link, predicates", "word.opener, word.before_opener"),
+            )
+        ),
+        *(
+            f"word.kind, head.kind, side, is_closest, {more}"
+            for more in (
+                *("NULL", "word.before", "word.after", "word.link"),
+                *("word.opener", "word.before_opener", "head.opener"),
+            )
+        ),
+        "word.tag, head.kind, side, predicates, nominals",
+        "word.cue, head.kind, side, word.after",
+        "word.cue, head.kind, side, head.rank",
     )
     _RELATION_TEMPLATES = (
-        "role, upos, head_upos, string(head < word_num), traits.opener",
-        "role, head_upos, string(head < word_num)",
-        "upos, head_upos, string(head < word_num)",
-        "upos",
-        "''",
+        "word.tag, side",
+        "word.tag, head.tag, side",
+        "word.cue, head.tag, side",
+        "word.cue, head.tag, side, head.ending",
+        "word.tag, head.tag, side, word.before",
+        *(
+            f"word.kind, head.kind, side, {more}"
+            for more in (
+                *("NULL", "word.opener", "word.link", "word.before", "word.opener, head.auxiliary"),
+                *("head.tag, head.auxiliary", "head.auxiliary, head.ending", "nominals, breaks"),
+            )
+        ),
     )
 
     @classmethod
     def train(cls, examples: DataFrame) -> Self:
-        guide = Parser.train(examples)
-        words = _guided(guide, examples.select(*cls.inputs, F.struct(*cls.targets).alias("gold")))
-        right_head = F.expr("if(gold.head = 0, word_num, gold.head)")
-        arcs = _all_arcs(words.withColumn("traits", F.struct("traits.*", right_head.alias("right_head"))))
+        labelled = F.expr("struct(traits.*, if(head = 0, word_num, head) AS right_head, deprel) AS word")
+        arcs = _all_arcs(materialize(_with_traits(examples).select(*_SENTENCE, labelled), "words"))
         is_right = F.expr("word.right_head = head.word_num")
         is_near = F.expr("abs(head.word_num - word.word_num)") <= RIVAL_HEADS
         is_drawn = F.expr("pmod(xxhash64(word.word_num, head.word_num), word.n_words)") < RIVAL_HEADS
-        contrasted = arcs.where(is_right | is_near | is_drawn).groupBy(
+        contrasted = arcs.where(is_right | is_near | is_drawn).select(
             hashed_features(cls._ARC_TEMPLATES).alias("features"), is_right.cast("string").alias("label")
         )
-        contrasted = materialize(contrasted.agg(F.count("*").alias("weight")), "arcs")
+        named = arcs.where(is_right & F.expr("side != 0 AND lower(word.deprel) != 'root'")).select(
+            hashed_features(cls._RELATION_TEMPLATES).alias("features"), F.col("word.deprel").alias("label")
+        )
+
+        def train_relations() -> Classifier | None:
+            stored = materialize(named, "relations")
+            return None if stored.isEmpty() else Classifier.train(stored, iterations=20, n_features=2**14)
 
-        heads = words.selectExpr("doc_key", "sentence_num", "word_num AS head", "upos AS head_upos")
-        attached = words.select("*", "gold.*").join(heads, ["doc_key", "sentence_num", "head"])
-        labelled = attached.where("lower(deprel) != 'root'").withColumnRenamed("deprel", "label")
-        scorer = Classifier.train(contrasted, iterations=30, prior_strength=3.0, n_features=2**17)
-        return cls(guide, scorer, BackoffTable.train(labelled, cls._RELATION_TEMPLATES))
+        train_arcs = partial(Classifier.train, contrasted, iterations=25, prior_strength=1.0, n_features=2**17)
+        return cls(*run_together(examples.sparkSession, train_arcs, train_relations))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        words, longest = _guided(self.guide, rows), rows.sparkSession.conf.get(LONGEST_SENTENCE_SETTING, None)
-        arcs = _all_arcs(words.where(F.col("traits.n_words") <= int(longest)) if longest else words)
-        scored = self.arcs.with_probabilities(arcs.withColumn("features", hashed_features(self._ARC_TEMPLATES)))
-        offers = F.sort_array(F.collect_list(F.struct("head.word_num", self.arcs.log_odds().alias("score"))))
-        scores = scored.groupBy("doc_key", "sentence_num", "word.word_num").agg(offers.score.alias("head_scores"))
-        trees = decode_sentences(words.join(scores, list(WORD_KEY), "left"), _decode, "head long, head_upos string")
-        labelled = self.relations.predict(trees, self._RELATION_TEMPLATES, "relation")
-        deprel = "if(head = 0, 'root', coalesce(relation, 'dep')) AS deprel"
-        return labelled.select(*rows.columns, "head", F.expr(deprel), "head_scores")
+        piece_words = rows.sparkSession.conf.get(PIECE_WORDS_SETTING, None)
+        if piece_words is None:
+            return self._parse(rows)
+        offset = F.expr(f"word_num - 1 - (word_num - 1) % {int(piece_words)}").alias("offset")
+        as_piece = {"doc_key": F.struct("doc_key", offset), "word_num": F.col("word_num") - offset}
+        parsed = self._parse(rows.withColumns(as_piece)).withColumns(
+            {
+                "doc_key": F.col("doc_key.doc_key"),
+                "word_num": F.expr("word_num + doc_key.offset"),
+                "head": F.expr("nullif(head, 0) + doc_key.offset"),
+            }
+        )
+        rooted = parsed.withColumn("root_num", F.min(F.expr("if(head IS NULL, word_num, NULL)")).over(whole_sentence()))
+        joined = {
+            "head": F.expr("if(word_num = root_num, 0, coalesce(head, root_num))"),
+            "deprel": F.expr("if(head IS NULL AND word_num != root_num, 'dep', deprel)"),
+        }
+        return rooted.withColumns(joined).drop("root_num")
 
     def baseline(self, examples: DataFrame) -> Parser:
-        return self.guide
+        return Parser.train(examples)
+
+    def _parse(self, rows: DataFrame) -> DataFrame:
+        columns = (*WORD_KEY, F.col("traits").alias("word"), F.struct(*rows.columns).alias("row"))
+        words = materialize(_with_traits(rows).select(*columns), "words")
+        arcs = _all_arcs(words).withColumn("features", hashed_features(self._ARC_TEMPLATES))
+        offers = F.sort_array(F.collect_list(F.struct("head.word_num", self.arcs.log_odds().alias("score"))))
+        by_word = self.arcs.with_probabilities(arcs).groupBy(*_SENTENCE, "word.word_num")
+        scored = words.join(by_word.agg(offers.score.alias("head_scores")).hint("merge"), list(WORD_KEY))
+
+        trees = decode_sentences(scored, _traits_of_heads, f"head {words.schema['word'].dataType.simpleString()}")
+        trees = _with_layout(trees).withColumn("features", hashed_features(self._RELATION_TEMPLATES))
+        named = self.relations.predict(trees, "name") if self.relations else trees.withColumn("name", F.lit("dep"))
+        arc = ("if(side = 0, 0, head.word_num) AS head", "if(side = 0, 'root', name) AS deprel")
+        return named.selectExpr("row.*", *arc, "head_scores")
 
 
-def _guided(guide: Parser, rows: DataFrame) -> DataFrame:
-    """The words, stored, with their ``role`` in the guide's tree and the ``traits`` that arcs are described by."""
-    words = guide.predict(rows).withColumnsRenamed({"head": "guess", "deprel": "role"})
-    words = words.withColumn("cue", F.expr(f"if({FUNCTION_WORD}, lower(word), upos)"))
+def _with_traits(words: DataFrame) -> DataFrame:
+    """Add the struct ``traits``: all that is needed of a word to describe any of its arcs in constant time.
+
+    ``kind`` singles out the likely heads of clauses and of noun phrases. ``opener`` is what precedes the word's phrase,
+    ``link`` what last began a clause, and ``auxiliary`` the word before it, adverbs and particles aside.
+    """
+
+    def latest(expression: str) -> Column:
+        return F.coalesce(nearest("lag", expression), F.lit(""))
+
+    kind = f"""CASE
+        WHEN upos = 'VERB' OR previous_class = 'AUX' AND NOT (upos = 'AUX' OR {_MODIFIER}) THEN 'predicate'
+        WHEN tag = 'PROPN' AND before != 'PROPN' THEN 'nominal'
+        WHEN tag IN ('NOUN', 'PRON', 'NUM', 'SYM') AND after NOT IN ('NOUN', 'SYM') THEN 'nominal'
+        ELSE tag END"""
+    link = """CASE
+        WHEN upos IN ('CCONJ', 'SCONJ') OR upos = 'PRON' AND before IN ('NOUN', 'PROPN')
+            OR upos = 'PART' AND before = 'VERB' THEN upos || ' ' || before
+        WHEN kind = 'predicate' THEN kind END"""
+    own = {
+        "tag": F.expr("upos || if(upos != 'PUNCT' AND endswith(word, '.'), '.', '')"),
+        "cue": F.expr(f"if({FUNCTION_WORD}, lower(word), upos)"),
+        "ending": F.expr("if(upos = 'VERB', right(lower(word), 2), '')"),
+    }
+    around = {"before": F.lag("tag", 1, "").over(in_sentence()), "after": F.lead("tag", 1, "").over(in_sentence())}
+    described = words.withColumns(own).withColumns(around | {"previous_class": latest(f"if({_MODIFIER}, NULL, upos)")})
+
     so_far = in_sentence().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_sentence().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    same_class = Window.partitionBy("doc_key", "sentence_num", "upos").orderBy("word_num")
+    same_kind = Window.partitionBy(*_SENTENCE, "kind").orderBy("word_num")
     traits = {
-        **{name: F.col(name) for name in ("word_num", "lang", "upos", "cue", "role")},
-        "guess": F.expr("if(guess = 0, word_num, guess)"),
-        "n_words": F.count("*").over(whole),
-        "before": F.lag("upos", 1, "").over(in_sentence()),
-        "after": F.lead("upos", 1, "").over(in_sentence()),
-        "opener": F.coalesce(nearest("lag", f"if({INSIDE_PHRASE}, NULL, cue)"), F.lit("")),
-        **{f"{name}_so_far": F.count_if(F.expr(kind)).over(so_far) for name, kind in _CROSSED.items()},
-        **{f"{name}_here": F.expr(f"int({kind})") for name, kind in _CROSSED.items()},
-        "previous_alike": F.lag("word_num").over(same_class),
-        "next_alike": F.lead("word_num").over(same_class),
+        **{name: F.col(name) for name in ("word_num", "lang", "kind", *own, *around)},
+        "n_words": F.count("*").over(whole_sentence()),
+        "opener": latest(f"if({INSIDE_PHRASE}, NULL, cue)"),
+        "before_opener": latest(f"if({INSIDE_PHRASE}, NULL, before)"),
+        "link": latest(link),
+        "auxiliary": latest(f"if({_MODIFIER}, NULL, cue)"),
+        **{f"{name}_so_far": F.count_if(F.expr(counts)).over(so_far) for name, counts in _CROSSED.items()},
+        **{f"{name}_here": F.expr(f"int({counts})") for name, counts in _CROSSED.items()},
+        "rank": F.least(F.row_number().over(same_kind), F.lit(3)),
+        "previous_alike": F.lag("word_num").over(same_kind),
+        "next_alike": F.lead("word_num").over(same_kind),
     }
-    described = words.withColumn("traits", F.struct(*(trait.alias(name) for name, trait in traits.items())))
-    return materialize(described.drop("guess", "cue"), "words")
+    packed = F.struct(*(trait.alias(name) for name, trait in traits.items())).alias("traits")
+    return described.withColumn("kind", F.expr(kind)).select(*words.columns, packed)
 
 
 def _all_arcs(words: DataFrame) -> DataFrame:
-    """For each ``word`` and possible ``head``: their traits and how they lie to each other, in constant time."""
+    """Each ``word``, given by its traits, with each possible ``head`` in its sentence, itself included."""
+    sentences = words.groupBy(*_SENTENCE).agg(F.sort_array(F.collect_list("word")).alias("words"))
+    arcs = crossed_pairs(sentences.withColumn("heads", F.col("words")), "words", "heads", _SENTENCE)
+    return _with_layout(arcs.toDF(*_SENTENCE, "word", "head"))
+
+
+def _with_layout(arcs: DataFrame) -> DataFrame:
+    """Add where the head lies, whether it is the closest of its kind on that side, and what the arc crosses."""
 
-    def between(name: str) -> Column:
-        onward, back = (f"{b}.{name}_so_far - {b}.{name}_here - {a}.{name}_so_far" for a, b in (ends, ends[::-1]))
+    def crossed(name: str) -> Column:
+        onward = f"head.{name}_so_far - head.{name}_here - word.{name}_so_far"
+        back = f"word.{name}_so_far - word.{name}_here - head.{name}_so_far"
         return F.expr(f"least(greatest({onward}, {back}, 0), 2)")
 
-    ends, sentence = ("word", "head"), ["doc_key", "sentence_num"]
-    sentences = words.groupBy(*sentence).agg(F.sort_array(F.collect_list("traits")).alias("words"))
-    arcs = crossed_pairs(sentences.withColumn("heads", F.col("words")), "words", "heads", sentence)
     is_closest = """coalesce(if(head.word_num > word.word_num,
         head.previous_alike <= word.word_num, head.next_alike >= word.word_num), true)"""
-    kinship = """CASE
-        WHEN word.guess = head.word_num THEN 'head' WHEN word.word_num = head.word_num THEN 'self'
-        WHEN head.guess = word.word_num THEN 'dependent' WHEN head.guess = word.guess THEN 'sibling' ELSE 'none' END"""
-    return arcs.toDF(*sentence, *ends).withColumns(
+    return arcs.withColumns(
         {
             "side": F.expr("int(sign(head.word_num - word.word_num))"),
             "distance": F.expr("least(int(2 * ln(1 + abs(head.word_num - word.word_num))), 6)"),
             "is_closest": F.expr(is_closest),
-            "kinship": F.expr(kinship),
-            **{name: between(name) for name in _CROSSED},
+            **{name: crossed(name) for name in _CROSSED},
         }
     )
 
 
-def _decode(sentence: pa.RecordBatch) -> tuple[list[int], list[str]]:
-    if sentence["head_scores"].null_count:
-        heads = [guess - 1 for guess in sentence["traits"].field("guess").to_pylist()]
-    else:
-        heads = best_tree(score_matrix(sentence["head_scores"]))
-    tags = sentence["upos"].to_pylist()
-    return [0 if head == word else head + 1 for word, head in enumerate(heads)], [tags[head] for head in heads]
+def _traits_of_heads(sentence: pa.RecordBatch) -> list[pa.Array]:
+    return [sentence["word"].take(best_tree(score_matrix(sentence["head_scores"])))]

@@ -70,7 +70,7 @@ class Tokenizer(Stored):
             return cls(slots.withColumn("weight", F.lit(0.0)), 0.0)
 
         # The classifier is linear, so a feature weighs what it adds to the score of a place without any.
-        classifier = Classifier.train(examples, iterations=30, prior_strength=0.1, n_features=2**18)
+        classifier = Classifier.train(examples, iterations=25, prior_strength=0.1, n_features=2**17)
         empty = classifier.with_probabilities(spark.range(1).selectExpr("cast(array() AS array<int>) AS features"))
         bias = empty.select(classifier.log_odds()).first()[0]
         alone = classifier.with_probabilities(slots.withColumn("features", F.array("slot")))
