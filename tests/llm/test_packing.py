@@ -1,6 +1,7 @@
 import os
 import random
 import zlib
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, prose, with_clashing_columns
-from wordmill.llm.packing import assemble_sequences, pack_documents, place_pieces, plan_sequences
+from wordmill.llm.packing import assemble_sequences, pack_documents, plan_sequences
 from wordmill.llm.queries import sequence_packing, standard_tokenizer
 from wordmill.llm.tokens import Encoder
 
@@ -33,6 +34,37 @@ def encoder() -> Encoder:
     return Encoder(Path(standard_tokenizer()).read_text())
 
 
+def place_pieces(lengths: list[int], capacity: int) -> list[tuple[int, int]]:
+    """The sequence, counted from 0, and the offset of each piece.
+
+    No three pieces above a third of the capacity fit together, so these are matched: the longest takes the longest
+    other that fits beside it. The smaller pieces follow by falling length, each into the tightest gap that holds it.
+    """
+    places, fills = [(0, 0)] * len(lengths), []
+
+    def put(piece: int, sequence: int) -> None:
+        if sequence == len(fills):
+            fills.append(0)
+        places[piece] = sequence, fills[sequence]
+        fills[sequence] += lengths[piece]
+
+    rising = sorted(range(len(lengths)), key=lengths.__getitem__)
+    n_small = bisect_right(rising, capacity // 3, key=lengths.__getitem__)
+    small, large = rising[:n_small], rising[n_small:]
+    while large:
+        put(large.pop(), len(fills))
+        if n_fitting := bisect_right(large, capacity - fills[-1], key=lengths.__getitem__):
+            put(large.pop(n_fitting - 1), len(fills) - 1)
+
+    gaps = sorted((capacity - fill, sequence) for sequence, fill in enumerate(fills))
+    for piece in reversed(small):
+        tightest = bisect_left(gaps, (lengths[piece], 0))
+        sequence = gaps.pop(tightest)[1] if tightest < len(gaps) else len(fills)
+        put(piece, sequence)
+        insort(gaps, (capacity - fills[sequence], sequence))
+    return places
+
+
 def pieces_of(tokenizer, rows, capacity):
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]

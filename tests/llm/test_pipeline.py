@@ -1,9 +1,10 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, dedup_lines, run
 from tests.helpers import frame
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
 from tests.llm.test_quality import junk
@@ -35,3 +36,25 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     frame(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_document_of_nothing_but_recurring_lines_goes(spark, tmp_path):
+    docs = frame(spark, [(n, f"{FOOTER}\n\n", "en", "a", None) for n in range(6)], SCHEMA)
+    assert [row.doc_id for row in dedup_lines(spark, docs, str(tmp_path)).collect()] == [0]
+
+
+@pytest.mark.parametrize(("name", "stage"), STAGES)
+def test_each_stage_alone_takes_odd_rows(spark, tmp_path, name, stage):
+    rng = random.Random(1)
+    texts = [*ODD_TEXTS[:3], prose(rng, 60_000), *(prose(rng, 80) for _ in range(30))]
+    rows = [(n, text, None, None, None) for n, text in enumerate(texts)]
+    rows += [rows[5], (None, prose(rng, 80), "en", None, None), (None,) * 5]
+    docs = with_clashing_columns(frame(spark, rows, SCHEMA))
+    result, everyone = stage(spark, docs, str(tmp_path)), Counter(row[:2] for row in rows)
+    if name == "sequence_packing":
+        assert Counter(row.doc_id for row in result.where("piece = 0").collect()) == Counter(row[0] for row in rows)
+        return
+    with_words = Counter(row[:2] for row in rows if (row[1] or "").strip())
+    expected = {"quality_classifier": with_words, "simhash_dedup": Counter([*with_words, (0, None)])}
+    assert result.dtypes == docs.dtypes
+    assert Counter(row[:2] for row in result.collect()) == expected.get(name, everyone)

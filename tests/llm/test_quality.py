@@ -1,14 +1,17 @@
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh64_intdigest
 
-from tests.helpers import frame
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, numbered, prose, with_clashing_columns
-from wordmill.llm.quality import classify_quality, drop_low_quality, fit_quality_model
+from tests.helpers import assert_rows, frame
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, numbered, prose, with_clashing_columns, words_of
+from wordmill.llm.quality import QualityModel, classify_quality, drop_low_quality, fit_quality_model
 from wordmill.llm.queries import quality_classifier
-from wordmill.llm.weak_labels import ABSTAIN, GOOD, JUNK, LABELLERS, LabelModel
+from wordmill.llm.weak_labels import ABSTAIN, GOOD, JUNK, LABELLERS, LabelModel, TextProfile
 
 
 def junk(rng: random.Random, kind: int) -> str:
@@ -29,6 +32,46 @@ def test_accuracies_are_recovered_without_true_labels():
     assert ((model.posterior(votes) > 0.5) == is_good).mean() > (by_majority == is_good).mean() + 0.03
 
 
+def test_posteriors_equal_those_of_a_row_by_row_expectation_maximisation():
+    rng = random.Random(0)
+    rows = [rng.choices([JUNK, ABSTAIN, GOOD], rng.choice([[1, 3, 9], [1, 3, 9], [7, 3, 2]]), k=4) for _ in range(300)]
+    good = [float(row.count(JUNK) < 2) for row in rows]
+
+    def likelihoods(weights: list[float], right: int) -> list[float]:
+        def share(at: int) -> float:
+            voted = [(weight, row[at]) for weight, row in zip(weights, rows, strict=True) if row[at] != ABSTAIN]
+            return (sum(weight for weight, vote in voted if vote == right) + 1.5) / (sum(w for w, _ in voted) + 2)
+
+        chances = [{ABSTAIN: 1, right: share(at), GOOD + JUNK - right: 1 - share(at)} for at in range(4)]
+        return [math.prod(chances[at][vote] for at, vote in enumerate(row)) for row in rows]
+
+    for _ in range(300):
+        prior = (sum(good) + 2) / (len(rows) + 3)
+        both = zip(likelihoods(good, GOOD), likelihoods([1 - weight for weight in good], JUNK), strict=True)
+        good = [prior * if_good / (prior * if_good + (1 - prior) * if_junk) for if_good, if_junk in both]
+    model = LabelModel.fit(*np.unique(rows, axis=0, return_counts=True))
+    assert model.posterior(np.array(rows)) == pytest.approx(good, abs=1e-5)
+
+
+def test_scores_equal_those_of_a_word_by_word_scorer(spark):
+    rng, weights = random.Random(0), np.random.default_rng(0).normal(size=101)
+
+    def slot(family: int, value: int) -> int:
+        return ((value + (family << 20)) * 0x9E37_79B9_7F4A_7C15 % 2**64 >> 32) % len(weights)
+
+    def score(text: str | None) -> float:
+        words, last_seen, total = words_of(text), {}, 0.0
+        for at, word in enumerate(words):
+            shape = int(TextProfile(pa.array([word])).classes[0]) << 4 | min(len(word.encode()), 12) // 3
+            recency, last_seen[word] = (at - last_seen.get(word, at)).bit_length(), at
+            total += weights[[xxh64_intdigest(word.encode()) % len(weights), slot(1, shape), slot(2, recency)]].sum()
+        return 1 / (1 + math.exp(-total / len(words) - 0.25)) if words else 0.0
+
+    texts = [*ODD_TEXTS, *(prose(rng, 150) for _ in range(5)), *(junk(rng, kind) for kind in range(3))]
+    scored = classify_quality(numbered(spark, texts), QualityModel({}, weights, 0.25))
+    assert_rows(scored.select("doc_id", "quality_score"), enumerate(map(score, texts)))
+
+
 def test_a_model_from_a_sample_judges_unseen_and_odd_texts(spark):
     rng = random.Random(0)
     texts = [prose(rng, rng.randint(1, 120)) for _ in range(800)] + [junk(rng, kind) for kind in range(200)]

@@ -1,5 +1,6 @@
 """All addresses and pages here are made up."""
 
+import random
 import re
 from urllib.parse import urljoin
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame
 from tests.llm.corpora import with_clashing_columns
+from tests.llm.test_components import smallest_reachable_by_search
 from wordmill.llm.queries import URL_RULES, url_filter
 from wordmill.llm.urls import Rule, filter_urls, resolve_url, rule_table
 
@@ -76,6 +78,24 @@ def test_empty_tables_and_a_misspelt_verdict(spark):
         filter_urls(frame(spark, [], PAGES), rule_table(spark, [Rule("deny", "a.test")]))
 
 
+def test_query_follows_chains_of_declared_links_like_a_graph_search(spark, tmp_path):
+    rng = random.Random(0)
+    sites = rng.choices(["a.net", "example.net/en", "example.com/de", "b.org/fr", "c.test"], [2, 1, 1, 1, 12], k=300)
+    urls = [f"http://{site}/{n}" for n, site in enumerate(sites)]
+    links = {url: rng.choice(urls) for url in urls[:250] if rng.random() < 0.8}
+    tags = [canonical, '<meta http-equiv="refresh" content="0; url={}">'.format]
+    pages = [(n, url, rng.choice(tags)(links[url]) if url in links else "") for n, url in enumerate(urls[:250])]
+    frame(spark, pages, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+
+    groups, expected = smallest_reachable_by_search(urls, links.items()), []
+    for page_id, url, _ in pages:
+        rulings = [by_rules(alias)[2:] for alias in urls if groups[alias] == groups[url]]
+        verdicts, (rule, own) = {verdict for rule, verdict in rulings if rule}, by_rules(url)[2:]
+        expected.append((page_id, rule, own if rule else "block" if verdicts == {"block"} else "allow", len(verdicts)))
+    assert {(None, "block", 1), (None, "allow", 2)} <= {row[1:] for row in expected}
+    assert_rows(url_filter(spark, str(tmp_path)).select("page_id", "rule", "verdict"), [row[:3] for row in expected])
+
+
 def test_query_over_the_pages(spark, data_root):
     pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").select("page_id", "url").collect()
     judged = url_filter(spark, f"{data_root}/sf0.01").drop("alias_rule")

@@ -6,11 +6,12 @@ import hashlib
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.datasource import EqualTo, GreaterThan, In, IsNull, Not, StringStartsWith
 from pyspark.sql.types import StructType
 
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
 from wordmill.llm import warc_source
 from wordmill.llm.queries import warc_round_trip
@@ -100,6 +101,13 @@ def test_damage_is_reported(spark, tmp_path, content):
         records(tmp_path)
 
 
+@pytest.mark.parametrize("content", [gzip.compress(FOREIGN)[:-20], FOREIGN], ids=["cut off", "plain"])
+def test_damaged_compression_is_reported(spark, tmp_path, content):
+    (tmp_path / "crawl.warc.gz").write_bytes(content)
+    with pytest.raises(WarcFormatError, match="crawl.warc.gz"):
+        records(tmp_path)
+
+
 def test_empty_table(spark, tmp_path):
     archive_pages(frame(spark, [], PAGES), str(tmp_path / "new"), DATE)
     assert restore_pages(spark, str(tmp_path / "new")).isEmpty()
@@ -115,3 +123,13 @@ def test_query_over_pages(spark, tmp_path):
         for n, response in enumerate([2, 3, None, None, None])
     ]
     assert_rows(warc_round_trip(spark, str(tmp_path)), expected)
+
+
+def test_query_over_the_standard_pages(spark, data_root):
+    pages = rows_of(pq.read_table(f"{data_root}/sf0.01/pages.parquet", columns=["page_id", "html"]))
+    payloads, expected = {page_id: (html or "").encode() for page_id, html in pages}, []
+    for page_id, payload in payloads.items():
+        last = max(other for other in payloads if payloads[other] == payload)
+        record = ("response", None) if last == page_id else ("revisit", last)
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *record))
+    assert_rows(warc_round_trip(spark, f"{data_root}/sf0.01"), expected)

@@ -1,7 +1,7 @@
 """Packing tokenized documents into sequences: large pieces are matched in pairs, small ones fill the gaps."""
 
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from functools import partial
 from pathlib import Path
 from typing import NamedTuple
@@ -100,40 +100,11 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def place_pieces(lengths: Sequence[int], capacity: int) -> list[tuple[int, int]]:
-    """The sequence, counted from 0, and the offset of each piece.
+def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Run]:
+    """The sequences for ``counts[length]`` pieces of each length.
 
     No three pieces above a third of the capacity fit together, so these are matched: the longest takes the longest
     other that fits beside it. The smaller pieces follow by falling length, each into the tightest gap that holds it.
-    """
-    places, fills = [(0, 0)] * len(lengths), []
-
-    def put(piece: int, sequence: int) -> None:
-        if sequence == len(fills):
-            fills.append(0)
-        places[piece] = sequence, fills[sequence]
-        fills[sequence] += lengths[piece]
-
-    rising = sorted(range(len(lengths)), key=lengths.__getitem__)
-    n_small = bisect_right(rising, capacity // 3, key=lengths.__getitem__)
-    small, large = rising[:n_small], rising[n_small:]
-    while large:
-        put(large.pop(), len(fills))
-        if n_fitting := bisect_right(large, capacity - fills[-1], key=lengths.__getitem__):
-            put(large.pop(n_fitting - 1), len(fills) - 1)
-
-    gaps = sorted((capacity - fill, sequence) for sequence, fill in enumerate(fills))
-    for piece in reversed(small):
-        tightest = bisect_left(gaps, (lengths[piece], 0))
-        sequence = gaps.pop(tightest)[1] if tightest < len(gaps) else len(fills)
-        put(piece, sequence)
-        insort(gaps, (capacity - fills[sequence], sequence))
-    return places
-
-
-def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Run]:
-    """The sequences that :func:`place_pieces` makes of ``counts[length]`` pieces of each length.
-
     Sequences with like contents are filled together, so the plan's size goes by the capacity and not by the counts.
     """
     left, runs, gaps, n_opened = dict(counts), [], [], 0

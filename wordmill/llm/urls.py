@@ -57,7 +57,7 @@ def filter_urls(
 
     A null URL or one without ``://`` has an empty host and path, no rule and no aliases. Null html has no links.
     Rules and redirects with a null are ignored. Every row is judged, also a repeated one or one with a null id.
-    An empty table gives no rows.
+    URLs and html of any length are read whole, and other columns are ignored. An empty table gives no rows.
     """
     url = F.col(url_column)
     targets = declared_targets(F.col(html_column), url) if html_column else F.array().cast("array<string>")

@@ -66,7 +66,8 @@ def archive_pages(
     records' date, like ``2024-01-31T12:00:00Z``. The page id goes into the header ``Page-ID``.
 
     Null html is an empty payload, and a null URL gives no target. A page with a null id is always a response and
-    is never referred to. Repeated rows give equal records. An empty table gives an empty folder.
+    is never referred to. Repeated rows give equal records. A very long page is one whole record, and other columns
+    are ignored. An empty table gives an empty folder.
     """
     spark = pages.sparkSession
     register_warc(spark)

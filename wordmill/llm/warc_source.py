@@ -5,6 +5,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from posixpath import basename, dirname
@@ -147,7 +148,7 @@ class WarcReader(source.DataSourceReader):
 
     def _records(self, stretch: Stretch) -> Iterator[dict]:
         wants_block = not {"http_head", "payload"}.isdisjoint(self._schema.names)
-        with _locate(self._path)[0].open_input_file(stretch.file) as file:
+        with _locate(self._path)[0].open_input_file(stretch.file) as file, _reporting_bad_gzip(stretch.file):
             raw = file.get_stream(stretch.start, stretch.end - stretch.start)
             plain = pa.CompressedInputStream(raw, "gzip") if stretch.file.endswith(".gz") else raw
             stream = io.BufferedReader(plain, _MIB)
@@ -250,6 +251,17 @@ def _passes(record: dict, wanted: source.Filter) -> bool:
     return _TESTS[type(test)](value, test) != is_negated
 
 
+@contextmanager
+def _reporting_bad_gzip(file: str) -> Iterator[None]:
+    """Arrow raises one kind of error for a damaged stream and for a failing file system, which a retry may mend."""
+    try:
+        yield
+    except OSError as error:
+        if "zlib" in str(error) or "compressed stream" in str(error):
+            raise WarcFormatError(f"{file} is cut off or no gzip file: {error}") from error
+        raise
+
+
 def _read_headers(stream: io.BufferedReader, file: str) -> dict | None:
     """The columns that the next record's named fields give, leaving the stream at its block; None at the end."""
     while (line := stream.readline(_MIB)).isspace():
