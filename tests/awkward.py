@@ -129,7 +129,7 @@ def write_tables(folder: Path, seed: int = 1) -> str:
         "conversations": [(chance.randrange(8), _maybe(chance, text(chance))) for _ in range(30)] * 2,
         "comment_files": [(f"c {n}+é%.csv", at(n // 2), _comment_file(chance, n)) for n in range(14)],
         "staged_files": [(f"s{n}.csv", _staged_file(chance, n)) for n in range(20)],
-        "parsed_docs": docs[:-4],
+        "parsed_docs": [*docs[:-4], _contracted_doc(60)],
         "parsed_tokens": _shuffled(chance, [token for doc in docs[4:] for token in _tokens(chance, doc)]),
         "treebank": [_treebank_sentence(chance, number) for number in range(120)],
         "rated_posts": [_rated_post(chance, number) for number in range(90)],
@@ -242,6 +242,12 @@ def _parsed_doc(chance: random.Random, doc_id: int) -> dict:
     }
 
 
+def _contracted_doc(doc_id: int) -> dict:
+    parts = [(form, form, "DET", None, None, 3, "det", None, None) for form in ("À", "le")]
+    words = [*parts, ("plan", "plan", "NOUN", None, None, 0, "root", 3, 7)]
+    return {"doc_id": doc_id, "lang": "fr", "parsed_at": at(0), "body": "Au plan", "sentences": [words], "entities": []}
+
+
 def _tokens(chance: random.Random, doc: dict) -> list[tuple]:
     tokens, first = [], 0
     for words in doc["sentences"]:

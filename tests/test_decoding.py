@@ -87,9 +87,9 @@ def test_sentences_arrive_whole_and_in_order_however_batches_are_cut(spark):
 
 @pytest.mark.parametrize(("decoder", "floors"), list(zip(DECODERS, [[0.96, 0.95, 0.85], [0.96], [0.75]], strict=True)))
 def test_held_out_scores_reach_those_of_the_simpler_model(spark, data_root, caplog, decoder, floors):
-    (query, judge), data_dir = decoder, f"{data_root}/sf0.01"
+    (query, measure), data_dir = decoder, f"{data_root}/sf0.01"
     with caplog.at_level("INFO", "wordmill.learning.learners"):
-        scores = judge(query(spark, data_dir).toArrow().to_pylist(), data_dir)
+        scores = measure(query(spark, data_dir).toArrow().to_pylist(), data_dir)
     assert all(score > floor for score, floor in zip(scores.values(), floors, strict=True)), scores
     ((_, reported),) = [record.args for record in caplog.records if record.name == "wordmill.learning.learners"]
     assert next(iter(reported.values())) == pytest.approx(next(iter(scores.values())))
@@ -97,14 +97,14 @@ def test_held_out_scores_reach_those_of_the_simpler_model(spark, data_root, capl
     assert all(reported[name] >= reported[f"baseline_{name}"] for name in own), reported
 
 
-@pytest.mark.parametrize(("query", "judge"), DECODERS)
-def test_one_training_word_and_a_long_sentence_in_an_unseen_language(spark, tmp_path, query, judge):
+@pytest.mark.parametrize(("query", "measure"), DECODERS)
+def test_one_training_word_and_a_long_sentence_in_an_unseen_language(spark, tmp_path, query, measure):
     def words(*forms: str) -> list[tuple]:
         return [(form, True, None, "X", None, None, at, "dep" if at else "root", "O") for at, form in enumerate(forms)]
 
     held = [(2, 2, "el", "test", words(*["ΟΔΟΣ", "😀", "x"] * 100)), (3, 2, "el", "test", words("Oh"))]
     write_table(tmp_path, "treebank", [(1, 1, "en", "train", words("Oh")), *held])
-    judge(query(spark, str(tmp_path)).toArrow().to_pylist(), str(tmp_path))
+    measure(query(spark, str(tmp_path)).toArrow().to_pylist(), str(tmp_path))
 
 
 @pytest.mark.parametrize(

@@ -18,6 +18,7 @@ from wordmill.functions.text import strip_leading_space
 from wordmill.learning.characters import bounded_slices, code_points, sums_between, translated
 from wordmill.learning.heldout import match_scores, passage_documents, placed_gold_words
 from wordmill.learning.learners import Classifier, Stored
+from wordmill.learning.spans import PASSAGE_BLOCK
 from wordmill.operators import segment
 from wordmill.runtime.joins import partition_by
 from wordmill.runtime.session import ship_package
@@ -60,8 +61,9 @@ class Tokenizer(Stored):
         """Learn from the texts of a treebank's passages. Places with equal features become one weighted example."""
         spark = treebank.sparkSession
         ship_package(spark)
-        ends = placed_gold_words(treebank).groupBy("doc_key").agg(F.collect_list("end_char").alias("ends"))
-        passages = partition_by(passage_documents(treebank), "doc_key").join(ends, "doc_key")
+        blocks = treebank.withColumn("passage_id", F.expr(f"xxhash64(passage_id, sentence_id div {PASSAGE_BLOCK})"))
+        ends = placed_gold_words(blocks).groupBy("doc_key").agg(F.collect_list("end_char").alias("ends"))
+        passages = partition_by(passage_documents(blocks), "doc_key").join(ends, "doc_key")
         places = passages.mapInArrow(_examples, "features array<int>, overruled boolean")
         examples = places.groupBy("features", F.expr("string(overruled) AS label")).agg(F.count("*").alias("weight"))
         examples = materialize(examples, "borders")
