@@ -38,6 +38,22 @@ def test_a_crowd_copies_a_chain_and_odd_rows(spark):
     assert_rows(found, [*by_brute_force(rows), *((row[0], 0, row[0], True) for row in alone), (None, 0, None, True)])
 
 
+def test_loose_crowds_that_touch_are_counted_in_several_tiles(spark):
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=16) + 0.3 * rng.normal(size=(3, 16))
+    vectors = np.vstack([centre + rng.uniform(0.02, 0.3, (400, 1)) * rng.normal(size=(400, 16)) for centre in centres])
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    found = near_duplicate_vectors(frame(spark, rows, SCHEMA), recall=1 - 1e-9, block_rows=16)
+    assert_rows(found, by_brute_force(rows))
+
+
+def test_fifty_thousand_near_copies_are_counted_without_their_pairs(spark):
+    rng = np.random.default_rng(3)
+    vectors = np.vstack([rng.normal(size=32) + 0.05 * rng.normal(size=(50_000, 32)), rng.normal(size=(1000, 32))])
+    found = near_duplicate_vectors(frame(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], SCHEMA))
+    assert_rows(found.groupBy("n_links", "kept").count(), [(49_999, True, 1), (49_999, False, 49_999), (0, True, 1000)])
+
+
 def test_pairs_at_the_threshold_are_found_as_often_as_asked_and_none_below_it(spark):
     rng, rows = np.random.default_rng(1), []
     for pair in range(1000):

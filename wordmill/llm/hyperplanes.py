@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordmill.llm.batches import matrix_of, ranges, run_starts, whole_groups
+from wordmill.llm.batches import ranges, run_starts, whole_groups
 from wordmill.llm.columns import is_finite_vector
 from wordmill.llm.components import smallest_reachable, with_components, with_smallest_id
+from wordmill.llm.crowds import LINKS, by_tile, crowd_links, scaled_vectors, with_tiles
 from wordmill.runtime.joins import broadcast_if_small, lookup
 from wordmill.runtime.session import ship_package
 from wordmill.runtime.storage import materialize
@@ -23,6 +24,8 @@ _N_PLANES = 64 * len(_SIGNS)
 _FEWEST_BITS, _MOST_BITS = 10, 32
 _BUCKET_ROWS = 16
 _PAIRS_AT_ONCE = 50_000
+# A dense product takes far less time per pair than a bucket does, so a crowd's blocks are this much larger.
+_CROWD_BLOCK_FACTOR = 16
 
 
 @dataclass(frozen=True)
@@ -67,6 +70,9 @@ def near_duplicate_vectors(
     has a candidate. A pair is judged in the first table that it shares, so links are counted where they are found
     and never listed. A bucket of over ``block_rows`` is cut into blocks, and each two blocks form a task's tile.
 
+    A *crowd* of more than ``block_rows`` near copies would fill a bucket in every table. Its inner links are counted
+    once instead, exactly, by :func:`wordmill.llm.crowds.crowd_links`, and in the tables it meets outsiders only.
+
     A row with a null id or group, or a vector that is null, zero or has a null or non-finite component, links with
     nothing. Nor do vectors of different lengths link. Repeated rows link with each other and get equal results.
     An empty table gives no rows.
@@ -82,7 +88,7 @@ def near_duplicate_vectors(
     distinct = rows.dropna(subset="vector").groupBy("group", "vector")
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     numbered = distinct.withColumns({"node": F.monotonically_increasing_id(), "signs": _signs(F.col("vector"), seed)})
-    nodes = materialize(numbered.select("*", "signs.*").drop("signs"), "vectors")
+    nodes = materialize(numbered.selectExpr("*", "signs.*", "size(vector) AS length").drop("signs"), "vectors")
     largest_group = nodes.groupBy("group").count().agg(F.max("count")).first()[0] or 0
     found = _find_links(nodes, HashTables.design(largest_group, threshold, recall, seed), threshold, block_rows)
 
@@ -103,7 +109,7 @@ def near_duplicate_vectors(
 def _signs(vector: Column, seed: int) -> Column:
     @F.arrow_udf(", ".join(f"{name} long" for name in _SIGNS))
     def signs(vectors: pa.Array) -> pa.Array:
-        points = _scaled(vectors)
+        points = scaled_vectors(vectors)
         # Filled row by row, so a dimension has the same numbers whatever the width of the batch.
         planes = np.random.default_rng(seed).standard_normal((points.shape[1], _N_PLANES))
         packed = np.packbits(points @ planes > 0, axis=1).view(np.int64)
@@ -113,37 +119,66 @@ def _signs(vector: Column, seed: int) -> Column:
 
 
 def _find_links(nodes: DataFrame, tables: HashTables, threshold: float, block_rows: int) -> DataFrame:
-    """For each tile in which a ``node`` has links: their number with copies, and a ``root`` that they lead to."""
+    """For each tile or crowd in which a ``node`` has links: their number with copies, and a ``root`` they lead to."""
+    sizes = _entries(nodes, tables).groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("leader"))
+    large = materialize(sizes.where(F.col("size") > block_rows), "buckets")
+    members = None if large.isEmpty() else _find_crowds(nodes, large, tables, block_rows)
+    # A node outside all crowds gets a crowd number that no other has.
+    alone = F.bitwise_not("node")
+    if members is None or members.isEmpty():
+        layout = large.selectExpr("bucket", "bigint(NULL) AS inside", "0L AS n_inside", "size AS n_outside")
+        found = _bucket_links(nodes.withColumn("crowd", alone), layout, tables, threshold, block_rows)
+        return materialize(found, "found")
+
+    signed = nodes.join(broadcast_if_small(members), "node", "left").withColumn("crowd", F.coalesce("crowd", alone))
+    crowded = nodes.join(broadcast_if_small(members), "node")
+    shares = _entries(crowded, tables).groupBy("bucket", "crowd").count()
+    largest = shares.groupBy("bucket").agg(F.max(F.struct("count", "crowd")).alias("largest"))
+    layout = large.join(largest, "bucket", "left").withColumn("n_inside", F.expr("coalesce(largest.count, 0)"))
+    layout = layout.selectExpr("bucket", "largest.crowd AS inside", "n_inside", "size - n_inside AS n_outside")
+    across = _bucket_links(signed, materialize(layout, "buckets"), tables, threshold, block_rows)
+
+    leaders = nodes.selectExpr("node AS crowd", "vector AS centre").join(members.select("crowd").distinct(), "crowd")
+    crowded, leaders = crowded.select("node", "crowd", "vector", "copies"), materialize(leaders, "leaders")
+    within = crowd_links(crowded, leaders, threshold, _CROWD_BLOCK_FACTOR * block_rows)
+    return materialize(across.union(within), "found")
+
+
+def _entries(nodes: DataFrame, tables: HashTables) -> DataFrame:
+    """Each node once for every ``table``, with its ``bucket`` there."""
     masks = F.array(*(F.array(*(F.lit(word).cast("long") for word in mask)) for mask in tables.masks.tolist()))
     masked = [F.col(name).bitwiseAND(F.col("mask")[place]) for place, name in enumerate(_SIGNS)]
-    entries = nodes.select("node", "group", *_SIGNS, F.posexplode(masks).alias("table", "mask"))
-    entries = entries.select("node", *_SIGNS, "table", F.xxhash64("group", "table", *masked).alias("bucket"))
-
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
-    entries = lookup(entries, materialize(sizes.where("n_blocks > 1"), "buckets"), ["bucket"], salt_by=["node"])
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), n_blocks), F.col("other")
-    tiles = entries.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1))).select(
-        F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
-        F.signum(own - other).cast("byte").alias("side"),
-        "table",
-        "node",
-        *_SIGNS,
-    )
+    entries = nodes.drop("vector").select("*", F.posexplode(masks).alias("table", "mask"))
+    return entries.withColumn("bucket", F.xxhash64("group", "length", "table", *masked)).drop("mask")
 
-    candidates = _by_tile(tiles).mapInArrow(partial(_with_candidates, tables=tables), tiles.schema)
-    candidates = candidates.join(broadcast_if_small(nodes.select("node", "group", "vector", "copies")), "node")
-    verify = partial(_verify, tables=tables, threshold=threshold)
-    return materialize(_by_tile(candidates).mapInArrow(verify, "node long, n_links long, root long"), "found")
+
+def _find_crowds(nodes: DataFrame, large: DataFrame, tables: HashTables, block_rows: int) -> DataFrame:
+    """``node, crowd``: a node follows the first of its large buckets' leaders whose signs are close to its own."""
+    leaders = large.join(nodes.select(F.col("node").alias("leader"), F.struct(*_SIGNS).alias("led_by")), "leader")
+    entries = lookup(_entries(nodes, tables), materialize(leaders, "leaders"), ["bucket"], "inner", salt_by=["node"])
+    flips = sum(F.bit_count(F.col(name).bitwiseXOR(F.col("led_by")[name])) for name in _SIGNS)
+    followers = entries.where(flips <= tables.max_flips).groupBy("node").agg(F.min("leader").alias("crowd"))
+    followers = materialize(followers, "followers")
+    crowds = materialize(followers.groupBy("crowd").count().where(F.col("count") > block_rows), "crowds")
+    return materialize(lookup(followers, crowds, ["crowd"], "left_semi", salt_by=["node"]), "members")
 
 
-def _by_tile(entries: DataFrame) -> DataFrame:
-    return entries.repartition("tile").sortWithinPartitions("tile", "side")
+def _bucket_links(
+    nodes: DataFrame, layout: DataFrame, tables: HashTables, threshold: float, block_rows: int
+) -> DataFrame:
+    """The links between nodes of different crowds. ``layout`` has the large buckets, each with its crowd ``inside``."""
+    entries = lookup(_entries(nodes, tables), layout, ["bucket"], salt_by=["node"])
+    entries = entries.fillna({"n_inside": 0, "n_outside": 1})
+    tiles = with_tiles(entries, "bucket", F.col("crowd") == F.col("inside"), block_rows)
+    tiles = tiles.select("tile", "side", "table", "node", "crowd", *_SIGNS)
+    candidates = by_tile(tiles).mapInArrow(partial(_with_candidates, tables=tables), tiles.schema)
+    candidates = candidates.join(broadcast_if_small(nodes.select("node", "group", "vector", "copies")), "node")
+    return by_tile(candidates).mapInArrow(partial(_verify, tables=tables, threshold=threshold), LINKS)
 
 
 def _candidate_pairs(tiles: pa.RecordBatch, tables: HashTables) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of the pairs with similar signs that meet in their tile's table and in no earlier one."""
-    tile, side, table = (tiles[name].to_numpy() for name in ("tile", "side", "table"))
+    """Positions of the pairs of similar signs and different crowds that meet in no table before their tile's."""
+    tile, side, table, crowd = (tiles[name].to_numpy() for name in ("tile", "side", "table", "crowd"))
     signs = np.stack([tiles[name].to_numpy() for name in _SIGNS]).view(np.uint64)
     # A block alone pairs each row with those after it; of two blocks, the first is paired with the second.
     firsts = np.where(side == 0, np.arange(len(tile)) + 1, _run_ends(tile, side))
@@ -152,6 +187,7 @@ def _candidate_pairs(tiles: pa.RecordBatch, tables: HashTables) -> Iterator[tupl
         left, right = np.repeat(rows, n_partners[rows]), ranges(firsts[rows], n_partners[rows])
         flips = signs[:, left] ^ signs[:, right]
         pairs = np.flatnonzero(np.bitwise_count(flips).sum(axis=0) <= tables.max_flips)
+        pairs = pairs[crowd[left[pairs]] != crowd[right[pairs]]]
         for earlier, mask in enumerate(tables.masks.view(np.uint64)):
             pairs = pairs[(table[left[pairs]] <= earlier) | (flips[:, pairs] & mask[:, None]).any(axis=0)]
         yield left[pairs], right[pairs]
@@ -167,7 +203,7 @@ def _with_candidates(batches: Iterator[pa.RecordBatch], tables: HashTables) -> I
 
 def _verify(batches: Iterator[pa.RecordBatch], tables: HashTables, threshold: float) -> Iterator[pa.RecordBatch]:
     for tiles in whole_groups(batches, "tile"):
-        points, lengths = _scaled(tiles["vector"]), tiles["vector"].value_lengths().to_numpy()
+        points, lengths = scaled_vectors(tiles["vector"]), tiles["vector"].value_lengths().to_numpy()
         norms, copies = np.linalg.norm(points, axis=1), tiles["copies"].to_numpy()
         groups = tiles["group"].dictionary_encode().indices.to_numpy()
         n_links, roots = np.zeros(len(tiles), np.int64), np.arange(len(tiles))
@@ -189,12 +225,6 @@ def _inner_products(points: np.ndarray, left: np.ndarray, right: np.ndarray) ->
     return products
 
 
-def _scaled(vectors: pa.ListArray) -> np.ndarray:
-    """Doubles, each row scaled by a power of two so that its squares neither overflow nor vanish."""
-    points = matrix_of(vectors, int(vectors.value_lengths().to_numpy().max())).astype(np.float64)
-    return np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
-
-
 def _run_ends(*columns: np.ndarray) -> np.ndarray:
     """For each position, where its run of equal values ends."""
     starts = run_starts(*columns)
