@@ -4,11 +4,18 @@ import random
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import zstandard
 
 from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, numbered, prose, with_clashing_columns, words_of
 from wordmill.llm.queries import substring_dedup
-from wordmill.llm.substrings import equal_windows, hot_minimisers, remove_repeated_passages
+from wordmill.llm.substrings import (
+    common_super_kmers,
+    equal_windows,
+    hot_minimisers,
+    make_parcels,
+    remove_repeated_passages,
+)
 
 
 def by_brute_force(rows, size):
@@ -51,8 +58,18 @@ def test_spans_and_repeats_within_one_document(spark):
 def test_a_phrase_in_every_document_is_found_hot(spark):
     rng = random.Random(0)
     varied = [prose(rng, 50) for _ in range(100)]
-    assert len(hot_minimisers(numbered(spark, varied), 13, 8, 1.0)) == 0
-    assert len(hot_minimisers(numbered(spark, [text + " ha" * 50 for text in varied]), 13, 8, 1.0)) == 1
+    assert len(hot_minimisers(numbered(spark, varied), 13, 8)) == 0
+    assert len(hot_minimisers(numbered(spark, [text + " ha" * 50 for text in varied]), 13, 8)) == 1
+
+
+def test_a_window_in_every_batch_travels_only_until_its_first_sampled_id(spark):
+    docs = numbered(spark, ["ha " * (12 + 32 * (n % 5 + 1)) for n in range(1000)])
+    texts = docs.selectExpr("doc_id AS id", "0L AS high", "0L AS low", "text")
+    sample = texts.where("id % 100 = 7")
+    hot = hot_minimisers(sample, 13, 8)
+    parcels = make_parcels(texts.toArrow().to_batches(1), 13, hot, common_super_kmers(sample, 13, hot), 8)
+    sent = [zstandard.decompress(words) for batch in parcels for words in batch["words"].to_pylist()]
+    assert b"".join(sent) == b"ha " * 44 * sum(n % 5 + 1 for n in range(8))
 
 
 def test_windows_with_one_hash_are_still_told_apart():

@@ -34,7 +34,11 @@ _SAMPLE_SHARE = 0.005
 _LEAST_SAMPLE_BYTES = 2 * 1024 * 1024
 # A minimiser is hot above this part of a bucket's fair share, if it is among so many of the heaviest.
 _HOT_SHARE, _MOST_HOT = 0.25, 2**20
-_BUCKETS_PER_TASK = 16
+# So many of a sample's recurring super-k-mers, of up to so many bytes, are known to every task.
+_MOST_COMMON, _LONGEST_COMMON = 2**15, 1024
+# Longer runs of windows on one route come from periodic text, and cutting them makes equal pieces.
+_MOST_WINDOWS = 32
+_BUCKETS_PER_TASK = 4
 _SORT_MULTIPLIER = 0x9E37_79B9_7F4A_7C15
 # Where a super-k-mer comes from. One that is known to be repeated travels without its words.
 _KEY = ("id", "high", "low")
@@ -59,8 +63,9 @@ def remove_repeated_passages(
     as one string: three times the text is shuffled instead of thirteen. There is a bucket per ``bucket_bytes`` of
     text. It sorts its windows and compares their words, so no hash decides anything.
 
-    Copies of a super-k-mer within a batch are settled before the shuffle. Windows of a minimiser that a sample
-    shows to be hot are dealt out by their own hash. Neither changes the result.
+    Windows of a minimiser that a sample shows to be hot are dealt out by their own hash. A super-k-mer is settled
+    before the shuffle if a smaller id has it in the same batch or, for the most common ones, in the sample. So even
+    of a window that is in every document, only a few hundred copies meet. None of this changes the result.
 
     A null text has no words, and a text shorter than a window loses none. Rows of one id, repeated or not, take
     nothing from each other. A row with a null id neither loses words nor causes a loss. A very long text counts whole,
@@ -91,13 +96,15 @@ def _repeated_windows(texts: DataFrame, n_bytes: int, window_words: int, bucket_
     """Per document ``key``, the ``starts`` and exclusive ``ends`` of its runs of repeated windows, in any order."""
     n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(-(-n_bytes // bucket_bytes), 4 * n_partitions)
-    hot = hot_minimisers(texts, window_words, n_buckets, max(_SAMPLE_SHARE, _LEAST_SAMPLE_BYTES / n_bytes))
+    sample = materialize(texts.sample(min(max(_SAMPLE_SHARE, _LEAST_SAMPLE_BYTES / n_bytes), 1.0), 0), "sample")
+    hot = hot_minimisers(sample, window_words, n_buckets)
+    common = common_super_kmers(sample, window_words, hot)
 
     def count_bucket(parcels: pa.Table) -> pa.Table:
         return _count_bucket(parcels, window_words)
 
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    send = partial(_send, window_words=window_words, hot=hot, n_buckets=n_buckets)
+    send = partial(make_parcels, window_words=window_words, hot=hot, common=common, n_buckets=n_buckets)
     runs = (
         texts.mapInArrow(send, "bucket long, origins binary, words binary")
         .repartition(max(n_buckets // _BUCKETS_PER_TASK, 4 * cores), "bucket")
@@ -113,21 +120,35 @@ def _repeated_windows(texts: DataFrame, n_bytes: int, window_words: int, bucket_
     )
 
 
-def hot_minimisers(texts: DataFrame, window_words: int, n_buckets: int, sample_share: float) -> np.ndarray:
-    """The minimisers that would crowd a bucket, going by a sample of the ``text`` column."""
+def hot_minimisers(sample: DataFrame, window_words: int, n_buckets: int) -> np.ndarray:
+    """The minimisers that would crowd a bucket, going by the ``text`` column of a sample."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sampled in (batch["text"][part] for batch in batches for part in text_slices(batch["text"])):
             found = SuperKmers.of(Words.of(sampled), window_words, hot=np.empty(0, np.int64))
             yield pa.record_batch({"minimiser": found.routes, "n_windows": found.n_windows})
 
-    weights = texts.select("text").sample(min(sample_share, 1.0), 0).mapInArrow(weigh, "minimiser long, n_windows long")
+    weights = sample.select("text").mapInArrow(weigh, "minimiser long, n_windows long")
     weights = materialize(weights, "minimisers")
     limit = _HOT_SHARE * (weights.agg(F.sum("n_windows")).first()[0] or 0) / n_buckets
     hot = weights.groupBy("minimiser").agg(F.sum("n_windows").alias("n")).where(F.col("n") > max(limit, window_words))
     return hot.orderBy(F.desc("n"), "minimiser").limit(_MOST_HOT).toArrow()["minimiser"].to_numpy()
 
 
+def common_super_kmers(sample: DataFrame, window_words: int, hot: np.ndarray) -> pa.Table:
+    """The ``words`` of the super-k-mers that recur most in a sample, each with the smallest ``id`` that has it."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+            found = SuperKmers.of(words := Words.of(docs["text"]), window_words, hot)
+            strings = found.strings(words, window_words).cast(pa.binary())
+            yield pa.record_batch({"words": strings, "id": docs["id"].take(found.texts)})
+
+    short = sample.mapInArrow(cut, "words binary, id long").where(F.length("words") <= _LONGEST_COMMON)
+    recurring = short.groupBy("words").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n > 2")
+    return recurring.orderBy(F.desc("n"), "words").limit(_MOST_COMMON).toArrow()
+
+
 @dataclass(frozen=True)
 class SuperKmers:
     """The runs of consecutive windows that take the same route, for a batch of texts."""
@@ -153,11 +174,17 @@ class SuperKmers:
         is_hot = pc.is_in(pa.array(routes), pa.array(hot)).to_numpy(zero_copy_only=False)
         routes[is_hot] = by_window[windows[is_hot]].sum(axis=1)
         starts = run_starts(texts, routes)
+        starts = np.flatnonzero(ranges(0 * starts, np.diff(starts, append=len(windows))) % _MOST_WINDOWS == 0)
         return cls(texts[starts], windows[starts], np.diff(starts, append=len(windows)), routes[starts])
 
+    def strings(self, words: Words, window_words: int) -> pa.LargeBinaryArray:
+        n_words = self.n_windows + window_words - 1
+        data, offsets = bytes_of(words.array().take(ranges(self.first_words, n_words)))
+        return binaries(data, offsets[offsets_of(n_words)])
+
 
-def _send(
-    batches: Iterator[pa.RecordBatch], window_words: int, hot: np.ndarray, n_buckets: int
+def make_parcels(
+    batches: Iterator[pa.RecordBatch], window_words: int, hot: np.ndarray, common: pa.Table, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """One compressed parcel of super-k-mers per slice of texts and bucket."""
     compress = zstandard.ZstdCompressor(level=1).compress
@@ -166,15 +193,14 @@ def _send(
         found = SuperKmers.of(words, window_words, hot)
         if not len(found.routes):
             continue
-        n_words = found.n_windows + window_words - 1
-        data, offsets = bytes_of(words.array().take(ranges(found.first_words, n_words)))
-        strings = binaries(data, offsets[offsets_of(n_words)])
-
+        strings = found.strings(words, window_words)
         origins = np.empty(len(strings), _ORIGIN)
         for name in _KEY:
             origins[name] = docs[name].to_numpy()[found.texts]
         origins["start"], origins["n_windows"] = found.first_words - words.bounds[found.texts], found.n_windows
         origins["is_repeated"] = _has_smaller_id(strings.dictionary_encode().indices.to_numpy(), origins["id"])
+        sampled_ids = common["id"].take(pc.index_in(strings, common["words"].cast(pa.large_binary())))
+        origins["is_repeated"] |= origins["id"] > sampled_ids.fill_null(np.iinfo(np.int64).max).to_numpy()
 
         buckets = np.where(origins["is_repeated"], origins["id"] ^ origins["low"], found.routes) % n_buckets
         order = np.argsort(buckets, kind="stable")
