@@ -12,6 +12,8 @@ from tests.awkward import write_table
 from tests.helpers import assert_rows, rows_of, settings
 from tests.test_learning import treebank
 from wordmill.learning.decoding import best_path, best_spans, best_tree, decode_sentences
+from wordmill.learning.learners import Classifier
+from wordmill.learning.spanning_trees import RIVAL_HEADS, TreeParser
 from wordmill.queries import training
 
 DECODERS = [
@@ -85,6 +87,21 @@ def test_sentences_arrive_whole_and_in_order_however_batches_are_cut(spark):
         )
 
 
+def test_a_run_on_training_sentence_gives_every_right_arc_and_a_bounded_number_of_rivals(spark, monkeypatch):
+    def weights_by_label(examples, **options):
+        return dict(examples.groupBy("label").sum("weight").collect())
+
+    n_words = 8000
+    words = spark.range(1, n_words + 1).selectExpr(
+        *("1L AS doc_key", "1L AS sentence_num", "id AS word_num", "'en' AS lang", "'dog' AS word", "'NOUN' AS upos"),
+        *("int(id > 1) AS head", "if(id > 1, 'conj', 'root') AS deprel"),
+    )
+    monkeypatch.setattr(Classifier, "train", weights_by_label)
+    weights = TreeParser.train(words)
+    assert weights.arcs["true"] == n_words and weights.relations == {"conj": n_words - 1}
+    assert 2 * RIVAL_HEADS * n_words < weights.arcs["false"] <= (3 * RIVAL_HEADS + 1) * n_words
+
+
 @pytest.mark.parametrize(("decoder", "floors"), list(zip(DECODERS, [[0.96, 0.95, 0.85], [0.96], [0.75]], strict=True)))
 def test_held_out_scores_reach_those_of_the_simpler_model(spark, data_root, caplog, decoder, floors):
     (query, measure), data_dir = decoder, f"{data_root}/sf0.01"

@@ -1,5 +1,6 @@
 """A dependency parser in which any word can be the head of any other (after McDonald et al., 2005)."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -13,12 +14,13 @@ from wordmill.learning.features import WORD_KEY, hashed_features, in_sentence, n
 from wordmill.learning.learners import Classifier, LearnedModel
 from wordmill.learning.parser import FUNCTION_WORD, INSIDE_PHRASE, Parser
 from wordmill.operators.pairs import crossed_pairs
+from wordmill.runtime.joins import partition_by
 from wordmill.runtime.session import run_together
 from wordmill.runtime.storage import materialize
 
 PIECE_WORDS_SETTING = "spark.wordmill.parsePieceWords"
 
-# Training contrasts a word's head with all words within this distance, and with about as many further away.
+# Training contrasts a word's head with all words within this distance, and with as many drawn from anywhere.
 RIVAL_HEADS = 16
 
 _SENTENCE = ["doc_key", "sentence_num"]
@@ -97,22 +99,19 @@ class TreeParser(LearnedModel):
     @classmethod
     def train(cls, examples: DataFrame) -> Self:
         labelled = F.expr("struct(traits.*, if(head = 0, word_num, head) AS right_head, deprel) AS word")
-        arcs = _all_arcs(materialize(_with_traits(examples).select(*_SENTENCE, labelled), "words"))
-        is_right = F.expr("word.right_head = head.word_num")
-        is_near = F.expr("abs(head.word_num - word.word_num)") <= RIVAL_HEADS
-        is_drawn = F.expr("pmod(xxhash64(word.word_num, head.word_num), word.n_words)") < RIVAL_HEADS
-        contrasted = arcs.where(is_right | is_near | is_drawn).select(
-            hashed_features(cls._ARC_TEMPLATES).alias("features"), is_right.cast("string").alias("label")
-        )
-        named = arcs.where(is_right & F.expr("side != 0 AND lower(word.deprel) != 'root'")).select(
-            hashed_features(cls._RELATION_TEMPLATES).alias("features"), F.col("word.deprel").alias("label")
-        )
+        words = _with_traits(partition_by(examples, "doc_key")).select(*_SENTENCE, labelled)
+        sentences = materialize(_as_sentences(words), "sentences")
+
+        def train_arcs() -> Classifier:
+            is_right = F.expr("string(word.right_head = head.word_num)")
+            contrasted = _merged_examples(_rival_arcs(sentences), cls._ARC_TEMPLATES, is_right)
+            return Classifier.train(contrasted, iterations=25, prior_strength=1.0, n_features=2**17)
 
         def train_relations() -> Classifier | None:
-            stored = materialize(named, "relations")
-            return None if stored.isEmpty() else Classifier.train(stored, iterations=20, n_features=2**14)
+            right = _arcs_to(sentences, "array(word.right_head)").where("side != 0 AND lower(word.deprel) != 'root'")
+            named = _merged_examples(right, cls._RELATION_TEMPLATES, F.col("word.deprel"))
+            return None if named.isEmpty() else Classifier.train(named, iterations=20, n_features=2**14)
 
-        train_arcs = partial(Classifier.train, contrasted, iterations=25, prior_strength=1.0, n_features=2**17)
         return cls(*run_together(examples.sparkSession, train_arcs, train_relations))
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -199,13 +198,36 @@ def _with_traits(words: DataFrame) -> DataFrame:
     return described.withColumn("kind", F.expr(kind)).select(*words.columns, packed)
 
 
+def _as_sentences(words: DataFrame) -> DataFrame:
+    return words.groupBy(*_SENTENCE).agg(F.sort_array(F.collect_list("word")).alias("words"))
+
+
 def _all_arcs(words: DataFrame) -> DataFrame:
     """Each ``word``, given by its traits, with each possible ``head`` in its sentence, itself included."""
-    sentences = words.groupBy(*_SENTENCE).agg(F.sort_array(F.collect_list("word")).alias("words"))
-    arcs = crossed_pairs(sentences.withColumn("heads", F.col("words")), "words", "heads", _SENTENCE)
+    arcs = crossed_pairs(_as_sentences(words).withColumn("heads", F.col("words")), "words", "heads", _SENTENCE)
     return _with_layout(arcs.toDF(*_SENTENCE, "word", "head"))
 
 
+def _rival_arcs(sentences: DataFrame) -> DataFrame:
+    """Each training word with its right head and that one's rivals, whose number does not grow with the sentence."""
+    near = f"sequence(greatest(word.word_num - {RIVAL_HEADS}, 1), least(word.word_num + {RIVAL_HEADS}, word.n_words))"
+    drawn = ", ".join(f"pmod(xxhash64(word.word_num, {draw}), word.n_words) + 1" for draw in range(RIVAL_HEADS))
+    return _arcs_to(sentences, f"array_union({near}, array(word.right_head, {drawn}))")
+
+
+def _arcs_to(sentences: DataFrame, positions: str) -> DataFrame:
+    """Each ``word`` with the ``head`` at each of its ``positions``, an SQL array."""
+    words = sentences.select("words", F.explode("words").alias("word"))
+    asked = words.selectExpr("*", f"explode_outer({positions}) AS position")
+    return _with_layout(asked.selectExpr("word", "get(words, int(position - 1)) AS head").where("head IS NOT NULL"))
+
+
+def _merged_examples(arcs: DataFrame, templates: Sequence[str], label: Column) -> DataFrame:
+    """Arcs with equal features and labels as one weighted example, which leaves the loss as it is."""
+    alike = arcs.groupBy(hashed_features(templates).alias("features"), label.alias("label"))
+    return materialize(alike.agg(F.count("*").alias("weight")), "arcs")
+
+
 def _with_layout(arcs: DataFrame) -> DataFrame:
     """Add where the head lies, whether it is the closest of its kind on that side, and what the arc crosses."""
 
