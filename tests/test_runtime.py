@@ -1,7 +1,10 @@
+import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, settings
+from tests.helpers import assert_rows, documents, frame, rows_of, settings
+from wordmill.operators import segment
 from wordmill.operators.ranking import MAX_RANK, top_per_group
+from wordmill.plans.backends import RulesBackend
 from wordmill.runtime.joins import (
     BROADCAST_LIMIT_SETTING,
     DEFAULT_BROADCAST_LIMIT,
@@ -73,6 +76,21 @@ def test_rows_without_a_key_spread_over_all_partitions(spark):
     assert (len(sizes), sum(sizes)) == (64, 6400) and max(sizes) < 150
 
 
+@pytest.mark.parametrize("task", ["pos", "ner"])
+def test_texts_are_split_once_when_no_resource_can_be_broadcast(spark, resources, monkeypatch, task):
+    def watched_cut(*arguments, cut=segment._cut, **options):
+        return cut(*arguments, **options).where(count("doc_key"))
+
+    texts = documents(spark, "Dr. Lee paid $5 in New York.", "The dogs walked. They left!")
+    expected = rows_of(RulesBackend(resources).annotate(texts, task))
+    n_stretches, n_cut = segment.place_stretches(texts).count(), spark.sparkContext.accumulator(0)
+    count = F.udf(lambda key: n_cut.add(1) is None, "boolean").asNondeterministic()
+    monkeypatch.setattr(segment, "_cut", watched_cut)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 0}):
+        assert_rows(RulesBackend(resources).annotate(texts, task), expected)
+    assert expected and n_cut.value == n_stretches
+
+
 def test_a_huge_group_is_cut_to_its_first_rows_before_the_shuffle(spark, capsys):
     top_per_group(spark.range(10**6).selectExpr("id", "id < 0 AS kind"), ["kind"], ["id"], MAX_RANK).explain()
     plan = capsys.readouterr().out

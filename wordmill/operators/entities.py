@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wordmill.functions.arrays import drop_overlaps
 from wordmill.functions.text import split_words, strip_leading_space
 from wordmill.operators.segment import place_stretches, split_stretches, unpack_tokens, unpack_words
-from wordmill.runtime.joins import lookup
+from wordmill.runtime.joins import lookup_words
 from wordmill.sources.resources import Resources
 
 # The entity types that name someone or somewhere.
@@ -58,13 +58,14 @@ def mark_candidates(documents: DataFrame, resources: Resources, in_sentences: bo
     lengths = "if(opens_number, array_union(coalesce(lengths, array()), array(1, 2)), lengths)"
     run = F.expr("if(n_words IS NULL, NULL, concat_ws('', slice(context, piece_index + 1, n_words)))")
     runs = (
-        lookup(words, openers, ["word"], salt_by=["doc_key"])
+        lookup_words(words, openers, ["word"])
         .withColumn("opens_number", opens_number)
         .selectExpr("*", f"posexplode_outer({lengths}) AS (attempt, n_words)")
         .withColumns({"attempt": F.expr("coalesce(attempt, 0)"), "text": strip_leading_space(run)})
+        .drop("context", "context_start", "lengths")
     )
     numeric_type = F.when(F.col("opens_number"), _numeric_type(F.col("text")))
-    typed = lookup(runs, phrases, ["text"], salt_by=["doc_key"])
+    typed = lookup_words(runs, phrases, ["text"])
     return typed.withColumn("type", F.coalesce("listed_type", numeric_type))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.arrays import chunks, let, running_states
 from wordmill.functions.text import SPACE, WORD, split_pieces, strip_leading_space
-from wordmill.runtime.joins import lookup, partition_by
+from wordmill.runtime.joins import lookup, lookup_words, partition_by
 from wordmill.sources.resources import Resources
 
 BLOCK_STRETCHES_SETTING = "spark.wordmill.blockStretches"
@@ -173,7 +173,7 @@ def split_stretches(
     stretch, pieces, mark_index = F.col("stretch"), F.col("pieces"), F.col("mark_index")
     located = cut.withColumn("mark_index", _mark_index(stretch, pieces))
     located = located.withColumn("form", _form_before_period(pieces, mark_index))
-    stretches = lookup(located, abbreviations, ["lang", "form"], salt_by=["doc_key"]).withColumn(
+    stretches = lookup_words(located, abbreviations, ["lang", "form"]).withColumn(
         "has_ending", _has_ending(stretch, F.get(pieces, mark_index), F.isnotnull("kind"))
     )
 
@@ -308,7 +308,7 @@ def number_words(words: DataFrame, *order: str) -> DataFrame:
 def expand_contractions(words: DataFrame, resources: Resources) -> DataFrame:
     """Replace each contraction by its words, which share its offsets and have ``expanded`` set, and renumber."""
     contractions = resources.cues("contraction", "expansion")
-    matched = lookup(words.withColumn("form", F.lower("word")), contractions, ["lang", "form"], salt_by=["doc_key"])
+    matched = lookup_words(words.withColumn("form", F.lower("word")), contractions, ["lang", "form"])
     parts = matched.select("*", F.posexplode_outer("expansion").alias("part_index", "part")).withColumns(
         {
             "word": F.expr("coalesce(part, word)"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.operators.segment import segment_words
-from wordmill.runtime.joins import lookup
+from wordmill.runtime.joins import lookup_words
 from wordmill.sources.resources import Resources
 
 NEGATION_REACH = 3
@@ -23,7 +23,7 @@ def with_polarity(words: DataFrame, resources: Resources) -> DataFrame:
         .groupBy("lang", "form")
         .agg(F.max("polarity").alias("polarity"), F.max("is_negator").alias("is_negator"))
     )
-    return lookup(words.withColumn("form", F.lower("word")), cues, ["lang", "form"], salt_by=["doc_key"])
+    return lookup_words(words.withColumn("form", F.lower("word")), cues, ["lang", "form"])
 
 
 def with_negation(words: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordmill.functions.text import starts_with_category
-from wordmill.runtime.joins import lookup
+from wordmill.runtime.joins import lookup_words
 from wordmill.sources.resources import Resources
 
 # Languages that write every noun with a capital, so that a capital does not point to a name.
@@ -33,11 +33,11 @@ def tag_words(
         .groupBy("lang", "form")
         .agg(F.expr("max_by(struct(lemma, upos, xpos, feats), struct(frequency, ~entry_id)) AS analysis"))
     )
-    listed = lookup(words.withColumn("form", F.lower("word")), entries, ["lang", "form"], salt_by=["doc_key"])
+    listed = lookup_words(words.withColumn("form", F.lower("word")), entries, ["lang", "form"])
 
     ending = F.expr(f"if(analysis IS NULL, right(form, {resources.shortest_suffix}), NULL)")
     rules = _rules_by_ending(resources.table("suffix_rules"), resources.shortest_suffix)
-    with_rules = lookup(listed.withColumn("ending", ending), rules, ["lang", "ending"], salt_by=["doc_key"])
+    with_rules = lookup_words(listed.withColumn("ending", ending), rules, ["lang", "ending"])
 
     analysis = F.coalesce("analysis", _by_shape(capitalized_nouns), _by_suffix(), _bare("NOUN"))
     tagged = with_rules.withColumn("analysis", analysis).select("*", "analysis.*")

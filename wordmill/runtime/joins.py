@@ -55,7 +55,13 @@ def _broadcast_limit(table: DataFrame) -> int:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, salt_by: Sequence[str]
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    salt_by: Sequence[str],
+    store_rows: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a table on keys that may be very unevenly used, as words and names are.
 
@@ -63,9 +69,12 @@ def lookup(
     first pass over ``rows`` finds the keys that would overfill a partition. Only their table rows are copied,
     and their ``rows`` spread over the copies by the hash of the ``salt_by`` columns. Rows with a null key match
     nothing and spread over all partitions. Salts depend on content alone, so a retried task picks the same ones.
+    With ``store_rows``, the two passes read a stored copy, so that ``rows`` are computed once in either case.
     """
     if can_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
+    if store_rows:
+        rows = materialize(rows, "lookup")
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     has_key = reduce(and_, (F.col(key).isNotNull() for key in on))
     # Both sides must hash alike, also where the join would widen a key's type.
@@ -83,6 +92,11 @@ def lookup(
     return salted(rows, own_salt).join(salted(table, all_salts), [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_words(words: DataFrame, resource: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add a resource's columns to the words of documents, without splitting any text a second time."""
+    return lookup(words, resource, on, salt_by=["doc_key"], store_rows=True)
+
+
 def _hot_slots(slots: DataFrame, n_partitions: int) -> DataFrame:
     """The hash slots that hold more than a partition's fair share of rows; there are fewer than ``n_partitions``."""
     counts = materialize(slots.groupBy("_slot").count(), "slots")
