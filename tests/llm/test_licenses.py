@@ -3,13 +3,14 @@
 import random
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, numbered, with_clashing_columns
-from wordmill.llm.license_templates import Template, optional, variable
-from wordmill.llm.licenses import Automaton, scan_licenses
+from wordmill.llm.license_templates import STANDARD_TEMPLATES, Template, optional, variable
+from wordmill.llm.licenses import Automaton, Scanner, read_templates, scan_licenses
 from wordmill.llm.queries import license_scan
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -124,3 +125,33 @@ def test_query_over_the_documents(spark, data_root):
     own = scanned.selectExpr("doc_id", "explode(array_except(split(labels, ','), split(base_labels, ',')))")
     plain = {doc_id: " ".join(words_of(text)) for doc_id, text in rows}
     assert_rows(own, [(doc_id, label) for doc_id in plain for label in notices if notices[label] in plain[doc_id]])
+
+
+def test_wording_is_mandatory_only_if_no_choice_avoids_it():
+    markup = f"a b {optional('c d')} e f {variable('any')} g h {variable('choice', 'i j k|i j')} l {optional('m')}"
+    runs = Automaton.compile(markup, 3).mandatory_wording()
+    assert {b"".join(run).decode() for run in runs} == {*"abefghijl", "ab", "ef", "gh", "hi", "ij"}
+
+
+def test_only_automata_whose_mandatory_wording_occurs_are_run(monkeypatch):
+    def search(automaton, *arguments, unwatched=Automaton.search):
+        searched.append(scanner.templates[scanner.automata.index(automaton)].label)
+        return unwatched(automaton, *arguments)
+
+    scanner, searched = Scanner.compile(STANDARD_TEMPLATES, 24), []
+    monkeypatch.setattr(Automaton, "search", search)
+    scanned = scanner.scan(pa.array([ISC_HEADER, "An Apache", "license plate"])).to_pylist()
+    assert searched == ["isc"] and [len(text["matches"]) for text in scanned] == [1, 0, 0]
+
+
+def test_templates_are_read_from_a_folder(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_templates(spark, str(tmp_path))
+    # This license is made up for the test.
+    holder = '<<var;name="holder";original="<year> <owner>";match=".{0,5000}">>'
+    markup = f"<<beginOptional>>Tea License<<endOptional>>\r\nCopyright {holder}\r\nShare your tea."
+    (tmp_path / "Tea-1.0.template.txt").write_text(markup, "utf-8-sig")
+    (tmp_path / "README.md").write_text("<<unknown>>")
+    docs = numbered(spark, ["Tea license. Copyright 2031 Ada: share your tea!", "Copyright Ada: share your cake"])
+    scanned = scan_licenses(docs, read_templates(spark, str(tmp_path))).orderBy("doc_id")
+    assert [row.matches for row in scanned.collect()] == [[("tea-1.0", "text", 0, 7)], []]

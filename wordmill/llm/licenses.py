@@ -9,12 +9,14 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.llm.batches import (
@@ -28,8 +30,10 @@ from wordmill.llm.batches import (
     text_slices,
 )
 from wordmill.llm.columns import unwrap_rows, wrap_rows
-from wordmill.llm.license_templates import STANDARD_TEMPLATES, Template
+from wordmill.llm.license_templates import STANDARD_TEMPLATES, TEXT, Template
+from wordmill.runtime.storage import SharedPath
 
+_TEMPLATE_SUFFIX = ".template.txt"
 _SCAN = (
     "n_words long, n_covered long,"
     " matches array<struct<label: string, kind: string, first_word: long, last_word: long>>"
@@ -103,6 +107,19 @@ class Automaton:
             raise ValueError("A template needs some mandatory wording")
         return cls(tuple(states), ends)
 
+    def mandatory_wording(self) -> set[tuple[bytes, ...]]:
+        """The single words, and the pairs of neighbouring words, that are read on every way to an accepting state."""
+        words, bits, on_every_way = [None, *(state.word for state in self.states)], {}, [0]
+
+        def bit(*run: bytes | None) -> int:
+            return 0 if None in run else bits.setdefault(run, 1 << len(bits))
+
+        for word, sources in self.states:
+            ways = (on_every_way[source] | bit(words[source], word) for source in sources)
+            on_every_way.append(reduce(and_, ways) | bit(word))
+        mandatory = reduce(and_, (on_every_way[state] for state in self.accepting))
+        return {run for run, mask in bits.items() if mandatory & mask}
+
     def search(self, tokens: np.ndarray, vocabulary: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
         """The starts and exclusive ends of the matches among the numbers that ``vocabulary`` gives to words.
 
@@ -137,14 +154,14 @@ def scan_licenses(
     A free region takes up to ``variable_words``. Of a template's matches with one end the longest counts, and then
     the longest of those with one start; other matches may overlap.
 
-    Texts are scanned whole, however long, in time linear in their length and without a shuffle. A null text is
-    empty, and has no words and no matches. Every row stays, also a repeated one. An empty table gives no rows.
+    Texts are scanned whole, however long, in time linear in their length and without a shuffle. An automaton runs
+    only over the batches of texts that hold all its mandatory words and pairs, so templates that do not occur cost
+    next to nothing. A null text is empty, and has no words and no matches. Every row stays, also a repeated one.
+    Columns with the names of the added ones are replaced. An empty table gives no rows.
     """
     if variable_words < 1:
         raise ValueError("variable_words must be at least 1")
-    automata = [Automaton.compile(template.markup, variable_words) for template in templates]
-    known = sorted({state.word for automaton in automata for state in automaton.states} - {None})
-    scanner = _Scanner(tuple(templates), automata, {word: number for number, word in enumerate(known)})
+    scanner = Scanner.compile(templates, variable_words)
     prepare_text_workers(docs.sparkSession)
 
     @F.arrow_udf(_SCAN)
@@ -155,11 +172,32 @@ def scan_licenses(
     return unwrap_rows(scanned, **{name: F.col("scan")[name] for name in ("n_words", "n_covered", "matches")})
 
 
+def read_templates(spark: SparkSession, folder: str) -> list[Template]:
+    """The license texts in a folder of ``<id>.template.txt`` files, as SPDX publishes them, labelled by their ids."""
+    names = sorted(name for name in SharedPath(spark, folder).names() if name.endswith(_TEMPLATE_SUFFIX))
+    if not names:
+        raise FileNotFoundError(f"{folder} holds no *{_TEMPLATE_SUFFIX} files")
+    markups = {name: SharedPath(spark, f"{folder}/{name}").read_bytes().decode("utf-8-sig") for name in names}
+    return [Template(name.removesuffix(_TEMPLATE_SUFFIX).lower(), TEXT, markup) for name, markup in markups.items()]
+
+
 @dataclass(frozen=True)
-class _Scanner:
+class Scanner:
+    """The automata of some templates over one vocabulary, for the work inside a task."""
+
     templates: Sequence[Template]
     automata: Sequence[Automaton]
     vocabulary: dict[bytes, int]
+    mandatory: Sequence[set[tuple[int, ...]]]
+    """Each automaton's mandatory wording, in the numbers of the vocabulary."""
+
+    @classmethod
+    def compile(cls, templates: Sequence[Template], variable_words: int) -> "Scanner":
+        automata = [Automaton.compile(template.markup, variable_words) for template in templates]
+        known = sorted({state.word for automaton in automata for state in automaton.states} - {None})
+        numbers = {word: number for number, word in enumerate(known)}
+        mandatory = [{tuple(map(numbers.get, run)) for run in automaton.mandatory_wording()} for automaton in automata]
+        return cls(tuple(templates), automata, numbers, mandatory)
 
     def scan(self, texts: pa.Array) -> pa.StructArray:
         data, offsets = bytes_of(texts)
@@ -168,10 +206,11 @@ class _Scanner:
         tokens = np.insert(pc.index_in(words.array(), known).fill_null(_OTHER).to_numpy(), words.bounds[1:], _END)
         bounds = words.bounds + np.arange(len(words.bounds))
 
-        found = [np.zeros((3, 0), np.int64)]
+        found, wording = [np.zeros((3, 0), np.int64)], _known_wording(tokens, len(known))
         for number, automaton in enumerate(self.automata):
-            starts, ends = automaton.search(tokens, self.vocabulary)
-            found.append(np.stack([starts, ends, np.full(len(starts), number)]))
+            if self.mandatory[number] <= wording:
+                starts, ends = automaton.search(tokens, self.vocabulary)
+                found.append(np.stack([starts, ends, np.full(len(starts), number)]))
         found = np.concatenate(found, axis=1)
         starts, ends, numbers = found[:, np.lexsort(found[::-1])]
         owners = np.searchsorted(bounds, starts, "right") - 1
@@ -198,6 +237,15 @@ def _words_of(wording: str) -> list[bytes]:
     return wording.encode().translate(_FOLDED).split()
 
 
+def _known_wording(tokens: np.ndarray, n_known: int) -> set[tuple[int, ...]]:
+    """The templates' words among the tokens, and the pairs of them that stand side by side."""
+    is_known = tokens >= 0
+    firsts = np.flatnonzero(is_known[:-1] & is_known[1:])
+    pairs = pc.unique(tokens[firsts].astype(np.int64) * n_known + tokens[firsts + 1]).to_numpy().tolist()
+    singles = np.flatnonzero(np.bincount(tokens[is_known])).tolist()
+    return {(word,) for word in singles} | {divmod(pair, n_known) for pair in pairs}
+
+
 def _merged(threads: list[np.ndarray]) -> np.ndarray:
     """The first to start of the threads at each position, in order of position."""
     ordered = np.sort(np.concatenate([np.zeros(0, np.int64), *threads]))
