@@ -61,6 +61,18 @@ def test_odd_repeated_and_flat_vectors(spark):
         whitening.apply(RowBlocks.of(frame(spark, [(1, [0.0] * 4)], VECTORS)))
 
 
+def test_a_saved_transform_whitens_later_vectors_like_the_fitted_ones(spark, tmp_path):
+    vectors, path = np.random.default_rng(1).normal(size=(40, 3)) * [3, 2, 1], f"{tmp_path}/whitening.npz"
+    rows = frame(spark, enumerate(vectors.tolist()), VECTORS)
+    fitted = Whitening.fit(RowBlocks.of(rows), 1)
+    fitted.save(spark, path)
+    loaded, (expected, explained) = Whitening.load(spark, path), by_brute_force(vectors, 1)
+    np.testing.assert_allclose(in_order(loaded.apply(RowBlocks.of(rows.where("vec_id < 5")))), expected[:5])
+    np.testing.assert_allclose(loaded.explained, explained)
+    with pytest.raises(FileExistsError):
+        fitted.save(spark, path)
+
+
 def test_no_variance_and_no_rows(spark, tmp_path):
     assert_rows(whiten(frame(spark, [(n, [0.1, 0.7]) for n in range(3)], VECTORS)), [(n, []) for n in range(3)])
     frame(spark, [], VECTORS).write.parquet(f"{tmp_path}/embeddings.parquet")

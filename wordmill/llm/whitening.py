@@ -5,9 +5,10 @@ projected rows are a single column of blocks, which would make one task of the f
 So the blocks of rows are laid out such that both results are square grids, and every task gets the same share.
 """
 
+import io
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from itertools import chain
 from operator import add, mul
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -26,14 +27,13 @@ from wordmill.llm.batches import matrix_of, offsets_of, rebatch
 from wordmill.llm.columns import is_finite_vector, unwrap_rows, wrap_rows
 from wordmill.runtime.joins import broadcast_if_small
 from wordmill.runtime.session import ship_package
-from wordmill.runtime.storage import materialize
+from wordmill.runtime.storage import SharedPath, materialize
 
 VALUES_PER_BLOCK = 2**17
 # MLlib lists the blocks of a product on the driver. A larger matrix is multiplied in slabs of this many.
 BLOCKS_PER_PRODUCT = 2**18
 
 _BLOCK = "ordinal long, height int, width int, sums array<double>, values binary"
-_PRODUCT = "block long, vector array<array<double>>"
 # The type number of a dense matrix in MLlib's table form.
 _DENSE = 1
 _EPSILON = np.finfo(np.float64).eps
@@ -109,6 +109,11 @@ class RowBlocks:
         if not (self.n_rows and matrix.size):
             rows = self.table.select(F.explode("rows").alias("row"))
             return unwrap_rows(rows, **{self.vector_column: F.array().cast("array<double>")})
+
+        def vector_at(row: Column) -> Column:
+            places = F.sequence(row, row + (matrix.shape[1] - 1) * self.height, F.lit(self.height))
+            return F.transform(places, lambda place: F.col("values")[place])
+
         spark, projected = self.table.sparkSession, []
         factor = DenseMatrix(*matrix.shape, matrix.ravel(), isTransposed=True)
         for slab, n_blocks in self._slabs():
@@ -116,11 +121,10 @@ class RowBlocks:
             grid = self._centred(slab, mean, F.floor(F.col("block") / side), F.col("block") % side, (side, side))
             copies = spark.sparkContext.range(side, numSlices=1).map(lambda at: ((at, at), factor))
             diagonal = BlockMatrix(copies, *matrix.shape, side * len(matrix), side * matrix.shape[1])
-            product = grid.multiply(diagonal).blocks
-            vectors = spark.createDataFrame(product.map(partial(_as_lists, side=side)), _PRODUCT, verifySchema=False)
-            both = slab.selectExpr("block", "rows AS row").join(vectors, "block")
-            both = both.withColumn("vector", F.slice("vector", 1, F.size("row")))
-            projected.append(both.select(F.inline(F.arrays_zip("row", "vector"))))
+            product = _product_table(grid, diagonal).selectExpr(f"i * {side} + j AS block", "values")
+            both = slab.selectExpr("block", "rows AS row").join(product, "block")
+            both = both.withColumn("vector", F.transform(F.sequence(F.lit(0), F.size("row") - 1), vector_at))
+            projected.append(both.select(F.inline_outer(F.arrays_zip("row", "vector"))))
         return unwrap_rows(reduce(DataFrame.union, projected), **{self.vector_column: F.col("vector")})
 
     def _slabs(self) -> Iterator[tuple[DataFrame, int]]:
@@ -175,6 +179,18 @@ class Whitening:
         """Whiten the rows that were fitted on, or any others of no more dimensions."""
         return blocks.project(self.mean, self.components / np.sqrt(self.variances))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the transform, bit for bit, to a new file on shared storage."""
+        content = io.BytesIO()
+        np.savez(content, **asdict(self))
+        SharedPath(spark, path).publish(content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """A saved transform, with which later vectors and search queries land in the space of the fitted ones."""
+        saved = np.load(io.BytesIO(SharedPath(spark, path).read_bytes()))
+        return cls(saved["mean"], saved["components"], saved["variances"], float(saved["total_variance"]))
+
 
 def whiten(vectors: DataFrame, n_components: int | None = None, *, vector_column: str = "embedding") -> DataFrame:
     """Replace each vector by its principal components, which have mean 0, variance 1 and no correlation.
@@ -232,6 +248,8 @@ def _centre(batches: Iterator[pa.RecordBatch], mean: np.ndarray, height: int) ->
         yield pa.record_batch({"place": stored["place"], "matrix": pa.StructArray.from_arrays(parts, fields=layout)})
 
 
-def _as_lists(placed: tuple[tuple[int, int], DenseMatrix], side: int) -> tuple[int, list[list[float]]]:
-    (row, column), block = placed
-    return row * side + column, block.toArray().tolist()
+def _product_table(left: BlockMatrix, right: BlockMatrix) -> DataFrame:
+    """Row ``i``, column ``j`` and the ``values``, column by column, of a product's blocks, which stay in the JVM."""
+    product = left.multiply(right)._java_matrix_wrapper._java_model
+    blocks = callMLlibFunc("getMatrixBlocks", product).toDF("place", "matrix")
+    return blocks.select("place.*", F.unwrap_udt("matrix")["values"]).toDF("i", "j", "values")
