@@ -307,3 +307,17 @@ def test_a_document_of_rare_nouns_gets_a_real_mix(spark):
     ]
     mixes = lemma_topics(frame(spark, rows, declared_schema("parsed_docs")), n_topics=2, passes=5)
     assert mixes.where("doc_id = 5").agg(F.max("weight")).first()[0] > 0.9
+
+
+def test_a_classifier_works_out_its_features_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def features(number):
+        calls.add(1)
+        return [str(number % 2)]
+
+    examples = spark.range(20).select(features("id").alias("features"), F.expr("string(id % 2) AS label"))
+    classifier = Classifier.train(examples, iterations=3, n_features=64)
+    assert calls.value == 20
+    assert classifier.predict(examples, "guess").where("guess != label").isEmpty()

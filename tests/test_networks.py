@@ -6,12 +6,13 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import POLARITY
 from tests.helpers import assert_rows, frame, rows_of, run_sql
 from wordmill.analytics import networks
 from wordmill.operators.graph import iterate_scores
-from wordmill.operators.pairs import ordered_pairs
+from wordmill.operators.pairs import crossed_pairs, ordered_pairs
 from wordmill.queries.entities import entity_pagerank
 from wordmill.queries.language import propagate_polarity
 from wordmill.queries.sql import read_sql
@@ -88,3 +89,9 @@ def test_tiles_cover_each_pair_once(spark):
     rows = frame(spark, [(size, list(range(size))) for size in sizes], "id int, items array<int>")
     expected = [(size, *pair) for size in sizes for pair in itertools.combinations(range(size), 2)]
     assert_rows(ordered_pairs(rows, "items", ["id"], tile_side=3), expected)
+
+
+def test_the_tiles_of_one_row_are_not_merged_into_one_task_for_being_small(spark):
+    row = frame(spark, [(1, list(range(600)))], "id int, items array<int>").withColumn("others", F.col("items"))
+    for pairs in (ordered_pairs(row, "items", ["id"]), crossed_pairs(row, "items", "others", ["id"])):
+        assert pairs.select(F.spark_partition_id()).distinct().count() > 1

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from wordmill.functions.arrays import once
 from wordmill.learning.features import feature, feature_array
 from wordmill.runtime.joins import can_broadcast, lookup
-from wordmill.runtime.session import run_together
+from wordmill.runtime.session import cached, run_together
 from wordmill.runtime.storage import SharedPath, materialize
 
 # These bound the size of a classifier, whatever the amount of training data.
@@ -118,7 +118,9 @@ class Classifier(Stored):
         )
         label_index = F.array_position(F.lit(labels), F.col("label")) - 1
         vectors = _hashed(examples, n_features).select("vector", "weight", label_index.alias("label"))
-        return cls(labels, learner.fit(vectors.repartition(math.ceil(math.sqrt(sum(n_rows) / _GRADIENT_COST)))))
+        # MLlib plans its input up to four times, and each plan would run the shuffles behind it anew.
+        with cached(vectors.repartition(math.ceil(math.sqrt(sum(n_rows) / _GRADIENT_COST)))) as dealt:
+            return cls(labels, learner.fit(dealt))
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace ``features`` by the most likely label, in ``column``."""

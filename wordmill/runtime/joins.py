@@ -115,12 +115,12 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(cores, *key)
 
 
-def partition_by(rows: DataFrame, key: str) -> DataFrame:
+def partition_by(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by ``key`` ahead of work that is heavy for its bytes; large rows that already are do not move.
 
     Spark would merge the partitions of a small input into a few tasks, so there their number is fixed.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if stored_bytes(rows) >= cores * _SHUFFLE_BYTES_PER_CORE:
-        return rows.repartition(key)
-    return rows.repartition(2 * cores, key)
+        return rows.repartition(*key)
+    return rows.repartition(2 * cores, *key)
