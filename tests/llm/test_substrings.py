@@ -2,14 +2,16 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import zstandard
 
-from tests.helpers import assert_rows, frame, rows_of
+from tests.helpers import assert_rows, frame, rows_of, settings
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, numbered, prose, with_clashing_columns, words_of
 from wordmill.llm.queries import substring_dedup
 from wordmill.llm.substrings import (
+    buckets_per_depot,
     common_super_kmers,
     equal_windows,
     hot_minimisers,
@@ -33,20 +35,47 @@ def by_brute_force(rows, size):
         yield doc_id, len(words), len(removed), " ".join(word for at, word in enumerate(words) if at not in removed)
 
 
-@pytest.mark.parametrize("size", [2, 13])
-def test_shared_passages_hot_phrases_and_odd_rows(spark, size):
-    rng = random.Random(size)
+def overlapping_rows(seed):
+    rng = random.Random(seed)
     passage, long = prose(rng, 60), prose(rng, 50_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, long, long[1000:200_000], "ha " * 500, "ha " * 14, passage.replace(" ", "\n\t")]
     texts += [f"{prose(rng, rng.randint(0, 20))} {passage[: rng.randint(0, 400)]} {prose(rng, 9)}" for _ in range(150)]
     texts += [" ".join(rng.choices("ab", k=150)) for _ in range(150)]
     rng.shuffle(texts)
     rows = list(enumerate(texts, -7))
-    rows += [rows[30], rows[31], (rows[32][0], passage), (None, passage)]
+    return [*rows, rows[30], rows[31], (rows[32][0], passage), (None, passage)]
+
+
+@pytest.mark.parametrize("size", [2, 13])
+def test_shared_passages_hot_phrases_and_odd_rows(spark, size):
+    rows = overlapping_rows(size)
     cleaned = remove_repeated_passages(with_clashing_columns(frame(spark, rows, DOCUMENTS)), size)
     assert_rows(cleaned.select("doc_id", "n_words", "n_removed", "kept_text"), by_brute_force(rows, size))
 
 
+@pytest.mark.parametrize("bucket_bytes", [200, 8000])
+def test_buckets_that_share_depots_give_the_same_result(spark, monkeypatch, bucket_bytes):
+    monkeypatch.setattr("wordmill.llm.substrings._FEWEST_DEPOTS", 1)
+    rows = overlapping_rows(bucket_bytes)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        cleaned = remove_repeated_passages(frame(spark, rows, DOCUMENTS), bucket_bytes=bucket_bytes)
+    assert_rows(cleaned.select("doc_id", "n_words", "n_removed", "kept_text"), by_brute_force(rows, 13))
+
+
+def test_parcels_weigh_the_same_however_many_buckets_share_them(data_root):
+    docs = pq.read_table(f"{data_root}/sf0.01/documents.parquet")
+    zeros = np.zeros(len(docs), np.int64)
+    texts = pa.table({"id": docs["doc_id"], "high": zeros, "low": zeros, "text": docs["text"]}).combine_chunks()
+    none_common = pa.table({"words": pa.array([], pa.binary()), "id": zeros[:0]})
+
+    def weight(n_buckets, per_depot):
+        parcels = make_parcels(texts.to_batches(), 13, zeros[:0], none_common, n_buckets, per_depot)
+        return sum(batch.nbytes for batch in parcels)
+
+    few, many = (weight(n_buckets, buckets_per_depot(n_buckets, cores=64)) for n_buckets in (800, 200_000))
+    assert many < 1.05 * few < 0.75 * weight(200_000, per_depot=1)
+
+
 def test_spans_and_repeats_within_one_document(spark):
     cleaned = remove_repeated_passages(numbered(spark, ["a b c a b c", "x a b c y y c a b"]), 3).orderBy("doc_id")
     assert [(row.kept_text, row.removed_spans) for row in cleaned.collect()] == [

@@ -23,6 +23,7 @@ from wordmill.llm.batches import (
     ranges,
     run_starts,
     text_slices,
+    whole_groups,
 )
 from wordmill.llm.columns import document_key, unwrap_rows, wrap_rows
 from wordmill.runtime.joins import broadcast_if_small, spread
@@ -39,10 +40,16 @@ _MOST_COMMON, _LONGEST_COMMON = 2**15, 1024
 # Longer runs of windows on one route come from periodic text, and cutting them makes equal pieces.
 _MOST_WINDOWS = 32
 _BUCKETS_PER_TASK = 4
+# Buckets share a depot only while so many depots remain. The second bound is on what a depot's task sorts on disk.
+_FEWEST_DEPOTS, _MOST_BUCKETS_PER_DEPOT = 512, 256
 _SORT_MULTIPLIER = 0x9E37_79B9_7F4A_7C15
-# Where a super-k-mer comes from. One that is known to be repeated travels without its words.
 _KEY = ("id", "high", "low")
-_ORIGIN = np.dtype([*((name, "<i8") for name in _KEY), ("start", "<i4"), ("n_windows", "<i4"), ("is_repeated", "?")])
+# Where a super-k-mer comes from and goes to. One that is known to be repeated travels without its words.
+_ORIGIN = np.dtype(
+    [*((name, "<i8") for name in _KEY), ("start", "<i4"), ("n_windows", "<i4"), ("bucket", "<i4"), ("is_repeated", "?")]
+)
+_PARCELS = "address int, origins binary, words binary"
+_RUNS = "id long, high long, low long, start int, end int"
 
 
 def remove_repeated_passages(
@@ -63,6 +70,9 @@ def remove_repeated_passages(
     as one string: three times the text is shuffled instead of thirteen. There is a bucket per ``bucket_bytes`` of
     text. It sorts its windows and compares their words, so no hash decides anything.
 
+    Super-k-mers travel in compressed parcels, and tiny parcels compress badly. So where buckets are many, up to 256
+    of them share a depot: parcels are made per depot, and its task sorts their contents by bucket, spilling as needed.
+
     Windows of a minimiser that a sample shows to be hot are dealt out by their own hash. A super-k-mer is settled
     before the shuffle if a smaller id has it in the same batch or, for the most common ones, in the sample. So even
     of a window that is in every document, only a few hundred copies meet. None of this changes the result.
@@ -104,13 +114,19 @@ def _repeated_windows(texts: DataFrame, n_bytes: int, window_words: int, bucket_
         return _count_bucket(parcels, window_words)
 
     cores = texts.sparkSession.sparkContext.defaultParallelism
+    per_depot = buckets_per_depot(n_buckets, cores)
     send = partial(make_parcels, window_words=window_words, hot=hot, common=common, n_buckets=n_buckets)
-    runs = (
-        texts.mapInArrow(send, "bucket long, origins binary, words binary")
-        .repartition(max(n_buckets // _BUCKETS_PER_TASK, 4 * cores), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(count_bucket, "id long, high long, low long, start int, end int")
-    )
+    parcels = texts.mapInArrow(partial(send, per_depot=per_depot), _PARCELS)
+    if per_depot == 1:
+        buckets = parcels.repartition(max(n_buckets // _BUCKETS_PER_TASK, 4 * cores), "address").groupBy("address")
+        runs = buckets.applyInArrow(count_bucket, _RUNS)
+    else:
+        runs = (
+            parcels.repartitionById(-(-n_buckets // per_depot), "address")
+            .mapInArrow(partial(_repack_by_bucket, window_words=window_words), _PARCELS)
+            .sortWithinPartitions("address")
+            .mapInArrow(partial(_count_sorted_buckets, window_words=window_words), _RUNS)
+        )
     # A document's runs do not overlap, so where one ends and the next starts, both marks can go.
     starts, ends = F.collect_list("start"), F.collect_list("end")
     return (
@@ -120,6 +136,11 @@ def _repeated_windows(texts: DataFrame, n_bytes: int, window_words: int, bucket_
     )
 
 
+def buckets_per_depot(n_buckets: int, cores: int) -> int:
+    """How many buckets share their parcels, such that every core still has a depot."""
+    return min(max(n_buckets // max(_FEWEST_DEPOTS, cores), 1), _MOST_BUCKETS_PER_DEPOT)
+
+
 def hot_minimisers(sample: DataFrame, window_words: int, n_buckets: int) -> np.ndarray:
     """The minimisers that would crowd a bucket, going by the ``text`` column of a sample."""
 
@@ -184,10 +205,14 @@ class SuperKmers:
 
 
 def make_parcels(
-    batches: Iterator[pa.RecordBatch], window_words: int, hot: np.ndarray, common: pa.Table, n_buckets: int
+    batches: Iterator[pa.RecordBatch],
+    window_words: int,
+    hot: np.ndarray,
+    common: pa.Table,
+    n_buckets: int,
+    per_depot: int = 1,
 ) -> Iterator[pa.RecordBatch]:
-    """One compressed parcel of super-k-mers per slice of texts and bucket."""
-    compress = zstandard.ZstdCompressor(level=1).compress
+    """One compressed parcel of super-k-mers per slice of texts and depot of ``per_depot`` buckets."""
     for docs in (batch[part] for batch in batches for part in text_slices(batch["text"], LARGE_SLICE_BYTES)):
         words = Words.of(docs["text"])
         found = SuperKmers.of(words, window_words, hot)
@@ -201,32 +226,58 @@ def make_parcels(
         origins["is_repeated"] = _has_smaller_id(strings.dictionary_encode().indices.to_numpy(), origins["id"])
         sampled_ids = common["id"].take(pc.index_in(strings, common["words"].cast(pa.large_binary())))
         origins["is_repeated"] |= origins["id"] > sampled_ids.fill_null(np.iinfo(np.int64).max).to_numpy()
+        origins["bucket"] = np.where(origins["is_repeated"], origins["id"] ^ origins["low"], found.routes) % n_buckets
+        yield _pack(origins, strings, per_depot)
 
-        buckets = np.where(origins["is_repeated"], origins["id"] ^ origins["low"], found.routes) % n_buckets
-        order = np.argsort(buckets, kind="stable")
-        buckets, origins = buckets[order], origins[order]
-        data, offsets = bytes_of(strings.take(pa.array(order, mask=origins["is_repeated"].copy())))
-        starts = run_starts(buckets)
-        parcels = list(pairwise([*starts.tolist(), len(buckets)]))
-        # Byte by byte across the records, most of the origins are runs of equal values.
-        planes = origins.view(np.uint8).reshape(-1, _ORIGIN.itemsize).T
-        yield pa.record_batch(
-            {
-                "bucket": buckets[starts],
-                "origins": [compress(planes[:, start:end].tobytes()) for start, end in parcels],
-                "words": [compress(data[offsets[start] : offsets[end]]) for start, end in parcels],
-            }
-        )
 
+def _pack(origins: np.ndarray, strings: pa.Array, per_address: int) -> pa.RecordBatch:
+    """A parcel for every ``per_address`` consecutive buckets that any of the super-k-mers goes to."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    order = np.argsort(origins["bucket"], kind="stable")
+    origins = origins[order]
+    data, offsets = bytes_of(strings.take(pa.array(order, mask=origins["is_repeated"].copy())))
+    addresses = origins["bucket"] // per_address
+    starts = run_starts(addresses)
+    parcels = list(pairwise([*starts.tolist(), len(origins)]))
+    # Byte by byte across the records, most of the origins are runs of equal values.
+    planes = origins.view(np.uint8).reshape(-1, _ORIGIN.itemsize).T
+    return pa.record_batch(
+        {
+            "address": addresses[starts],
+            "origins": [compress(planes[:, start:end].tobytes()) for start, end in parcels],
+            "words": [compress(data[offsets[start] : offsets[end]]) for start, end in parcels],
+        }
+    )
 
-def _count_bucket(parcels: pa.Table, window_words: int) -> pa.Table:
-    """The runs of a bucket's windows that a document with a smaller id has too."""
+
+def _unpack(parcels: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The origins of the parcels' super-k-mers, the bytes of the words that travelled, and the words' offsets."""
     decompress = zstandard.ZstdDecompressor().decompress
     planes = [np.frombuffer(decompress(parcel), np.uint8) for parcel in parcels["origins"].to_pylist()]
     origins = np.hstack([plane.reshape(_ORIGIN.itemsize, -1) for plane in planes]).T.ravel().view(_ORIGIN)
-    settled, origins = origins[origins["is_repeated"]], origins[~origins["is_repeated"]]
     data = np.frombuffer(b"".join(map(decompress, parcels["words"].to_pylist())), np.uint8)
-    codes = binaries(data, np.concatenate([[0], np.flatnonzero(data == SPACE) + 1])).dictionary_encode().indices
+    return origins, data, np.concatenate([[0], np.flatnonzero(data == SPACE) + 1])
+
+
+def _repack_by_bucket(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[pa.RecordBatch]:
+    """Turn many of a depot's parcels at a time into one for each of its buckets."""
+    for parcels in (batch[part] for batch in batches for part in text_slices(batch["words"], LARGE_SLICE_BYTES)):
+        origins, data, word_offsets = _unpack(parcels)
+        n_words = np.where(origins["is_repeated"], 0, origins["n_windows"] + window_words - 1)
+        yield _pack(origins, binaries(data, word_offsets[offsets_of(n_words)]), 1)
+
+
+def _count_sorted_buckets(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[pa.RecordBatch]:
+    for parcels in whole_groups(batches, "address"):
+        for start, end in pairwise([*run_starts(parcels["address"].to_numpy()).tolist(), len(parcels)]):
+            yield from _count_bucket(parcels[start:end], window_words).to_batches()
+
+
+def _count_bucket(parcels: pa.Table | pa.RecordBatch, window_words: int) -> pa.Table:
+    """The runs of a bucket's windows that a document with a smaller id has too."""
+    origins, data, word_offsets = _unpack(parcels)
+    settled, origins = origins[origins["is_repeated"]], origins[~origins["is_repeated"]]
+    codes = binaries(data, word_offsets).dictionary_encode().indices
 
     n_windows = origins["n_windows"].astype(np.int64)
     first_words = offsets_of(n_windows + window_words - 1)[:-1]
