@@ -1,5 +1,6 @@
 """The work and memory of one task do not grow with the corpus."""
 
+import re
 from dataclasses import replace
 
 import pytest
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows, frame, rows_of, settings
 from wordmill import RunSettings, Source, run
 from wordmill.learning.parser import Parser
+from wordmill.operators.documents import unique_documents
+from wordmill.plans.backends import RulesBackend
 from wordmill.plans.learned import train_models
 from wordmill.runtime.joins import TASK_BYTES_SETTING, stored_bytes
 from wordmill.sources.catalog import Namespace
@@ -56,3 +59,21 @@ def test_parsed_words_stay_in_their_partitions_and_are_sorted_once(spark, capsys
     plan = capsys.readouterr().out
     assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [doc_key")) == (1, 1)
     assert_rows(parsed, rows)
+
+
+def planned_tasks(result, key, capsys):
+    """The largest number of partitions into which the plan deals rows by a key that starts with this column."""
+    result.explain()
+    return max(map(int, re.findall(rf"Exchange hashpartitioning\({key}#[^()]*, (\d+)\)", capsys.readouterr().out)))
+
+
+def assert_tasks_grow_with_corpus(spark, job, capsys):
+    def tasks_for(n_documents):
+        source = spark.range(n_documents).selectExpr("id", "string(id) AS body", "if(id < 9, 'fr', 'en') AS lang")
+        return planned_tasks(job(unique_documents(source, "id", "body", F.col("lang"))), "(?:doc_key|id)", capsys)
+
+    assert tasks_for(10**9) == pytest.approx(10 * tasks_for(10**8), rel=0.01)
+
+
+def test_ten_times_the_text_is_parsed_in_ten_times_the_tasks(spark, resources, capsys):
+    assert_tasks_grow_with_corpus(spark, lambda texts: RulesBackend(resources).annotate(texts, "depparse"), capsys)
