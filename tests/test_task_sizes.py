@@ -10,6 +10,7 @@ from tests.helpers import assert_rows, frame, rows_of, settings
 from wordmill import RunSettings, Source, run
 from wordmill.learning.parser import Parser
 from wordmill.operators.documents import unique_documents
+from wordmill.operators.segment import expand_contractions, segment_words
 from wordmill.plans.backends import RulesBackend
 from wordmill.plans.learned import train_models
 from wordmill.runtime.joins import TASK_BYTES_SETTING, stored_bytes
@@ -77,3 +78,10 @@ def assert_tasks_grow_with_corpus(spark, job, capsys):
 
 def test_ten_times_the_text_is_parsed_in_ten_times_the_tasks(spark, resources, capsys):
     assert_tasks_grow_with_corpus(spark, lambda texts: RulesBackend(resources).annotate(texts, "depparse"), capsys)
+
+
+def test_ten_times_the_text_is_expanded_in_ten_times_the_tasks(spark, resources, capsys):
+    def expand(texts):
+        return expand_contractions(segment_words(texts, resources), resources)
+
+    assert_tasks_grow_with_corpus(spark, expand, capsys)
