@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,3 +86,19 @@ def test_ten_times_the_text_is_expanded_in_ten_times_the_tasks(spark, resources,
         return expand_contractions(segment_words(texts, resources), resources)
 
     assert_tasks_grow_with_corpus(spark, expand, capsys)
+
+
+def test_the_rule_parser_runs_in_small_tasks(spark, posts, resources):
+    assert_run_in_small_tasks(spark, posts, resources, "depparse")
+
+
+def test_a_table_of_words_takes_less_than_half_the_space_of_plain_parquet(spark, tmp_path):
+    def size_of(table):
+        return sum(Path(file.removeprefix("file:")).stat().st_size for file in table.inputFiles())
+
+    words = spark.range(0, 100_000, 1, 1).selectExpr("concat('d1_1_', id) AS word_id", "5 * id + id % 3 AS start_char")
+    target = Namespace.scratch(spark)
+    target.write(words, "words")
+    words.write.parquet(str(tmp_path / "plain"))
+    assert size_of(target.read("words")) < size_of(spark.read.parquet(str(tmp_path / "plain"))) / 2
+    assert_rows(target.read("words"), rows_of(words))

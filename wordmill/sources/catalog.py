@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from wordmill.runtime.storage import SharedPath, scratch_folder
 
@@ -100,7 +100,7 @@ class Namespace:
         return f"`{self.catalog}`.`{self.name}`.`{check_name(table, 'table')}`"
 
     def _create(self, table: str, schema: StructType) -> None:
-        name, path = f"`{self.catalog}`.`{self.name}`", None
+        name, path, options = f"`{self.catalog}`.`{self.name}`", None, {}
         with self._creating:
             if self.location:
                 location = SharedPath(self.spark, self.location).uri
@@ -110,7 +110,8 @@ class Namespace:
         if self.catalog == _OWN_CATALOG:
             path = f"{unquote(self.spark.catalog.getDatabase(name).locationUri)}/{table.lower()}"
             self._check_left_files(path, schema)
-        self.spark.catalog.createTable(self._qualified(table), path, self.table_format, schema)
+            options = _compact_parquet(self.spark, schema) if self.table_format == "parquet" else {}
+        self.spark.catalog.createTable(self._qualified(table), path, self.table_format, schema, **options)
 
     def _check_left_files(self, path: str, schema: StructType) -> None:
         SharedPath(self.spark, path).make_folder()
@@ -119,6 +120,18 @@ class Namespace:
             _require_same_columns(schema, self.spark.read.load(path, self.table_format).schema, path)
 
 
+def _compact_parquet(spark: SparkSession, schema: StructType) -> dict[str, str]:
+    """Offsets, numbers and ids differ little from one word to the next, so they are stored as differences.
+
+    A session that names a Parquet codec keeps that, and Spark's own encodings.
+    """
+    if spark.conf.get("spark.sql.parquet.compression.codec", None):
+        return {}
+    running = [f.name for f in schema if isinstance(f.dataType, IntegralType) or f.name.endswith("_id")]
+    unlisted = {f"parquet.enable.dictionary#{name}": "false" for name in running}
+    return {"compression": "zstd", "parquet.writer.version": "v2", **unlisted}
+
+
 def _known_catalog(spark: SparkSession, catalog: str) -> str:
     if check_name(catalog, "catalog") != _OWN_CATALOG and not spark.conf.get(f"spark.sql.catalog.{catalog}", None):
         raise ValueError(f"The session has no catalog {catalog!r}")
