@@ -92,6 +92,11 @@ def test_the_rule_parser_runs_in_small_tasks(spark, posts, resources):
     assert_run_in_small_tasks(spark, posts, resources, "depparse")
 
 
+def test_learned_morphology_runs_in_small_tasks(spark, posts, resources, awkward_dir, tmp_path):
+    train_models(read_table(spark, awkward_dir, "treebank"), ["morphology"], str(tmp_path))
+    assert_run_in_small_tasks(spark, posts, resources, "morphology", backend="learned", model=str(tmp_path))
+
+
 def test_a_table_of_words_takes_less_than_half_the_space_of_plain_parquet(spark, tmp_path):
     def size_of(table):
         return sum(Path(file.removeprefix("file:")).stat().st_size for file in table.inputFiles())
