@@ -13,7 +13,7 @@ from wordmill.learning.parser import Parser
 from wordmill.operators.documents import unique_documents
 from wordmill.operators.segment import expand_contractions, segment_words
 from wordmill.plans.backends import RulesBackend
-from wordmill.plans.learned import train_models
+from wordmill.plans.learned import train_models, train_sentiment
 from wordmill.runtime.joins import TASK_BYTES_SETTING, stored_bytes
 from wordmill.sources.catalog import Namespace
 from wordmill.sources.tables import read_table
@@ -97,6 +97,11 @@ def test_learned_morphology_runs_in_small_tasks(spark, posts, resources, awkward
     assert_run_in_small_tasks(spark, posts, resources, "morphology", backend="learned", model=str(tmp_path))
 
 
+def test_learned_sentiment_runs_in_small_tasks(spark, posts, resources, awkward_dir, tmp_path):
+    train_sentiment(read_table(spark, awkward_dir, "rated_posts"), resources, str(tmp_path))
+    assert_run_in_small_tasks(spark, posts, resources, "sentiment", backend="learned", model=str(tmp_path))
+
+
 def test_a_table_of_words_takes_less_than_half_the_space_of_plain_parquet(spark, tmp_path):
     def size_of(table):
         return sum(Path(file.removeprefix("file:")).stat().st_size for file in table.inputFiles())
