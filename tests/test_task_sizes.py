@@ -14,6 +14,7 @@ from wordmill.operators.documents import unique_documents
 from wordmill.operators.segment import expand_contractions, segment_words
 from wordmill.plans.backends import RulesBackend
 from wordmill.plans.learned import train_models, train_sentiment
+from wordmill.quality.corpus import lexicon_gaps
 from wordmill.runtime.joins import TASK_BYTES_SETTING, stored_bytes
 from wordmill.sources.catalog import Namespace
 from wordmill.sources.tables import read_table
@@ -102,6 +103,10 @@ def test_learned_sentiment_runs_in_small_tasks(spark, posts, resources, awkward_
     assert_run_in_small_tasks(spark, posts, resources, "sentiment", backend="learned", model=str(tmp_path))
 
 
+def test_ten_times_the_text_is_searched_for_gaps_in_ten_times_the_tasks(spark, resources, capsys):
+    assert_tasks_grow_with_corpus(spark, lambda texts: lexicon_gaps(texts, resources.table("lexicon")), capsys)
+
+
 def test_a_table_of_words_takes_less_than_half_the_space_of_plain_parquet(spark, tmp_path):
     def size_of(table):
         return sum(Path(file.removeprefix("file:")).stat().st_size for file in table.inputFiles())

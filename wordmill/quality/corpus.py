@@ -9,7 +9,7 @@ from wordmill.functions.keys import word_id
 from wordmill.functions.text import is_blank, split_words, starts_with_category
 from wordmill.operators.documents import UNDETERMINED_LANGUAGE, clean_documents, is_too_long
 from wordmill.operators.ranking import top_per_group
-from wordmill.runtime.joins import lookup
+from wordmill.runtime.joins import lookup, partition_by
 
 
 def audit_corpus(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def lexicon_gaps(documents: DataFrame, lexicon: DataFrame, limit: int = 200) ->
     """
     covered = lookup(documents, lexicon.select("lang").distinct(), ["lang"], "left_semi", salt_by=["doc_key"])
     unknown = (
-        covered.repartition("doc_key")
+        partition_by(covered, "doc_key")
         .select("doc_key", "lang", F.explode(split_words(F.col("text"))).alias("word"))
         .where(starts_with_category(F.col("word"), "L"))
         .groupBy("lang", F.lower("word").alias("form"))
