@@ -14,6 +14,7 @@ from wordmill.operators.documents import unique_documents
 from wordmill.operators.segment import expand_contractions, segment_words
 from wordmill.plans.backends import RulesBackend
 from wordmill.plans.learned import train_models, train_sentiment
+from wordmill.plans.words import train_language_detector
 from wordmill.quality.corpus import lexicon_gaps
 from wordmill.runtime.joins import TASK_BYTES_SETTING, stored_bytes
 from wordmill.sources.catalog import Namespace
@@ -107,6 +108,12 @@ def test_ten_times_the_text_is_searched_for_gaps_in_ten_times_the_tasks(spark, r
     assert_tasks_grow_with_corpus(spark, lambda texts: lexicon_gaps(texts, resources.table("lexicon")), capsys)
 
 
+def test_tagging_by_detected_language_runs_in_small_tasks(spark, posts, resources, awkward_dir, tmp_path):
+    train_language_detector(read_table(spark, awkward_dir, "treebank"), str(tmp_path))
+    options = {"backend": "detected", "model": str(tmp_path), "split_contractions": True}
+    assert_run_in_small_tasks(spark, posts, resources, "pos", **options)
+
+
 def test_a_table_of_words_takes_less_than_half_the_space_of_plain_parquet(spark, tmp_path):
     def size_of(table):
         return sum(Path(file.removeprefix("file:")).stat().st_size for file in table.inputFiles())
