@@ -14,7 +14,7 @@ from wordmill.operators.documents import unique_documents
 from wordmill.operators.segment import expand_contractions, segment_words
 from wordmill.plans.backends import RulesBackend
 from wordmill.plans.learned import train_models, train_sentiment
-from wordmill.plans.words import train_language_detector
+from wordmill.plans.words import expand_corpus, train_language_detector
 from wordmill.quality.corpus import lexicon_gaps
 from wordmill.runtime.joins import TASK_BYTES_SETTING, stored_bytes
 from wordmill.sources.catalog import Namespace
@@ -124,3 +124,9 @@ def test_a_table_of_words_takes_less_than_half_the_space_of_plain_parquet(spark,
     words.write.parquet(str(tmp_path / "plain"))
     assert size_of(target.read("words")) < size_of(spark.read.parquet(str(tmp_path / "plain"))) / 2
     assert_rows(target.read("words"), rows_of(words))
+
+
+def test_a_stored_corpus_is_expanded_in_small_tasks(spark, posts, resources, cores):
+    words = expand_corpus(posts, resources, Namespace.scratch(spark))
+    assert len(words.inputFiles()) > 2 * cores
+    assert words.count() == 100 * cores * 10

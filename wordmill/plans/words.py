@@ -20,7 +20,7 @@ from wordmill.operators.documents import clean_documents, rejected_rows
 from wordmill.operators.segment import expand_contractions, segment_words
 from wordmill.plans.annotation import read_source
 from wordmill.plans.settings import Source
-from wordmill.runtime.joins import lookup
+from wordmill.runtime.joins import lookup, small_tasks
 from wordmill.runtime.session import run_together
 from wordmill.runtime.storage import materialize
 from wordmill.sources.catalog import Namespace
@@ -72,9 +72,11 @@ def learn_contractions(docs: DataFrame, export_folder: str, pack: str, target: N
 
 def expand_corpus(source: Source, pack: Resources, target: Namespace, language: str = "en") -> DataFrame:
     """Append a corpus's words to ``<source>_expanded_words`` and return it. Parts name their ``contraction``."""
-    words = expand_contractions(segment_words(_documents(source, target, language), pack), pack)
+    documents = _documents(source, target, language)
     written = F.when(F.col("expanded"), F.lower(strip_leading_space(F.col("piece"))))
-    target.write(words.withColumn("contraction", written).drop("piece"), f"{source.name}_expanded_words")
+    with small_tasks(documents):
+        words = expand_contractions(segment_words(documents, pack), pack)
+        target.write(words.withColumn("contraction", written).drop("piece"), f"{source.name}_expanded_words")
     return target.read(f"{source.name}_expanded_words")
 
 
