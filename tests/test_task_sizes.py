@@ -15,6 +15,7 @@ from wordmill.operators.segment import expand_contractions, segment_words
 from wordmill.plans.backends import RulesBackend
 from wordmill.plans.learned import train_models, train_sentiment
 from wordmill.plans.words import expand_corpus, train_language_detector
+from wordmill.quality.agreement import head_agreement
 from wordmill.quality.corpus import lexicon_gaps
 from wordmill.runtime.joins import TASK_BYTES_SETTING, stored_bytes
 from wordmill.sources.catalog import Namespace
@@ -130,3 +131,11 @@ def test_a_stored_corpus_is_expanded_in_small_tasks(spark, posts, resources, cor
     words = expand_corpus(posts, resources, Namespace.scratch(spark))
     assert len(words.inputFiles()) > 2 * cores
     assert words.count() == 100 * cores * 10
+
+
+def test_two_annotators_are_compared_in_tasks_of_a_fixed_size(spark, awkward_dir, cores, capsys):
+    docs, tokens = (read_table(spark, awkward_dir, name) for name in ("parsed_docs", "parsed_tokens"))
+    expected = rows_of(head_agreement(docs, tokens))
+    with settings(spark, {TASK_BYTES_SETTING: stored_bytes(docs) // (5 * cores)}):
+        assert planned_tasks(head_agreement(docs, tokens), "doc_id", capsys) >= 5 * cores
+        assert_rows(head_agreement(docs, tokens), expected)

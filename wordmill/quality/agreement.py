@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordmill.operators import flat, nested
-from wordmill.runtime.joins import lookup
+from wordmill.runtime.joins import lookup, partition_by
 from wordmill.runtime.storage import materialize
 
 _SPAN = ("doc_id", "start_char", "end_char")
@@ -58,7 +58,7 @@ def head_agreement(docs: DataFrame, tokens: DataFrame) -> DataFrame:
     # From the finest key to the coarsest, so that one sort serves all three windows.
     counted = (
         nested_arcs.unionByName(flat_arcs, allowMissingColumns=True)
-        .repartition(*_SPAN)
+        .transform(partition_by, *_SPAN)
         .withColumn("same_arc", flat_arcs_sharing("head_start", "relation"))
         .withColumn("same_head", flat_arcs_sharing("head_start"))
         .withColumn("same_span", flat_arcs_sharing())
