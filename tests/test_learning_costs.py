@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame, settings
 from wordmill.learning.features import in_sentence
+from wordmill.learning.learners import Classifier
 from wordmill.operators.segment import BLOCK_STRETCHES_SETTING, number_sentences
 
 
@@ -17,3 +18,17 @@ def test_tokens_move_once_to_be_numbered_and_to_meet_their_neighbours(spark, cap
     places = [(1, 1), (1, 2), (1, 3), (1, 4), (1, 5), (2, 1), (3, 1), (3, 2), (3, 3)]
     expected = [(doc, num, opens, *places[num - 1], None if opens else num - 1) for doc, num, opens in rows]
     assert_rows(words, expected)
+
+
+def test_a_fit_sends_one_gradient_per_core_while_its_tasks_are_small(spark):
+    context = spark.sparkContext
+    cores, tracker = context.defaultParallelism, context.statusTracker()
+    examples = spark.range(5_000 * (cores + 1) ** 2).selectExpr("array(id % 2) AS features", "string(id % 2) AS label")
+    context.setLocalProperty("spark.jobGroup.id", "fit")
+    try:
+        classifier = Classifier.train(examples, iterations=2)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    last_step = tracker.getJobInfo(max(tracker.getJobIdsForGroup("fit")))
+    assert max(tracker.getStageInfo(stage).numTasks for stage in last_step.stageIds) == cores
+    assert_rows(classifier.predict(examples.distinct(), "guess"), [("0", "0"), ("1", "1")])
