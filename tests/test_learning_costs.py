@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame, settings
-from wordmill.learning.features import in_sentence
+from wordmill.learning.features import in_sentence, word_shape
 from wordmill.learning.learners import Classifier
 from wordmill.operators.segment import BLOCK_STRETCHES_SETTING, number_sentences
 
@@ -32,3 +32,10 @@ def test_a_fit_sends_one_gradient_per_core_while_its_tasks_are_small(spark):
     last_step = tracker.getJobInfo(max(tracker.getJobIdsForGroup("fit")))
     assert max(tracker.getStageInfo(stage).numTasks for stage in last_step.stageIds) == cores
     assert_rows(classifier.predict(examples.distinct(), "guess"), [("0", "0"), ("1", "1")])
+
+
+def test_plain_words_and_marks_have_the_shapes_that_the_patterns_give(spark):
+    shapes = {"a": "x", "zoo": "x", "é": "x", "a://b": "link", "Zoo": "Xx", "USA": "XX", "$1,5": "$0", "2024": "0000"}
+    shapes |= {mark: mark for mark in (".", ",", "{", "`", "...", "")}
+    words = frame(spark, [(word,) for word in shapes], "word string")
+    assert_rows(words.select("word", word_shape(F.col("word"))), shapes.items())

@@ -46,8 +46,11 @@ def word_shape(word: Column) -> Column:
     pattern = F.translate(word, "123456789", "000000000")
     for part, sign in ((r"(?<!0)(?!0000(?!0))0++(?:[.,]0++)*+", "0"), (r"\p{Sc}", r"\$"), (r"\p{L}.*", "x")):
         pattern = F.regexp_replace(pattern, part, sign)
+    # The first two cases settle most words without a regular expression.
     return (
-        F.when(~starts_with_category(word, "L"), pattern)
+        F.when((word >= "a") & (word < "{") & ~word.contains("://"), "x")
+        .when(word.isin(".", ","), word)
+        .when(~starts_with_category(word, "L"), pattern)
         .when(word.contains("://"), "link")
         .when(~starts_with_category(word, "Lu"), "x")
         .when(word.rlike(r"\p{Ll}"), "Xx")
