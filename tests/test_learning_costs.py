@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows, frame, settings
 from wordmill.learning.features import in_sentence, word_shape
 from wordmill.learning.learners import Classifier
+from wordmill.learning.retokenize import retokenize
 from wordmill.operators.segment import BLOCK_STRETCHES_SETTING, number_sentences
+from wordmill.sources.tables import declared_schema
 
 
 def test_tokens_move_once_to_be_numbered_and_to_meet_their_neighbours(spark, capsys):
@@ -34,6 +36,17 @@ def test_a_fit_sends_one_gradient_per_core_while_its_tasks_are_small(spark):
     assert_rows(classifier.predict(examples.distinct(), "guess"), [("0", "0"), ("1", "1")])
 
 
+def test_a_sentence_that_is_cut_as_annotated_keeps_its_words(spark):
+    words = [
+        ("Ada", True, "Ada", "PROPN", "NNP", None, 2, "nsubj", "B-PERSON"),
+        ("left", False, "leave", "VERB", "VBD", "Tense=Past", 0, "root", "O"),
+        (".", True, ".", "PUNCT", ".", None, 2, "punct", "O"),
+    ]
+    rows = [(1, 1, "en", "train", words), (2, 1, "en", "train", [])]
+    sentences = retokenize(frame(spark, rows, declared_schema("treebank"))).collect()
+    assert {sentence.sentence_id: sentence.words for sentence in sentences} == {1: words, 2: []}
+
+
 def test_plain_words_and_marks_have_the_shapes_that_the_patterns_give(spark):
     shapes = {"a": "x", "zoo": "x", "é": "x", "a://b": "link", "Zoo": "Xx", "USA": "XX", "$1,5": "$0", "2024": "0000"}
     shapes |= {mark: mark for mark in (".", ",", "{", "`", "...", "")}
