@@ -6,7 +6,9 @@ from tests.helpers import assert_rows, frame, settings
 from wordmill.learning.features import in_sentence, word_shape
 from wordmill.learning.learners import Classifier
 from wordmill.learning.retokenize import retokenize
+from wordmill.learning.words import Tagger
 from wordmill.operators.segment import BLOCK_STRETCHES_SETTING, number_sentences
+from wordmill.runtime.joins import BROADCAST_LIMIT_SETTING, can_broadcast
 from wordmill.sources.tables import declared_schema
 
 
@@ -47,6 +49,18 @@ def test_a_sentence_that_is_cut_as_annotated_keeps_its_words(spark):
     assert {sentence.sentence_id: sentence.words for sentence in sentences} == {1: words, 2: []}
 
 
+def test_a_few_settled_forms_are_broadcast_however_many_examples_they_come_from(spark):
+    examples = spark.range(20_000).selectExpr(
+        *("id div 2 AS doc_key", "1L AS sentence_num", "id % 2 + 1 AS word_num", "'en' AS lang"),
+        *("if(id % 2 = 0, 'dogs', 'bark') AS word", "if(id % 2 = 0, 'NOUN', 'VERB') AS upos"),
+    )
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 20_000}):
+        tagger = Tagger.train(examples)
+        assert can_broadcast(tagger.settled.table)
+        tagged = tagger.predict(examples.where("doc_key = 0").drop("upos"))
+        assert_rows(tagged.select("word", "upos"), [("dogs", "NOUN"), ("bark", "VERB")])
+
+
 def test_plain_words_and_marks_have_the_shapes_that_the_patterns_give(spark):
     shapes = {"a": "x", "zoo": "x", "é": "x", "a://b": "link", "Zoo": "Xx", "USA": "XX", "$1,5": "$0", "2024": "0000"}
     shapes |= {mark: mark for mark in (".", ",", "{", "`", "...", "")}
