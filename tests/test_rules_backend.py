@@ -152,3 +152,14 @@ def test_generated_code_is_small_enough_to_be_compiled(spark, rules, task, capsy
     table.explain("codegen")
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert 0 < max(sizes) <= LARGEST_COMPILED_METHOD
+
+
+def test_sentiment_beside_the_word_tables_splits_no_text_again(spark, rules, capsys):
+    texts = documents(spark, "Good, not good. Not. Good", "not a b c good, bad", "plain words", "", " ")
+    texts = texts.withColumn("identifier", F.expr("if(doc_key = 2, 'd1', identifier)"))
+    scores = rules.annotate_all(texts, ["pos", "morphology", "sentiment"])["sentiment"]
+    scores.explain()
+    assert "regexp_extract_all" not in capsys.readouterr().out
+    alone = rules.annotate(texts, "sentiment").collect()
+    assert len(alone) == 5 and any(row.n_positive for row in alone) and any(row.n_negative for row in alone)
+    assert_rows(scores, alone)

@@ -75,14 +75,22 @@ def word_tables(words: DataFrame, tasks: Sequence[str], first_feature_only: bool
 
     If several tables need the annotation, it is stored first, so that it is made only once.
     """
+    return cut_tables(store_annotation(words, tasks) if len(tasks) > 1 else words, tasks, first_feature_only)
+
+
+def store_annotation(words: DataFrame, tasks: Sequence[str], *more: str) -> DataFrame:
+    """Store the columns that the tables of these tasks need, and any ``more``."""
+    needed = words.select(*more, *(name for name in _WORD_COLUMNS if name in words.columns))
+    if "depparse" in tasks:
+        needed = needed.withColumn("head", F.col("head").dropFields("word_num"))
+    return materialize(needed, "words", _NO_STATISTICS)
+
+
+def cut_tables(words: DataFrame, tasks: Sequence[str], first_feature_only: bool = False) -> dict[str, DataFrame]:
+    """Like :func:`word_tables`, without storing anything."""
     makers = {
         "pos": part_of_speech_table,
         "depparse": depparse_table,
         "morphology": partial(morphology_table, first_only=first_feature_only),
     }
-    if len(tasks) > 1:
-        needed = words.select(*(name for name in _WORD_COLUMNS if name in words.columns))
-        if "depparse" in tasks:
-            needed = needed.withColumn("head", F.col("head").dropFields("word_num"))
-        words = materialize(needed, "words", _NO_STATISTICS)
     return {task: makers[task](words) for task in tasks}

@@ -46,9 +46,25 @@ def score_documents(documents: DataFrame, resources: Resources) -> DataFrame:
     words = with_polarity(segment_words(documents, resources, keep_empty=True), resources)
     # A document's first row stays too, so that documents without polar words are still counted.
     relevant = words.where("polarity != 0 OR is_negator OR coalesce(token_num, 1) = 1")
+    return _totals(relevant, *(column for column in documents.columns if column != "text"))
+
+
+def score_stored_words(words: DataFrame, documents: DataFrame, resources: Resources) -> DataFrame:
+    """The scores of :func:`score_documents` by ``doc_key`` and ``identifier``, for documents that are split already.
+
+    No text is read, and only the polar words and negators move.
+    """
+    document = ["doc_key", "identifier"]
+    polar = with_polarity(words.select(*document, "lang", "sentence_num", "word_num", "word"), resources)
+    relevant = polar.where("polarity != 0 OR is_negator")
+    with_all_documents = relevant.unionByName(documents.select(*document), allowMissingColumns=True)
+    return _totals(with_all_documents.repartition("doc_key"), *document)
+
+
+def _totals(words: DataFrame, *document: str) -> DataFrame:
     totals = (
-        with_negation(relevant)
-        .groupBy(*(column for column in documents.columns if column != "text"))
+        with_negation(words)
+        .groupBy(*document)
         .agg(
             F.expr("count_if(score > 0) AS n_positive"),
             F.expr("count_if(score < 0) AS n_negative"),

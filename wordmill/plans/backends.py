@@ -14,7 +14,7 @@ from wordmill.operators.dependencies import attach_heads
 from wordmill.operators.entities import find_mentions
 from wordmill.operators.models import ALL_WORD_TASKS, Loader, annotate_with_model
 from wordmill.operators.segment import expand_contractions, segment_words
-from wordmill.operators.sentiment import score_documents
+from wordmill.operators.sentiment import score_documents, score_stored_words
 from wordmill.operators.tagging import tag_words
 from wordmill.sources.resources import Resources
 
@@ -62,15 +62,28 @@ class RulesBackend(Backend):
     detector: LanguageDetector | None = None
 
     def annotate_all(self, documents: DataFrame, tasks: Sequence[str]) -> dict[str, DataFrame]:
-        return super().annotate_all(self.detector.label(documents) if self.detector else documents, tasks)
+        """Where the annotation is stored and has the words of the fixed rule, it serves for sentiment too."""
+        documents = self.detector.label(documents) if self.detector else documents
+        word_tasks = [task for task in results.WORD_TASKS if task in tasks]
+        if "sentiment" not in tasks or len(word_tasks) < 2 or self.tokenizer or self.split_contractions:
+            return super().annotate_all(documents, tasks)
+        tables = super().annotate_all(documents, [task for task in tasks if task not in ("sentiment", *word_tasks)])
+        # A missing list fails here, not after the corpus has been annotated.
+        self.resources.table("polarity")
+        words = results.store_annotation(self._annotated(self._segment(documents), word_tasks), word_tasks, "doc_key")
+        tables["sentiment"] = results.sentiment_table(score_stored_words(words, documents, self.resources))
+        return tables | results.cut_tables(words, word_tasks)
 
     def tagged_words(self, documents: DataFrame) -> DataFrame:
         return self._tagged(self._segment(documents))
 
     def annotate_words(self, words: DataFrame, tasks: Sequence[str]) -> dict[str, DataFrame]:
         """The word tables of a corpus that has been split into words already."""
+        return results.word_tables(self._annotated(words, tasks), tasks)
+
+    def _annotated(self, words: DataFrame, tasks: Sequence[str]) -> DataFrame:
         tagged = self._tagged(words)
-        return results.word_tables(attach_heads(tagged) if "depparse" in tasks else tagged, tasks)
+        return attach_heads(tagged) if "depparse" in tasks else tagged
 
     def _segment(self, documents: DataFrame) -> DataFrame:
         return self.tokenizer.segment(documents) if self.tokenizer else segment_words(documents, self.resources)
