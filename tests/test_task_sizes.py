@@ -1,5 +1,6 @@
 """The work and memory of one task do not grow with the corpus."""
 
+import hashlib
 import re
 from dataclasses import replace
 from pathlib import Path
@@ -7,13 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, frame, rows_of, settings
+from tests.helpers import assert_rows, documents, frame, rows_of, settings
 from wordmill import RunSettings, Source, run
+from wordmill.learning import sentiment
 from wordmill.learning.parser import Parser
 from wordmill.operators.documents import unique_documents
 from wordmill.operators.segment import expand_contractions, segment_words
+from wordmill.operators.sentiment import with_negation
 from wordmill.plans.backends import RulesBackend
-from wordmill.plans.learned import train_models, train_sentiment
+from wordmill.plans.learned import LearnedBackend, train_models, train_sentiment
 from wordmill.plans.words import expand_corpus, train_language_detector
 from wordmill.quality.agreement import head_agreement
 from wordmill.quality.corpus import lexicon_gaps
@@ -105,6 +108,16 @@ def test_learned_sentiment_runs_in_small_tasks(spark, posts, resources, awkward_
     assert_run_in_small_tasks(spark, posts, resources, "sentiment", backend="learned", model=str(tmp_path))
 
 
+def test_only_a_first_word_is_sorted_with_the_hash_of_its_text(spark, resources, awkward_dir, tmp_path, monkeypatch):
+    train_sentiment(read_table(spark, awkward_dir, "rated_posts"), resources, str(tmp_path))
+    texts, to_sort = ("Not a good day. A bad one!", "", " ", "Good"), []
+    monkeypatch.setattr(sentiment, "with_negation", lambda words: to_sort.append(words) or with_negation(words))
+    labelled = LearnedBackend(spark, str(tmp_path), resources).annotate(documents(spark, *texts), "sentiment")
+    assert_rows(to_sort[0].selectExpr("count(*)", "count(identifier)", "count(text_sha256)"), [(12, 4, 4)])
+    expected = [(f"d{number}", hashlib.sha256(text.encode()).hexdigest()) for number, text in enumerate(texts, 1)]
+    assert_rows(labelled.select("identifier", "text_sha256"), expected)
+
+
 def test_ten_times_the_text_is_searched_for_gaps_in_ten_times_the_tasks(spark, resources, capsys):
     assert_tasks_grow_with_corpus(spark, lambda texts: lexicon_gaps(texts, resources.table("lexicon")), capsys)
 

@@ -1,5 +1,6 @@
 """A learned document sentiment classifier."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -15,13 +16,17 @@ from wordmill.runtime.storage import materialize
 from wordmill.sources.resources import Resources
 
 
-def sentiment_evidence(documents: DataFrame, resources: Resources) -> DataFrame:
+def sentiment_evidence(documents: DataFrame, resources: Resources, fixed_by_key: Sequence[str] = ()) -> DataFrame:
     """Replace each document's ``text`` by what the classifier goes by: its ``terms`` and its polarity counts.
 
-    Terms are the distinct lower-cased words; a negated word is a term of its own.
+    Terms are the distinct lower-cased words; a negated word is a term of its own. The words are sorted twice, so
+    the columns ``fixed_by_key``, which have one value per ``doc_key``, travel with a document's first word alone.
     """
-    words = with_negation(with_polarity(segment_words(documents, resources, keep_empty=True), resources))
-    return words.groupBy(*(column for column in documents.columns if column != "text")).agg(
+    words = segment_words(documents, resources, keep_empty=True)
+    on_first_word = {name: F.when(F.expr("coalesce(token_num, 1) = 1"), F.col(name)) for name in fixed_by_key}
+    scored = with_negation(with_polarity(words.withColumns(on_first_word), resources))
+    return scored.groupBy(*(column for column in documents.columns if column not in ("text", *fixed_by_key))).agg(
+        *(F.first(name, ignorenulls=True).alias(name) for name in fixed_by_key),
         F.expr("collect_set(concat(lang, if(negated, ' not ', ' '), form)) AS terms"),
         F.expr("count_if(score > 0) AS n_positive"),
         F.expr("count_if(score < 0) AS n_negative"),

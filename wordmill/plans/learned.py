@@ -197,7 +197,8 @@ class LearnedBackend(Backend):
     def _other_table(self, documents: DataFrame, task: str) -> DataFrame:
         if task != "sentiment":
             return results.entity_table(_mentions(self.labelled_words(documents, [task])))
-        evidence = sentiment_evidence(documents.withColumn("text_sha256", F.sha2("text", 256)), self.resources)
+        hashed = documents.withColumn("text_sha256", F.sha2("text", 256))
+        evidence = sentiment_evidence(hashed, self.resources, fixed_by_key=["identifier", "text_sha256"])
         labelled = self.models["sentiment"].predict(evidence).withColumnRenamed("sentiment", "label")
         return results.conform(labelled, schemas.LEARNED_SENTIMENT)
 
