@@ -12,9 +12,10 @@ from tests.helpers import assert_rows, documents, frame, rows_of, settings
 from wordmill import RunSettings, Source, run
 from wordmill.learning import sentiment
 from wordmill.learning.parser import Parser
-from wordmill.operators.documents import unique_documents
+from wordmill.operators.documents import clean_documents, unique_documents
 from wordmill.operators.segment import expand_contractions, segment_words
 from wordmill.operators.sentiment import with_negation
+from wordmill.plans.annotation import make_backend, read_source
 from wordmill.plans.backends import RulesBackend
 from wordmill.plans.learned import LearnedBackend, train_models, train_sentiment
 from wordmill.plans.words import expand_corpus, train_language_detector
@@ -128,6 +129,26 @@ def test_tagging_by_detected_language_runs_in_small_tasks(spark, posts, resource
     assert_run_in_small_tasks(spark, posts, resources, "pos", **options)
 
 
+def test_texts_move_once_to_be_tagged_by_detected_language(
+    spark, posts, resources, awkward_dir, tmp_path, monkeypatch, capsys
+):
+    train_language_detector(read_table(spark, awkward_dir, "treebank"), str(tmp_path))
+    target, write = Namespace.scratch(spark), Namespace.write
+
+    def explain_and_write(self, rows, table, mode):
+        if "word" in rows.columns:
+            rows.explain()
+        return write(self, rows, table, mode)
+
+    monkeypatch.setattr(Namespace, "write", explain_and_write)
+    options = {"resources": resources, "backend": "detected", "model": str(tmp_path)}
+    chosen = RunSettings(posts, ["pos"], target.name, target.location, **options)
+    table = run(spark, chosen).read("pos")
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(doc_key") == 1
+    labelled_later = make_backend(spark, chosen).annotate(clean_documents(read_source(spark, posts)), "pos")
+    assert_rows(table, rows_of(labelled_later))
+
+
 def test_a_table_of_words_takes_less_than_half_the_space_of_plain_parquet(spark, tmp_path):
     def size_of(table):
         return sum(Path(file.removeprefix("file:")).stat().st_size for file in table.inputFiles())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wordmill.learning.characters import bounded_slices, code_points, sums_between
 from wordmill.learning.learners import Stored
 from wordmill.learning.retokenize import running_text
-from wordmill.operators.documents import UNDETERMINED_LANGUAGE
+from wordmill.operators.documents import UNDETERMINED_LANGUAGE, clean_documents
 from wordmill.runtime.joins import partition_by
 from wordmill.runtime.session import ship_package
 
@@ -79,10 +79,18 @@ class LanguageDetector(Stored):
         return detect.asNondeterministic()(_spellings(F.coalesce(text, F.lit(""))))
 
     def label(self, documents: DataFrame) -> DataFrame:
-        """Replace each document's ``lang`` by that of its text, without a shuffle, and add its ``text_sha256``."""
+        """Replace each document's ``lang`` by that of its text, and add its ``text_sha256``."""
         labels = {"lang": self.language_of(F.col("text")), "text_sha256": F.sha2("text", 256)}
         return partition_by(documents, "doc_key").withColumns(labels)
 
+    def clean_and_label(self, rows: DataFrame) -> DataFrame:
+        """The documents among a source's rows, as :meth:`label` would return them.
+
+        Spark forgets how rows are partitioned once they have passed through Python. Detecting before the copies are
+        merged therefore spares the texts a second shuffle on their way to the annotators.
+        """
+        return clean_documents(rows, self.language_of(F.col("text"))).withColumn("text_sha256", F.sha2("text", 256))
+
     def scores(self, treebank: DataFrame) -> dict[str, float]:
         """For each language of a treebank, the share of its single sentences that are recognized."""
         detected = treebank.select("lang", self.language_of(running_text(F.col("words"))).alias("detected"))

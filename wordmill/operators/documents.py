@@ -62,21 +62,25 @@ def drop_null_text(rows: DataFrame) -> DataFrame:
     return rows.where("text IS NOT NULL")
 
 
-def distinct_documents(rows: DataFrame, language: str | None = "en") -> DataFrame:
+def distinct_documents(rows: DataFrame, language: str | Column | None = "en") -> DataFrame:
     """One document per distinct pair of ``identifier`` and ``text``.
 
-    With ``language=None`` a document's language is the smallest lower-cased ``lang`` among its rows.
+    With ``language=None`` a document's language is the smallest lower-cased ``lang`` among its rows. A column
+    gives the language as it is, and has to be the same for all copies.
     Copies are merged before the shuffle, and the result is partitioned by ``doc_key``, which is all that
     the annotators need: they add no shuffle of their own.
     """
-    lang = F.lit(language) if language else F.coalesce(F.min(F.lower("lang")), F.lit(UNDETERMINED_LANGUAGE))
+    if isinstance(language, Column):
+        rows, lang = rows.withColumn("lang", language), F.first("lang")
+    else:
+        lang = F.lit(language) if language else F.coalesce(F.min(F.lower("lang")), F.lit(UNDETERMINED_LANGUAGE))
     keyed = rows.withColumn("doc_key", document_key(F.col("identifier"), F.col("text")))
     return keyed.groupBy("doc_key").agg(
         F.first("identifier").alias("identifier"), lang.alias("lang"), F.first("text").alias("text")
     )
 
 
-def clean_documents(rows: DataFrame, language: str | None = "en") -> DataFrame:
+def clean_documents(rows: DataFrame, language: str | Column | None = "en") -> DataFrame:
     """The documents among the rows of :func:`select_documents`."""
     return distinct_documents(drop_null_text(rows).where("reason IS NULL"), language)
 

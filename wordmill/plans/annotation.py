@@ -53,14 +53,15 @@ def run(spark: SparkSession, settings: RunSettings) -> RunReport:
     """
     backend = make_backend(spark, settings)
     rows = read_source(spark, settings.source)
-    documents = clean_documents(rows, None if settings.source.language_column else settings.language)
+    language = None if settings.source.language_column else settings.language
+    documents = backend.detector.clean_and_label(rows) if backend.detector else clean_documents(rows, language)
     target = Namespace(spark, settings.namespace, settings.location, settings.catalog, settings.table_format)
     tables = {task: TASKS[task].table_name(settings.source.name, backend.name) for task in settings.tasks}
     write = partial(target.write, mode=settings.write_mode)
     set_aside = partial(write, rejected_rows(rows), f"{settings.source.name}_{backend.name}_set_aside")
 
     def writers(source: DataFrame) -> list[Callable[[], int]]:
-        results = backend.annotate_all(source, list(tables))
+        results = backend.annotate_labelled(source, list(tables))
         return [set_aside, *(partial(write, results[task], name) for task, name in tables.items())]
 
     with small_tasks(documents):

@@ -27,15 +27,20 @@ class UnsupportedTaskError(ValueError):
 
 
 class Backend(ABC):
-    """``name`` becomes part of the result tables' names."""
+    """``name`` becomes part of the result tables' names. A ``detector`` overrules the documents' languages."""
 
     name: str
+    detector: LanguageDetector | None = None
 
     def annotate(self, documents: DataFrame, task: str) -> DataFrame:
         return self.annotate_all(documents, [task])[task]
 
     def annotate_all(self, documents: DataFrame, tasks: Sequence[str]) -> dict[str, DataFrame]:
         """The table of each task. The word tables are cut from a single annotation of the documents."""
+        return self.annotate_labelled(self.detector.label(documents) if self.detector else documents, tasks)
+
+    def annotate_labelled(self, documents: DataFrame, tasks: Sequence[str]) -> dict[str, DataFrame]:
+        """Like :meth:`annotate_all`, for documents that the ``detector``, if there is one, has labelled already."""
         tables = {task: self._other_table(documents, task) for task in tasks if task not in results.WORD_TASKS}
         word_tasks = [task for task in results.WORD_TASKS if task in tasks]
         return tables | (self._word_tables(documents, word_tasks) if word_tasks else {})
@@ -61,13 +66,13 @@ class RulesBackend(Backend):
     tokenizer: Tokenizer | None = None
     detector: LanguageDetector | None = None
 
-    def annotate_all(self, documents: DataFrame, tasks: Sequence[str]) -> dict[str, DataFrame]:
+    def annotate_labelled(self, documents: DataFrame, tasks: Sequence[str]) -> dict[str, DataFrame]:
         """Where the annotation is stored and has the words of the fixed rule, it serves for sentiment too."""
-        documents = self.detector.label(documents) if self.detector else documents
         word_tasks = [task for task in results.WORD_TASKS if task in tasks]
         if "sentiment" not in tasks or len(word_tasks) < 2 or self.tokenizer or self.split_contractions:
-            return super().annotate_all(documents, tasks)
-        tables = super().annotate_all(documents, [task for task in tasks if task not in ("sentiment", *word_tasks)])
+            return super().annotate_labelled(documents, tasks)
+        other_tasks = [task for task in tasks if task not in ("sentiment", *word_tasks)]
+        tables = super().annotate_labelled(documents, other_tasks)
         # A missing list fails here, not after the corpus has been annotated.
         self.resources.table("polarity")
         words = results.store_annotation(self._annotated(self._segment(documents), word_tasks), word_tasks, "doc_key")

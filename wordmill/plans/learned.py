@@ -163,9 +163,9 @@ class LearnedBackend(Backend):
         self.learned_sentences = learned_sentences
         self.models = SavedModels(spark, folder, min_language_fit)
 
-    def annotate_all(self, documents: DataFrame, tasks: Sequence[str]) -> dict[str, DataFrame]:
-        detector = self.models.get("languages")
-        return super().annotate_all(detector.label(documents) if detector else documents, tasks)
+    @property
+    def detector(self) -> LanguageDetector | None:
+        return self.models.get("languages")
 
     def labelled_words(self, documents: DataFrame, tasks: Sequence[str]) -> DataFrame:
         """The documents' words with the predictions of the models that the tasks need."""
